@@ -1,13 +1,113 @@
-"""Comparison of results, and DuckDB over a folder of tables."""
+"""Building small tables, and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import TABLE_SCHEMAS
 
+DAY = date(2022, 8, 9)
+NEXT_DAY = date(2022, 8, 10)
+END = '{"message": "no more pages"}'
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(7,2)": pa.decimal128(7, 2),
+}
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows as a table. A row may be short; its other columns are then null."""
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, re.split(r",\s", schema))}
+    records = [dict(zip(types, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows as a DataFrame. ``schema`` is a list of columns or the name of an input table."""
+    schema = TABLE_SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write all input tables to a folder; those not given are empty."""
+    for name in TABLE_SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+def purchase(client: object = "Ann", price: object = 10, **other_keys: object) -> dict:
+    return {"client": client, "purchase_date": str(DAY), "product": "Lamp", "price": price} | other_keys
+
+
+def run_rows(feed_id: int, *bodies: object, day: date = DAY, first_id: int = 0) -> list[tuple]:
+    """Reply rows for pages 1, 2, ... A list becomes JSON, and ``...`` leaves a page out."""
+    first_id += (day.day * 100 + feed_id) * 1000
+    return [
+        (
+            first_id + page,
+            feed_id,
+            day,
+            page,
+            datetime(2022, 8, 20) + timedelta(seconds=first_id + page),
+            json.dumps(body) if isinstance(body, list) else body,
+        )
+        for page, body in enumerate(bodies, start=1)
+        if body is not ...
+    ]
+
+
+def replies(spark: SparkSession, *runs: list[tuple]) -> DataFrame:
+    return frame(spark, "api_replies", [row for run in runs for row in run])
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    return [tuple(row) for row in rows.select(*(columns or "*")).collect()]
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The visible files below a folder, with the time each was last written."""
+    return {
+        path: path.stat().st_mtime_ns
+        for path in folder.rglob("*")
+        if path.is_file() and not any(part[0] in "._" for part in path.relative_to(folder).parts)
+    }
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to die where it makes its ``call``-th call of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop(*args, **kwargs):
+        if next(calls) == call:
+            raise RuntimeError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
 
 def duckdb_over(data_dir: str):
     """A DuckDB connection with every table of the folder as a view."""
@@ -19,9 +119,22 @@ def duckdb_over(data_dir: str):
     return connection
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+    with duckdb_over(data_dir) as connection:
+        expected = connection.sql(sql)
+        assert actual.columns == list(expected.columns)
+        assert_same_rows(actual, expected.fetchall())
+
+
+def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare as bags. Floating-point values may differ in their last digits."""
-    actual, expected = _in_order(actual), _in_order(expected)
+    actual = _in_order(actual.collect() if isinstance(actual, DataFrame) else actual)
+    expected = _in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
         same = len(got) == len(wanted) and all(map(_same_value, got, wanted))
         assert same, f"got {got}, expected {wanted}"
@@ -36,6 +149,6 @@ def _same_value(got: object, wanted: object) -> bool:
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list:
-        return [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+        return [f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row]
 
     return sorted(map(tuple, rows), key=key)

@@ -8,8 +8,8 @@ Dates = date | str | Iterable[date | str]
 
 def as_dates(dates: Dates | None) -> list[date]:
     """One date or several, as objects or ISO text, as a sorted list without repeats."""
-    given = [dates] if isinstance(dates, date | str) else list(dates or [])
-    if not given or not all(given):
+    given = [dates] if isinstance(dates, date | str | None) else list(dates)
+    if not all(given):
         raise ValueError("a date is required")
     return sorted({date.fromisoformat(str(day)) for day in given})
 

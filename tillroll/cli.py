@@ -1,0 +1,176 @@
+"""The command line. A load exits with status 1 if any of its runs failed."""
+
+import argparse
+import logging
+import os
+from argparse import Namespace
+from collections.abc import Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.jobs import addresses, csv_report, daily_csv, fetching, purchases, raw_pages
+from tillroll.jobs.run_reports import RunReport
+from tillroll.plans.rental.sql_text import RENTAL_TABLES, run_script
+from tillroll.queries.catalogue import QUERIES
+from tillroll.schemas import TABLE_SCHEMAS
+from tillroll.session import build_session
+from tillroll.sources.dump_files import read_dump_lines
+from tillroll.sources.landing import read_landing
+from tillroll.sources.paged_api import FAILED, http_service
+from tillroll.sources.tables import read_table
+
+
+def query(spark: SparkSession, args: Namespace) -> int:
+    """Run a named query on a folder of tables."""
+    return _deliver(QUERIES[args.name](spark, args.data), args.save, args.show)
+
+
+def sql(spark: SparkSession, args: Namespace) -> int:
+    """Run each statement of a SQL script over the rental tables."""
+    tables = {name: read_table(spark, args.data, name) for name in RENTAL_TABLES}
+    script = args.script.read_text(encoding="utf-8")
+    for number, result in enumerate(run_script(spark, script, tables), start=1):
+        _deliver(result, args.save and f"{args.save}/statement_{number}", args.show)
+    return 0
+
+
+def report(spark: SparkSession, args: Namespace) -> int:
+    """Answer the five standing rental questions from a folder of CSV exports."""
+    return _deliver(csv_report.rental_report(spark, args.csv), args.save, args.show)
+
+
+def fetch(spark: SparkSession, args: Namespace) -> int:
+    """Page through the sales API for every feed and date."""
+    credential = os.environ[args.credential_env] if args.credential_env else None
+    feeds = spark.read.csv(args.feeds, "feed_id bigint, url string", header=True, mode="FAILFAST")
+    runs = feeds.withColumn("request_date", F.explode(F.lit(args.date)))
+    service = http_service(runs, args.connections)
+    outcomes = fetching.fetch_runs(service, credential, args.out, args.retries, args.delay)
+    return _exit_status(outcomes.where(F.col("outcome") == FAILED))
+
+
+def load_raw(spark: SparkSession, args: Namespace) -> int:
+    """Store each accepted page as a JSON file."""
+    return _load_status(raw_pages.load_raw_pages(_replies(spark, args), args.date, args.out))
+
+
+def load_avro(spark: SparkSession, args: Namespace) -> int:
+    """Write each faultless run as Avro."""
+    return _load_status(purchases.load_avro(_replies(spark, args), args.date, args.out))
+
+
+def merge_runs(spark: SparkSession, args: Namespace) -> int:
+    """Replace the days of complete runs in the typed purchase table."""
+    replies = _replies(spark, args)
+    return _load_status(purchases.merge_complete_runs(replies, args.out, args.quarantine))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> int:
+    """Replace some dates in the CSV store."""
+    return _load_status(daily_csv.backfill(_replies(spark, args), args.date, args.out))
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> int:
+    """Load every run that the CSV store lacks."""
+    return _load_status(daily_csv.catch_up(_replies(spark, args), args.out))
+
+
+def compact(spark: SparkSession, args: Namespace) -> int:
+    """Rewrite the CSV store as a typed table by month."""
+    daily_csv.compact(spark, args.csv, args.out, args.month)
+    return 0
+
+
+def repair(spark: SparkSession, args: Namespace) -> int:
+    """Rewrite pages that were saved as Python literals as JSON files."""
+    raw_pages.repair_legacy_pages(_replies(spark, args), args.out)
+    return 0
+
+
+def merge_addresses(spark: SparkSession, args: Namespace) -> int:
+    """Merge new address dumps into the table of current addresses."""
+    addresses.merge_address_dumps(read_dump_lines(spark, f"{args.csv}/address"), args.out)
+    return 0
+
+
+_OPTIONS = {
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "script": {"type": Path, "help": "local file with statements separated by semicolons"},
+    "--data": {"required": True, "help": "folder with one NAME.parquet per table"},
+    "--csv": {"required": True, "help": "folder of CSV files to read"},
+    "--replies": {"required": True, "help": "Parquet table of API replies"},
+    "--page-files": {"action": "store_true", "help": "--replies is a folder of page files instead"},
+    "--date": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "--month": {"help": "redo only this month, as YYYY-MM"},
+    "--out": {"required": True, "help": "folder to write to"},
+    "--quarantine": {"required": True, "help": "folder for invalid records"},
+    "--save": {"help": "write the result to this new Parquet folder instead of printing it"},
+    "--show": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
+    "--feeds": {"required": True, "help": "CSV file with the columns feed_id and url"},
+    "--credential-env": {"help": "environment variable that holds the Authorization header"},
+    "--connections": {"type": int, "default": 8, "help": "parallel runs (default: %(default)s)"},
+    "--retries": {"type": int, "default": 3, "help": "retries per page (default: %(default)s)"},
+    "--delay": {"type": float, "default": 30, "help": "seconds before a retry (default: 30)"},
+}
+_COMMANDS = {
+    query: "name --data --save --show",
+    sql: "script --data --save --show",
+    report: "--csv --save --show",
+    fetch: "--feeds --date --out --credential-env --connections --retries --delay",
+    load_raw: "--replies --page-files --date --out",
+    load_avro: "--replies --page-files --date --out",
+    merge_runs: "--replies --page-files --out --quarantine",
+    backfill: "--replies --page-files --date --out",
+    catch_up: "--replies --page-files --out",
+    compact: "--csv --out --month",
+    repair: "--replies --page-files --out",
+    merge_addresses: "--csv --out",
+}
+
+
+def parse_arguments(argv: Sequence[str] | None) -> Namespace:
+    parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in _COMMANDS.items():
+        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in options.split():
+            subparser.add_argument(option, **_OPTIONS[option])
+    return parser.parse_args(argv)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = parse_arguments(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
+    with build_session() as spark:
+        return args.command(spark, args)
+
+
+def _replies(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.page_files:
+        return read_landing(spark, args.replies, getattr(args, "date", None))
+    return spark.read.schema(TABLE_SCHEMAS["api_replies"]).parquet(args.replies)
+
+
+def _deliver(result: DataFrame, folder: str | None, rows_to_show: int) -> int:
+    if folder and result.columns:
+        result.write.parquet(folder)
+    elif result.columns:
+        result.show(rows_to_show, truncate=False)
+    return 0
+
+
+def _load_status(outcome: RunReport) -> int:
+    print(f"report: {outcome.path}")
+    return _exit_status(outcome.failed_runs.select("feed_id", "request_date", "error_text"))
+
+
+def _exit_status(failures: DataFrame) -> int:
+    if failures.isEmpty():
+        return 0
+    failures.show(truncate=False)
+    return 1

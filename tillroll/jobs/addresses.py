@@ -42,7 +42,7 @@ def load_address_lines(
     spark = csv_lines.sparkSession
     table = address_lines_table(spark, required_folder("table_dir", table_dir))
     quarantine = faulty_lines_table(spark, required_folder("quarantine_dir", quarantine_dir))
-    dumps = [table.partition(dump) for dump in _dumps(csv_lines)]
+    dumps = [table.partition(dump) for dump in _dump_sizes(csv_lines)]
     with cached(_with_dump(typed_addresses(csv_lines))) as lines:
         quarantine.replace(lines.where(F.isnotnull("fault")).drop(*ADDRESS_FIELDS), dumps)
         table.replace(lines.where(F.isnull("fault")).drop("line_text", "fault"), dumps)
@@ -52,15 +52,20 @@ def merge_address_dumps(csv_lines: DataFrame, table_dir: str | None) -> None:
     """Merge every dump that the table has not seen yet, one dump date at a time.
 
     The newest version of an address wins, so the order of the dumps does not matter. A step
-    writes only the addresses that its dump inserts or changes.
+    writes only the addresses that its dump inserts or changes. A dump that has grown since
+    its step, because a file came late, is merged again.
     """
     table = address_table(csv_lines.sparkSession, required_folder("table_dir", table_dir))
-    for dump in sorted(set(_dumps(csv_lines)) - set(table.steps())):
+    finished = set(table.steps())
+    for dump, line_count in sorted(_dump_sizes(csv_lines).items()):
+        step = f"{dump}-with-{line_count}-lines"
+        if step in finished:
+            continue
         fresh = current_addresses(_with_dump(csv_lines).where(F.col("dump") == dump))
         versions = fresh.withColumn("fresh", F.lit(True)).unionByName(
             table.read().withColumn("fresh", F.lit(False))
         )
-        table.upsert(dump, latest_per_key(versions, ["address_id"], VERSION).where("fresh"))
+        table.upsert(step, latest_per_key(versions, ["address_id"], VERSION).where("fresh"))
 
 
 def _with_dump(lines: DataFrame) -> DataFrame:
@@ -68,6 +73,6 @@ def _with_dump(lines: DataFrame) -> DataFrame:
     return lines.withColumn("dump", F.coalesce(dump_date, F.lit("undated")))
 
 
-def _dumps(csv_lines: DataFrame) -> list[str]:
-    files = csv_lines.where("table_name = 'address'").select("file_name")
-    return [row.dump for row in _with_dump(files).select("dump").distinct().collect()]
+def _dump_sizes(csv_lines: DataFrame) -> dict[str, int]:
+    lines = _with_dump(csv_lines.where("table_name = 'address'"))
+    return dict(lines.groupBy("dump").count().collect())

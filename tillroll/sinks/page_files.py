@@ -21,7 +21,9 @@ def write_files(rows: DataFrame, folder: str, name: Column, text: Column) -> Non
     A file is written under a hidden name and then moved into place. So readers never see
     half of one, and a repeated task or job only writes the same files again.
     """
-    uri = re.sub(r"^s3a:", "s3:", Folder(rows.sparkSession, folder).uri)
+    target = Folder(rows.sparkSession, folder)
+    target.make()
+    uri = re.sub(r"^s3a:", "s3:", target.uri)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)

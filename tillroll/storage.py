@@ -22,6 +22,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
+    def make(self) -> None:
+        self._files.mkdirs(self._root)
+
     def glob(self, pattern: str, last: int | None = None) -> list[str]:
         """The sorted names that match ``pattern``, or only the ``last`` few of them."""
         matches = self._files.globStatus(self._child(pattern)) or []

@@ -17,7 +17,6 @@ from tillroll.operators.paging import (
     typed_records,
 )
 from tillroll.schemas import PURCHASE_SCHEMA, TABLE_SCHEMAS
-from tillroll.scratch import cached
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.partitioned import PartitionedTable
@@ -76,13 +75,12 @@ def track_run_status(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         history = _history(batch, table_dir, "fetched_at timestamp_ntz, record_count int")
-        with cached(classify(batch).drop("body")) as arrived:
-            history.append(arrived)
-            days = [history.partition(day) for day in request_dates(arrived)]
-            fetches = history.read(days).join(arrived.select(*RUN).distinct(), RUN, "left_semi")
-            status_table(batch.sparkSession, table_dir).upsert(batch_id, run_status(fetches))
+        history.append(batch)
+        days = [history.partition(day) for day in request_dates(batch)]
+        fetches = history.read(days).join(batch.select(*RUN).distinct(), RUN, "left_semi")
+        status_table(batch.sparkSession, table_dir).upsert(batch_id, run_status(fetches))
 
-    return for_each_batch(replies, update, table_dir, interval)
+    return for_each_batch(classify(replies).drop("body"), update, table_dir, interval)
 
 
 def run_status(fetches: DataFrame) -> DataFrame:
@@ -114,13 +112,14 @@ def maintain_daily_csv(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         history = _history(batch, store_dir, "body string")
-        history.append(classify(batch).select(*history.columns))
+        history.append(batch)
         days = request_dates(batch)
         fetches = history.read(history.partition(day) for day in days)
         records = text_records(accepted_pages(fetches, run_stops(fetches)))
         DailyCsvStore(batch.sparkSession, store_dir).replace_days(records, days)
 
-    return for_each_batch(replies, update, store_dir, interval)
+    fetches = classify(replies).drop("fetched_at", "record_count")
+    return for_each_batch(fetches, update, store_dir, interval)
 
 
 def _history(batch: DataFrame, table_dir: str, details: str) -> PartitionedTable:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.scratch import cached
 from tillroll.session import overridden
 
 # No job drops a row for being late, so none has a watermark, and state that remembers ids
@@ -39,9 +40,17 @@ def for_each_batch(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Like :func:`start`, calling ``apply`` with each batch and its number.
+    """Like :func:`start`, calling ``apply`` with each batch that has rows, and its number.
 
-    After a stop Spark may deliver the last batch again, so ``apply`` must be idempotent.
+    After a stop Spark may deliver the last batch again, so ``apply`` must be idempotent. It
+    may skip such a batch, but the stream's state must still take it in. Every batch is
+    therefore computed in full and cached before ``apply`` sees it.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if batch.count():
+                apply(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     return start(stream.sparkSession, writer, table_dir, interval)
