@@ -2,14 +2,23 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.queries import dumps, loads, models, rental, rental_sql, sales
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (rental, rental_sql, sales, loads, dumps, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that ``modules`` define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(rental, rental_sql, sales, loads, dumps, models)
