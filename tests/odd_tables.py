@@ -11,9 +11,11 @@ from decimal import Decimal
 from random import Random
 
 WRITTEN = datetime(2022, 1, 20)
-TEXTS = ["Ann", "ann", " Ann ", "", "Zoë", "雲", "🛒", "￮", 'a "b", c', "x\\", "two\nlines", "cr\r\nlf"]
+NEED_QUOTING = ['a "b", c', "x\\", "two\nlines", "cr\r\nlf"]
+TEXTS = ["Ann", "ann", " Ann ", "", "Zoë", "雲", "🛒", "￮", *NEED_QUOTING]
 AMOUNTS = [None, *map(Decimal, ["0.00", "0.10", "0.20", "2.99", "2.99", "-2.99", "99999.99"])]
-DATE_TEXTS = ["2022-08-09", "2022-07-31", "2022-02-30", "2022-8-9", " 2022-08-09", "2022-08-09\n", ""]
+BAD_DATES = ["2022-02-30", "2022-8-9", " 2022-08-09", "2022-08-09\n", ""]
+DATE_TEXTS = ["2022-08-09", "2022-07-31", *BAD_DATES]
 # Report boundaries, a Sunday night, and an hour that New York's clocks skipped.
 MOMENTS = [
     datetime(2022, 3, 13, 2, 30),
@@ -45,8 +47,12 @@ def _catalogue(random: Random) -> dict[str, list[tuple]]:
         ],
         "actor": [(key, text(), random.choice(["Lee", None]), WRITTEN) for key in range(1, 31)],
         "film_actor": [(random.randint(0, 26), random.randint(0, 20), WRITTEN) for _ in range(90)],
-        "film_category": [(random.randint(0, 20), random.randint(0, 8), WRITTEN) for _ in range(60)],
-        "renter": [(key, None, None, text(), text(), text(), None, WRITTEN) for key in range(1, 12)],
+        "film_category": [
+            (random.randint(0, 20), random.randint(0, 8), WRITTEN) for _ in range(60)
+        ],
+        "renter": [
+            (key, None, None, text(), text(), text(), None, WRITTEN) for key in range(1, 12)
+        ],
     }
 
 
@@ -60,9 +66,9 @@ def _rentals(random: Random) -> dict[str, list[tuple]]:
         return moment + random.choice(STEPS) + random.choice(STEPS)
 
     rentals = [
-        (key, near(start), some_id(44), some_id(12), near(random.choice([*MOMENTS, None])), 1, start)
+        (key, near(at), some_id(44), some_id(12), near(random.choice([*MOMENTS, None])), 1, at)
         for key in range(1, 200)
-        for start in [random.choice(MOMENTS)]
+        for at in [random.choice(MOMENTS)]
     ]
     payments = [
         (key, some_id(12), some_id(2), rental[0], random.choice(AMOUNTS), near(rental[1]), written)

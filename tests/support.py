@@ -58,7 +58,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 
 
 def purchase(client: object = "Ann", price: object = 10, **other_keys: object) -> dict:
-    return {"client": client, "purchase_date": str(DAY), "product": "Lamp", "price": price} | other_keys
+    record = {"client": client, "purchase_date": str(DAY), "product": "Lamp", "price": price}
+    return record | other_keys
 
 
 def run_rows(feed_id: int, *bodies: object, day: date = DAY, first_id: int = 0) -> list[tuple]:

@@ -1,13 +1,16 @@
 """The commands, run in the tests' own session."""
 
 import json
+import shutil
 
 import pytest
 
 from tests.support import DAY, END, data_files, purchase, rows_of, run_rows, write_table
 from tillroll.cli import parse_arguments
-from tillroll.jobs.addresses import address_table
+from tillroll.jobs.addresses import address_lines_table, address_table
 from tillroll.jobs.daily_csv import monthly_table
+from tillroll.sinks.daily_csv import DailyCsvStore
+from tillroll.streaming import pages, payments, rentals
 
 
 @pytest.fixture
@@ -28,6 +31,8 @@ def test_pages_go_from_replies_to_raw_files_to_avro_csv_and_parquet(spark, run,
     assert run("catch-up --replies @replies.parquet --out @csv") == 0
     assert run("compact --csv @csv --out @monthly --month 2022-08") == 0
     assert run("merge-runs --replies @replies.parquet --out @typed --quarantine @invalid") == 0
+    typed = f"--date {DAY} --out @typed --quarantine @invalid"
+    assert run(f"load-purchases --replies @replies.parquet {typed}") == 0
     assert [path.suffix for path in data_files(tmp_path / "avro")] == [".avro"]
     monthly = monthly_table(spark, str(tmp_path / "monthly")).read()
     assert rows_of(monthly, "feed_id", "client", "price") == [(1, "Ann", 10)]
@@ -51,6 +56,9 @@ def test_fetch_asks_each_feeds_url(spark, run, tmp_path):
     assert run(f"{command} 2022-01-01") == 1
     assert run(f"load-raw --replies @fetched --date {DAY} --out @raw") == 0
     assert [path.name for path in data_files(tmp_path / "raw")] == [f"{DAY}_1.json"]
+    assert run(f"fetch-and-load --feeds @feeds.csv --out @sales --date {DAY}") == 0
+    stored = sorted(path.suffix for path in data_files(tmp_path / "sales"))
+    assert [suffix for suffix in stored if suffix != ".parquet"] == [".avro", ".csv", ".json"]
 
 
 def test_address_dump_files_are_merged(spark, run, tmp_path):
@@ -58,7 +66,9 @@ def test_address_dump_files_are_merged(spark, run, tmp_path):
     text = "header\n1,Quay,,,007,,2022-01-20 07:00:00.000000 +00:00\n"
     (tmp_path / "dumps/address/2022-08-01_00000.csv").write_text(text)
     assert run("merge-addresses --csv @dumps --out @table") == 0
-    assert rows_of(address_table(spark, str(tmp_path / "table")).read(), "postal_code") == [("007",)]
+    assert run("load-addresses --csv @dumps --out @lines --quarantine @faulty") == 0
+    for table, folder in ((address_table, "table"), (address_lines_table, "lines")):
+        assert rows_of(table(spark, str(tmp_path / folder)).read(), "postal_code") == [("007",)]
 
 
 def test_query_and_script_results_are_printed_or_saved(spark, run, odd_dir, tmp_path, capsys):
@@ -69,6 +79,34 @@ def test_query_and_script_results_are_printed_or_saved(spark, run, odd_dir, tmp_
     assert rows_of(spark.read.parquet(str(tmp_path / "results/statement_2"))) == [(24,)]
 
 
+def test_rental_tables_are_published(spark, run, odd_dir, tmp_path):
+    assert run(f"publish-facts --data {odd_dir} --out @facts") == 0
+    assert spark.read.parquet(str(tmp_path / "facts")).count() == 199
+    assert run(f"refresh-revenue --data {odd_dir} --out @revenue --save @copy") == 0
+    assert "category_name" in spark.read.parquet(str(tmp_path / "copy")).columns
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-pages --quarantine @unreadable", pages.record_table),
+        ("stream-run-status", pages.status_table),
+        ("stream-daily-csv", DailyCsvStore),
+        ("stream-revenue --data {}", payments.live_revenue_table),
+        ("stream-takings", payments.takings_table),
+        ("stream-matches", payments.match_table),
+        ("stream-top-actors --data {}", rentals.ranking_table),
+        ("stream-visits", rentals.visit_table),
+    ],
+)
+def test_a_stream_works_through_what_has_arrived(spark, run, odd_dir, tmp_path, command, table):
+    for name in ("api_replies", "payment", "rental"):
+        (tmp_path / "arrivals" / name).mkdir(parents=True)
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path / "arrivals" / name)
+    assert run(f"{command.format(odd_dir)} --arrivals @arrivals --out @table") == 0
+    assert not table(spark, str(tmp_path / "table")).read().isEmpty()
+
+
 def test_a_load_without_a_date_is_refused(run):
     with pytest.raises(SystemExit):
         run("load-raw --replies @replies.parquet --out @raw")

@@ -52,7 +52,9 @@ def test_client_name_groups(spark, data_dir):
         sql_rows(data_dir, "SELECT feed_id, client FROM purchase_archive WHERE client IS NOT NULL")
     )
     forms = {name: plain(name[1]) for name in uses}
-    links = [(a, b) for a, b in combinations(uses, 2) if a[0] == b[0] and linked(forms[a], forms[b])]
+    links = [
+        (a, b) for a, b in combinations(uses, 2) if a[0] == b[0] and linked(forms[a], forms[b])
+    ]
     expected = [
         (*name, min(group, key=lambda other: (-uses[other], other))[1], len(group))
         for group in brute_force.components(uses, links)
@@ -62,8 +64,9 @@ def test_client_name_groups(spark, data_dir):
 
 
 def test_chains_of_slips_unite_long_names_within_a_feed(spark):
-    names = ["Annabell", " ANNABELL ", "Annabelle", "Annabelle", "Annabella🛒", "Annabella", "Annabel"]
-    archive = frame(spark, "purchase_archive", [(1, DAY, n) for n in names] + [(2, DAY, "Annabell")])
+    names = ["Annabell", " ANNABELL ", "Annabelle", "Annabelle", "Annabella🛒", "Annabella"]
+    apart = [(1, DAY, "Annabel"), (2, DAY, "Annabell")]
+    archive = frame(spark, "purchase_archive", [(1, DAY, name) for name in names] + apart)
     groups = client_name_groups(archive).select("feed_id", "main_name", "spellings").distinct()
     assert_same_rows(groups, [(1, "Annabelle", 5), (1, "Annabel", 1), (2, "Annabell", 1)])
 

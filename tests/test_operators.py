@@ -14,7 +14,7 @@ from tillroll.operators import networks
 from tillroll.operators.bags import bag_difference
 from tillroll.operators.components import connected_components
 from tillroll.operators.intervals import merge_intervals, min_nearby
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import repeated_join, salted_join
 from tillroll.operators.medians import histogram_median
 from tillroll.operators.overlap import overlapping_sets
 from tillroll.operators.ranking import highest_first, latest_per_key, numbered, top_k_per_group
@@ -32,6 +32,16 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_same_rows(salted_join(rows, lookup, ["key"], ["id"], how), expected)
 
 
+@pytest.mark.parametrize("min_hot_rows", [10, 10_000])
+def test_repeated_join_spreads_a_key_only_if_it_is_hot(spark, min_hot_rows):
+    rows = spark.range(900).selectExpr("if(id < 300, -1, nullif(id % 50, 0)) AS key", "id")
+    lookup = spark.range(-1, 40).selectExpr("id AS key", "explode(array('a', 'b')) AS label")
+    with repeated_join(rows, ["key"], ["id"], min_hot_rows) as join:
+        assert_same_rows(join(lookup), rows_of(rows.join(lookup, "key")))
+        tasks = brute_force.grouped(rows_of(join(lookup).select("key", F.spark_partition_id())))
+    assert {key for key in tasks if len(tasks[key]) > 1} == ({-1} if min_hot_rows < 300 else set())
+
+
 def test_top_k_breaks_ties_by_code_point_with_nulls_last(spark):
     names = [(1, "🛒", 5), (1, "￮", 5), (1, None, 5), (1, "a", None), (None, "b", 1)]
     rows = frame(spark, "shop int, name string, sales int", names)
@@ -42,7 +52,8 @@ def test_top_k_breaks_ties_by_code_point_with_nulls_last(spark):
 
 
 def test_latest_row_wins_whole_with_its_nulls(spark):
-    rows = frame(spark, "key int, text string, version int", [(1, "a", 1), (1, None, 2), (1, "b", 0)])
+    versions = [(1, "a", 1), (1, None, 2), (1, "b", 0)]
+    rows = frame(spark, "key int, text string, version int", versions)
     assert rows_of(latest_per_key(rows, ["key"], ["version"])) == [(1, None, 2)]
 
 
@@ -71,8 +82,9 @@ def test_min_nearby_includes_both_ends_of_the_reach(spark):
     random, midnight = Random(0), datetime(2022, 8, 9)
     offsets = [timedelta(0, 20 * random.randint(-40, 40), random.randint(0, 1)) for _ in range(150)]
     rows = [(value % 2, midnight + offset, value) for value, offset in enumerate(offsets)]
+    reach = timedelta(minutes=1)
     expected = [
-        (key, at, value, min(v for k, t, v in rows if k == key and abs(t - at).total_seconds() <= 60))
+        (key, at, value, min(v for k, t, v in rows if k == key and abs(t - at) <= reach))
         for key, at, value in rows
     ]
     events = frame(spark, "key int, at timestamp_ntz, value int", rows)
@@ -145,7 +157,7 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     words = ["".join(w) for length in (5, 6, 7) for w in product("ab🛒", repeat=length)]
     long_text = "".join(random.choices("abc", k=20_000))
     texts = [(scope, text) for scope in (1, 2) for text in random.sample(words, 150)]
-    texts += [(3, text) for text in (long_text, long_text[:999] + long_text[1000:], long_text + "xy")]
+    texts += [(3, long_text), (3, long_text[:999] + long_text[1000:]), (3, long_text + "xy")]
     texts += [(4, ""), (4, "a"), (4, "bc")]
     rows = [(*text, node) for node, text in enumerate(texts)]
     links = rows_of(one_edit_links(frame(spark, "scope int, text string, node int", rows)))

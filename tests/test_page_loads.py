@@ -41,7 +41,9 @@ def csv_records(folder):
     return sorted(records, key=lambda record: record["feed_id"])
 
 
-@pytest.mark.parametrize("load", [raw_pages.load_raw_pages, purchases.load_avro, daily_csv.backfill])
+@pytest.mark.parametrize(
+    "load", [raw_pages.load_raw_pages, purchases.load_avro, daily_csv.backfill]
+)
 @pytest.mark.parametrize(
     ("dates", "folder"), [(None, "out"), ("", "out"), ("9 August", "out"), (DAY, None), (DAY, " ")]
 )
@@ -60,7 +62,8 @@ def test_raw_load_writes_one_file_per_page_and_reports_each_run(spark, tmp_path)
         run_rows(1, [3], day=NEXT_DAY),
     )
     report = raw_pages.load_raw_pages(runs, str(DAY), str(raw_dir))
-    assert {str(p.relative_to(raw_dir)): json.loads(p.read_text()) for p in data_files(raw_dir)} == {
+    files = {str(path.relative_to(raw_dir)): path.read_text() for path in data_files(raw_dir)}
+    assert {name: json.loads(text) for name, text in files.items()} == {
         "feed_id=1/2022-08-09_1.json": page,
         "feed_id=1/2022-08-09_2.json": [],
         "feed_id=2/2022-08-09_1.json": [2],
@@ -213,16 +216,34 @@ def test_catch_up_skips_finished_days_and_retries_failed_runs(spark, tmp_path):
     assert july and data_files(tmp_path / "year=2022/month=07") == july
 
 
+def test_a_run_without_records_does_not_make_catch_up_rewrite_its_day(spark, tmp_path):
+    DailyCsvStore(spark, str(tmp_path)).import_purchases(archive(spark, (1, DAY)))
+    before = data_files(tmp_path)
+    daily_csv.catch_up(replies(spark, run_rows(2, END), run_rows(3, [], END)), str(tmp_path))
+    assert data_files(tmp_path) == before
+
+
+def test_a_half_written_store_is_not_compacted(spark, tmp_path):
+    store_dir = str(tmp_path / "store")
+    DailyCsvStore(spark, store_dir).import_purchases(archive(spark, (2, DAY)))
+    with stopping_at(PartitionedTable, "_overwrite"):
+        daily_csv.backfill(replies(spark, run_rows(1, [purchase()])), DAY, store_dir)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        daily_csv.compact(spark, store_dir, str(tmp_path / "monthly"))
+
+
 def test_one_month_is_compacted_alone_and_odd_prices_are_kept_as_text(spark, tmp_path):
     store_dir, out_dir = str(tmp_path / "store"), str(tmp_path / "monthly")
     DailyCsvStore(spark, store_dir).import_purchases(archive(spark, (1, DAY), (1, JULY_DAY)))
     daily_csv.compact(spark, store_dir, out_dir)
     july = data_files(tmp_path / "monthly/year=2022/month=07")
-    daily_csv.backfill(replies(spark, run_rows(1, [purchase(), purchase("", "n/a")])), DAY, store_dir)
+    fresh = replies(spark, run_rows(1, [purchase(), purchase("", "n/a")]))
+    daily_csv.backfill(fresh, DAY, store_dir)
     daily_csv.compact(spark, store_dir, out_dir, month="2022-08")
     rows = daily_csv.monthly_table(spark, out_dir).read()
     assert_same_rows(rows.select("price", "price_text"), [(1, None), (10, None), (None, "n/a")])
     assert_same_rows(
-        daily_csv.daily_totals(rows), [("2022", "07", "31", 1, 1, 1), ("2022", "08", "09", 2, 1, 10)]
+        daily_csv.daily_totals(rows),
+        [("2022", "07", "31", 1, 1, 1), ("2022", "08", "09", 2, 1, 10)],
     )
     assert data_files(tmp_path / "monthly/year=2022/month=07") == july

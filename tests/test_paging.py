@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from tests.support import END, assert_same_rows, purchase, replies, rows_of, run_rows
-from tillroll.operators.paging import accepted_pages, invalid_elements, typed_records
+from tillroll.operators.elements import checked_pages, invalid_elements, typed_records
+from tillroll.operators.paging import accepted_pages
 from tillroll.plans.sales.runs import page_run_audit, raw_load_manifest
 
 PAGE = [purchase()]
@@ -36,6 +39,24 @@ def test_where_and_why_runs_stop(spark):
     )
 
 
+@pytest.mark.parametrize("stop", [1, 16_383, 16_384, 16_385, 40_001])
+def test_a_very_long_run_is_totalled_across_its_blocks(spark, stop):
+    last = 40_000
+    pages = spark.range(1, last + 1).selectExpr(
+        "id AS fetch_id",
+        "explode(array(1, 2)) AS feed_id",
+        "DATE '2022-08-09' AS request_date",
+        "int(id) AS page",
+        f"if(id = {stop}, '{END}', '[1, 2]') AS body",
+    )
+    beyond = max(last - stop, 0)
+    totals = (2 * (stop - 1), beyond, 2 * beyond)
+    assert_same_rows(
+        page_run_audit(pages.where(f"feed_id = 1 OR page != {stop}")).drop("request_date"),
+        [(1, stop, "end" if stop <= last else "missing", *totals), (2, stop, "missing", *totals)],
+    )
+
+
 def test_the_highest_page_number_does_not_overflow(spark):
     (row,) = run_rows(1, PAGE)
     audit = page_run_audit(replies(spark, [(*row[:3], 2**31 - 1, *row[4:])]))
@@ -81,13 +102,13 @@ def test_only_a_32_bit_integer_literal_is_a_price(spark):
     bodies = [json.dumps([purchase(price="?")]).replace('"?"', literal) for literal in prices]
     pages = accepted_pages(replies(spark, run_rows(1, *bodies)))
     typed = dict(rows_of(typed_records(pages), "page", "price"))
-    reasons = dict(rows_of(invalid_elements(pages), "page", "reason"))
+    reasons = dict(rows_of(invalid_elements(checked_pages(pages)), "page", "reason"))
     assert [(typed[page], reasons.get(page)) for page in sorted(typed)] == list(prices.values())
 
 
 def test_the_first_offending_field_is_reported(spark):
     page = [purchase("", note=1), None, "text", {}, purchase(70412, None), {"Client": "Ann"}]
-    faults = invalid_elements(accepted_pages(replies(spark, run_rows(1, page))))
+    faults = invalid_elements(checked_pages(accepted_pages(replies(spark, run_rows(1, page)))))
     assert_same_rows(
         faults.select("record_no", "field_name", "reason"),
         [

@@ -47,6 +47,7 @@ UNORDERED = {
     rental.rental_fact_table: jobs_sql.RENTAL_FACTS,
     rental.category_revenue_refresh: jobs_sql.MONTHLY_CATEGORY_REVENUE,
     loads.paged_fetch_with_retries: jobs_sql.FETCHED_RUNS,
+    loads.daily_sales_load: jobs_sql.STORED_RECORD_COUNTS,
     loads.raw_page_load: jobs_sql.RAW_PAGE_FILES,
     loads.purchase_avro_load: jobs_sql.AVRO_PURCHASES,
     sales.page_records: sales_sql.PAGE_RECORDS,

@@ -61,6 +61,15 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     assert keyed.steps() == [f"step_{number}" for number in range(len(steps))]
 
 
+def test_a_job_removes_only_the_outdated_versions_that_it_wrote_itself(spark, tmp_path):
+    for steps in ([0], [1, 2, 3, 4]):
+        keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], snapshot_every=2, grace_steps=0)
+        for step in steps:
+            keyed.upsert(step, frame(spark, SCHEMA, [(step, 1)]))
+            assert keyed.read().count() == step + 1
+    assert sorted(path.name.split("-")[1] for path in tmp_path.glob("version-*")) == ["0", "3", "4"]
+
+
 def test_a_step_counts_once_whether_it_is_stopped_or_repeated(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"])
     keyed.add(0, frame(spark, SCHEMA, [(1, 1), (2, 1)]))

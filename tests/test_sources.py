@@ -47,7 +47,7 @@ def test_csv_types_are_inferred_and_text_keeps_its_blanks(spark, tmp_path):
         "2,Padded   ,2,false,2022-02-15 09:34:33.000000 -05:00,\n"
     )
     table = read_csv_table(spark, write_files(tmp_path, {"table.csv": text}))
-    assert [kind for _, kind in table.dtypes] == "int string double boolean timestamp string".split()
+    assert " ".join(dict(table.dtypes).values()) == "int string double boolean timestamp string"
     assert rows_of(table, "label", "picture") == [('Isles, "Free"', "0x1F"), ("Padded   ", None)]
 
 
@@ -117,8 +117,8 @@ def test_the_callers_connection_gets_the_credential(spark, tmp_path):
     def connect(rows, credential):
         return lambda page: json.dumps([credential]) if page == 1 else "{}"
 
-    service = paged_api.Service(frame(spark, "feed_id bigint, request_date date", [(1, DAY)]), connect)
-    fetch_runs(service, "made-up-token", str(tmp_path))
+    runs = frame(spark, "feed_id bigint, request_date date", [(1, DAY)])
+    fetch_runs(paged_api.Service(runs, connect), "made-up-token", str(tmp_path))
     pages = accepted_pages(fetched_pages(spark, str(tmp_path)).read())
     assert rows_of(pages, "body") == [('["made-up-token"]',)]
 

@@ -18,7 +18,8 @@ def test_address_dumps_merge_in_any_order_and_after_a_stop(spark, odd_dir, tmp_p
     for _ in range(2):
         addresses.merge_address_dumps(lines, table.path)
     assert len(table.steps()) == 2
-    assert_matches_sql(table.read().select(*ADDRESS_FIELDS), odd_dir, expected_sql.CURRENT_ADDRESSES)
+    current = table.read().select(*ADDRESS_FIELDS)
+    assert_matches_sql(current, odd_dir, expected_sql.CURRENT_ADDRESSES)
 
 
 def test_a_late_file_of_a_merged_dump_is_not_skipped(spark, odd_dir, tmp_path):
@@ -26,12 +27,17 @@ def test_a_late_file_of_a_merged_dump_is_not_skipped(spark, odd_dir, tmp_path):
     table = addresses.address_table(spark, str(tmp_path))
     addresses.merge_address_dumps(lines.where("file_name NOT LIKE '%00001.csv'"), table.path)
     addresses.merge_address_dumps(lines, table.path)
-    assert_matches_sql(table.read().select(*ADDRESS_FIELDS), odd_dir, expected_sql.CURRENT_ADDRESSES)
+    current = table.read().select(*ADDRESS_FIELDS)
+    assert_matches_sql(current, odd_dir, expected_sql.CURRENT_ADDRESSES)
 
 
 def test_faulty_address_lines_are_set_aside_with_their_text(spark, tmp_path):
     time = "2022-01-20 07:00:00.000000 +00:00"
-    faults = {"1,a": "field_count", f",a,,,,,{time}": "missing_value", f"1,a,,x,,,{time}": "bad_value"}
+    faults = {
+        "1,a": "field_count",
+        f",a,,,,,{time}": "missing_value",
+        f"1,a,,x,,,{time}": "bad_value",
+    }
     texts = ["header", f"1,a,,,007,,{time}", *faults]
     rows = [("address/2022-08-01_0.csv", "address", *line) for line in enumerate(texts, start=1)]
     table_dir, quarantine_dir = str(tmp_path / "table"), str(tmp_path / "quarantine")

@@ -69,10 +69,11 @@ def objects_as_text(body: Column) -> Column:
     compact JSON. Only pages with a number that parsing would respell are parsed twice.
     """
 
+    def as_written(_key: Column, parsed: Column, spelled: Column) -> Column:
+        return F.when(parsed.rlike(r"\A[\[{]"), parsed).otherwise(spelled)
+
     def keep_spelling(parsed: Column, spelled: Column) -> Column:
-        return F.map_zip_with(
-            parsed, spelled, lambda _, value, text: F.when(value.rlike(r"\A[\[{]"), value).otherwise(text)
-        )
+        return F.map_zip_with(parsed, spelled, as_written)
 
     numbers_quoted = F.regexp_replace(body, _UP_TO_NEXT_NUMBER, '$1"$2"')
     objects = _objects(body)

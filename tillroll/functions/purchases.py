@@ -1,5 +1,6 @@
 """Typed reading and validation of the Purchase records in a page."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,9 +14,9 @@ from tillroll.schemas import PURCHASE_FIELDS, PURCHASE_TYPES
 _JSON_TYPES = {"string": "STRING", "int": "BIGINT"}
 
 
-def purchase_elements(body: Column) -> Column:
+def purchase_elements(body: Column, names: Sequence[str] = PURCHASE_FIELDS) -> Column:
     """The elements of a page as structs of still untyped values; null for a non-object."""
-    fields = ", ".join(f"{name}: variant" for name in PURCHASE_FIELDS)
+    fields = ", ".join(f"{name}: variant" for name in names)
     return array_elements(body, f"struct<{fields}>")
 
 
@@ -26,14 +27,14 @@ def typed_field(element: Column, name: str) -> Column:
     return F.when(fits, element[name].try_cast(data_type))
 
 
-def is_valid_purchase() -> Column:
-    """Whether a row of typed fields has all of them."""
-    return reduce(and_, (F.isnotnull(name) for name in PURCHASE_FIELDS))
+def typed_record(element: Column) -> Column:
+    """A struct with the :func:`typed_field` of every Purchase field."""
+    return F.struct(*(typed_field(element, name).alias(name) for name in PURCHASE_FIELDS))
 
 
-def is_valid_element(element: Column) -> Column:
-    """Whether an element is an object that satisfies the Purchase schema."""
-    return reduce(and_, (typed_field(element, name).isNotNull() for name in PURCHASE_FIELDS))
+def is_complete(record: Column) -> Column:
+    """Whether a :func:`typed_record` has all its fields, and so satisfies the Purchase schema."""
+    return reduce(and_, (record[name].isNotNull() for name in PURCHASE_FIELDS))
 
 
 def first_fault(element: Column, element_json: Column) -> Column:

@@ -1,10 +1,9 @@
 """Loads of the address dumps, whose files are named ``address/DUMPDATE_NUMBER.csv``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.arguments import required_folder
-from tillroll.operators.ranking import latest_per_key
 from tillroll.plans.dumps.addresses import (
     ADDRESS_FIELDS,
     ADDRESS_SCHEMA,
@@ -42,7 +41,7 @@ def load_address_lines(
     spark = csv_lines.sparkSession
     table = address_lines_table(spark, required_folder("table_dir", table_dir))
     quarantine = faulty_lines_table(spark, required_folder("quarantine_dir", quarantine_dir))
-    dumps = [table.partition(dump) for dump in _dump_sizes(csv_lines)]
+    dumps = [table.partition(dump.dump) for dump in _dumps(csv_lines)]
     with cached(_with_dump(typed_addresses(csv_lines))) as lines:
         quarantine.replace(lines.where(F.isnotnull("fault")).drop(*ADDRESS_FIELDS), dumps)
         table.replace(lines.where(F.isnull("fault")).drop("line_text", "fault"), dumps)
@@ -57,15 +56,16 @@ def merge_address_dumps(csv_lines: DataFrame, table_dir: str | None) -> None:
     """
     table = address_table(csv_lines.sparkSession, required_folder("table_dir", table_dir))
     finished = set(table.steps())
-    for dump, line_count in sorted(_dump_sizes(csv_lines).items()):
-        step = f"{dump}-with-{line_count}-lines"
+    for dump in _dumps(csv_lines):
+        step = f"{dump.dump}-with-{dump.lines}-lines"
         if step in finished:
             continue
-        fresh = current_addresses(_with_dump(csv_lines).where(F.col("dump") == dump))
-        versions = fresh.withColumn("fresh", F.lit(True)).unionByName(
-            table.read().withColumn("fresh", F.lit(False))
-        )
-        table.upsert(step, latest_per_key(versions, ["address_id"], VERSION).where("fresh"))
+        # The range of names reaches the scan, which can then skip the other dumps.
+        lines = csv_lines.where(F.col("file_name").between(dump.first_file, dump.last_file))
+        fresh = current_addresses(_with_dump(lines).where(F.col("dump") == dump.dump))
+        stored = table.read().select("address_id", F.struct(*VERSION).alias("stored"))
+        is_newer = F.isnull("stored") | (F.struct(*VERSION) > F.col("stored"))
+        table.upsert(step, fresh.join(stored, "address_id", "left").where(is_newer))
 
 
 def _with_dump(lines: DataFrame) -> DataFrame:
@@ -73,6 +73,15 @@ def _with_dump(lines: DataFrame) -> DataFrame:
     return lines.withColumn("dump", F.coalesce(dump_date, F.lit("undated")))
 
 
-def _dump_sizes(csv_lines: DataFrame) -> dict[str, int]:
-    lines = _with_dump(csv_lines.where("table_name = 'address'"))
-    return dict(lines.groupBy("dump").count().collect())
+def _dumps(csv_lines: DataFrame) -> list[Row]:
+    """One row per dump date, oldest first, with its number of lines and its range of files."""
+    return sorted(
+        _with_dump(csv_lines.where("table_name = 'address'"))
+        .groupBy("dump")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+        )
+        .collect()
+    )

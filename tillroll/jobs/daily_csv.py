@@ -17,7 +17,8 @@ from tillroll.jobs.run_reports import (
     save_report,
     unreadable_stop,
 )
-from tillroll.operators.paging import RUN, accepted_pages, classify, run_stops, text_records
+from tillroll.operators.elements import text_records
+from tillroll.operators.paging import RUN, accepted_pages, classify, run_stops, run_totals
 from tillroll.schemas import PURCHASE_SCHEMA
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.partitioned import PartitionedTable
@@ -44,13 +45,17 @@ def catch_up(replies: DataFrame, out_dir: str | None, days_per_step: int = 31) -
     """Load every run for which the store has no row yet; failed runs stay outstanding.
 
     What is outstanding is read from the store itself. So after a stop the finished days are
-    skipped, once the days that were being written have been completed.
+    skipped, once the days that were being written have been completed. A run without
+    records has nothing to add and makes no day outstanding.
     """
     out_dir = required_folder("out_dir", out_dir)
     store = DailyCsvStore(replies.sparkSession, out_dir)
     store.recover()
-    stored = store.stored_runs(request_dates(replies))
-    outstanding = run_stops(classify(replies)).join(stored, RUN, "left_anti")
+    outstanding = (
+        run_totals(classify(replies))
+        .where((F.col("accepted_records") > 0) | unreadable_stop().isNotNull())
+        .join(store.stored_runs(request_dates(replies)), RUN, "left_anti")
+    )
     return _load_runs(replies, outstanding, out_dir, days_per_step)
 
 
@@ -68,6 +73,8 @@ def compact(
     """
     store = DailyCsvStore(spark, required_folder("store_dir", store_dir))
     table = monthly_table(spark, required_folder("out_dir", out_dir))
+    if store.is_half_written():
+        raise RuntimeError(f"a load of {store_dir} is unfinished; let it end or run it again")
     if month is None:
         rows, partitions = store.read(), table.partitions()
     else:

@@ -5,8 +5,8 @@ from tillroll.plans.sales.expected_sql import FIELDS, PAGING
 
 _ADDRESS_FIELDS = "address_id, address, district, city_id, postal_code, delivery_fee, last_update"
 
-FETCHED_RUNS = f"""
-WITH {PAGING},
+# The pages that a fetch with three retries keeps.
+_FETCHING = f"""{PAGING},
 attempts AS (
     SELECT *, row_number() OVER (PARTITION BY feed_id, request_date, page ORDER BY fetch_id)
            AS attempt
@@ -17,7 +17,12 @@ attempts AS (
 ), kept AS (
     FROM answers WHERE is_array
     QUALIFY page = row_number() OVER (PARTITION BY feed_id, request_date ORDER BY page)
-), progress AS (
+)
+"""
+
+FETCHED_RUNS = f"""
+WITH {_FETCHING},
+progress AS (
     SELECT feed_id, request_date, count(kept.page)::INT + 1 AS page,
            coalesce(sum(attempt), 0) AS spent, coalesce(sum(record_count), 0) AS kept_records
     FROM runs LEFT JOIN kept USING (feed_id, request_date) GROUP BY ALL
@@ -28,6 +33,15 @@ SELECT feed_id, request_date, if(attempt IS NULL, 'failed', 'done') AS outcome,
 FROM progress LEFT JOIN answers USING (feed_id, request_date, page)
 """
 
+STORED_RECORD_COUNTS = f"""
+WITH {_FETCHING}
+SELECT kept.feed_id, kept.request_date, count(record_no) AS raw_records,
+       if(outcome = 'done' AND bool_and(is_valid), count(record_no), 0) AS avro_records,
+       if(outcome = 'done', count(*) FILTER (is_object), 0) AS csv_records
+FROM kept JOIN ({FETCHED_RUNS}) USING (feed_id, request_date) LEFT JOIN elements USING (fetch_id)
+GROUP BY kept.feed_id, kept.request_date, outcome
+"""
+
 RAW_PAGE_FILES = f"""
 WITH {PAGING} SELECT feed_id, request_date, page, record_count::INT AS record_count FROM accepted
 """

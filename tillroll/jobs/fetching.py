@@ -16,25 +16,35 @@ def fetched_pages(spark: SparkSession, out_dir: str) -> PartitionedTable:
     return PartitionedTable(spark, out_dir, f"fetch_id bigint, {FETCHED_SCHEMA}", ["fetch_id"])
 
 
-def fetch_runs(
+def store_pages(
     service: Service,
     credential: str | None,
     out_dir: str | None,
     retries: int = 3,
     delay_seconds: float = 30,
 ) -> DataFrame:
-    """Page through every run of ``service``, add its pages to ``out_dir`` and summarise it.
+    """Page through every run of ``service``, add its pages to ``out_dir`` and return them.
 
     Pages that a run kept before it failed are stored too.
     """
     table = fetched_pages(service.runs.sparkSession, required_folder("out_dir", out_dir))
     partition = table.partition(time.time_ns())
-    fetch_pages(service, credential, retries, delay_seconds).write.parquet(
-        f"{table.path}/{partition}"
-    )
+    pages = fetch_pages(service, credential, retries, delay_seconds)
+    pages.write.parquet(f"{table.path}/{partition}")
+    return table.read([partition])
+
+
+def fetch_runs(
+    service: Service,
+    credential: str | None,
+    out_dir: str | None,
+    retries: int = 3,
+    delay_seconds: float = 30,
+) -> DataFrame:
+    """Like :func:`store_pages`, but return one row per run that tells how it went."""
     kept = F.col("outcome") == KEPT
     return (
-        table.read([partition])
+        store_pages(service, credential, out_dir, retries, delay_seconds)
         .groupBy(*RUN)
         .agg(
             F.max_by("outcome", "page").alias("outcome"),

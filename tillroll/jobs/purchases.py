@@ -13,17 +13,12 @@ from pyspark.sql import functions as F
 from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.json_text import END
 from tillroll.jobs.run_reports import RunReport, on_days, save_report, unreadable_stop
-from tillroll.operators.paging import (
-    RUN,
-    accepted_pages,
-    classify,
-    invalid_elements,
-    run_stops,
-    valid_records,
-)
+from tillroll.operators.elements import checked_pages, checked_purchases, invalid_elements
+from tillroll.operators.paging import RUN, accepted_pages, classify, page_block, run_stops
 from tillroll.plans.sales.runs import stop_cause
-from tillroll.schemas import PURCHASE_FIELDS, PURCHASE_SCHEMA
+from tillroll.schemas import PURCHASE_SCHEMA
 from tillroll.scratch import cached
+from tillroll.session import shuffle_partitions
 from tillroll.sinks.avro import purchase_format
 from tillroll.sinks.partitioned import PartitionedTable
 
@@ -37,7 +32,9 @@ _QUARANTINE_SCHEMA = (
 def avro_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The output of :func:`load_avro`. Date and feed are folders; a file holds only Purchases."""
     folders = ["request_date", "feed_id"]
-    return PartitionedTable(spark, path, _PURCHASES_SCHEMA, folders, *purchase_format(spark))
+    return PartitionedTable(
+        spark, path, _PURCHASES_SCHEMA, folders, *purchase_format(spark), rebalance=False
+    )
 
 
 def purchase_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -61,14 +58,17 @@ def load_avro(replies: DataFrame, dates: Dates | None, out_dir: str | None) -> R
     replies = on_days(replies, days)
     with (
         cached(run_stops(classify(replies))) as stops,
-        cached(accepted_pages(replies, stops)) as pages,
+        cached(checked_pages(accepted_pages(replies, stops))) as pages,
     ):
         verdicts = stops.join(_first_faults(pages), RUN, "left").select(
             *RUN, F.coalesce(unreadable_stop(), "fault").alias("error_text")
         )
         report = save_report(verdicts, out_dir)
-        good_pages = pages.join(report.good_runs, RUN, "left_semi")
-        table.replace(_purchases(good_pages), _emptied_runs(table, report, pages))
+        # A fixed task count, because a file per run costs more than its few bytes suggest.
+        by_run = pages.join(report.good_runs, RUN, "left_semi").repartition(
+            shuffle_partitions(table.spark), *RUN, page_block()
+        )
+        table.replace(checked_purchases(by_run), _emptied_runs(table, report, pages))
     return report
 
 
@@ -79,9 +79,9 @@ def load_with_quarantine(
     days, spark = as_dates(dates), replies.sparkSession
     table = purchase_table(spark, required_folder("table_dir", table_dir))
     quarantine = quarantine_table(spark, required_folder("quarantine_dir", quarantine_dir))
-    with cached(accepted_pages(on_days(replies, days))) as pages:
+    with cached(checked_pages(accepted_pages(on_days(replies, days)))) as pages:
         quarantine.replace(invalid_elements(pages), _day_partitions(days))
-        table.replace(_purchases(pages), _day_partitions(days))
+        table.replace(checked_purchases(pages), _day_partitions(days))
 
 
 def merge_complete_runs(
@@ -102,16 +102,12 @@ def merge_complete_runs(
     )
     runs = run_stops(classify(replies)).join(last_pages, RUN)
     report = save_report(runs.withColumn("error_text", incomplete), table.path)
-    with cached(accepted_pages(replies, report.good_runs)) as pages:
+    with cached(checked_pages(accepted_pages(replies, report.good_runs))) as pages:
         _replace_good_runs(quarantine, invalid_elements(pages), report)
-        _replace_good_runs(table, _purchases(pages), report)
+        _replace_good_runs(table, checked_purchases(pages), report)
     return report
 
 
-def _purchases(pages: DataFrame) -> DataFrame:
-    return valid_records(pages).select(*RUN, *PURCHASE_FIELDS)
-
-
 def _first_faults(pages: DataFrame) -> DataFrame:
     fault = F.format_string(
         "record %d of page %d: %s", "record_no", "page", F.concat_ws(" ", "field_name", "reason")
@@ -125,7 +121,7 @@ def _emptied_runs(table: PartitionedTable, report: RunReport, pages: DataFrame)
     stored_days = table.partitions(_day_partitions(report.good_days))
     if not stored_days:
         return []
-    filled = pages.where(F.json_array_length("body") > 0).select(*RUN).distinct()
+    filled = pages.where(F.size("purchases") > 0).select(*RUN).distinct()
     stored = table.read(stored_days).select(*RUN).distinct()
     emptied = report.good_runs.join(stored, RUN).join(filled, RUN, "left_anti")
     return [table.partition(run.request_date, run.feed_id) for run in emptied.toLocalIterator()]

@@ -1,5 +1,7 @@
 """Loads that keep pages as they came: one JSON file per page."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillroll.functions.json_text import is_strict_json
 from tillroll.functions.python_literals import literal_page_as_json
 from tillroll.jobs.run_reports import RunReport, on_days, save_report
 from tillroll.operators.paging import PAGE, accepted_pages, classify, run_stops
-from tillroll.plans.sales.runs import load_manifest
+from tillroll.plans.sales.runs import raw_load_outcomes, with_file_list
 from tillroll.sinks.page_files import write_files
 from tillroll.sources.landing import feed_folder, page_file_name
 
@@ -22,11 +24,11 @@ def load_raw_pages(replies: DataFrame, dates: Dates | None, raw_dir: str | None)
     """
     days, raw_dir = as_dates(dates), required_folder("raw_dir", raw_dir)
     replies = on_days(replies, days)
-    own_folder = F.concat_ws("/", F.lit(raw_dir), feed_folder())
-    report = save_report(load_manifest(run_stops(classify(replies)), own_folder), raw_dir)
+    report = save_report(raw_load_outcomes(run_stops(classify(replies))), raw_dir)
     stops = report.runs.withColumn("stop_page", F.col("file_count") + 1)
     _write_pages(accepted_pages(replies, stops), raw_dir)
-    return report
+    own_folder = F.concat_ws("/", F.lit(raw_dir), feed_folder())
+    return replace(report, runs=with_file_list(report.runs, own_folder))
 
 
 def repair_legacy_pages(replies: DataFrame, out_dir: str | None) -> None:

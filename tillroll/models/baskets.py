@@ -17,6 +17,7 @@ def frequent_product_sets(
     """Every set of two or more products in ``min_support`` of the baskets and ``min_baskets``.
 
     A basket holds the distinct products that one client bought from one feed on one day.
+    The range of products therefore bounds it, however many purchases the client made.
     """
     baskets = materialize(
         archive.where("client IS NOT NULL AND product IS NOT NULL")

@@ -27,7 +27,8 @@ def client_churn_risk(archive: DataFrame, cutoff: date, horizon_days: int = 28)
         F.log1p(silence / usual_gap),
     ]
     risk = fit_risk(clients.where(F.col("cutoff") == earlier), features, "churned")
-    scored = clients.where(F.col("cutoff") == cutoff).select("client", "churned", risk.alias("risk"))
+    current = clients.where(F.col("cutoff") == cutoff)
+    scored = current.select("client", "churned", risk.alias("risk"))
     return Predictions(scored, risk_quality(scored, "churned"))
 
 

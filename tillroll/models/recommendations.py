@@ -15,12 +15,13 @@ from tillroll.operators.joins import salted_join
 from tillroll.operators.ranking import highest_first, numbered, top_k_per_group
 from tillroll.plans.rental.rollups import rentals_per_film
 from tillroll.scratch import materialize
-from tillroll.session import shuffle_partitions
+from tillroll.session import task_count
 
 _PAIR = ["customer_id", "film_id"]
 # The ranking of all customers together. It fills up short lists and is the list to beat.
 _EVERYONE = -1
 _CHUNK = 8
+_PAIRS_PER_FACTOR = 100_000
 
 
 def recommend_films(
@@ -62,9 +63,9 @@ def _customer_tastes(seen: DataFrame, tastes: int, seed: int) -> DataFrame:
     customers = seen.groupBy("customer_id").agg(F.count("*").alias("seen_films"))
     if seen.isEmpty():
         return customers.withColumn("taste", F.lit(0))
-    # ALS takes 32-bit ids. The rare ids whose hashes collide only share their factors.
-    user, item = F.hash("customer_id"), F.hash("film_id")
-    blocks = shuffle_partitions(seen.sparkSession)
+    ratings = _with_factor_id(seen, "user", "customer_id", split_by="film_id")
+    ratings = _with_factor_id(ratings, "item", "film_id", split_by="customer_id")
+    blocks = task_count(seen)
     factorisation = ALS(
         rank=tastes,
         maxIter=6,
@@ -76,13 +77,26 @@ def _customer_tastes(seen: DataFrame, tastes: int, seed: int) -> DataFrame:
         numItemBlocks=blocks,
         seed=seed,
     )
-    model = factorisation.fit(seen.select(user, item, F.lit(1.0)).toDF("user", "item", "rating"))
+    model = factorisation.fit(ratings.withColumn("rating", F.lit(1.0)))
+    first_part = F.hash("customer_id", F.lit(0))
     strongest = F.array_position("features", F.array_max("features")).cast("int")
-    return customers.join(model.userFactors, user == F.col("id")).select(
-        *customers.columns, strongest.alias("taste")
+    return customers.join(model.userFactors, first_part == F.col("id"), "left").select(
+        *customers.columns, F.coalesce(strongest, F.lit(0)).alias("taste")
     )
 
 
+def _with_factor_id(pairs: DataFrame, name: str, owner: str, split_by: str) -> DataFrame:
+    """Add the 32-bit id under which ALS knows the ``owner``. Ids that collide share a factor.
+
+    ALS gathers all pairs of an id in one task. So a guest account or a blockbuster is cut
+    into parts with ids of their own, and all its pairs still count.
+    """
+    parts = F.ceil(F.count("*") / _PAIRS_PER_FACTOR).cast("int")
+    heavy = materialize(pairs.groupBy(owner).agg(parts.alias("parts")).where("parts > 1"))
+    part = F.coalesce(F.pmod(F.hash(split_by), "parts"), F.lit(0))
+    return pairs.join(heavy, owner, "left").withColumn(name, F.hash(owner, part)).drop("parts")
+
+
 def _rankings(seen: DataFrame, customers: DataFrame) -> DataFrame:
     """Each taste's films by ``score``: its renters, with overall popularity as the fraction."""
     overall = (
@@ -104,9 +118,9 @@ def _rankings(seen: DataFrame, customers: DataFrame) -> DataFrame:
 def _unseen_heads(customers: DataFrame, rankings: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """The unseen films among the first of the customer's own ranking and of everyone's."""
     depth = F.col("seen_films") + k
-    wanted = customers.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE)))).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _CHUNK)))
-    )
+    both_rankings = customers.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+    last_chunk = F.floor((depth - 1) / _CHUNK)
+    wanted = both_rankings.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
     chunks = rankings.withColumn("chunk", F.floor(F.col("position") / _CHUNK))
     return (
         wanted.join(chunks, ["taste", "chunk"])

@@ -37,12 +37,13 @@ def renter_segments(
     seed: int = 0,
 ) -> Segments:
     """Cluster customers by the shares that the categories have in their rentals."""
+    category_ids = _category_ids(category)
     profiles = materialize(_profiles(rental, inventory, film_category, category))
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         shares = F.transform(
-            F.lit(_category_ids(category)),
+            F.lit(category_ids),
             lambda category_id: F.coalesce(F.try_element_at("shares", category_id), F.lit(0.0)),
         )
         vectors = profiles.withColumn("features", array_to_vector(shares))
@@ -62,7 +63,7 @@ def renter_segments(
 def _profiles(
     rental: DataFrame, inventory: DataFrame, film_category: DataFrame, category: DataFrame
 ) -> DataFrame:
-    per_film = rentals_per_film(rental.where(F.isnotnull("customer_id")), inventory, ["customer_id"])
+    per_film = rentals_per_film(rental.dropna(subset="customer_id"), inventory, ["customer_id"])
     categorised = per_film.join(known_categories(film_category, category), "film_id")
     counts = F.map_from_entries(F.collect_list(F.struct("category_id", "rentals")))
     return (

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import salted_join
 from tillroll.scratch import materialize
 
 
@@ -13,6 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. A ``node`` that the result lacks is alone.
     In each pass every node merges into the neighbour with the smallest hash. That shrinks
     the graph by a constant factor, so even a long chain takes only logarithmically many.
+    No join follows an aggregation by its key, so adaptive execution can split a hot node.
     """
     merges = []
     remaining = _stored(edges)
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merge in reversed(merges):
         later = components.toDF("component", "final")
-        components = salted_join(merge, later, ["component"], ["node"], "left").select(
+        components = merge.join(later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
@@ -46,6 +46,5 @@ def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = salted_join(edges, merge.toDF("a", "new_a"), ["a"], spread_by=["b"])
-    moved = salted_join(moved, merge.toDF("b", "new_b"), ["b"], spread_by=["a"])
+    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
     return moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))

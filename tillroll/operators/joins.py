@@ -1,10 +1,14 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.scratch import cached
+from tillroll.session import shuffle_partitions
+
 SALTS = 8
 
 
@@ -31,6 +35,30 @@ def salted_join(
     )
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], min_hot_rows: int = 100_000
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a lookup to the stored ``rows``, for use in a loop.
+
+    ``rows`` are shuffled, sorted and cached once, so each call moves only its lookup. A key
+    with more than one task's fair share of the rows is salted over all tasks. There are
+    fewer such keys than tasks, and no other key's lookup rows are copied.
+    """
+    tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*on)
+    fair_share = max(rows.count() / tasks, min_hot_rows)
+    hot = dict(rows.groupBy(key_hash).count().where(F.col("count") > fair_share).collect())
+    salts = F.when(key_hash.isin(list(hot)), tasks).otherwise(1)
+    salt = {"_salt": F.pmod(F.hash(*spread_by), salts)} if hot else {}
+    every_salt = {"_salt": F.explode(F.sequence(F.lit(0), salts - 1))} if hot else {}
+    keys = [*on, *salt]
+    placed = rows.withColumns(salt).repartition(tasks, *keys).sortWithinPartitions(*keys)
+    with cached(placed):
+        yield lambda lookup: placed.join(lookup.withColumns(every_salt).hint("merge"), keys).drop(
+            "_salt"
+        )
+
+
 def sum_by(rows: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Total each of ``measures`` per group, under its own name."""
     return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))

@@ -6,17 +6,21 @@ teams and back, so a team of n members costs n rows rather than n squared. ``mem
 read many times, so pass stored rows.
 """
 
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import repeated_join, salted_join
 from tillroll.operators.overlap import overlapping_sets
 from tillroll.scratch import materialize
+from tillroll.session import overridden, task_count
 
 _ITERATIONS_PER_JOB = 5
+# A hub is a team, or the private hub of one node.
+_HUB = ["hub", "private"]
 
 
 def groups(nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -42,20 +46,17 @@ def distances(members: DataFrame, origins: DataFrame) -> DataFrame:
     neighbour that is one link closer.
     """
     levels = [materialize(origins.select("node", F.lit(None).cast("bigint").alias("via")))]
-    while not levels[-1].isEmpty():
-        teams = (
-            members.join(levels[-1], "node", "left_semi")
-            .groupBy("team")
-            .agg(F.min("node").alias("via"))
-        )
-        neighbours = (
-            salted_join(members, teams, ["team"], spread_by=["node"])
-            .groupBy("node")
-            .agg(F.min("via").alias("via"))
-        )
-        # Links have no direction, so a known neighbour is on one of the last two levels.
-        known = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(neighbours.join(known, "node", "left_anti")))
+    with (
+        _fixed_partitioning(members),
+        repeated_join(members, ["node"], spread_by=["team"]) as teams_of,
+        repeated_join(members, ["team"], spread_by=["node"]) as members_of,
+    ):
+        while not levels[-1].isEmpty():
+            teams = teams_of(levels[-1]).groupBy("team").agg(F.min("node").alias("via"))
+            neighbours = members_of(teams).groupBy("node").agg(F.min("via").alias("via"))
+            # Links have no direction, so a known neighbour is on one of the last two levels.
+            known = reduce(DataFrame.union, levels[-2:])
+            levels.append(materialize(neighbours.join(known, "node", "left_anti")))
     return reduce(
         DataFrame.union,
         (level.withColumn("distance", F.lit(number)) for number, level in enumerate(levels)),
@@ -69,29 +70,34 @@ def page_rank(nodes: DataFrame, members: DataFrame, iterations: int, damping: fl
     have the same score, one number follows them through the iterations.
     """
     sends, receives = _routes(members)
-    ones = sends.select("node").distinct().withColumn("value", F.lit(1))
-    degrees = materialize(_neighbour_sums(ones, sends, receives).toDF("node", "degree"))
-    shares = materialize(
-        sends.join(degrees, "node").select("node", "hub", (1 / F.col("degree")).alias("factor"))
-        .where("degree > 0")
-    )
-    linked = degrees.where("degree > 0")
     node_count = max(nodes.count(), 1)
-    unlinked_share = 1 - linked.count() / node_count
     unlinked_score = 1 / node_count
-    scores = linked.select("node", F.lit(unlinked_score).alias("value"))
-    for iteration in range(1, iterations + 1):
-        unlinked_score = (1 - damping) / node_count + damping * unlinked_score * unlinked_share
-        scores = _neighbour_sums(scores, shares, receives).withColumn(
-            "value", unlinked_score + damping * F.col("value")
-        )
-        if iteration % _ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores)
-    return (
-        nodes.join(degrees, "node", "left")
-        .join(scores.toDF("node", "score"), "node", "left")
-        .fillna({"degree": 0, "score": unlinked_score})
-    )
+    with (
+        _fixed_partitioning(members),
+        repeated_join(sends, ["node"], spread_by=_HUB) as send,
+        repeated_join(receives, _HUB, spread_by=["node"]) as receive,
+    ):
+
+        def step(scores: DataFrame, base: float) -> DataFrame:
+            hubs = send(scores).groupBy(*_HUB).agg(
+                F.expr("sum(if(degree > 0, score / degree, 0)) AS shares"),
+                F.expr("count(*) AS senders"),
+            )
+            return receive(hubs).groupBy("node").agg(
+                F.expr("sum(senders * factor) AS degree"),
+                (base + damping * F.expr("sum(shares * factor)")).alias("score"),
+            )
+
+        # A step in which nobody has anything to send finds the degrees.
+        silent = members.select("node").distinct().selectExpr("node", "0 AS degree", "0 AS score")
+        scores = materialize(step(silent, unlinked_score))
+        unlinked_share = 1 - scores.where("degree > 0").count() / node_count
+        for iteration in range(1, iterations + 1):
+            unlinked_score = (1 - damping) / node_count + damping * unlinked_score * unlinked_share
+            scores = step(scores, unlinked_score)
+            if iteration % _ITERATIONS_PER_JOB == 0 or iteration == iterations:
+                scores = materialize(scores)
+    return nodes.join(scores, "node", "left").fillna({"degree": 0, "score": unlinked_score})
 
 
 def _routes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,33 +106,19 @@ def _routes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     The totals of a node's teams count the node itself once per team, and a neighbour once
     per common team. A private hub per node takes that surplus out again.
     """
-
-    def team_hub(column: str):
-        return F.struct(F.lit(True).alias("is_team"), F.col(column).alias("id")).alias("hub")
-
-    def private_hub(column: str):
-        return F.struct(F.lit(False).alias("is_team"), F.col(column).alias("id")).alias("hub")
-
-    one = F.lit(1).alias("factor")
-    surplus = (1 - F.col("shared")).alias("factor")
-    teams = members.select("node", team_hub("team"), one)
-    team_counts = members.groupBy("node").count()
+    teams = members.selectExpr("node", "team AS hub", "false AS private", "1 AS factor")
+    itself = members.groupBy("node").count().selectExpr("node", "node AS hub", "true", "-count")
     repeated = overlapping_sets(
-        members.select("node", "team", one).toDF("set_id", "element", "weight"), min_shared=2
-    )
-    both_ways = F.array(
-        F.struct(F.col("set_a").alias("node"), private_hub("set_b"), surplus),
-        F.struct(F.col("set_b").alias("node"), private_hub("set_a"), surplus),
-    )
-    sends = teams.union(team_counts.select("node", private_hub("node"), one))
-    receives = teams.union(team_counts.select("node", private_hub("node"), -F.col("count"))).union(
-        repeated.select(F.inline(both_ways))
-    )
-    return sends, materialize(receives)
-
-
-def _neighbour_sums(values: DataFrame, sends: DataFrame, receives: DataFrame) -> DataFrame:
-    """For each node the total ``value`` that its neighbours send, each neighbour once."""
-    total = F.sum(F.col("value") * F.col("factor")).alias("value")
-    hubs = salted_join(sends, values, ["node"], spread_by=["hub"]).groupBy("hub").agg(total)
-    return salted_join(receives, hubs, ["hub"], spread_by=["node"]).groupBy("node").agg(total)
+        members.selectExpr("node AS set_id", "team AS element", "1 AS weight"), min_shared=2
+    ).selectExpr("stack(2, set_a, set_b, set_b, set_a)", "true", "1 - shared")
+    sends = teams.union(itself)
+    return sends.drop("factor"), materialize(sends.union(repeated))
+
+
+def _fixed_partitioning(members: DataFrame) -> AbstractContextManager:
+    """Give all shuffles of a loop one task count, so that its joins can reuse them."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(task_count(members)),
+    }
+    return overridden(members.sparkSession, settings)

@@ -10,19 +10,11 @@ shuffled once, by page, so a very long run is spread like any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_text import ARRAY_KINDS, elements_as_json, objects_as_text, reply_kind
-from tillroll.functions.purchases import (
-    first_fault,
-    is_valid_element,
-    is_valid_purchase,
-    purchase_elements,
-    typed_field,
-)
+from tillroll.functions.json_text import ARRAY_KINDS, reply_kind
 from tillroll.operators.joins import salted_join
-from tillroll.schemas import PURCHASE_FIELDS
 
 RUN = ["feed_id", "request_date"]
 PAGE = [*RUN, "page"]
@@ -30,13 +22,13 @@ PAGE = [*RUN, "page"]
 # The kind of a page that was never fetched.
 MISSING = "missing"
 
+_PAGES_PER_BLOCK = 1 << 14
+
 
 def classify(replies: DataFrame) -> DataFrame:
-    """Add each reply's ``kind`` and, meaningful for arrays, its ``record_count``."""
+    """Add each reply's ``kind`` and, meaningful for arrays, its number of ``records``."""
     body = F.col("body")
-    return replies.withColumns(
-        {"kind": reply_kind(body), "record_count": F.json_array_length(body)}
-    )
+    return replies.withColumns({"kind": reply_kind(body), "records": F.json_array_length(body)})
 
 
 def is_array() -> Column:
@@ -44,24 +36,60 @@ def is_array() -> Column:
     return F.col("kind").isin(ARRAY_KINDS)
 
 
+def page_block() -> Column:
+    """Cuts a run into stretches of pages, each small enough for one task."""
+    return F.floor(F.col("page") / _PAGES_PER_BLOCK)
+
+
 def run_stops(fetches: DataFrame) -> DataFrame:
     """One row per run of the classified ``fetches``, with ``stop_page`` and ``stop_kind``."""
-    return _stops(_page_states(fetches, ["kind"]))
+    return (
+        _page_states(fetches)
+        .where(~is_array())
+        .groupBy(*RUN)
+        .agg(
+            F.min("page").cast("int").alias("stop_page"),
+            F.min_by("kind", "page").alias("stop_kind"),
+        )
+    )
+
 
+def run_totals(fetches: DataFrame, measures: Sequence[str] = ("records",)) -> DataFrame:
+    """The rows of :func:`run_stops`, with the amount of data before and beyond the stop.
 
-def run_totals(fetches: DataFrame) -> DataFrame:
-    """The rows of :func:`run_stops`, with the amount of data before and beyond the stop."""
-    pages = _page_states(fetches, ["kind", "record_count"])
-    accepted = F.col("page") < F.col("stop_page")
-    stranded = (F.col("page") > F.col("stop_page")) & is_array()
-    records = F.col("record_count")
+    For ``pages`` and each of the fetches' ``measures`` there are two totals over the arrays:
+    ``accepted_NAME`` and ``stranded_NAME``. The fetches are read once. Every block of pages
+    is totalled up to a stop of its own, and the first block that has one ends the run.
+    """
+    names = ["pages", *measures]
+    page, stop = F.col("page"), F.col("stop_page")
+
+    def total(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+    block_stop = F.min(F.when(~is_array(), page)).over(Window.partitionBy(*RUN, "block"))
+    blocks = (
+        _page_states(fetches, measures)
+        .withColumns({"block": page_block(), "pages": F.lit(1)})
+        .withColumn("stop_page", block_stop)
+        .groupBy(*RUN, "block", "stop_page")
+        .agg(
+            F.min(page).alias("first_page"),
+            F.max(F.when(page == stop, F.col("kind"))).alias("stop_kind"),
+            *(total(name, is_array()).alias(name) for name in names),
+            *(total(name, stop.isNull() | (page < stop)).alias(f"early_{name}") for name in names),
+        )
+    )
+    reached = F.col("first_page") <= F.min(stop).over(Window.partitionBy(*RUN))
+    accepted = {name: total(f"early_{name}", F.col("reached")) for name in names}
     return (
-        salted_join(pages, _stops(pages), RUN, spread_by=["page"])
-        .groupBy(*RUN, "stop_page", "stop_kind")
+        blocks.withColumn("reached", reached)
+        .groupBy(*RUN)
         .agg(
-            F.sum(F.when(accepted, records).otherwise(0)).alias("accepted_records"),
-            F.count_if(stranded).cast("int").alias("stranded_pages"),
-            F.sum(F.when(stranded, records).otherwise(0)).alias("stranded_records"),
+            F.min(stop).cast("int").alias("stop_page"),
+            F.min_by("stop_kind", stop).alias("stop_kind"),
+            *(accepted[name].alias(f"accepted_{name}") for name in names),
+            *((F.sum(name) - accepted[name]).alias(f"stranded_{name}") for name in names),
         )
     )
 
@@ -77,52 +105,11 @@ def accepted_pages(replies: DataFrame, stops: DataFrame | None = None) -> DataFr
         replies.select(*PAGE), stops.select(*RUN, "stop_page"), RUN, spread_by=["page"]
     ).where("page < stop_page")
     bodies = replies.groupBy(*PAGE).agg(F.max_by("body", "fetch_id").alias("body"))
-    return bodies.join(accepted, PAGE, "left_semi")
-
-
-def typed_records(pages: DataFrame) -> DataFrame:
-    """Replace each ``body`` by one row per element: ``record_no`` and the Purchase fields."""
-    kept = [name for name in pages.columns if name != "body"]
-    elements = F.posexplode(purchase_elements(F.col("body"))).alias("position", "element")
-    return pages.select(*kept, elements).select(
-        *kept,
-        (F.col("position") + 1).alias("record_no"),
-        *(typed_field(F.col("element"), name).alias(name) for name in PURCHASE_FIELDS),
-    )
+    return bodies.join(accepted.select(*PAGE).distinct(), PAGE, "left_semi")
 
 
-def valid_records(pages: DataFrame) -> DataFrame:
-    """The rows of :func:`typed_records` that satisfy the Purchase schema."""
-    return typed_records(pages).where(is_valid_purchase())
-
-
-def invalid_elements(pages: DataFrame) -> DataFrame:
-    """The other elements, with the ``field_name`` and ``reason`` of their first fault."""
-    body = F.col("body")
-    elements = purchase_elements(body)
-    with_text = F.arrays_zip(elements.alias("element"), elements_as_json(body).alias("text"))
-    fault = first_fault(F.col("item.element"), F.col("item.text"))
-    return (
-        pages.where(~F.forall(elements, is_valid_element))
-        .select(*PAGE, F.posexplode(with_text).alias("position", "item"))
-        .where(~is_valid_element(F.col("item.element")))
-        .withColumns({"record_no": F.col("position") + 1, "fault": fault})
-        .select(*PAGE, "record_no", "fault.*", F.col("item.text").alias("raw_record"))
-    )
-
-
-def text_records(pages: DataFrame) -> DataFrame:
-    """One row per object in the pages, with all its keys and unvalidated values in ``fields``."""
-    elements = F.posexplode(objects_as_text(F.col("body"))).alias("position", "fields")
-    return (
-        pages.select(*PAGE, elements)
-        .where(F.isnotnull("fields"))
-        .select(*PAGE, (F.col("position") + 1).alias("record_no"), "fields")
-    )
-
-
-def _page_states(fetches: DataFrame, facts: Sequence[str]) -> DataFrame:
-    """The ``facts`` of each page's counting fetch, and a row for the first page of each gap.
+def _page_states(fetches: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Kind and ``measures`` of each page's counting fetch, and a row for each gap's first page.
 
     Every fetch also names page 1 and its own successor. Where nobody fetched those, they
     come out of the aggregation as missing.
@@ -132,18 +119,7 @@ def _page_states(fetches: DataFrame, facts: Sequence[str]) -> DataFrame:
     own_fetch_id = F.when(F.col("named_page") == F.col("page"), F.col("fetch_id"))
     return (
         named.groupBy(*RUN, "named_page")
-        .agg(*(F.max_by(name, own_fetch_id).alias(name) for name in facts))
+        .agg(*(F.max_by(name, own_fetch_id).alias(name) for name in ["kind", *measures]))
         .withColumnRenamed("named_page", "page")
         .fillna({"kind": MISSING})
     )
-
-
-def _stops(pages: DataFrame) -> DataFrame:
-    return (
-        pages.where(~is_array())
-        .groupBy(*RUN)
-        .agg(
-            F.min("page").cast("int").alias("stop_page"),
-            F.min_by("kind", "page").alias("stop_kind"),
-        )
-    )

@@ -19,22 +19,21 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def top_k_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, place: str = "place"
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 
     For ``k`` up to 1000 Spark applies the limit inside every map task too, so a hot group
     sends only ``k`` rows per task through the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= k)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key the row with the greatest ``version`` columns, reduced before the shuffle."""
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    latest = rows.groupBy(*key).agg(F.max_by(values, F.struct(*version)).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*rows.columns)
+    newest_first = [F.desc(name) for name in version]
+    return top_k_per_group(rows, key, newest_first, 1, "_age").drop("_age")
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:

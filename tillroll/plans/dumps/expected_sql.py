@@ -70,7 +70,9 @@ ADDRESSES_PER_COUNTRY = f"""
 WITH {ADDRESSES},
 last_lines AS (
     SELECT table_name, {_integer("fields[1]")} AS id, fields FROM lines WHERE line_no > 1
-    QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY file_name DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, id ORDER BY file_name DESC, line_no DESC
+    ) = 1
 ), cities AS (
     SELECT id AS city_id, {_integer("fields[3]")} AS country_id
     FROM last_lines WHERE table_name = 'city'

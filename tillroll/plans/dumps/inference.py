@@ -1,22 +1,23 @@
 """Column names and types of CSV tables, inferred from all of their lines in one pass."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import csv_fields, strict_boolean, strict_integer, strict_number
 from tillroll.functions.dates import strict_utc_time
+from tillroll.functions.evaluation import once
 
-# The first type that reads every filled value of a column wins; otherwise it is text.
+# The first type that reads every filled value of a column wins. Each of the three kinds of
+# number reads all that the one before it does; apart from that only text reads another type.
 _READERS = {
     "int": lambda text: strict_integer(text, "int"),
     "bigint": strict_integer,
     "double": strict_number,
     "timestamp": strict_utc_time,
     "boolean": strict_boolean,
+    "string": lambda text: text,
 }
+_TYPES = list(_READERS)
 
 
 def infer_schemas(csv_lines: DataFrame) -> DataFrame:
@@ -32,26 +33,25 @@ def infer_schemas(csv_lines: DataFrame) -> DataFrame:
         .groupBy(*column)
         .agg(F.coalesce(F.min("text"), F.lit("")).alias("column_name"))
     )
-    # One bit per type that can read the value.
-    fitting_types = reduce(
-        add,
-        (
-            F.when(read(F.col("text")).isNotNull(), 1 << bit).otherwise(0)
-            for bit, read in enumerate(_READERS.values())
-        ),
+    narrowest = F.coalesce(
+        *(
+            F.when(read(F.col("text")).isNotNull(), index)
+            for index, read in enumerate(_READERS.values())
+        )
     )
     values = (
         fields.where("line_no > 1 AND text IS NOT NULL")
+        .withColumn("type", once(narrowest))
         .groupBy(*column)
-        .agg(F.count("*").alias("filled_count"), F.bit_and(fitting_types).alias("fitting_types"))
-    )
-    first_fit = F.coalesce(
-        *(
-            F.when(F.bit_get("fitting_types", F.lit(bit)) == 1, name)
-            for bit, name in enumerate(_READERS)
-        ),
-        F.lit("string"),
+        .agg(
+            F.count("*").alias("filled_count"),
+            F.min("type").alias("first_type"),
+            F.max("type").alias("last_type"),
+        )
     )
+    last_type = F.col("last_type")
+    reads_all = (last_type == F.col("first_type")) | (last_type <= _TYPES.index("double"))
+    first_fit = F.when(reads_all, F.lit(_TYPES)[last_type]).otherwise("string")
     return headers.join(values, column, "left").select(
         "table_name",
         (F.col("position") + 1).alias("ordinal"),

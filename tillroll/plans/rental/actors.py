@@ -25,9 +25,9 @@ def top_actors_per_category(
 ) -> DataFrame:
     """The ``k`` actors with the most distinct films in every category."""
     links = film_category.select("film_id", "category_id").distinct()
+    known_links = links.join(film, "film_id", "left_semi")
     counts = (
-        known_cast(film_actor, actor)
-        .join(links.join(film, "film_id", "left_semi"), "film_id")
+        salted_join(known_cast(film_actor, actor), known_links, ["film_id"], ["actor_id"])
         .groupBy("category_id", "actor_id")
         .agg(F.count("*").alias("film_count"))
     )

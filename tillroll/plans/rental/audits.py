@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.intervals import min_nearby
-from tillroll.operators.joins import sum_by
+from tillroll.operators.joins import salted_join, sum_by
 from tillroll.plans.rental.rollups import distinct_payments
 
 # The table in which each id is the key.
@@ -37,7 +37,8 @@ def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     however often it is used.
     """
     uses = reduce(
-        DataFrame.union, (_key_uses(name, tables[name], keys) for name, keys in FOREIGN_KEYS.items())
+        DataFrame.union,
+        (_key_uses(name, tables[name], keys) for name, keys in FOREIGN_KEYS.items()),
     )
     targets = reduce(
         DataFrame.union,
@@ -76,25 +77,24 @@ def payment_reconciliation(rental: DataFrame, payment: DataFrame) -> DataFrame:
     """List ``unpaid`` rentals, ``unmatched`` payments and ``double`` charges.
 
     A charge is double if the rental has an equal, positive payment with a smaller id at
-    most a minute away.
+    most a minute away. Times are compared only where an amount was charged more than once.
     """
-    payments = distinct_payments(payment, "rental_id", "amount", "payment_date")
-    charge = ["rental_id", "amount", "payment_date"]
-    moments = (
-        payment.where(F.col("amount") > 0)
-        .dropna(subset=charge)
-        .groupBy(*charge)
-        .agg(F.min("payment_id").alias("first_id"), F.max("payment_id").alias("last_id"))
+    charge, moment = ["rental_id", "amount"], ["rental_id", "amount", "payment_date"]
+    ids = [F.min("payment_id").alias("first_id"), F.max("payment_id").alias("last_id")]
+    charges = payment.where(F.col("amount") > 0).dropna(subset=moment)
+    charged_again = charges.groupBy(*charge).agg(*ids).where("first_id < last_id")
+    suspects = distinct_payments(
+        salted_join(charges, charged_again, charge, ["payment_id"], "left_semi"), *moment
     )
     repeated = (
-        min_nearby(moments, ["rental_id", "amount"], "payment_date", "first_id", minutes=1)
+        min_nearby(suspects.groupBy(*moment).agg(*ids), charge, "payment_date", "first_id", 1)
         .where("min_nearby < last_id")
         .join(rental.select("rental_id"), "rental_id")
     )
     paid = payment.select("rental_id").distinct()
     findings = {
-        "double": payments.join(repeated, charge).where("min_nearby < payment_id"),
-        "unmatched": payments.join(rental, "rental_id", "left_anti"),
+        "double": suspects.join(repeated, moment).where("min_nearby < payment_id"),
+        "unmatched": distinct_payments(payment.join(rental, "rental_id", "left_anti"), *charge),
         "unpaid": rental.select("rental_id").join(paid, "rental_id", "left_anti"),
     }
     return reduce(

@@ -43,7 +43,8 @@ def actor_separation(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
     whom no chain of films reaches.
     """
     nodes, members = _network(actor, film_actor)
-    centre = top_k(members.groupBy("node").count(), highest_first("count", "node"), 1)
+    film_counts = nodes.join(members.groupBy("node").count(), "node", "left")
+    centre = top_k(film_counts, highest_first("count", "node"), 1)
     return nodes.join(networks.distances(members, centre), "node", "left").selectExpr(
         "node AS actor_id", "distance AS degrees", "via AS via_actor_id"
     )

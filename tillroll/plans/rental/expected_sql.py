@@ -59,7 +59,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT category_id,
-       row_number() OVER (PARTITION BY category_id ORDER BY film_count DESC, actor_id)::INT AS place,
+       row_number() OVER (PARTITION BY category_id ORDER BY film_count DESC, actor_id)::INT
+           AS place,
        category_name, actor_id, actor_name, film_count
 FROM counts QUALIFY place <= 3
 """
@@ -207,7 +208,8 @@ GROUP BY film_id QUALIFY rentals >= 0.0015 * total_rentals
 """
 
 REVENUE_BY_PLACE = """
-SELECT CASE grouping(country, city) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END AS grain,
+SELECT CASE grouping(country, city) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END
+           AS grain,
        country, city, count(*) AS payments, count(DISTINCT customer_id) AS payers,
        sum(amount)::DOUBLE AS revenue
 FROM (SELECT DISTINCT * FROM payment WHERE amount IS NOT NULL) LEFT JOIN renter USING (customer_id)

@@ -42,7 +42,11 @@ def credit_to_actors(
 ) -> DataFrame:
     """Total a measure of films per ``actor_id``, in full for every cast link."""
     links = film_actor.select("film_id", "actor_id")
-    credited = salted_join(links, per_film, ["film_id"], spread_by=["actor_id"])
+    if by:
+        # These rows are many, and shuffled for the join, so adaptive execution splits a hot film.
+        credited = links.join(per_film, "film_id")
+    else:
+        credited = salted_join(links, per_film, ["film_id"], spread_by=["actor_id"])
     return sum_by(credited, ["actor_id", *by], [measure])
 
 

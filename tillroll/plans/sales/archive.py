@@ -116,8 +116,9 @@ def price_outliers(archive: DataFrame, factor: float = 10) -> DataFrame:
     limits = histogram_median(distances, ["product", "median_price"]).select(
         "product", "median_price", (factor * F.col("median") / 2).alias("max_distance")
     )
+    # Once stored, the limits have a known size. If it is small the archive is not shuffled.
     return (
-        priced.join(limits, "product")
+        priced.join(materialize(limits), "product")
         .where("abs(price - median_price) > max_distance")
         .select("feed_id", "request_date", "client", "product", "price", "median_price")
     )

@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.evaluation import once
+from tillroll.functions.json_text import reply_kind
 from tillroll.operators.bags import bag_difference
+from tillroll.operators.elements import typed_records, valid_records
 from tillroll.operators.joins import salted_join
-from tillroll.operators.paging import (
-    PAGE,
-    RUN,
-    accepted_pages,
-    classify,
-    is_array,
-    typed_records,
-    valid_records,
-)
+from tillroll.operators.paging import PAGE, RUN, accepted_pages, is_array
 from tillroll.schemas import PURCHASE_FIELDS
 
 
 def page_refetch_changes(replies: DataFrame) -> DataFrame:
-    """The pages whose records differ between their first and their last readable fetch."""
-    refetched = (
-        classify(replies)
+    """The pages whose records differ between their first and their last readable fetch.
+
+    The ids alone tell which pages were fetched again, and only those bodies are parsed.
+    """
+    ids = [F.min("fetch_id").alias("first_fetch_id"), F.max("fetch_id").alias("last_fetch_id")]
+    refetched = replies.groupBy(*PAGE).agg(*ids).where("first_fetch_id < last_fetch_id")
+    both_fetches = (
+        salted_join(replies, refetched, PAGE, ["fetch_id"], "left_semi")
+        .withColumn("kind", once(reply_kind(F.col("body"))))
         .where(is_array())
         .groupBy(*PAGE)
-        .agg(F.min("fetch_id").alias("first_fetch_id"), F.max("fetch_id").alias("last_fetch_id"))
-        .where("first_fetch_id < last_fetch_id")
+        .agg(
+            *ids,
+            F.min_by("body", "fetch_id").alias("first_body"),
+            F.max_by("body", "fetch_id").alias("last_body"),
+        )
+        .where("first_body != last_body")
+        .unpivot(refetched.columns, ["first_body", "last_body"], "side", "body")
     )
-    bodies = replies.select("fetch_id", "body").dropDuplicates(["fetch_id"])
-    both_fetches = refetched.withColumn(
-        "fetch_id", F.explode(F.array("first_fetch_id", "last_fetch_id"))
-    ).join(bodies, "fetch_id")
-    is_last = F.col("fetch_id") == F.col("last_fetch_id")
+    is_last = F.col("side") == "last_body"
     return (
         bag_difference(typed_records(both_fetches), is_last, refetched.columns, PURCHASE_FIELDS)
         .where("added > 0 OR removed > 0")

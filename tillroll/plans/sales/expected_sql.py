@@ -46,7 +46,8 @@ fetches AS (
 """
 FIELDS = "client, purchase_date, product, price"
 _PURCHASE_DAY = (
-    r"if(regexp_full_match(purchase_date, '\d{4}-\d\d-\d\d'), try_cast(purchase_date AS DATE), NULL)"
+    r"if(regexp_full_match(purchase_date, '\d{4}-\d\d-\d\d'), "
+    "try_cast(purchase_date AS DATE), NULL)"
 )
 
 PAGE_RECORDS = f"""
@@ -87,7 +88,8 @@ WITH {PAGING}
 SELECT feed_id, request_date,
        if(stop_page = 1 OR stop_kind = 'unreadable', 'error', 'success') AS outcome,
        stop_page - 1 AS file_count,
-       coalesce(string_agg('raw/' || request_date || '_' || page || '.json', ', ' ORDER BY page), '')
+       coalesce(string_agg('raw/' || request_date || '_' || page || '.json', ', '
+                           ORDER BY page), '')
            AS files,
        if(outcome = 'error', 'page ' || stop_page || CASE stop_kind
            WHEN 'missing' THEN ' was never fetched'

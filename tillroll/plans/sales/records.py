@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import element_keys
 from tillroll.functions.purchases import purchase_elements, typed_field
-from tillroll.operators.paging import RUN, accepted_pages, typed_records, valid_records
+from tillroll.operators.elements import typed_records, valid_records
+from tillroll.operators.paging import RUN, accepted_pages, classify, run_totals
 
 
 def page_records(replies: DataFrame) -> DataFrame:
@@ -14,19 +15,23 @@ def page_records(replies: DataFrame) -> DataFrame:
 
 
 def run_sales_totals(replies: DataFrame) -> DataFrame:
-    """Pages, records and the total price of every run that has an accepted page."""
-    price_total = F.aggregate(
-        purchase_elements(F.col("body")),
+    """Pages, records and the total price of every run that has an accepted page.
+
+    Each body is totalled where it is read, so page files are opened once and never shuffled.
+    """
+    price = F.aggregate(
+        purchase_elements(F.col("body"), ["price"]),
         F.lit(0).cast("bigint"),
         lambda total, element: total + F.coalesce(typed_field(element, "price"), F.lit(0)),
     )
     return (
-        accepted_pages(replies)
-        .groupBy(*RUN)
-        .agg(
-            F.count("*").cast("int").alias("page_count"),
-            F.sum(F.json_array_length("body")).alias("record_count"),
-            F.sum(price_total).alias("price_total"),
+        run_totals(classify(replies).withColumn("price", price), ["records", "price"])
+        .where("accepted_pages > 0")
+        .selectExpr(
+            *RUN,
+            "int(accepted_pages) AS page_count",
+            "accepted_records AS record_count",
+            "accepted_price AS price_total",
         )
     )
 

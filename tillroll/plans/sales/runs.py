@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import END, ERROR, UNREADABLE
 from tillroll.operators.joins import sum_by
-from tillroll.operators.paging import MISSING, PAGE, RUN, classify, is_array, run_stops, run_totals
+from tillroll.operators.paging import MISSING, PAGE, RUN, classify, run_stops, run_totals
 from tillroll.sources.landing import page_file_name
 
 _STOP_CAUSES = {
@@ -22,34 +22,50 @@ def stop_cause() -> Column:
     return F.format_string("page %d %s", "stop_page", causes[F.col("stop_kind")])
 
 
-def load_manifest(stops: DataFrame, raw_dir: Column) -> DataFrame:
-    """The outcome of each run's raw load, with its files also after a failure half way.
+def raw_load_outcomes(stops: DataFrame) -> DataFrame:
+    """Each run's ``outcome``, ``file_count`` and ``error_text`` in a raw load.
 
     A run is an ``error`` if it has no accepted page or stopped at an unreadable reply.
     """
     file_count = F.col("stop_page") - 1
     failed = (file_count == 0) | (F.col("stop_kind") == UNREADABLE)
-    paths = F.transform(
-        F.sequence(F.lit(1), file_count),
-        lambda page: F.concat_ws("/", raw_dir, page_file_name(F.col("request_date"), page)),
-    )
     return stops.select(
         *RUN,
         F.when(failed, "error").otherwise("success").alias("outcome"),
         file_count.alias("file_count"),
-        F.when(file_count > 0, F.array_join(paths, ", ")).otherwise("").alias("files"),
         F.when(failed, stop_cause()).alias("error_text"),
     )
 
 
+def with_file_list(outcomes: DataFrame, raw_dir: Column) -> DataFrame:
+    """Add the paths of each run's ``files``, which follow from their number alone."""
+    file_count = F.col("file_count")
+    paths = F.transform(
+        F.sequence(F.lit(1), file_count),
+        lambda page: F.concat_ws("/", raw_dir, page_file_name(F.col("request_date"), page)),
+    )
+    files = F.when(file_count > 0, F.array_join(paths, ", ")).otherwise("")
+    return outcomes.select(*RUN, "outcome", file_count, files.alias("files"), "error_text")
+
+
 def raw_load_manifest(replies: DataFrame, raw_dir: str) -> DataFrame:
-    """The :func:`load_manifest` of all runs, with paths relative to each feed's own storage."""
-    return load_manifest(run_stops(classify(replies)), F.lit(raw_dir))
+    """The outcome and files of every run, also after a failure half way.
+
+    The paths are relative to each feed's own storage.
+    """
+    return with_file_list(raw_load_outcomes(run_stops(classify(replies))), F.lit(raw_dir))
 
 
 def page_run_audit(replies: DataFrame) -> DataFrame:
     """Where and why each run stopped, and how much fetched data lies beyond the stop."""
-    return run_totals(classify(replies)).withColumnRenamed("stop_kind", "stop_reason")
+    return run_totals(classify(replies)).selectExpr(
+        *RUN,
+        "stop_page",
+        "stop_kind AS stop_reason",
+        "accepted_records",
+        "int(stranded_pages)",
+        "stranded_records",
+    )
 
 
 def reply_health(replies: DataFrame) -> DataFrame:

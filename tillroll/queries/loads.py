@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs import fetching, purchases, raw_pages
+from tillroll.jobs import daily_sales, fetching, purchases, raw_pages
 from tillroll.jobs.run_reports import request_dates
-from tillroll.operators.paging import PAGE, typed_records
+from tillroll.operators.elements import typed_records
+from tillroll.operators.paging import PAGE
 from tillroll.scratch import new_folder
 from tillroll.sources.landing import read_landing
 from tillroll.sources.paged_api import recorded_service
@@ -19,6 +20,14 @@ def paged_fetch_with_retries(spark: SparkSession, data_dir: str, retries: int =
     return fetching.fetch_runs(service, None, out_dir, retries, delay_seconds=0)
 
 
+def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the recorded replies once, fill all three stores, and count each run in each."""
+    service = recorded_service(read_table(spark, data_dir, "api_replies"))
+    out_dir = new_folder(spark, "sales")
+    daily_sales.fetch_and_load(service, None, out_dir, delay_seconds=0)
+    return daily_sales.stored_record_counts(spark, out_dir)
+
+
 def raw_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each accepted page as a JSON file, and count the elements in every file."""
     replies, raw_dir = read_table(spark, data_dir, "api_replies"), new_folder(spark, "raw-pages")

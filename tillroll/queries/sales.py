@@ -108,4 +108,5 @@ def approx_weekly_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day distinct clients, estimated from stored daily sketches."""
     table_dir = new_folder(spark, "client-sketches")
     client_counts.store_client_sketches(read_table(spark, data_dir, "purchase_archive"), table_dir)
-    return client_counts.trailing_clients(client_counts.client_sketch_table(spark, table_dir).read())
+    sketches = client_counts.client_sketch_table(spark, table_dir).read()
+    return client_counts.trailing_clients(sketches)

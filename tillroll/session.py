@@ -1,9 +1,9 @@
 """The Spark settings that the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,7 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same plans again and again; compile each of them once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+_MIN_ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def build_session(
@@ -44,3 +49,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a loop over the stored ``rows`` should use, going by their number."""
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(size // _MAX_ROWS_PER_TASK + 1, min(size // _MIN_ROWS_PER_TASK + 1, cores))
+
+
+def folders_listed_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """Let a reader list many folders per task. By default each folder costs a task."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

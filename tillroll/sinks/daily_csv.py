@@ -62,6 +62,10 @@ class DailyCsvStore:
                 rows = rows.unionByName(kept, allowMissingColumns=True)
             self._table.rewrite(_in_day_folders(rows), self._partitions(days))
 
+    def is_half_written(self) -> bool:
+        """Whether a :meth:`replace_runs` is publishing its days, or was stopped while it did."""
+        return bool(self._table.unfinished_rewrites())
+
     def recover(self) -> None:
         """Finish the days that a stopped :meth:`replace_runs` left half written."""
         self._table.recover()

@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,8 @@ class KeyedTable:
 
     A marker file then records the step, so it counts wholly or not at all, and a restarted
     job can tell what is done. Every ``snapshot_every``-th step writes the whole table, and
-    readers need nothing older. One job at a time may write.
+    readers need nothing older. They get ``grace_steps`` more steps to finish; then a job that
+    is still running removes the outdated folders that it wrote. One job at a time may write.
     """
 
     spark: SparkSession
@@ -35,6 +36,8 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     snapshot_every: int = 20
+    grace_steps: int = 20
+    _written: dict[int, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def steps(self) -> list[str]:
         """The names of the finished steps, oldest first."""
@@ -66,14 +69,17 @@ class KeyedTable:
         earlier = self._changes(steps)
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         changes = rows.withColumns({REMOVED: removed, "version": F.lit(version)}).select(
-            *(F.col(field.name).cast(field.dataType) for field in earlier.schema)
+            *(F.col(column.name).cast(column.dataType) for column in earlier.schema)
         )
         if steps and version % self.snapshot_every == 0:
             changes = latest_per_key(earlier.union(changes), self.key, ["version"])
             changes = changes.where(~F.col(REMOVED))
-        path = OwnFolder(self.spark, self.path, f"version-{version}").path
-        changes.write.parquet(path)
-        self._markers().create(f"{version:012d}_{posixpath.basename(path)}_{step}.done")
+        folder = OwnFolder(self.spark, self.path, f"version-{version}")
+        changes.write.parquet(folder.path)
+        self._markers().create(f"{version:012d}_{posixpath.basename(folder.path)}_{step}.done")
+        self._written[version] = folder
+        if outdated := self._written.pop(version - self.snapshot_every - self.grace_steps, None):
+            outdated.remove()
 
     def add(self, step: object, amounts: DataFrame, where: Column | None = None) -> None:
         """Add ``amounts`` to the stored rows' columns outside the key, which start at zero.

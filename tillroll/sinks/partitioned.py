@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.session import folders_listed_in_bulk
 from tillroll.storage import Folder, OwnFolder
 
 _DATA_FILES = "[^_.]*"
@@ -19,7 +20,11 @@ _ROWS_PER_FILE = 5_000_000
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table that any tool can read. A partition is named by its folder: ``day=2022-08-09``."""
+    """A table that any tool can read. A partition is named by its folder: ``day=2022-08-09``.
+
+    With ``rebalance`` a small partition gets one file and a large one is split over many
+    tasks. Without it rows are written by the tasks that hold them.
+    """
 
     spark: SparkSession
     path: str
@@ -27,6 +32,7 @@ class PartitionedTable:
     partition_by: Sequence[str]
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -52,7 +58,8 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema)
         if not paths:
             return reader.parquet()
-        rows = reader.load(paths, self.format, basePath=self.path, **self.options)
+        with folders_listed_in_bulk(self.spark):
+            rows = reader.load(paths, self.format, basePath=self.path, **self.options)
         return rows.select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
@@ -77,7 +84,8 @@ class PartitionedTable:
         """
         saved = OwnFolder(self.spark, f"{self.path}/{_REWRITES}", "rewrite")
         rows.write.parquet(f"{saved.path}/rows")
-        saved.create(_PLAN, json.dumps({"partitions": partitions, "schema": rows.schema.jsonValue()}))
+        plan = {"partitions": partitions, "schema": rows.schema.jsonValue()}
+        saved.create(_PLAN, json.dumps(plan))
         self._publish(saved)
         # The plan goes first, so that half-removed rows are never published.
         saved.remove(_PLAN)
@@ -85,11 +93,15 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was stopped. Call it before reading for the next one."""
-        for plan in self._folder().glob(f"{_REWRITES}/*/{_PLAN}"):
-            saved = Folder(self.spark, f"{self.path}/{posixpath.dirname(plan)}")
-            if not saved.exists(_RECOVERED):
-                self._publish(saved)
-                saved.create(_RECOVERED)
+        for saved in self.unfinished_rewrites():
+            self._publish(saved)
+            saved.create(_RECOVERED)
+
+    def unfinished_rewrites(self) -> list[Folder]:
+        """The saved rows that may not all have reached their partitions yet."""
+        plans = self._folder().glob(f"{_REWRITES}/*/{_PLAN}")
+        folders = (Folder(self.spark, f"{self.path}/{posixpath.dirname(plan)}") for plan in plans)
+        return [saved for saved in folders if not saved.exists(_RECOVERED)]
 
     def _publish(self, saved: Folder) -> None:
         plan = json.loads(saved.read_text(_PLAN))
@@ -112,9 +124,8 @@ class PartitionedTable:
                 self._writer(no_rows).mode("overwrite").save(f"{self.path}/{partition}")
 
     def _partitioned_writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        return self._writer(balanced).partitionBy(*self.partition_by)
+        placed = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+        return self._writer(placed).partitionBy(*self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.format).option("maxRecordsPerFile", _ROWS_PER_FILE)

@@ -37,6 +37,8 @@ EXPORTED_TABLES = (
     "store",
 )
 _OTHER_NAMES = {"customer": "renter"}
+# Only these hold free text that may span lines. The files of all others can be split.
+_MULTI_LINE_TABLES = {"actor", "category", "customer", "film"}
 
 # Inference must not decide these: titles may all look like numbers, and money needs its cents.
 _FIXED_TYPES = {
@@ -48,13 +50,15 @@ _FIXED_TYPES = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with the types that fit all of its lines."""
-    options = CSV_DIALECT | {"recursiveFileLookup": "true"}
+def read_csv_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a CSV file, or a folder of them, with the types that fit all of its lines.
+
+    With ``multi_line`` a quoted value may hold line breaks, but each file needs one task.
+    """
+    options = CSV_DIALECT | {"recursiveFileLookup": True, "multiLine": multi_line}
     inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
-    schema = StructType(
-        [StructField(field.name, _FIXED_TYPES.get(field.name, field.dataType)) for field in inferred]
-    )
+    types = {field.name: _FIXED_TYPES.get(field.name, field.dataType) for field in inferred}
+    schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
     return spark.read.options(**options).csv(path, schema=schema)
 
 
@@ -63,10 +67,14 @@ def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     Inference is a pass over a table, so the tables are opened side by side.
     """
-    paths = [_table_path(spark, folder, name) for name in EXPORTED_TABLES]
-    read = inheritable_thread_target(spark)(lambda path: read_csv_table(spark, path))
+    paths = {name: _table_path(spark, folder, name) for name in EXPORTED_TABLES}
+
+    @inheritable_thread_target(spark)
+    def read(name: str) -> DataFrame:
+        return read_csv_table(spark, paths[name], name in _MULTI_LINE_TABLES)
+
     with ThreadPoolExecutor(len(paths)) as pool:
-        return dict(zip(EXPORTED_TABLES, pool.map(read, paths), strict=True))
+        return dict(zip(paths, pool.map(read, paths), strict=True))
 
 
 def _table_path(spark: SparkSession, folder: str, table: str) -> str:

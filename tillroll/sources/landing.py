@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.arguments import as_dates
+from tillroll.session import folders_listed_in_bulk
 
 _FILE_NAME = r"\A(\d{4}-\d{2}-\d{2})_(\d+)(?:_(-?\d+))?\.json\z"
 _FEED_FOLDER = r"/(?:feed_id=)?(-?\d+)/[^/]+\z"
@@ -33,9 +34,10 @@ def read_landing(
     Spark skips empty files, so they count as pages that were never fetched.
     """
     days = "*" if dates is None else "{" + ",".join(map(str, as_dates(dates))) + "}"
-    files = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"{days}_*.json"
-    )
+    with folders_listed_in_bulk(spark):
+        files = spark.read.load(
+            folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"{days}_*.json"
+        )
 
     def name_part(index: int) -> Column:
         return F.regexp_extract("_metadata.file_name", _FILE_NAME, index)
@@ -47,5 +49,5 @@ def read_landing(
         name_part(1).try_cast("date").alias("request_date"),
         name_part(2).try_cast("int").alias("page"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     ).where("request_date IS NOT NULL AND page >= 1")

@@ -78,7 +78,7 @@ def recorded_service(replies: DataFrame) -> Service:
 
     The k-th request for a page gets its k-th recorded fetch, and its last one ever after.
     """
-    fetches = replies.select(*PAGE, "fetch_id", "body").distinct()
+    fetches = replies.select(*PAGE, "fetch_id", "body")
     in_order = fetches.repartition(*RUN).sortWithinPartitions(*PAGE, "fetch_id")
     return Service(in_order, lambda rows, _credential: _Playback(rows).request)
 
@@ -153,8 +153,8 @@ class _Playback:
     """Answers from a run's fetches, sorted by page and id. It holds one fetch at a time."""
 
     def __init__(self, fetches: Iterator[Mapping[str, Any]]):
-        self._fetches = fetches
-        self._next = next(fetches, None)
+        self._fetches = (next(copies) for _, copies in groupby(fetches, itemgetter("fetch_id")))
+        self._next = next(self._fetches, None)
         self._page = self._body = None
 
     def request(self, page: int) -> str | None:

@@ -4,23 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.json_text import END, RECORDS, UNREADABLE, reply_kind
+from tillroll.functions.json_text import END, RECORDS, UNREADABLE
 from tillroll.jobs.run_reports import request_dates
-from tillroll.operators.paging import (
-    MISSING,
-    RUN,
-    accepted_pages,
-    classify,
-    run_stops,
-    run_totals,
-    text_records,
-    typed_records,
-)
+from tillroll.operators.elements import text_records, typed_records
+from tillroll.operators.joins import salted_join
+from tillroll.operators.paging import MISSING, RUN, accepted_pages, classify, run_stops, run_totals
 from tillroll.schemas import PURCHASE_SCHEMA, TABLE_SCHEMAS
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.partitioned import PartitionedTable
-from tillroll.streaming.runner import for_each_batch, start
+from tillroll.streaming.runner import for_each_batch
 
 _PAGE_SCHEMA = "feed_id bigint, request_date date, page int"
 _STATUS_SCHEMA = (
@@ -31,13 +24,14 @@ _STATUS_SCHEMA = (
 
 def record_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The elements of every fetched array, with typed Purchase fields."""
-    schema = f"fetch_id bigint, record_no int, {_PAGE_SCHEMA}, {PURCHASE_SCHEMA}"
-    return PartitionedTable(spark, path, schema, ["request_date"])
+    schema = f"fetch_id bigint, record_no int, {_PAGE_SCHEMA}, {PURCHASE_SCHEMA}, batch bigint"
+    return PartitionedTable(spark, path, schema, ["request_date", "batch"])
 
 
 def unreadable_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The replies that were neither an array nor an object."""
-    return PartitionedTable(spark, path, TABLE_SCHEMAS["api_replies"], ["request_date"])
+    schema = f"{TABLE_SCHEMAS['api_replies']}, batch bigint"
+    return PartitionedTable(spark, path, schema, ["batch"])
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -47,38 +41,36 @@ def status_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def ingest_pages(
     replies: DataFrame, table_dir: str, quarantine_dir: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Append each fetch exactly once: its records to one table, or its body to the quarantine."""
-
-    def fetches(kind: str) -> DataFrame:
-        return replies.where(reply_kind(F.col("body")) == kind).dropDuplicates(["fetch_id"])
-
-    outputs = {
-        table_dir: typed_records(fetches(RECORDS).drop("fetched_at")),
-        quarantine_dir: fetches(UNREADABLE),
-    }
-    return [
-        start(
-            replies.sparkSession,
-            rows.writeStream.format("parquet").partitionBy("request_date").option("path", folder),
-            folder,
-            interval,
-        )
-        for folder, rows in outputs.items()
-    ]
+) -> StreamingQuery:
+    """Append each fetch exactly once: its records to one table, or its body to the quarantine.
+
+    Every batch has folders of its own in both tables, which it replaces if it is replayed.
+    """
+    records = record_table(replies.sparkSession, table_dir)
+    quarantine = unreadable_table(replies.sparkSession, quarantine_dir)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fetches, kind = batch.withColumn("batch", F.lit(batch_id)), F.col("kind")
+        quarantine.replace(fetches.where(kind == UNREADABLE).select(*quarantine.columns))
+        records.replace(typed_records(fetches.where(kind == RECORDS)).select(*records.columns))
+
+    new_fetches = classify(replies.dropDuplicates(["fetch_id"])).drop("records")
+    return for_each_batch(new_fetches, append, table_dir, interval)
 
 
 def track_run_status(
     replies: DataFrame, table_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the :func:`status_table` current. A batch recomputes only the runs it touches."""
+    table = status_table(replies.sparkSession, table_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history = _history(batch, table_dir, "fetched_at timestamp_ntz, record_count int")
+        history = _history(batch, table_dir, "fetched_at timestamp_ntz, records int")
         history.append(batch)
         days = [history.partition(day) for day in request_dates(batch)]
-        fetches = history.read(days).join(batch.select(*RUN).distinct(), RUN, "left_semi")
-        status_table(batch.sparkSession, table_dir).upsert(batch_id, run_status(fetches))
+        touched = batch.select(*RUN).distinct()
+        fetches = salted_join(history.read(days), touched, RUN, ["page"], "left_semi")
+        table.upsert(batch_id, run_status(fetches))
 
     return for_each_batch(classify(replies).drop("body"), update, table_dir, interval)
 
@@ -94,7 +86,7 @@ def run_status(fetches: DataFrame) -> DataFrame:
         .select(
             *RUN,
             status.alias("status"),
-            (F.col("stop_page") - 1).alias("accepted_pages"),
+            "accepted_pages",
             F.col("accepted_records").alias("record_count"),
             "last_fetched_at",
         )
@@ -118,7 +110,7 @@ def maintain_daily_csv(
         records = text_records(accepted_pages(fetches, run_stops(fetches)))
         DailyCsvStore(batch.sparkSession, store_dir).replace_days(records, days)
 
-    fetches = classify(replies).drop("fetched_at", "record_count")
+    fetches = classify(replies).drop("fetched_at", "records")
     return for_each_batch(fetches, update, store_dir, interval)
 
 

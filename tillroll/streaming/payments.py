@@ -68,9 +68,11 @@ def track_hourly_takings(
             F.expr("count_if(last_update > payment_date + INTERVAL 1 HOUR)").alias("late_payments"),
         )
     )
-    return for_each_batch(
-        takings, lambda hours, batch_id: table.upsert(batch_id, hours), table_dir, interval, "update"
-    )
+
+    def upsert(changed_hours: DataFrame, batch_id: int) -> None:
+        table.upsert(batch_id, changed_hours)
+
+    return for_each_batch(takings, upsert, table_dir, interval, "update")
 
 
 def match_rental_payments(
@@ -79,12 +81,18 @@ def match_rental_payments(
     """Keep the :func:`match_table` current: payments within an hour of their rental.
 
     Either side may arrive first. A rental is listed as unpaid when it arrives, and that row
-    is removed with its first match.
+    is removed with its first match. A repeated payment only writes the same row again.
     """
     table = match_table(rentals.sparkSession, table_dir)
     dated = rentals.where(F.isnotnull("rental_date")).select("rental_id", "rental_date")
+    # The day is part of the key, which spreads a rental with very many payments.
+    days = F.expr("sequence(date(rental_date), date(rental_date + INTERVAL 1 HOUR))")
+    charges = payments.selectExpr(
+        "rental_id", "payment_id", "amount", "payment_date", "date(payment_date) AS day"
+    )
     matches = (
-        dated.join(_once_each(payments, "rental_id", "amount", "payment_date"), "rental_id")
+        dated.withColumn("day", F.explode(days))
+        .join(charges, ["rental_id", "day"])
         .where("payment_date BETWEEN rental_date AND rental_date + INTERVAL 1 HOUR")
         .withColumn("delay_seconds", F.expr("bigint(payment_date - rental_date)"))
         .select("rental_id", "payment_id", "amount", "delay_seconds")
@@ -92,8 +100,16 @@ def match_rental_payments(
     events = matches.unionByName(dated.select("rental_id"), allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        unpaid = batch.groupBy("rental_id").agg((F.count("payment_id") > 0).alias(REMOVED))
-        paid = batch.where(F.isnotnull("payment_id")).withColumn(REMOVED, F.lit(False))
+        # A rental that comes together with its payment is never listed as unpaid.
+        unpaid = (
+            batch.groupBy("rental_id")
+            .agg(
+                F.bool_or(F.isnotnull("payment_id")).alias(REMOVED),
+                F.bool_or(F.isnull("payment_id")).alias("is_new"),
+            )
+            .where(F.col(REMOVED) != F.col("is_new"))
+        )
+        paid = batch.where(F.isnotnull("payment_id")).distinct().withColumn(REMOVED, F.lit(False))
         table.upsert(batch_id, paid.unionByName(unpaid, allowMissingColumns=True))
 
     return for_each_batch(events, update, table_dir, interval)

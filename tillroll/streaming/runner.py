@@ -2,8 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.scratch import cached
 from tillroll.session import overridden
@@ -16,23 +16,11 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per task for a join of two streams, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, table_dir: str, interval: str | None
-) -> StreamingQuery:
-    """Start or resume the job that writes ``table_dir``, whose checkpoint lies inside it.
-
-    With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works
-    through what has arrived and stops.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{table_dir}/_checkpoint").trigger(**trigger)
-    with overridden(spark, _STATE_ON_DISK):
-        return writer.start()
-
-
 def for_each_batch(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
@@ -40,11 +28,15 @@ def for_each_batch(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Like :func:`start`, calling ``apply`` with each batch that has rows, and its number.
+    """Start or resume the job that writes ``table_dir``, whose checkpoint lies inside it.
 
-    After a stop Spark may deliver the last batch again, so ``apply`` must be idempotent. It
-    may skip such a batch, but the stream's state must still take it in. Every batch is
-    therefore computed in full and cached before ``apply`` sees it.
+    With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works
+    through what has arrived and stops.
+
+    ``apply`` gets each batch that has rows, and its number. After a stop Spark may deliver
+    the last batch again, so ``apply`` must be idempotent. It may skip such a batch, but the
+    stream's state must still take it in. Every batch is therefore computed in full and cached
+    before ``apply`` sees it.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -52,5 +44,12 @@ def for_each_batch(
             if batch.count():
                 apply(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
-    return start(stream.sparkSession, writer, table_dir, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with overridden(stream.sparkSession, _STATE_ON_DISK):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(process)
+            .option("checkpointLocation", f"{table_dir}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
