@@ -1,13 +1,14 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import Collected, write_tables
 from tillroll.session import build_session
 
 # Each example is a list of many values and costs a Spark job.
@@ -32,6 +33,7 @@ def spark(tmp_path_factory):
             # The jobs are too short for the optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the zone, so the tests run in one with summer time.
             "spark.sql.session.timeZone": "America/New_York",
@@ -57,6 +59,32 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+@pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def result(request, running_queries, query, data_dir) -> Collected:
+    """What the test's ``query`` returns for its ``data_dir``."""
+    return running_queries[request.node].result()
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Runs a module's queries side by side, as one small query leaves most cores idle."""
+
+    def run(query, folder: str) -> Collected:
+        return Collected(query(spark.newSession(), folder))
+
+    tests = [
+        (test, test.callspec.params)
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        test: pool.submit(run, params["query"], request.getfixturevalue(params["data_dir"]))
+        for test, params in tests
+    }
+    pool.shutdown(cancel_futures=True)

@@ -126,7 +126,7 @@ def _element(random: Random) -> object:
     if random.random() < 0.06:
         return random.choice([None, 5, '{"price": 1}', [1], True, {}])
     record = {
-        "client": random.choice(TEXTS),
+        "client": random.choice([*TEXTS, "New", "new "]),
         "purchase_date": DATE_TEXTS[0],
         "product": random.choice(TEXTS[:2]),
         "price": random.choice([1, 1, 2, 2**31 - 1, -(2**31)]),

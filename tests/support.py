@@ -83,6 +83,14 @@ def replies(spark: SparkSession, *runs: list[tuple]) -> DataFrame:
     return frame(spark, "api_replies", [row for run in runs for row in run])
 
 
+class Collected(list):
+    """The rows of a DataFrame as tuples, with its ``columns``."""
+
+    def __init__(self, rows: DataFrame):
+        super().__init__(rows_of(rows))
+        self.columns = rows.columns
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*(columns or "*")).collect()]
 
@@ -125,7 +133,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | Collected, data_dir: str, sql: str) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         assert actual.columns == list(expected.columns)

@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from itertools import combinations
 from math import ceil
 
@@ -101,6 +101,17 @@ def test_recommendations_are_complete_unseen_and_beat_popularity(spark, data_dir
     assert len(later) < 200 or hits > 1.2 * popular_hits
 
 
+def test_a_customer_and_a_film_that_are_cut_into_parts_still_count_whole(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.models.recommendations._PAIRS_PER_FACTOR", 4)
+    pairs = [(0, film) for film in range(12)] + [(customer, 12) for customer in range(1, 11)]
+    rental = frame(spark, "rental", [(0, datetime(2022, 7, 1), film, who) for who, film in pairs])
+    inventory = frame(spark, "inventory", [(film, film) for film in range(13)])
+    rows = recommend_films(rental, inventory, AUGUST).rows
+    lists = brute_force.grouped(rows_of(rows, "customer_id", "film_id"))
+    assert lists.pop(0) == {12}
+    assert [len(films - {12}) for films in lists.values()] == [10] * 10
+
+
 def test_late_return_risk_is_sharp_calibrated_and_blind_to_the_outcome(spark, sample_dir, tmp_path):
     rental, *others = read_tables(spark, sample_dir, "rental", "inventory", "film")
     result = late_return_risk(rental, *others, AUGUST, as_of="2022-09-01")

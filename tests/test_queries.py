@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 from tillroll.jobs import expected_sql as jobs_sql
 from tillroll.plans.dumps import expected_sql as dumps_sql
 from tillroll.plans.rental import expected_sql as rentals_sql
@@ -75,29 +75,27 @@ UNORDERED = {
 
 
 @pytest.mark.parametrize("query", RANKINGS)
-def test_ranking_has_the_expected_rows_in_order(spark, data_dir, query):
-    assert rows_of(query(spark, data_dir)) == sql_rows(data_dir, RANKINGS[query])
+def test_ranking_has_the_expected_rows_in_order(query, data_dir, result):
+    assert result == sql_rows(data_dir, RANKINGS[query])
 
 
 @pytest.mark.parametrize("query", UNORDERED)
-def test_query_has_the_expected_rows(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, UNORDERED[query])
+def test_query_has_the_expected_rows(query, data_dir, result):
+    assert_matches_sql(result, data_dir, UNORDERED[query])
 
 
-def test_quarantine_holds_the_invalid_elements_in_any_json_layout(spark, data_dir):
+@pytest.mark.parametrize("query", [loads.purchase_quarantine])
+def test_quarantine_holds_the_invalid_elements_in_any_json_layout(data_dir, result):
     def parsed(rows):
         return [(*row[:-1], repr(json.loads(row[-1]))) for row in rows]
 
-    assert_same_rows(
-        parsed(rows_of(loads.purchase_quarantine(spark, data_dir))),
-        parsed(sql_rows(data_dir, jobs_sql.QUARANTINED_ELEMENTS)),
-    )
+    assert_same_rows(parsed(result), parsed(sql_rows(data_dir, jobs_sql.QUARANTINED_ELEMENTS)))
 
 
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
 @pytest.mark.parametrize("query", QUERIES.values())
-def test_query_runs_on_empty_tables(spark, empty_dir, query):
-    rows = rows_of(query(spark, empty_dir))
+def test_query_runs_on_empty_tables(query, result):
     if query is rental.rental_integrity_audit:
-        assert [row[1:] for row in rows] == [(0, 0, 0, 0)] * 9
+        assert [row[1:] for row in result] == [(0, 0, 0, 0)] * 9
     else:
-        assert rows == []
+        assert result == []

@@ -11,7 +11,7 @@ from tests.support import DAY, assert_same_rows, data_files, frame, rows_of, sto
 from tillroll.sinks.daily_csv import DailyCsvStore, column_names
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.partitioned import PartitionedTable
-from tillroll.storage import Folder
+from tillroll.storage import Folder, OwnFolder
 
 SCHEMA = "day int, value bigint"
 CSV_TEXT = st.none() | st.text(st.sampled_from("a ,\"'\\\r\n\t#\0\ufeffé🛒"), max_size=5)
@@ -49,6 +49,13 @@ def test_a_stop_between_dropping_and_moving_a_partition_loses_nothing(spark, tab
     assert rows_of(table.read(["day=1"])) == [(1, 12)]
 
 
+def test_a_new_partition_that_may_be_half_written_is_emptied_again(spark, table):
+    with stopping_at(OwnFolder, "remove"):
+        table.rewrite(frame(spark, SCHEMA, [(4, 40)]), ["day=4"])
+    table.recover()
+    assert_same_rows(table.read(), [(1, 10), (2, 20), (3, 30)])
+
+
 def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], snapshot_every=3)
     steps = [{1: 1, None: 2}, {1: 3}, {None: None, 2: 4}, {3: 5}, {}, {1: None, None: 6}, {1: 7}]

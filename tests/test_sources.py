@@ -76,6 +76,15 @@ def test_report_answers_all_questions_from_csv_files(spark, tmp_path):
     assert sorted(row[1] for row in report if row[0] == 4) == ["007", "1.10"]
 
 
+def test_a_large_export_without_free_text_is_split_between_tasks(spark, tmp_path):
+    text = "id\n" + "1\n" * 2000
+    folder = write_files(tmp_path, {f"{name}.csv": text for name in EXPORTED_TABLES})
+    tables = read_csv_folder(spark, folder)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        tasks = rows_of(tables["rental"].selectExpr("spark_partition_id()"))
+    assert len(tasks) == 2000 and len(set(tasks)) > 1
+
+
 def test_a_missing_csv_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="actor.csv"):
         read_csv_folder(spark, str(tmp_path))

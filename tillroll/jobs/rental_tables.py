@@ -64,7 +64,8 @@ def publish_rental_facts(
 
 def category_revenue_table(spark: SparkSession, path: str) -> KeyedTable:
     """Payments and revenue per month of payment and category."""
-    return KeyedTable(spark, path, _REVENUE_SCHEMA, ["month_start", "category_id"])
+    key = ["month_start", "category_id"]
+    return KeyedTable(spark, path, _REVENUE_SCHEMA, key, snapshot_every=1)
 
 
 def refresh_category_revenue(

@@ -94,7 +94,7 @@ def payment_reconciliation(rental: DataFrame, payment: DataFrame) -> DataFrame:
     paid = payment.select("rental_id").distinct()
     findings = {
         "double": suspects.join(repeated, moment).where("min_nearby < payment_id"),
-        "unmatched": distinct_payments(payment.join(rental, "rental_id", "left_anti"), *charge),
+        "unmatched": payment.join(rental, "rental_id", "left_anti").dropDuplicates(["payment_id"]),
         "unpaid": rental.select("rental_id").join(paid, "rental_id", "left_anti"),
     }
     return reduce(

@@ -48,13 +48,16 @@ class KeyedTable:
 
         ``where`` is applied in the scan, before versions are compared. So if it holds for a
         version of a row, it must hold for all later ones, as any condition on the key does.
+        While the changes since the snapshot are few, the snapshot is not shuffled.
         """
         steps = self._since_snapshot()
-        rows = self._changes(steps)
-        if where is not None:
-            rows = rows.where(where)
-        if len(steps) > 1:
-            rows = latest_per_key(rows, self.key, ["version"])
+        wanted = F.lit(True) if where is None else where
+        rows = self._changes(steps[:1]).where(wanted)
+        if steps[1:]:
+            later = self._changes(steps[1:]).where(wanted)
+            same_key = [rows[name].eqNullSafe(later[name]) for name in self.key]
+            unchanged = rows.join(later, same_key, "left_anti")
+            rows = unchanged.union(latest_per_key(later, self.key, ["version"]))
         return rows.where(~F.col(REMOVED)).drop(REMOVED, "version")
 
     def upsert(self, step: object, rows: DataFrame) -> None:

@@ -80,13 +80,18 @@ class PartitionedTable:
 
         Spark drops a partition before it moves the new one in, and a stop in between would
         lose what was only stored there. So the new rows are first saved beside the table,
-        where :meth:`recover` finds them.
+        where :meth:`recover` finds them. If all partitions are new there is nothing to lose:
+        no rows are saved, and after a stop :meth:`recover` empties the partitions again.
         """
+        all_new = not self.partitions(partitions)
         saved = OwnFolder(self.spark, f"{self.path}/{_REWRITES}", "rewrite")
-        rows.write.parquet(f"{saved.path}/rows")
+        (rows.limit(0) if all_new else rows).write.parquet(f"{saved.path}/rows")
         plan = {"partitions": partitions, "schema": rows.schema.jsonValue()}
         saved.create(_PLAN, json.dumps(plan))
-        self._publish(saved)
+        if all_new:
+            self._overwrite(rows, partitions)
+        else:
+            self._publish(saved)
         # The plan goes first, so that half-removed rows are never published.
         saved.remove(_PLAN)
         saved.remove()

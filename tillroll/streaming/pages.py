@@ -13,6 +13,7 @@ from tillroll.schemas import PURCHASE_SCHEMA, TABLE_SCHEMAS
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.partitioned import PartitionedTable
+from tillroll.streaming.repeats import once_each
 from tillroll.streaming.runner import for_each_batch
 
 _PAGE_SCHEMA = "feed_id bigint, request_date date, page int"
@@ -54,7 +55,7 @@ def ingest_pages(
         quarantine.replace(fetches.where(kind == UNREADABLE).select(*quarantine.columns))
         records.replace(typed_records(fetches.where(kind == RECORDS)).select(*records.columns))
 
-    new_fetches = classify(replies.dropDuplicates(["fetch_id"])).drop("records")
+    new_fetches = classify(once_each(replies, "fetch_id")).drop("records")
     return for_each_batch(new_fetches, append, table_dir, interval)
 
 

@@ -8,6 +8,7 @@ from tillroll.functions.dates import floor_time
 from tillroll.plans.rental.revenue import revenue_per_label
 from tillroll.plans.rental.rollups import known_categories
 from tillroll.sinks.keyed import REMOVED, KeyedTable
+from tillroll.streaming.repeats import once_each, with_fewer_copies
 from tillroll.streaming.runner import for_each_batch
 
 _REVENUE_SCHEMA = "category_name string, payments bigint, revenue decimal(28,2)"
@@ -20,7 +21,7 @@ _MATCHES_SCHEMA = "rental_id bigint, payment_id bigint, amount double, delay_sec
 
 def live_revenue_table(spark: SparkSession, path: str) -> KeyedTable:
     """Payments and revenue per category name."""
-    return KeyedTable(spark, path, _REVENUE_SCHEMA, ["category_name"])
+    return KeyedTable(spark, path, _REVENUE_SCHEMA, ["category_name"], snapshot_every=1)
 
 
 def takings_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -49,8 +50,8 @@ def track_category_revenue(
     def add(batch: DataFrame, batch_id: int) -> None:
         table.add(batch_id, revenue_per_label(batch, rental, inventory, names))
 
-    new_payments = _once_each(payments.where(F.isnotnull("amount")), "rental_id", "amount")
-    return for_each_batch(new_payments, add, table_dir, interval)
+    amounts = _new_payments(payments.where(F.isnotnull("amount")), "rental_id", "amount")
+    return for_each_batch(amounts, add, table_dir, interval)
 
 
 def track_hourly_takings(
@@ -60,7 +61,7 @@ def track_hourly_takings(
     table = takings_table(payments.sparkSession, table_dir)
     dated = payments.where("payment_date IS NOT NULL AND amount IS NOT NULL")
     takings = (
-        _once_each(dated, "staff_id", "amount", "payment_date", "last_update")
+        _new_payments(dated, "staff_id", "amount", "payment_date", "last_update")
         .groupBy(floor_time(F.col("payment_date"), 60).alias("hour_start"), "staff_id")
         .agg(
             F.count("*").alias("payments"),
@@ -92,7 +93,7 @@ def match_rental_payments(
     )
     matches = (
         dated.withColumn("day", F.explode(days))
-        .join(charges, ["rental_id", "day"])
+        .join(with_fewer_copies(charges, "payment_id"), ["rental_id", "day"])
         .where("payment_date BETWEEN rental_date AND rental_date + INTERVAL 1 HOUR")
         .withColumn("delay_seconds", F.expr("bigint(payment_date - rental_date)"))
         .select("rental_id", "payment_id", "amount", "delay_seconds")
@@ -115,5 +116,5 @@ def match_rental_payments(
     return for_each_batch(events, update, table_dir, interval)
 
 
-def _once_each(payments: DataFrame, *columns: str) -> DataFrame:
-    return payments.select("payment_id", *columns).dropDuplicates(["payment_id"])
+def _new_payments(payments: DataFrame, *columns: str) -> DataFrame:
+    return once_each(payments.select("payment_id", *columns), "payment_id")

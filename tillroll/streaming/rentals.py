@@ -20,7 +20,7 @@ _VISITS_SCHEMA = (
 
 def ranking_table(spark: SparkSession, path: str) -> KeyedTable:
     """The most rented actor names of every week."""
-    return KeyedTable(spark, path, _RANKING_SCHEMA, ["week_start", "place"])
+    return KeyedTable(spark, path, _RANKING_SCHEMA, ["week_start", "place"], snapshot_every=1)
 
 
 def visit_table(spark: SparkSession, path: str) -> KeyedTable:
