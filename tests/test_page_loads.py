@@ -135,11 +135,11 @@ def test_a_corrected_record_moves_from_the_quarantine_to_the_table(spark, tmp_pa
     table = purchases.purchase_table(spark, str(tmp_path / "table"))
     quarantine = purchases.quarantine_table(spark, str(tmp_path / "quarantine"))
     counts = []
-    for price in ("10", 10):
-        runs = replies(spark, run_rows(1, [purchase(), purchase(price=price)]))
+    for feed_id, price in ((1, "10"), (1, 10), (2, None)):
+        runs = replies(spark, run_rows(feed_id, [purchase(), purchase(price=price)]))
         purchases.load_with_quarantine(runs, DAY, table.path, quarantine.path)
         counts.append((table.read().count(), quarantine.read().count()))
-    assert counts == [(1, 1), (2, 0)]
+    assert counts == [(1, 1), (2, 0), (3, 1)]
 
 
 def test_merge_takes_complete_runs_only_and_survives_a_stop(spark, tmp_path):
@@ -223,8 +223,10 @@ def test_a_run_without_records_does_not_make_catch_up_rewrite_its_day(spark, tmp
     assert data_files(tmp_path) == before
 
 
-def test_a_half_written_store_is_not_compacted(spark, tmp_path):
+def test_a_missing_or_half_written_store_is_not_compacted(spark, tmp_path):
     store_dir = str(tmp_path / "store")
+    with pytest.raises(FileNotFoundError):
+        daily_csv.compact(spark, store_dir, str(tmp_path / "monthly"))
     DailyCsvStore(spark, store_dir).import_purchases(archive(spark, (2, DAY)))
     with stopping_at(PartitionedTable, "_overwrite"):
         daily_csv.backfill(replies(spark, run_rows(1, [purchase()])), DAY, store_dir)

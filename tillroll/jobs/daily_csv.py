@@ -22,6 +22,7 @@ from tillroll.operators.paging import RUN, accepted_pages, classify, run_stops,
 from tillroll.schemas import PURCHASE_SCHEMA
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.partitioned import PartitionedTable
+from tillroll.storage import Folder
 
 _MONTHLY_SCHEMA = (
     f"feed_id bigint, year string, month string, day string, {PURCHASE_SCHEMA}, price_text string"
@@ -73,6 +74,8 @@ def compact(
     """
     store = DailyCsvStore(spark, required_folder("store_dir", store_dir))
     table = monthly_table(spark, required_folder("out_dir", out_dir))
+    if not Folder(spark, store_dir).exists():
+        raise FileNotFoundError(f"there is no CSV store at {store_dir}")
     if store.is_half_written():
         raise RuntimeError(f"a load of {store_dir} is unfinished; let it end or run it again")
     if month is None:

@@ -17,7 +17,7 @@ from tillroll.operators.elements import checked_pages, checked_purchases, invali
 from tillroll.operators.paging import RUN, accepted_pages, classify, page_block, run_stops
 from tillroll.plans.sales.runs import stop_cause
 from tillroll.schemas import PURCHASE_SCHEMA
-from tillroll.scratch import cached
+from tillroll.scratch import cached, materialize
 from tillroll.session import shuffle_partitions
 from tillroll.sinks.avro import purchase_format
 from tillroll.sinks.partitioned import PartitionedTable
@@ -75,13 +75,16 @@ def load_avro(replies: DataFrame, dates: Dates | None, out_dir: str | None) -> R
 def load_with_quarantine(
     replies: DataFrame, dates: Dates | None, table_dir: str | None, quarantine_dir: str | None
 ) -> None:
-    """Replace ``dates`` in both tables. Every accepted element lands in exactly one of them."""
+    """Replace the runs of ``dates`` in both tables; the rows of other feeds stay.
+
+    Every accepted element lands in exactly one of the two.
+    """
     days, spark = as_dates(dates), replies.sparkSession
     table = purchase_table(spark, required_folder("table_dir", table_dir))
     quarantine = quarantine_table(spark, required_folder("quarantine_dir", quarantine_dir))
-    with cached(checked_pages(accepted_pages(on_days(replies, days)))) as pages:
-        quarantine.replace(invalid_elements(pages), _day_partitions(days))
-        table.replace(checked_purchases(pages), _day_partitions(days))
+    replies = on_days(replies, days)
+    runs = materialize(run_stops(classify(replies)))
+    _replace_runs(table, quarantine, replies, runs, days)
 
 
 def merge_complete_runs(
@@ -102,12 +105,26 @@ def merge_complete_runs(
     )
     runs = run_stops(classify(replies)).join(last_pages, RUN)
     report = save_report(runs.withColumn("error_text", incomplete), table.path)
-    with cached(checked_pages(accepted_pages(replies, report.good_runs))) as pages:
-        _replace_good_runs(quarantine, invalid_elements(pages), report)
-        _replace_good_runs(table, checked_purchases(pages), report)
+    _replace_runs(table, quarantine, replies, report.good_runs, report.good_days)
     return report
 
 
+def _replace_runs(
+    table: PartitionedTable,
+    quarantine: PartitionedTable,
+    replies: DataFrame,
+    runs: DataFrame,
+    days: Sequence[date],
+) -> None:
+    """Make the accepted elements of ``runs`` all that the two tables hold for those runs."""
+    partitions = _day_partitions(days)
+    with cached(checked_pages(accepted_pages(replies, runs))) as pages:
+        for target, extract in ((quarantine, invalid_elements), (table, checked_purchases)):
+            target.recover()
+            kept = target.read(partitions).join(runs, RUN, "left_anti")
+            target.rewrite(kept.unionByName(extract(pages)), partitions)
+
+
 def _first_faults(pages: DataFrame) -> DataFrame:
     fault = F.format_string(
         "record %d of page %d: %s", "record_no", "page", F.concat_ws(" ", "field_name", "reason")
@@ -127,12 +144,5 @@ def _emptied_runs(table: PartitionedTable, report: RunReport, pages: DataFrame)
     return [table.partition(run.request_date, run.feed_id) for run in emptied.toLocalIterator()]
 
 
-def _replace_good_runs(table: PartitionedTable, rows: DataFrame, report: RunReport) -> None:
-    table.recover()
-    days = _day_partitions(report.good_days)
-    kept = table.read(days).join(report.good_runs, RUN, "left_anti")
-    table.rewrite(kept.unionByName(rows), days)
-
-
 def _day_partitions(days: Sequence[date]) -> list[str]:
     return [f"request_date={day}" for day in days]

@@ -79,7 +79,8 @@ def refresh_category_revenue(
     """Add the payments written since the last finished step, and return the whole table.
 
     There is one step per calendar month of ``last_update``; a late payment changes the month
-    in which it was made. The joins run once for all outstanding steps.
+    in which it was made. The joins run once for all outstanding steps. A payment that is new
+    to the table must have a later ``last_update`` than all that were loaded before.
     """
     table = category_revenue_table(payment.sparkSession, required_folder("table_dir", table_dir))
     due = payment.where(F.isnotnull("payment_date")).withColumns(

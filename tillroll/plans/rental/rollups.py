@@ -37,29 +37,19 @@ def revenue_per_film(
     return _per_film(with_copy, inventory, by, measures)
 
 
-def credit_to_actors(
-    per_film: DataFrame, film_actor: DataFrame, measure: str, by: Sequence[str] = ()
-) -> DataFrame:
+def credit_to_actors(per_film: DataFrame, film_actor: DataFrame, measure: str) -> DataFrame:
     """Total a measure of films per ``actor_id``, in full for every cast link."""
     links = film_actor.select("film_id", "actor_id")
-    if by:
-        # These rows are many, and shuffled for the join, so adaptive execution splits a hot film.
-        credited = links.join(per_film, "film_id")
-    else:
-        credited = salted_join(links, per_film, ["film_id"], spread_by=["actor_id"])
-    return sum_by(credited, ["actor_id", *by], [measure])
+    credited = salted_join(links, per_film, ["film_id"], spread_by=["actor_id"])
+    return sum_by(credited, ["actor_id"], [measure])
 
 
 def credit_to_actor_names(
-    per_film: DataFrame,
-    film_actor: DataFrame,
-    actor: DataFrame,
-    measure: str,
-    by: Sequence[str] = (),
+    per_film: DataFrame, film_actor: DataFrame, actor: DataFrame, measure: str
 ) -> DataFrame:
     """Like :func:`credit_to_actors`, but per ``actor_name``, so that namesakes merge."""
-    per_actor = credit_to_actors(per_film, film_actor, measure, by)
-    return sum_by(per_actor.join(actor_names(actor), "actor_id"), ["actor_name", *by], [measure])
+    per_actor = credit_to_actors(per_film, film_actor, measure)
+    return sum_by(per_actor.join(actor_names(actor), "actor_id"), ["actor_name"], [measure])
 
 
 def actor_names(actor: DataFrame) -> DataFrame:

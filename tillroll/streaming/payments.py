@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import floor_time
-from tillroll.plans.rental.revenue import revenue_per_label
 from tillroll.plans.rental.rollups import known_categories
+from tillroll.scratch import materialize
 from tillroll.sinks.keyed import REMOVED, KeyedTable
 from tillroll.streaming.repeats import once_each, with_fewer_copies
 from tillroll.streaming.runner import for_each_batch
@@ -43,12 +43,22 @@ def track_category_revenue(
     table_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the :func:`live_revenue_table` current. Only ``payments`` is a stream."""
-    names = known_categories(film_category, category).drop("category_id")
+    """Keep the :func:`live_revenue_table` current. Only ``payments`` is a stream.
+
+    The other tables are joined once, at the start, so that a batch needs a single join.
+    """
     table = live_revenue_table(payments.sparkSession, table_dir)
+    film_names = known_categories(film_category, category).drop("category_id").distinct()
+    copy_names = inventory.join(film_names, "film_id")
+    rental_names = materialize(
+        rental.join(copy_names, "inventory_id").select("rental_id", "category_name")
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, revenue_per_label(batch, rental, inventory, names))
+        per_rental = batch.groupBy("rental_id").agg(
+            F.count("*").alias("payments"), F.sum("amount").alias("revenue")
+        )
+        table.add(batch_id, per_rental.join(rental_names, "rental_id"))
 
     amounts = _new_payments(payments.where(F.isnotnull("amount")), "rental_id", "amount")
     return for_each_batch(amounts, add, table_dir, interval)

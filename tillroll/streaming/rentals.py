@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import floor_time, time_literal, week_start
 from tillroll.operators.intervals import merge_intervals
 from tillroll.operators.ranking import highest_first, top_k_per_group
-from tillroll.plans.rental.rollups import credit_to_actor_names, rentals_per_film
+from tillroll.plans.rental.rollups import actor_names, rentals_per_film
+from tillroll.scratch import materialize
 from tillroll.sinks.keyed import REMOVED, KeyedTable
 from tillroll.streaming.runner import for_each_batch
 
@@ -46,13 +47,16 @@ def track_top_actors(
     counts = KeyedTable(
         spark, f"{table_dir}/_counts", _COUNTS_SCHEMA, ["week_start", "actor_name"]
     )
+    casts = materialize(
+        film_actor.join(actor_names(actor), "actor_id").select("film_id", "actor_name")
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         weeks = [row.week_start for row in batch.select("week_start").distinct().collect()]
         touched = F.col("week_start").isin(weeks)
         per_film = rentals_per_film(batch, inventory, by=["week_start"])
-        per_name = credit_to_actor_names(per_film, film_actor, actor, "rentals", by=["week_start"])
-        counts.add(batch_id, per_name.withColumnRenamed("rentals", "rental_count"), touched)
+        credited = per_film.join(casts, "film_id").withColumnRenamed("rentals", "rental_count")
+        counts.add(batch_id, credited, touched)
         order = highest_first("rental_count", "actor_name")
         ranking.upsert(batch_id, top_k_per_group(counts.read(touched), ["week_start"], order, k))
 

@@ -42,7 +42,9 @@ def for_each_batch(
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if batch.count():
-                apply(batch, batch_id)
+                # A stream with state turns this off, but a cached batch is a table like any other.
+                with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    apply(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with overridden(stream.sparkSession, _STATE_ON_DISK):
