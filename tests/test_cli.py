@@ -10,6 +10,7 @@ from tillroll.cli import parse_arguments
 from tillroll.jobs.addresses import address_lines_table, address_table
 from tillroll.jobs.daily_csv import monthly_table
 from tillroll.sinks.daily_csv import DailyCsvStore
+from tillroll.sources.csv_folder import EXPORTED_TABLES
 from tillroll.streaming import pages, payments, rentals
 
 
@@ -79,6 +80,21 @@ def test_query_and_script_results_are_printed_or_saved(spark, run, odd_dir, tmp_
     assert rows_of(spark.read.parquet(str(tmp_path / "results/statement_2"))) == [(24,)]
 
 
+def test_a_query_takes_arguments(spark, run, odd_dir, tmp_path):
+    assert run(f"query idle_copies --data {odd_dir} --set as_of=2030-01-01 --save @idle") == 0
+    assert spark.read.parquet(str(tmp_path / "idle")).count() == 49
+    args = parse_arguments("query film_category_suggestion --data x --set before_year=2019".split())
+    assert args.set == [("before_year", 2019)]
+
+
+def test_a_script_runs_over_csv_exports(run, tmp_path, capsys):
+    for name in EXPORTED_TABLES:
+        (tmp_path / f"{name}.csv").write_text("id\n40\n2\n")
+    (tmp_path / "script.sql").write_text("SELECT sum(id) AS total FROM city JOIN store USING (id)")
+    assert run("sql @script.sql --data @ --csv-files") == 0
+    assert "|42 " in capsys.readouterr().out
+
+
 def test_rental_tables_are_published(spark, run, odd_dir, tmp_path):
     assert run(f"publish-facts --data {odd_dir} --out @facts") == 0
     assert spark.read.parquet(str(tmp_path / "facts")).count() == 199
@@ -107,6 +123,14 @@ def test_a_stream_works_through_what_has_arrived(spark, run, odd_dir, tmp_path,
     assert not table(spark, str(tmp_path / "table")).read().isEmpty()
 
 
-def test_a_load_without_a_date_is_refused(run):
+@pytest.mark.parametrize(
+    "line",
+    [
+        "load-raw --replies replies --out raw",
+        f"fetch --feeds feeds.csv --out raw --date {DAY} --credential-env NO_SUCH_VARIABLE",
+        "query idle_copies --data tables --set as_of",
+    ],
+)
+def test_incomplete_commands_are_refused_before_spark_starts(line):
     with pytest.raises(SystemExit):
-        run("load-raw --replies @replies.parquet --out @raw")
+        parse_arguments(line.split())

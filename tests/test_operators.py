@@ -14,6 +14,7 @@ from tillroll.operators import networks
 from tillroll.operators.bags import bag_difference
 from tillroll.operators.components import connected_components
 from tillroll.operators.intervals import merge_intervals, min_nearby
+from tillroll.operators.item_sets import frequent_sets
 from tillroll.operators.joins import repeated_join, salted_join
 from tillroll.operators.medians import histogram_median
 from tillroll.operators.overlap import overlapping_sets
@@ -124,6 +125,20 @@ def test_an_element_that_every_set_holds_proposes_no_pairs(spark):
     assert overlapping_sets(members, min_shared=2).count() == 100_000
 
 
+@pytest.mark.parametrize("max_candidates", [3, 40, 100_000])
+def test_frequent_sets_are_the_same_with_and_without_candidates(spark, max_candidates):
+    random, names = Random(0), ["", "🛒", "￮", *"abcdefghijkl"]
+    baskets = [set(random.sample(names, random.choice([0, 1, 3, 7]))) for _ in range(300)]
+    baskets += [set(names[:6]) | {f"rare {number}"} for number in range(8)]
+    rows = spark.createDataFrame([(list(items),) for items in baskets], "items array<string>")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        found = frequent_sets(rows.coalesce(2), 8, max_candidates).where(F.size("items") > 1)
+    assert_same_rows(
+        [(tuple(items), count) for items, count in found.collect()],
+        brute_force.frequent_sets(baskets, 8).items(),
+    )
+
+
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     random = Random(0)
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1100)), (7, 7)]

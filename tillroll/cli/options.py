@@ -1,14 +1,38 @@
 """Every option of the command line. An option means the same in each command that takes it."""
 
+import os
+from argparse import ArgumentTypeError
 from datetime import date
 from pathlib import Path
 
 from tillroll.queries.catalogue import QUERIES
 
+
+def _from_environment(name: str) -> str:
+    if name not in os.environ:
+        raise ArgumentTypeError(f"the environment variable {name} is not set")
+    return os.environ[name]
+
+
+def _assignment(text: str) -> tuple[str, str | int]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, int(value) if value.isdecimal() else value
+
+
 OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "script": {"type": Path, "help": "local file with statements separated by semicolons"},
     "--data": {"required": True, "help": "folder with one NAME.parquet per table"},
+    "--csv-files": {"action": "store_true", "help": "--data is a folder of CSV exports instead"},
+    "--set": {
+        "type": _assignment,
+        "nargs": "+",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "arguments of the query, such as as_of=2023-01-01",
+    },
     "--csv": {"required": True, "help": "folder of CSV files to read"},
     "--replies": {"required": True, "help": "Parquet table of API replies"},
     "--page-files": {"action": "store_true", "help": "--replies is a folder of page files instead"},
@@ -19,7 +43,12 @@ OPTIONS = {
     "--save": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--show": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
     "--feeds": {"required": True, "help": "CSV file with the columns feed_id and url"},
-    "--credential-env": {"help": "environment variable that holds the Authorization header"},
+    "--credential-env": {
+        "type": _from_environment,
+        "dest": "credential",
+        "metavar": "NAME",
+        "help": "environment variable that holds the Authorization header",
+    },
     "--connections": {"type": int, "default": 8, "help": "parallel runs (default: %(default)s)"},
     "--retries": {"type": int, "default": 3, "help": "retries per page (default: %(default)s)"},
     "--delay": {"type": float, "default": 30, "help": "seconds before a retry (default: 30)"},

@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs import addresses, csv_report, rental_tables
 from tillroll.plans.rental.sql_text import RENTAL_TABLES, run_script
 from tillroll.queries.catalogue import QUERIES
+from tillroll.sources.csv_folder import read_csv_folder
 from tillroll.sources.dump_files import read_dump_lines
 from tillroll.sources.tables import read_table, read_tables
 
 
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a named query on a folder of tables."""
-    return _deliver(QUERIES[args.name](spark, args.data), args.save, args.show)
+    return _deliver(QUERIES[args.name](spark, args.data, **dict(args.set)), args.save, args.show)
 
 
 def sql(spark: SparkSession, args: Namespace) -> int:
     """Run each statement of a SQL script over the rental tables."""
-    tables = {name: read_table(spark, args.data, name) for name in RENTAL_TABLES}
+    if args.csv_files:
+        tables = read_csv_folder(spark, args.data)
+    else:
+        tables = {name: read_table(spark, args.data, name) for name in RENTAL_TABLES}
     script = args.script.read_text(encoding="utf-8")
     for number, result in enumerate(run_script(spark, script, tables), start=1):
         _deliver(result, args.save and f"{args.save}/statement_{number}", args.show)
@@ -58,8 +62,8 @@ def merge_addresses(spark: SparkSession, args: Namespace) -> int:
 
 
 COMMANDS = {
-    query: "name --data --save --show",
-    sql: "script --data --save --show",
+    query: "name --data --set --save --show",
+    sql: "script --data --csv-files --save --show",
     report: "--csv --save --show",
     publish_facts: "--data --out",
     refresh_revenue: "--data --out --save --show",

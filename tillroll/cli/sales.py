@@ -1,6 +1,5 @@
 """Commands that fetch and load the sales feeds."""
 
-import os
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,16 @@ from tillroll.sources.paged_api import FAILED, Service, http_service
 
 def fetch(spark: SparkSession, args: Namespace) -> int:
     """Page through the sales API for every feed and date."""
-    outcomes = fetching.fetch_runs(*_access(spark, args), args.out, args.retries, args.delay)
+    service = _service(spark, args)
+    outcomes = fetching.fetch_runs(service, args.credential, args.out, args.retries, args.delay)
     return _exit_status(outcomes.where(F.col("outcome") == FAILED))
 
 
 def fetch_and_load(spark: SparkSession, args: Namespace) -> int:
     """Fetch once, and store the pages as raw JSON, as Avro and as CSV."""
-    reports = daily_sales.fetch_and_load(*_access(spark, args), args.out, args.retries, args.delay)
+    reports = daily_sales.fetch_and_load(
+        _service(spark, args), args.credential, args.out, args.retries, args.delay
+    )
     return max(map(_load_status, reports.values()))
 
 
@@ -84,11 +86,10 @@ COMMANDS = {
 }
 
 
-def _access(spark: SparkSession, args: Namespace) -> tuple[Service, str | None]:
-    credential = os.environ[args.credential_env] if args.credential_env else None
+def _service(spark: SparkSession, args: Namespace) -> Service:
     feeds = spark.read.csv(args.feeds, "feed_id bigint, url string", header=True, mode="FAILFAST")
     runs = feeds.withColumn("request_date", F.explode(F.lit(args.date)))
-    return http_service(runs, args.connections), credential
+    return http_service(runs, args.connections)
 
 
 def _replies(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.csv_text import strict_integer
 from tillroll.functions.dates import DAY_FOLDERS
-from tillroll.jobs.run_reports import (
-    RunReport,
+from tillroll.jobs.run_reports import RunReport, save_report, unreadable_stop
+from tillroll.operators.elements import text_records
+from tillroll.operators.paging import (
+    RUN,
+    accepted_pages,
+    classify,
     on_days,
     request_dates,
-    save_report,
-    unreadable_stop,
+    run_stops,
+    run_totals,
 )
-from tillroll.operators.elements import text_records
-from tillroll.operators.paging import RUN, accepted_pages, classify, run_stops, run_totals
 from tillroll.schemas import PURCHASE_SCHEMA
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.partitioned import PartitionedTable

@@ -10,9 +10,9 @@ from tillroll.jobs.daily_csv import backfill
 from tillroll.jobs.fetching import store_pages
 from tillroll.jobs.purchases import avro_table, load_avro
 from tillroll.jobs.raw_pages import load_raw_pages
-from tillroll.jobs.run_reports import RunReport, request_dates
+from tillroll.jobs.run_reports import RunReport
 from tillroll.operators.joins import sum_by
-from tillroll.operators.paging import RUN
+from tillroll.operators.paging import RUN, request_dates
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sources.landing import read_landing
 from tillroll.sources.paged_api import Service

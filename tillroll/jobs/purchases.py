@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.json_text import END
-from tillroll.jobs.run_reports import RunReport, on_days, save_report, unreadable_stop
+from tillroll.jobs.run_reports import RunReport, save_report, unreadable_stop
 from tillroll.operators.elements import checked_pages, checked_purchases, invalid_elements
-from tillroll.operators.paging import RUN, accepted_pages, classify, page_block, run_stops
+from tillroll.operators.paging import RUN, accepted_pages, classify, on_days, page_block, run_stops
 from tillroll.plans.sales.runs import stop_cause
 from tillroll.schemas import PURCHASE_SCHEMA
 from tillroll.scratch import cached, materialize

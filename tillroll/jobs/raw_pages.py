@@ -9,8 +9,8 @@ from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.evaluation import once
 from tillroll.functions.json_text import is_strict_json
 from tillroll.functions.python_literals import literal_page_as_json
-from tillroll.jobs.run_reports import RunReport, on_days, save_report
-from tillroll.operators.paging import PAGE, accepted_pages, classify, run_stops
+from tillroll.jobs.run_reports import RunReport, save_report
+from tillroll.operators.paging import PAGE, accepted_pages, classify, on_days, run_stops
 from tillroll.plans.sales.runs import raw_load_outcomes, with_file_list
 from tillroll.sinks.page_files import write_files
 from tillroll.sources.landing import feed_folder, page_file_name

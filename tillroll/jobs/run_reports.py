@@ -1,8 +1,7 @@
-"""What the daily loads share: choosing their replies, and reporting on each run."""
+"""The report in which a load gives its verdict on each run."""
 
 import logging
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -50,16 +49,6 @@ def save_report(runs: DataFrame, out_dir: str) -> RunReport:
     return RunReport(stored, path, failed_count, good_days)
 
 
-def request_dates(rows: DataFrame) -> list[date]:
-    """The distinct values of ``request_date``, in order."""
-    return sorted(row.request_date for row in rows.select("request_date").distinct().collect())
-
-
-def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The rows whose ``request_date`` is one of ``days``."""
-    return rows.where(F.col("request_date").isin(list(days)))
-
-
 def unreadable_stop() -> Column:
     """The error text of a run that stopped at an unreadable reply, else null."""
     return F.when(F.col("stop_kind") == UNREADABLE, stop_cause())

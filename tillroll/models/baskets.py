@@ -1,14 +1,13 @@
-"""Sets of products that clients buy together, found with parallel FP-growth."""
+"""Sets of products that clients buy together."""
 
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.item_sets import frequent_sets
 from tillroll.scratch import materialize
-from tillroll.session import shuffle_partitions
 
 
 def frequent_product_sets(
@@ -25,20 +24,11 @@ def frequent_product_sets(
         .agg(F.collect_set("product").alias("items"))
         .select("items")
     )
-    has_a_set = F.size("items") > 1
-    total, searched = baskets.agg(F.count("*"), F.count_if(has_a_set)).first()
+    total = baskets.count()
     needed = max(ceil(Fraction(str(min_support)) * total), min_baskets, 1)
-    if needed > searched:
-        sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # Half a basket less, so that floating point cannot push the threshold up by one.
-        search = FPGrowth(
-            minSupport=(needed - 0.5) / searched,
-            numPartitions=shuffle_partitions(archive.sparkSession),
-        )
-        sets = search.fit(baskets.where(has_a_set)).freqItemsets
-    return sets.where(has_a_set).select(
-        F.array_join(F.sort_array("items"), " | ").alias("products"),
+    sets = frequent_sets(baskets, needed).where(F.size("items") > 1)
+    return sets.select(
+        F.array_join("items", " | ").alias("products"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),
         F.try_divide("freq", F.lit(total)).alias("support"),

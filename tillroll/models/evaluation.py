@@ -26,7 +26,7 @@ class Predictions:
     def report(self, out_dir: str) -> DataFrame:
         """Log the quality, save it as ``out_dir/quality.json`` and return the rows."""
         text = json.dumps(self.quality)
-        log.info("held-out quality: %s", text)
+        log.info("held-out quality, saved in %s: %s", out_dir, text)
         Folder(self.rows.sparkSession, out_dir).create("quality.json", text)
         return self.rows
 

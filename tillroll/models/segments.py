@@ -1,5 +1,6 @@
 """Cluster customers by the categories they rent, with k-means."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from tillroll.operators.joins import sum_by
 from tillroll.plans.rental.rollups import known_categories, rentals_per_film
 from tillroll.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Each category is one dimension of the cluster centres, which every task holds.
 _MAX_CATEGORIES = 10_000
 
@@ -25,6 +28,7 @@ class Segments:
     def report(self, out_dir: str) -> DataFrame:
         """Write the profiles to ``out_dir/profiles`` and return the customers."""
         self.profiles.write.parquet(f"{out_dir}/profiles")
+        log.info("the segments' sizes and profiles are in %s/profiles", out_dir)
         return self.customers
 
 

@@ -1,0 +1,91 @@
+"""Exact search for the sets of items that many baskets contain.
+
+Sets grow by one item per pass over the baskets (Agrawal and Srikant, 1994). Each task counts
+the candidates in its own baskets with bitmaps, so only counts are shuffled, and a very large
+basket costs no more than a small one.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations, groupby, islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.joins import sum_by
+from tillroll.scratch import materialize
+from tillroll.session import shuffle_partitions
+
+ItemSet = tuple[str, ...]
+
+_CANDIDATES_AT_ONCE = 1024
+
+
+def frequent_sets(baskets: DataFrame, needed: int, max_candidates: int = 100_000) -> DataFrame:
+    """Every sorted set of ``items`` in at least ``needed`` baskets, with their number ``freq``.
+
+    ``baskets`` are stored rows with an array of distinct ``items``. The candidates of a pass
+    go to every task. If there are more than ``max_candidates``, parallel FP-growth takes
+    over, which is much slower but needs none.
+    """
+    is_frequent = F.col("freq") >= needed
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    counts, levels = singles.selectExpr("array(item) AS items", "count AS freq"), []
+    while True:
+        levels.append(materialize(counts.where(is_frequent)))
+        found = [tuple(row["items"]) for row in levels[-1].take(max_candidates + 1)]
+        candidates = list(islice(_extensions(found), max_candidates + 1))
+        if max(len(found), len(candidates)) > max_candidates:
+            return _grow_pattern_trees(baskets, needed)
+        if not candidates:
+            return reduce(DataFrame.union, levels)
+        counts = _count(baskets, candidates)
+
+
+def _extensions(found: Sequence[ItemSet]) -> Iterator[ItemSet]:
+    """The sets with one more item, all of whose subsets are among the ``found`` ones."""
+    known = set(found)
+    for prefix, sets in groupby(sorted(found), lambda items: items[:-1]):
+        for last_two in combinations([items[-1] for items in sets], 2):
+            candidate = prefix + last_two
+            if known.issuperset(combinations(candidate, len(candidate) - 1)):
+                yield candidate
+
+
+def _count(baskets: DataFrame, candidates: Sequence[ItemSet]) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = pa.array(candidates, pa.list_(pa.string()))
+        encoded = sets.flatten().dictionary_encode()
+        members = encoded.indices.to_numpy().reshape(len(sets), -1)
+        totals = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            bitmaps = _bitmaps(batch["items"], encoded.dictionary)
+            for start in range(0, len(sets), _CANDIDATES_AT_ONCE):
+                some = slice(start, start + _CANDIDATES_AT_ONCE)
+                holders = np.bitwise_and.reduce(bitmaps[members[some]], axis=1)
+                totals[some] += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"items": sets, "freq": totals})
+
+    counts = baskets.select("items").mapInArrow(count, "items array<string>, freq bigint")
+    return sum_by(counts, ["items"], ["freq"])
+
+
+def _bitmaps(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
+    """For each of ``items`` a row of 64-bit words, with a bit for each basket that holds it."""
+    rows = pc.index_in(baskets.flatten(), items).fill_null(len(items))
+    holds = np.zeros((len(items) + 1, (len(baskets) // 64 + 1) * 64), bool)
+    holds[rows.to_numpy(), baskets.value_parent_indices().to_numpy()] = True
+    return np.packbits(holds, axis=1).view(np.uint64)
+
+
+def _grow_pattern_trees(baskets: DataFrame, needed: int) -> DataFrame:
+    # Half a basket less, so that floating point cannot push the threshold up by one.
+    search = FPGrowth(
+        minSupport=(needed - 0.5) / baskets.count(),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    return search.fit(baskets).freqItemsets.withColumn("items", F.sort_array("items"))

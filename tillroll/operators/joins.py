@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.scratch import cached
 from tillroll.session import shuffle_partitions
 
-SALTS = 8
+SALTS = 4
 
 
 def salted_join(

@@ -9,6 +9,7 @@ shuffled once, by page, so a very long run is spread like any other.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,16 @@ MISSING = "missing"
 _PAGES_PER_BLOCK = 1 << 14
 
 
+def request_dates(rows: DataFrame) -> list[date]:
+    """The distinct values of ``request_date``, in order."""
+    return sorted(row.request_date for row in rows.select("request_date").distinct().collect())
+
+
+def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows whose ``request_date`` is one of ``days``. The filter reaches the scan."""
+    return rows.where(F.col("request_date").isin(list(days)))
+
+
 def classify(replies: DataFrame) -> DataFrame:
     """Add each reply's ``kind`` and, meaningful for arrays, its number of ``records``."""
     body = F.col("body")

@@ -30,7 +30,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
             F.unhex(F.sha2(_outside(position, position + 1), 256)).alias("sides"),
         )
     )
-    leader = F.min("node").over(Window.partitionBy("scope", "position", "sides"))
+    leader = F.min("node").over(Window.partitionBy("sides", "scope", "position"))
     return positions.select(F.col("node").alias("a"), leader.alias("b")).where("a != b")
 
 

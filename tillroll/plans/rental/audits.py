@@ -51,7 +51,7 @@ def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     dangling = F.isnotnull("id") & F.isnull("exists")
     return (
         sum_by(uses, ["table", "key", "id"], ["rows"])
-        .join(targets, ["key", "id"], "left")
+        .join(targets, ["id", "key"], "left")
         .groupBy(F.concat_ws(".", "table", "key").alias("reference"))
         .agg(
             F.sum(rows).alias("row_count"),

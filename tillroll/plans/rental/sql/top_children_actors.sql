@@ -6,10 +6,10 @@ WITH per_film AS (
     WHERE name = 'Children'
     GROUP BY film_id
 ), known_films AS (
-    SELECT film_id, links, explode(sequence(0, 7)) AS salt FROM per_film JOIN film USING (film_id)
+    SELECT film_id, links, explode(sequence(0, 3)) AS salt FROM per_film JOIN film USING (film_id)
 ), per_actor AS (
     SELECT actor_id, sum(links) AS appearances
-    FROM (SELECT film_id, actor_id, pmod(hash(actor_id), 8) AS salt FROM film_actor)
+    FROM (SELECT film_id, actor_id, pmod(hash(actor_id), 4) AS salt FROM film_actor)
     JOIN known_films USING (film_id, salt)
     GROUP BY actor_id
 )

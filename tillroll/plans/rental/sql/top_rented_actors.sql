@@ -8,8 +8,8 @@ WITH per_copy AS (
     GROUP BY film_id
 ), per_actor AS (
     SELECT actor_id, sum(rentals) AS rentals
-    FROM (SELECT film_id, actor_id, pmod(hash(actor_id), 8) AS salt FROM film_actor)
-    JOIN (SELECT *, explode(sequence(0, 7)) AS salt FROM per_film) USING (film_id, salt)
+    FROM (SELECT film_id, actor_id, pmod(hash(actor_id), 4) AS salt FROM film_actor)
+    JOIN (SELECT *, explode(sequence(0, 3)) AS salt FROM per_film) USING (film_id, salt)
     GROUP BY actor_id
 )
 SELECT coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS actor_name,

@@ -8,7 +8,7 @@ from tillroll.functions.json_text import reply_kind
 from tillroll.operators.bags import bag_difference
 from tillroll.operators.elements import typed_records, valid_records
 from tillroll.operators.joins import salted_join
-from tillroll.operators.paging import PAGE, RUN, accepted_pages, is_array
+from tillroll.operators.paging import PAGE, RUN, accepted_pages, is_array, on_days, request_dates
 from tillroll.schemas import PURCHASE_FIELDS
 
 
@@ -59,7 +59,7 @@ def reload_difference(replies: DataFrame, archive: DataFrame) -> DataFrame:
     runs = replies.select(*RUN).distinct()
     record = [*RUN, *PURCHASE_FIELDS]
     fresh = typed_records(accepted_pages(replies)).select(*record, F.lit(True).alias("fresh"))
-    stored = salted_join(archive, runs, RUN, PURCHASE_FIELDS, "left_semi")
+    stored = on_days(archive, request_dates(replies))
     both = fresh.union(stored.select(*record, F.lit(False)))
     differences = bag_difference(both, F.col("fresh"), RUN, PURCHASE_FIELDS)
     return runs.join(differences, RUN, "left").fillna(0, ["unchanged", "added", "removed"])

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs import daily_sales, fetching, purchases, raw_pages
-from tillroll.jobs.run_reports import request_dates
 from tillroll.operators.elements import typed_records
-from tillroll.operators.paging import PAGE
+from tillroll.operators.paging import PAGE, request_dates
 from tillroll.scratch import new_folder
 from tillroll.sources.landing import read_landing
 from tillroll.sources.paged_api import recorded_service

@@ -59,5 +59,5 @@ def task_count(rows: DataFrame) -> int:
 
 def folders_listed_in_bulk(spark: SparkSession) -> AbstractContextManager:
     """Let a reader list many folders per task. By default each folder costs a task."""
-    tasks = str(spark.sparkContext.defaultParallelism)
+    tasks = str(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

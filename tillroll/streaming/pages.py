@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.json_text import END, RECORDS, UNREADABLE
-from tillroll.jobs.run_reports import request_dates
 from tillroll.operators.elements import text_records, typed_records
 from tillroll.operators.joins import salted_join
-from tillroll.operators.paging import MISSING, RUN, accepted_pages, classify, run_stops, run_totals
+from tillroll.operators.paging import (
+    MISSING,
+    RUN,
+    accepted_pages,
+    classify,
+    request_dates,
+    run_stops,
+    run_totals,
+)
 from tillroll.schemas import PURCHASE_SCHEMA, TABLE_SCHEMAS
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.keyed import KeyedTable
