@@ -160,13 +160,24 @@ def test_distances_take_the_smallest_neighbour_of_the_level_before(spark):
 
 
 def test_page_rank_handles_a_team_too_large_to_list_its_links(spark):
-    size = 100_000
+    size = 120_000
     nodes = spark.range(size).toDF("node")
     ranks = networks.page_rank(nodes, nodes.withColumn("team", F.lit(0).cast("bigint")), 2, 0.85)
     summary = ranks.agg(F.min("degree"), F.max("degree"), F.min("score"), F.max("score"))
     assert_same_rows(summary, [(size - 1, size - 1, 1 / size, 1 / size)])
 
 
+def test_distances_cross_a_very_large_team_and_a_very_busy_node(spark):
+    size = 120_000
+    members = spark.range(1, size + 1).selectExpr(
+        "stack(3, id, 0L, 1L, id, -id, id) AS (node, team)"
+    )
+    found = networks.distances(members, frame(spark, "node bigint", [(7,)]))
+    assert_same_rows(
+        found.groupBy("distance", "via").count(), [(0, None, 1), (1, 7, size - 1), (2, 1, size)]
+    )
+
+
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     random = Random(0)
     words = ["".join(w) for length in (5, 6, 7) for w in product("ab🛒", repeat=length)]

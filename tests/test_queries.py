@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 from tillroll.jobs import expected_sql as jobs_sql
 from tillroll.plans.dumps import expected_sql as dumps_sql
 from tillroll.plans.rental import expected_sql as rentals_sql
@@ -99,3 +99,8 @@ def test_query_runs_on_empty_tables(query, result):
         assert [row[1:] for row in result] == [(0, 0, 0, 0)] * 9
     else:
         assert result == []
+
+
+def test_without_any_film_the_first_actor_is_the_centre(spark, tmp_path):
+    folder = write_tables(tmp_path, {"actor": [(2,), (1,)]})
+    assert_same_rows(rental.actor_separation(spark, folder), [(1, 0, None), (2, None, None)])

@@ -48,6 +48,11 @@ def test_statements_see_the_tables_and_each_other(spark):
     assert [result.collect() for result in run_script(spark, script, tables)] == [[], [("Lost", 1)]]
 
 
+def test_a_statement_without_a_result_keeps_its_number(spark, odd_dir):
+    script = "CREATE OR REPLACE TEMP VIEW one AS SELECT 1 AS n, NULL AS m; SELECT * FROM one"
+    assert rows_of(rental_sql_script(spark, odd_dir, script)) == [(2, '{"n":1,"m":null}')]
+
+
 def test_default_script_delivers_every_standing_question(spark, odd_dir):
     rows = rows_of(rental_sql_script(spark, odd_dir))
     for number, question in enumerate(QUESTIONS, start=1):

@@ -83,15 +83,13 @@ class PartitionedTable:
         where :meth:`recover` finds them. If all partitions are new there is nothing to lose:
         no rows are saved, and after a stop :meth:`recover` empties the partitions again.
         """
-        all_new = not self.partitions(partitions)
+        has_rows = bool(self.partitions(partitions))
+        plan = {"partitions": partitions, "schema": rows.schema.jsonValue(), "has_rows": has_rows}
         saved = OwnFolder(self.spark, f"{self.path}/{_REWRITES}", "rewrite")
-        (rows.limit(0) if all_new else rows).write.parquet(f"{saved.path}/rows")
-        plan = {"partitions": partitions, "schema": rows.schema.jsonValue()}
+        if has_rows:
+            rows.write.parquet(f"{saved.path}/rows")
         saved.create(_PLAN, json.dumps(plan))
-        if all_new:
-            self._overwrite(rows, partitions)
-        else:
-            self._publish(saved)
+        self._overwrite(self._saved_rows(saved, plan) if has_rows else rows, partitions)
         # The plan goes first, so that half-removed rows are never published.
         saved.remove(_PLAN)
         saved.remove()
@@ -99,7 +97,8 @@ class PartitionedTable:
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was stopped. Call it before reading for the next one."""
         for saved in self.unfinished_rewrites():
-            self._publish(saved)
+            plan = json.loads(saved.read_text(_PLAN))
+            self._overwrite(self._saved_rows(saved, plan), plan["partitions"])
             saved.create(_RECOVERED)
 
     def unfinished_rewrites(self) -> list[Folder]:
@@ -108,10 +107,9 @@ class PartitionedTable:
         folders = (Folder(self.spark, f"{self.path}/{posixpath.dirname(plan)}") for plan in plans)
         return [saved for saved in folders if not saved.exists(_RECOVERED)]
 
-    def _publish(self, saved: Folder) -> None:
-        plan = json.loads(saved.read_text(_PLAN))
+    def _saved_rows(self, saved: Folder, plan: Mapping) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(plan["schema"]))
-        self._overwrite(reader.parquet(f"{saved.path}/rows"), plan["partitions"])
+        return reader.parquet(f"{saved.path}/rows") if plan["has_rows"] else reader.parquet()
 
     def _overwrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         folder = self._folder()

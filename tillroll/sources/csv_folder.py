@@ -19,6 +19,7 @@ CSV_DIALECT = {
     "emptyValue": "",
 }
 
+# The tables of a complete export of the rental business.
 EXPORTED_TABLES = (
     "actor",
     "address",
