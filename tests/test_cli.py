@@ -37,6 +37,10 @@ def test_pages_go_from_replies_to_raw_files_to_avro_csv_and_parquet(spark, run,
     assert [path.suffix for path in data_files(tmp_path / "avro")] == [".avro"]
     monthly = monthly_table(spark, str(tmp_path / "monthly")).read()
     assert rows_of(monthly, "feed_id", "client", "price") == [(1, "Ann", 10)]
+    assert run(f"landing-totals --landing @raw --only {DAY} --save @runs") == 0
+    assert run("daily-totals --table @monthly --save @days") == 0
+    for totals in ("runs", "days"):
+        assert rows_of(spark.read.parquet(str(tmp_path / totals)), "price_total") == [(10,)]
 
 
 def test_old_page_files_are_repaired(run, tmp_path):
@@ -87,6 +91,11 @@ def test_a_query_takes_arguments(spark, run, odd_dir, tmp_path):
     assert args.set == [("before_year", 2019)]
 
 
+def test_clients_are_counted_for_the_chosen_days(spark, run, odd_dir, tmp_path):
+    assert run(f"count-clients --data {odd_dir} --only {DAY} --out @sketches --save @counts") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "counts")), "request_date") == [(DAY,)]
+
+
 def test_a_script_runs_over_csv_exports(run, tmp_path, capsys):
     for name in EXPORTED_TABLES:
         (tmp_path / f"{name}.csv").write_text("id\n40\n2\n")

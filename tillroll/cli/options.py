@@ -37,7 +37,10 @@ OPTIONS = {
     "--replies": {"required": True, "help": "Parquet table of API replies"},
     "--page-files": {"action": "store_true", "help": "--replies is a folder of page files instead"},
     "--date": {"required": True, "nargs": "+", "type": date.fromisoformat, "help": "YYYY-MM-DD"},
+    "--landing": {"required": True, "help": "folder of page files, one subfolder per feed"},
+    "--only": {"nargs": "+", "type": date.fromisoformat, "help": "dates to read (default: all)"},
     "--month": {"help": "redo only this month, as YYYY-MM"},
+    "--table": {"required": True, "help": "folder that the compact command wrote"},
     "--out": {"required": True, "help": "folder to write to"},
     "--quarantine": {"required": True, "help": "folder for input that cannot be loaded"},
     "--save": {"help": "write the result to this new Parquet folder instead of printing it"},

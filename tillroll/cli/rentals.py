@@ -2,8 +2,9 @@
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from tillroll.cli.output import deliver
 from tillroll.jobs import addresses, csv_report, rental_tables
 from tillroll.plans.rental.sql_text import RENTAL_TABLES, run_script
 from tillroll.queries.catalogue import QUERIES
@@ -14,7 +15,7 @@ from tillroll.sources.tables import read_table, read_tables
 
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a named query on a folder of tables."""
-    return _deliver(QUERIES[args.name](spark, args.data, **dict(args.set)), args.save, args.show)
+    return deliver(QUERIES[args.name](spark, args.data, **dict(args.set)), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> int:
@@ -25,13 +26,14 @@ def sql(spark: SparkSession, args: Namespace) -> int:
         tables = {name: read_table(spark, args.data, name) for name in RENTAL_TABLES}
     script = args.script.read_text(encoding="utf-8")
     for number, result in enumerate(run_script(spark, script, tables), start=1):
-        _deliver(result, args.save and f"{args.save}/statement_{number}", args.show)
+        if result.columns:
+            deliver(result, args, f"statement_{number}")
     return 0
 
 
 def report(spark: SparkSession, args: Namespace) -> int:
     """Answer the five standing rental questions from a folder of CSV exports."""
-    return _deliver(csv_report.rental_report(spark, args.csv), args.save, args.show)
+    return deliver(csv_report.rental_report(spark, args.csv), args)
 
 
 def publish_facts(spark: SparkSession, args: Namespace) -> int:
@@ -45,7 +47,7 @@ def refresh_revenue(spark: SparkSession, args: Namespace) -> int:
     """Add new payments to the table of monthly revenue per category."""
     names = ("payment", "rental", "inventory", "film_category", "category")
     tables = read_tables(spark, args.data, *names)
-    return _deliver(rental_tables.refresh_category_revenue(*tables, args.out), args.save, args.show)
+    return deliver(rental_tables.refresh_category_revenue(*tables, args.out), args)
 
 
 def load_addresses(spark: SparkSession, args: Namespace) -> int:
@@ -70,11 +72,3 @@ COMMANDS = {
     load_addresses: "--csv --out --quarantine",
     merge_addresses: "--csv --out",
 }
-
-
-def _deliver(result: DataFrame, folder: str | None, rows_to_show: int) -> int:
-    if folder and result.columns:
-        result.write.parquet(folder)
-    elif result.columns:
-        result.show(rows_to_show, truncate=False)
-    return 0

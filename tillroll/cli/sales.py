@@ -5,12 +5,16 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs import daily_csv, daily_sales, fetching, purchases, raw_pages
+from tillroll.cli.output import deliver
+from tillroll.jobs import client_counts, daily_csv, daily_sales, fetching, purchases, raw_pages
 from tillroll.jobs.run_reports import RunReport
+from tillroll.operators.paging import on_days
+from tillroll.plans.sales.records import run_sales_totals
 from tillroll.schemas import TABLE_SCHEMAS
 from tillroll.scratch import materialize
 from tillroll.sources.landing import read_landing
 from tillroll.sources.paged_api import FAILED, Service, http_service
+from tillroll.sources.tables import read_table
 
 
 def fetch(spark: SparkSession, args: Namespace) -> int:
@@ -72,6 +76,25 @@ def repair(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def landing_totals(spark: SparkSession, args: Namespace) -> int:
+    """Total the pages, records and prices of each run in a folder of page files."""
+    return deliver(run_sales_totals(read_landing(spark, args.landing, args.only)), args)
+
+
+def daily_totals(spark: SparkSession, args: Namespace) -> int:
+    """Total the records, clients and prices of each day in the monthly table."""
+    return deliver(daily_csv.daily_totals(daily_csv.monthly_table(spark, args.table).read()), args)
+
+
+def count_clients(spark: SparkSession, args: Namespace) -> int:
+    """Store a sketch of each day's clients, and estimate daily and weekly client counts."""
+    archive = read_table(spark, args.data, "purchase_archive")
+    due = on_days(archive, args.only) if args.only else archive
+    client_counts.store_client_sketches(due, args.out)
+    sketches = client_counts.client_sketch_table(spark, args.out).read()
+    return deliver(client_counts.trailing_clients(sketches), args)
+
+
 COMMANDS = {
     fetch: "--feeds --date --out --credential-env --connections --retries --delay",
     fetch_and_load: "--feeds --date --out --credential-env --connections --retries --delay",
@@ -83,6 +106,9 @@ COMMANDS = {
     catch_up: "--replies --page-files --out",
     compact: "--csv --out --month",
     repair: "--replies --page-files --out",
+    landing_totals: "--landing --only --save --show",
+    daily_totals: "--table --save --show",
+    count_clients: "--data --only --out --save --show",
 }
 
 
