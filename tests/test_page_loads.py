@@ -5,6 +5,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     DAY,
@@ -116,6 +117,14 @@ def test_avro_load_publishes_whole_runs_or_nothing(spark, tmp_path):
     }
 
 
+def test_a_very_long_run_is_written_by_several_tasks(spark, tmp_path):
+    one_page = replies(spark, run_rows(1, [purchase()]))
+    pages = one_page.withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
+    purchases.load_avro(pages.withColumn("fetch_id", F.col("page")), DAY, str(tmp_path))
+    assert purchases.avro_table(spark, str(tmp_path)).read().count() == 50_000
+    assert len(data_files(tmp_path)) > 1
+
+
 def test_avro_files_carry_the_purchase_schema(spark, tmp_path):
     purchases.load_avro(replies(spark, run_rows(1, [purchase(note=1)])), DAY, str(tmp_path))
     (content,) = [path.read_bytes().decode("latin-1") for path in data_files(tmp_path)]

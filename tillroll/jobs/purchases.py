@@ -61,14 +61,11 @@ def load_avro(replies: DataFrame, dates: Dates | None, out_dir: str | None) -> R
         cached(checked_pages(accepted_pages(replies, stops))) as pages,
     ):
         verdicts = stops.join(_first_faults(pages), RUN, "left").select(
-            *RUN, F.coalesce(unreadable_stop(), "fault").alias("error_text")
+            *RUN, "stop_page", F.coalesce(unreadable_stop(), "fault").alias("error_text")
         )
         report = save_report(verdicts, out_dir)
-        # A fixed task count, because a file per run costs more than its few bytes suggest.
-        by_run = pages.join(report.good_runs, RUN, "left_semi").repartition(
-            shuffle_partitions(table.spark), *RUN, page_block()
-        )
-        table.replace(checked_purchases(by_run), _emptied_runs(table, report, pages))
+        good_pages = _gathered_by_run(pages, report.good_runs)
+        table.replace(checked_purchases(good_pages), _emptied_runs(table, report, pages))
     return report
 
 
@@ -133,6 +130,16 @@ def _first_faults(pages: DataFrame) -> DataFrame:
     return invalid_elements(pages).groupBy(*RUN).agg(first.alias("fault"))
 
 
+def _gathered_by_run(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages of ``runs``, placed so that each block of a run becomes one file.
+
+    The task count is fixed, because many small files cost more than their bytes suggest.
+    """
+    tasks, key = shuffle_partitions(pages.sparkSession), [*RUN, "block"]
+    blocks = runs.withColumn("block", F.explode(F.sequence(F.lit(0), page_block("stop_page"))))
+    return pages.withColumn("block", page_block()).repartition(tasks, *key).join(blocks, key)
+
+
 def _emptied_runs(table: PartitionedTable, report: RunReport, pages: DataFrame) -> list[str]:
     """The folders of the good runs that had records in an earlier load and now have none."""
     stored_days = table.partitions(_day_partitions(report.good_days))

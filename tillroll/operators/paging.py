@@ -47,9 +47,9 @@ def is_array() -> Column:
     return F.col("kind").isin(ARRAY_KINDS)
 
 
-def page_block() -> Column:
+def page_block(page: str = "page") -> Column:
     """Cuts a run into stretches of pages, each small enough for one task."""
-    return F.floor(F.col("page") / _PAGES_PER_BLOCK)
+    return F.floor(F.col(page) / _PAGES_PER_BLOCK)
 
 
 def run_stops(fetches: DataFrame) -> DataFrame:
