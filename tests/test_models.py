@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import combinations
 from math import ceil
 
@@ -17,13 +17,21 @@ from tillroll.models.categories import suggest_categories
 from tillroll.models.churn import client_churn_risk
 from tillroll.models.demand import product_demand_forecast
 from tillroll.models.late_returns import late_return_risk
-from tillroll.models.recommendations import recommend_films
+from tillroll.models.recommendations import recommend_films, strongest_tastes
 from tillroll.models.segments import renter_segments
 from tillroll.plans.sales.client_names import client_name_groups
 from tillroll.queries import models, sales
 from tillroll.sources.tables import read_table, read_tables
 
 AUGUST = "2022-08-01"
+LATE_RETURNS = f"""
+SELECT rental_id, return_date IS NULL OR return_date > due, due < '2022-09-01'
+FROM (
+    SELECT *, rental_date + to_days(rental_duration) AS due
+    FROM rental JOIN inventory USING (inventory_id) JOIN film USING (film_id)
+)
+WHERE rental_date >= '{AUGUST}' AND due IS NOT NULL
+"""
 
 
 def test_frequent_product_sets(spark, data_dir):
@@ -112,18 +120,28 @@ def test_a_customer_and_a_film_that_are_cut_into_parts_still_count_whole(spark,
     assert [len(films - {12}) for films in lists.values()] == [10] * 10
 
 
+def test_all_parts_of_a_customer_shape_the_taste(spark):
+    parts = [(1, [0.5, 0.4]), (1, [0.0, 0.2]), (2, [0.3, 0.3])]
+    factors = spark.createDataFrame(parts, "customer_id bigint, features array<float>")
+    assert_same_rows(strongest_tastes(factors), [(1, 1), (2, 0)])
+
+
 def test_late_return_risk_is_sharp_calibrated_and_blind_to_the_outcome(spark, sample_dir, tmp_path):
     rental, *others = read_tables(spark, sample_dir, "rental", "inventory", "film")
     result = late_return_risk(rental, *others, AUGUST, as_of="2022-09-01")
     result.report(str(tmp_path))
     quality = json.loads((tmp_path / "quality.json").read_text())
-    assert quality["area_under_roc"] >= 0.77
-    assert abs(quality["mean_risk"] - quality["rate"]) <= 0.06
+    outcomes = sql_rows(sample_dir, LATE_RETURNS)
+    assert_same_rows(result.rows.select("rental_id", "is_late"), [row[:2] for row in outcomes])
+    risks = dict(rows_of(result.rows, "rental_id", "risk"))
+    scored = [(is_late, risks[rental_id]) for rental_id, is_late, is_due in outcomes if is_due]
+    area = brute_force.area_under_roc(scored)
+    assert area >= 0.77 and quality["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert abs(np.mean([risk - is_late for is_late, risk in scored])) <= 0.06
     hidden = rental.withColumn(
         "return_date", F.when(F.col("rental_date") < AUGUST, F.col("return_date"))
     )
     blind = late_return_risk(hidden, *others, AUGUST, as_of="2022-09-01")
-    risks = dict(rows_of(result.rows, "rental_id", "risk"))
     assert dict(rows_of(blind.rows, "rental_id", "risk")) == pytest.approx(risks, abs=1e-9)
 
 
@@ -198,7 +216,46 @@ def test_demand_forecast_beats_repeating_last_week(spark, sample_dir):
     assert all(actual == demand[product, day] for product, day, actual, _ in rows)
     error = sum(abs(actual - forecast) for *_, actual, forecast in rows)
     assert error == pytest.approx(result.quality["model_error"])
-    assert error < result.quality["last_week_error"]
+    monday = date(2022, 7, 18)
+    baseline = sum(
+        abs(actual - demand[product, monday + timedelta(day.weekday())])
+        for product, day, actual, _ in rows
+    )
+    assert error < baseline == result.quality["last_week_error"]
+
+
+def test_the_oldest_days_shape_the_forecast_too(spark):
+    def forecast(oldest_purchases: int) -> float:
+        days = [DAY - timedelta(age) for age in [*range(1, 200), *[200] * oldest_purchases]]
+        archive = frame(spark, "purchase_archive", [(1, day, "Ann", None, "Lamp") for day in days])
+        return product_demand_forecast(archive, DAY).rows.agg(F.avg("forecast")).first()[0]
+
+    assert forecast(1) == pytest.approx(1)
+    assert forecast(50) < 0.99
+
+
+def test_no_word_is_too_rare_to_decide_a_category(spark):
+    filler = " ".join(f"w{number}" for number in range(270_000))
+    films = [(1, "", filler, 2000), (2, "", f"{filler} Rare", 2000), (3, "", "RARE", 2021)]
+    result = suggest_categories(
+        frame(spark, "film", films),
+        frame(spark, "film_category", [(1, 1), (2, 2)]),
+        frame(spark, "category", [(1,), (2,)]),
+        before_year=2020,
+    )
+    assert rows_of(result.rows) == [(3, False, 2, pytest.approx(1.3 / 1.6, abs=1e-4))]
+
+
+def test_segments_take_any_number_of_categories(spark):
+    ids = spark.range(12_000)
+    result = renter_segments(
+        ids.selectExpr("id AS inventory_id", "id % 4 AS customer_id"),
+        ids.selectExpr("id AS inventory_id", "id AS film_id"),
+        ids.selectExpr("id AS film_id", "id AS category_id"),
+        ids.selectExpr("id AS category_id", "'' AS name"),
+    )
+    assert_same_rows(result.customers.drop("segment"), [(n, n) for n in range(4)])
+    assert len(set(rows_of(result.customers, "segment"))) == 4
 
 
 @pytest.mark.parametrize(

@@ -1,13 +1,14 @@
-"""Sets of products that clients buy together."""
+"""Sets of products that clients buy together, found by parallel FP-growth."""
 
 from fractions import Fraction
 from math import ceil
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.item_sets import frequent_sets
 from tillroll.scratch import materialize
+from tillroll.session import shuffle_partitions
 
 
 def frequent_product_sets(
@@ -26,9 +27,14 @@ def frequent_product_sets(
     )
     total = baskets.count()
     needed = max(ceil(Fraction(str(min_support)) * total), min_baskets, 1)
-    sets = frequent_sets(baskets, needed).where(F.size("items") > 1)
-    return sets.select(
-        F.array_join("items", " | ").alias("products"),
+    # Half a basket less, so that floating point cannot push the threshold up by one.
+    search = FPGrowth(
+        minSupport=(needed - 0.5) / max(total, needed),
+        numPartitions=shuffle_partitions(archive.sparkSession),
+    )
+    sets = search.fit(baskets if total >= needed else baskets.limit(0)).freqItemsets
+    return sets.where(F.size("items") > 1).select(
+        F.array_join(F.sort_array("items"), " | ").alias("products"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),
         F.try_divide("freq", F.lit(total)).alias("support"),

@@ -1,16 +1,14 @@
 """Suggest a category for a film from the words of its description, with naive Bayes."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.evaluation import Predictions
 from tillroll.plans.rental.rollups import known_categories
 from tillroll.scratch import materialize
 
+_SMOOTHING = 0.3
+
 
 def suggest_categories(
     film: DataFrame, film_category: DataFrame, category: DataFrame, before_year: int
@@ -33,12 +31,12 @@ def suggest_categories(
         .select(
             "film_id",
             "labels",
-            # The empty word is in every description, so the vocabulary is never empty.
+            # The empty word is in every description, so every film meets every category.
             F.array_union(words, F.lit([""])).alias("words"),
             (has_category & (F.col("release_year") < before_year)).eqNullSafe(True).alias("learn"),
         )
     )
-    examples = films.where("learn").select("words", F.explode("labels").alias("known_id"))
+    examples = films.where("learn").select("words", F.explode("labels").alias("category_id"))
     suggestions = materialize(_suggest(examples, films.where("NOT learn")))
     is_right = F.array_contains("labels", F.col("category_id")).eqNullSafe(True)
     quality = suggestions.where(has_category).agg(
@@ -51,18 +49,40 @@ def suggest_categories(
 
 
 def _suggest(examples: DataFrame, films: DataFrame) -> DataFrame:
+    """Score by a join with the table of word counts, so the vocabulary may be of any size."""
     if examples.isEmpty():
         return films.selectExpr("film_id", "labels", "bigint(NULL) category_id", "0D confidence")
-    indexer = StringIndexer(inputCol="known_id", outputCol="label").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(smoothing=0.3),
-        IndexToString(inputCol="prediction", outputCol="category_id", labels=indexer.labels),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(examples))
-    return model.transform(films).select(
-        "film_id",
-        "labels",
-        F.col("category_id").cast("bigint"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    counts = materialize(
+        examples.select("category_id", F.explode("words").alias("word"))
+        .groupBy("word", "category_id")
+        .count()
+    )
+    gain = F.log1p(F.col("count") / _SMOOTHING).alias("gain")
+    vocabulary = materialize(
+        counts.groupBy("word").agg(F.collect_list(F.struct("category_id", gain)).alias("gains"))
+    )
+    # A known word costs what it would if the category never had it, less its gain there.
+    word_cost = F.log(F.sum(F.size("words")) / _SMOOTHING + vocabulary.count())
+    categories = materialize(
+        examples.groupBy("category_id").agg(
+            F.log(F.count("*") + _SMOOTHING).alias("prior"), word_cost.alias("word_cost")
+        )
+    )
+    film, score = Window.partitionBy("film_id"), F.col("score")
+    known_words = F.sum("first_met").over(film)
+    best = (
+        films.select("film_id", F.explode("words").alias("word"))
+        .join(vocabulary, "word")
+        .select("film_id", F.posexplode("gains"))
+        .groupBy("film_id", "col.category_id")
+        .agg(F.sum("col.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("first_met"))
+        .join(categories, "category_id")
+        .withColumn("score", F.round(F.expr("prior + gain") - known_words * F.col("word_cost"), 9))
+        .withColumn("odds", F.exp(score - F.max(score).over(film)))
+        .groupBy("film_id")
+        .agg(
+            F.min_by("category_id", F.struct(-score, "category_id")).alias("category_id"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
     )
+    return films.select("film_id", "labels").join(best, "film_id")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.evaluation import Predictions
@@ -13,14 +13,15 @@ _PRIOR_PURCHASES = 200
 
 
 def product_demand_forecast(
-    archive: DataFrame, cutoff: date, horizon_days: int = 14, history_weeks: int = 12
+    archive: DataFrame, cutoff: date, horizon_days: int = 14, half_life_days: float = 56
 ) -> Predictions:
     """``actual`` and ``forecast`` per product and day of the horizon that starts at ``cutoff``.
 
-    The model is fitted on the ``history_weeks`` before the cutoff. Its absolute error is
-    reported beside that of repeating the last week.
+    The model is fitted on all days before the cutoff; in the trend, a day's weight halves with
+    every ``half_life_days`` of age. The absolute error is reported beside that of repeating
+    the last week.
     """
-    days = materialize(_demand_per_day(archive, cutoff, 7 * history_weeks, horizon_days))
+    days = materialize(_demand_per_day(archive, cutoff, horizon_days))
     product = Window.partitionBy("product")
     weekday = Window.partitionBy("product", "weekday")
     offset, demand, past = F.col("offset"), F.col("demand"), F.col("past_demand")
@@ -29,11 +30,7 @@ def product_demand_forecast(
         expected + _PRIOR_PURCHASES
     )
     level = F.try_divide(past, "season")
-    trend = (
-        F.regr_intercept(level, offset).over(product)
-        + F.regr_slope(level, offset).over(product) * offset
-    )
-    forecast = F.coalesce(trend, F.avg(level).over(product)) * F.col("season")
+    forecast = _trend(level, F.pow(2.0, offset / half_life_days)) * F.col("season")
     forecasts = materialize(
         days.join(_overall_season(days), "weekday", "left")
         .withColumn("season", F.coalesce(season, F.lit(1.0)))
@@ -51,11 +48,25 @@ def product_demand_forecast(
     return Predictions(rows, errors.first().asDict())
 
 
-def _demand_per_day(archive: DataFrame, cutoff: date, before: int, after: int) -> DataFrame:
-    """Every product seen before the cutoff, on every day around it, given as an ``offset``.
+def _trend(level: Column, weight: Column) -> Column:
+    """Each product's weighted least-squares line through its known levels, at every offset."""
+    product, day = Window.partitionBy("product"), F.col("offset").cast("double")
+    weight = F.when(level.isNotNull(), weight)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(product), F.sum(weight).over(product))
+
+    variance = mean(day * day) - mean(day) * mean(day)
+    slope = F.try_divide(mean(day * level) - mean(day) * mean(level), variance)
+    has_slope = F.count(level).over(product) > 1
+    return mean(level) + F.when(has_slope, slope).otherwise(0) * (day - mean(day))
+
+
+def _demand_per_day(archive: DataFrame, cutoff: date, after: int) -> DataFrame:
+    """Every product seen before the cutoff, on every day until ``after`` it, as an ``offset``.
 
     ``past_demand`` is the demand on the days to learn from. Days before the archive begins
-    are not among them.
+    are not among them, though the last week always has its rows.
     """
     offset = F.col("offset")
     counts = (
@@ -68,7 +79,8 @@ def _demand_per_day(archive: DataFrame, cutoff: date, before: int, after: int) -
         counts.groupBy("product")
         .agg(F.min(offset).alias("first_seen"))
         .where("first_seen < 0")
-        .select("product", F.explode(F.sequence(F.lit(-before), F.lit(after - 1))).alias("offset"))
+        .withColumn("start", F.least(first_offset, F.lit(-7)))
+        .select("product", F.explode(F.sequence("start", F.lit(after - 1))).alias("offset"))
         .join(counts, ["product", "offset"], "left")
         .fillna(0, ["demand"])
         .withColumn("weekday", F.pmod(offset, F.lit(7)))

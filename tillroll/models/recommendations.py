@@ -21,6 +21,8 @@ _PAIR = ["customer_id", "film_id"]
 # The ranking of all customers together. It fills up short lists and is the list to beat.
 _EVERYONE = -1
 _CHUNK = 8
+# Every customer wants the first chunks of a ranking, so that many per taste are broadcast.
+_HEAD_CHUNKS = 128
 _PAIRS_PER_FACTOR = 100_000
 
 
@@ -58,13 +60,26 @@ def recommend_films(
     return Predictions(chosen.select("customer_id", "place", "film_id", "score"), quality)
 
 
+def strongest_tastes(factors: DataFrame) -> DataFrame:
+    """Per ``customer_id`` the ``taste`` with the greatest sum over the ``features`` of its rows."""
+    return (
+        factors.select("customer_id", F.posexplode("features").alias("taste", "strength"))
+        .groupBy("customer_id", "taste")
+        .agg(F.sum("strength").alias("strength"))
+        .groupBy("customer_id")
+        .agg(F.min_by("taste", F.struct(-F.col("strength"), "taste")).alias("taste"))
+    )
+
+
 def _customer_tastes(seen: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Each customer's number of ``seen_films`` and strongest ``taste``."""
     customers = seen.groupBy("customer_id").agg(F.count("*").alias("seen_films"))
     if seen.isEmpty():
         return customers.withColumn("taste", F.lit(0))
     ratings = _with_factor_id(seen, "user", "customer_id", split_by="film_id")
-    ratings = _with_factor_id(ratings, "item", "film_id", split_by="customer_id")
+    ratings = materialize(
+        _with_factor_id(materialize(ratings), "item", "film_id", split_by="customer_id")
+    )
     blocks = task_count(seen)
     factorisation = ALS(
         rank=tastes,
@@ -78,15 +93,12 @@ def _customer_tastes(seen: DataFrame, tastes: int, seed: int) -> DataFrame:
         seed=seed,
     )
     model = factorisation.fit(ratings.withColumn("rating", F.lit(1.0)))
-    first_part = F.hash("customer_id", F.lit(0))
-    strongest = F.array_position("features", F.array_max("features")).cast("int")
-    return customers.join(model.userFactors, first_part == F.col("id"), "left").select(
-        *customers.columns, F.coalesce(strongest, F.lit(0)).alias("taste")
-    )
+    parts = ratings.select("customer_id", F.col("user").alias("id")).distinct()
+    return customers.join(strongest_tastes(parts.join(model.userFactors, "id")), "customer_id")
 
 
 def _with_factor_id(pairs: DataFrame, name: str, owner: str, split_by: str) -> DataFrame:
-    """Add the 32-bit id under which ALS knows the ``owner``. Ids that collide share a factor.
+    """Add the number under which ALS knows the ``owner``. It takes 32 bits, so they are dense.
 
     ALS gathers all pairs of an id in one task. So a guest account or a blockbuster is cut
     into parts with ids of their own, and all its pairs still count.
@@ -94,7 +106,11 @@ def _with_factor_id(pairs: DataFrame, name: str, owner: str, split_by: str) -> D
     parts = F.ceil(F.count("*") / _PAIRS_PER_FACTOR).cast("int")
     heavy = materialize(pairs.groupBy(owner).agg(parts.alias("parts")).where("parts > 1"))
     part = F.coalesce(F.pmod(F.hash(split_by), "parts"), F.lit(0))
-    return pairs.join(heavy, owner, "left").withColumn(name, F.hash(owner, part)).drop("parts")
+    parted = pairs.join(heavy, owner, "left").withColumn("part", part)
+    ids = numbered(parted.select(owner, "part").distinct(), [], [F.col(owner), F.col("part")])
+    return parted.join(ids, [owner, "part"]).select(
+        *pairs.columns, F.col("position").cast("int").alias(name)
+    )
 
 
 def _rankings(seen: DataFrame, customers: DataFrame) -> DataFrame:
@@ -122,8 +138,11 @@ def _unseen_heads(customers: DataFrame, rankings: DataFrame, seen: DataFrame, k:
     last_chunk = F.floor((depth - 1) / _CHUNK)
     wanted = both_rankings.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
     chunks = rankings.withColumn("chunk", F.floor(F.col("position") / _CHUNK))
+    key, is_head = ["taste", "chunk"], F.col("chunk") < _HEAD_CHUNKS
     return (
-        wanted.join(chunks, ["taste", "chunk"])
+        wanted.where(is_head)
+        .join(F.broadcast(chunks.where(is_head)), key)
+        .unionByName(salted_join(wanted.where(~is_head), chunks, key, spread_by=["customer_id"]))
         .where(F.col("position") < depth)
         .join(seen, _PAIR, "left_anti")
         .select(*_PAIR, "taste", "score")

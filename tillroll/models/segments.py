@@ -4,19 +4,18 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillroll.operators.joins import sum_by
+from tillroll.operators.ranking import numbered
 from tillroll.plans.rental.rollups import known_categories, rentals_per_film
 from tillroll.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Each category is one dimension of the cluster centres, which every task holds.
-_MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -41,21 +40,16 @@ def renter_segments(
     seed: int = 0,
 ) -> Segments:
     """Cluster customers by the shares that the categories have in their rentals."""
-    category_ids = _category_ids(category)
-    profiles = materialize(_profiles(rental, inventory, film_category, category))
+    shares = materialize(_shares(rental, inventory, film_category, category))
+    profiles = materialize(_profiles(shares))
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        shares = F.transform(
-            F.lit(category_ids),
-            lambda category_id: F.coalesce(F.try_element_at("shares", category_id), F.lit(0.0)),
-        )
-        vectors = profiles.withColumn("features", array_to_vector(shares))
         clustering = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment")
-        assigned = clustering.fit(vectors).transform(vectors)
+        assigned = clustering.fit(profiles).transform(profiles)
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("customers"))
     means = (
-        assigned.select("segment", F.explode("shares").alias("category_id", "share"))
+        shares.join(assigned, "customer_id")
         .groupBy("segment", "category_id")
         .agg(F.sum("share").alias("total"))
         .join(sizes, "segment")
@@ -64,26 +58,33 @@ def renter_segments(
     return Segments(assigned.select("customer_id", "top_category_id", "segment"), means)
 
 
-def _profiles(
+def _shares(
     rental: DataFrame, inventory: DataFrame, film_category: DataFrame, category: DataFrame
 ) -> DataFrame:
     per_film = rentals_per_film(rental.dropna(subset="customer_id"), inventory, ["customer_id"])
     categorised = per_film.join(known_categories(film_category, category), "film_id")
-    counts = F.map_from_entries(F.collect_list(F.struct("category_id", "rentals")))
+    share = F.col("rentals") / F.sum("rentals").over(Window.partitionBy("customer_id"))
+    counts = sum_by(categorised, ["customer_id", "category_id"], ["rentals"])
+    return counts.withColumn("share", share)
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each customer's top category, and the shares as a sparse vector over all rented ones."""
+    rented = shares.select("category_id").distinct()
+    axes = materialize(numbered(rented, [], [F.col("category_id")]))
+    entry = F.struct("position", "share")
+    # Spark has no function that builds a sparse vector, but it reads one from JSON.
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(axes.count()).alias("size"),
+        F.col("entries.position").alias("indices"),
+        F.col("entries.share").alias("values"),
+    )
+    parsed = F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))
+    top = F.min_by("category_id", F.struct(-F.col("rentals"), "category_id"))
     return (
-        sum_by(categorised, ["customer_id", "category_id"], ["rentals"])
+        shares.join(axes, "category_id")
         .groupBy("customer_id")
-        .agg(
-            F.min_by("category_id", F.struct(-F.col("rentals"), "category_id")).alias(
-                "top_category_id"
-            ),
-            F.transform_values(counts, lambda _, count: count / F.sum("rentals")).alias("shares"),
-        )
+        .agg(top.alias("top_category_id"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("customer_id", "top_category_id", parsed[0].alias("features"))
     )
-
-
-def _category_ids(category: DataFrame) -> list[int]:
-    rows = category.select("category_id").take(_MAX_CATEGORIES + 1)
-    if len(rows) > _MAX_CATEGORIES:
-        raise ValueError(f"cannot cluster by more than {_MAX_CATEGORIES} categories")
-    return sorted(row.category_id for row in rows)
