@@ -14,12 +14,13 @@ from tillroll.operators import networks
 from tillroll.operators.bags import bag_difference
 from tillroll.operators.components import connected_components
 from tillroll.operators.intervals import merge_intervals, min_nearby
-from tillroll.operators.item_sets import frequent_sets
 from tillroll.operators.joins import repeated_join, salted_join
 from tillroll.operators.medians import histogram_median
-from tillroll.operators.overlap import overlapping_sets
+from tillroll.operators.overlap import grouped_overlaps, overlapping_sets
 from tillroll.operators.ranking import highest_first, latest_per_key, numbered, top_k_per_group
 from tillroll.operators.spelling import one_edit_links
+from tillroll.plans.rental.films import similar_films
+from tillroll.scratch import materialize
 from tillroll.session import overridden
 
 MEMBERS = "node bigint, team bigint"
@@ -125,18 +126,35 @@ def test_an_element_that_every_set_holds_proposes_no_pairs(spark):
     assert overlapping_sets(members, min_shared=2).count() == 100_000
 
 
-@pytest.mark.parametrize("max_candidates", [3, 40, 100_000])
-def test_frequent_sets_are_the_same_with_and_without_candidates(spark, max_candidates):
-    random, names = Random(0), ["", "🛒", "￮", *"abcdefghijkl"]
-    baskets = [set(random.sample(names, random.choice([0, 1, 3, 7]))) for _ in range(300)]
-    baskets += [set(names[:6]) | {f"rare {number}"} for number in range(8)]
-    rows = spark.createDataFrame([(list(items),) for items in baskets], "items array<string>")
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
-        found = frequent_sets(rows.coalesce(2), 8, max_candidates).where(F.size("items") > 1)
-    assert_same_rows(
-        [(tuple(items), count) for items, count in found.collect()],
-        brute_force.frequent_sets(baskets, 8).items(),
-    )
+def test_grouped_overlaps_add_up_to_every_pair(spark):
+    random = Random(1)
+    sets = {key: {e for e in range(40) if random.random() < 2 / (e + 1)} for key in range(80)}
+    rows = [(key, element) for key, elements in sets.items() for element in elements]
+    overlaps = grouped_overlaps(frame(spark, "set_id bigint, element bigint", rows), 3, max_rare=20)
+    of_kind = brute_force.grouped(rows_of(overlaps.kinds, "kind", "set_id"))
+    found = {
+        (a, b): shared
+        for kind, other, shared in overlaps.between_kinds.collect()
+        for a, b in product(of_kind[kind], of_kind[other])
+        if a < b
+    }
+    listed = {(a, b): shared for a, b, shared, _ in overlaps.pairs.collect()}
+    expected = {(a, b): n for a, b in combinations(sets, 2) if (n := len(sets[a] & sets[b])) >= 3}
+    assert found | listed == expected
+    assert 0 < len(listed) < len(expected)
+
+
+def test_films_of_a_few_heavy_customers_are_not_paired(spark):
+    size = 100_000
+    inventory = spark.range(size).selectExpr("id AS inventory_id", "id AS film_id")
+    heavy = inventory.selectExpr("inventory_id", "explode(array(1, 2, 3)) AS customer_id")
+    light = frame(spark, "inventory_id bigint, customer_id int", [(50, 4), (70, 4)])
+    similar = materialize(similar_films(heavy.union(light), inventory))
+    assert similar.count() == 5 * size
+    for film, partners in {2: [0, 1, 3, 4, 5], 50: [70, 0, 1, 2, 3]}.items():
+        best = similar.where(F.col("film_id") == film).orderBy("place")
+        expected = [(other, 4 if other == 70 else 3) for other in partners]
+        assert rows_of(best, "other_film_id", "shared_renters") == expected
 
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
@@ -159,10 +177,11 @@ def test_distances_take_the_smallest_neighbour_of_the_level_before(spark):
     assert_same_rows(found.select("node", "distance", "via"), expected)
 
 
-def test_page_rank_handles_a_team_too_large_to_list_its_links(spark):
+def test_page_rank_handles_teams_too_large_to_list_their_links(spark):
     size = 120_000
     nodes = spark.range(size).toDF("node")
-    ranks = networks.page_rank(nodes, nodes.withColumn("team", F.lit(0).cast("bigint")), 2, 0.85)
+    members = nodes.selectExpr("node", "explode(array(0L, 1L)) AS team")
+    ranks = networks.page_rank(nodes, members, 2, 0.85)
     summary = ranks.agg(F.min("degree"), F.max("degree"), F.min("score"), F.max("score"))
     assert_same_rows(summary, [(size - 1, size - 1, 1 / size, 1 / size)])
 

@@ -1,9 +1,8 @@
 """Algorithms on a network in which two nodes are linked if they belong to a common team.
 
 ``members`` has one row per ``node`` and ``team``, both of them integers, and ``nodes`` lists
-every ``node``. The links themselves are never listed: values travel from nodes to their
-teams and back, so a team of n members costs n rows rather than n squared. ``members`` is
-read many times, so pass stored rows.
+every ``node``. Values travel from nodes to their teams and back, so a large team of n members
+costs n rows rather than n squared. ``members`` is read many times, so pass stored rows.
 """
 
 from contextlib import AbstractContextManager
@@ -14,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import repeated_join, salted_join
-from tillroll.operators.overlap import overlapping_sets
+from tillroll.operators.overlap import grouped_overlaps
 from tillroll.scratch import materialize
 from tillroll.session import overridden, task_count
 
 _ITERATIONS_PER_JOB = 5
-# A hub is a team, or the private hub of one node.
-_HUB = ["hub", "private"]
+# A hub gathers a team, one node, or the kind of nodes that have the same large teams.
+_HUB = ["hub", "gathers"]
 
 
 def groups(nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -104,15 +103,27 @@ def _routes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The hubs that each node sends its value to, and those it receives from, with a factor.
 
     The totals of a node's teams count the node itself once per team, and a neighbour once
-    per common team. A private hub per node takes that surplus out again.
+    per common team. The surplus from large teams is taken out again for a whole kind of
+    neighbours at once, and the rest node by node.
     """
-    teams = members.selectExpr("node", "team AS hub", "false AS private", "1 AS factor")
-    itself = members.groupBy("node").count().selectExpr("node", "node AS hub", "true", "-count")
-    repeated = overlapping_sets(
-        members.selectExpr("node AS set_id", "team AS element", "1 AS weight"), min_shared=2
-    ).selectExpr("stack(2, set_a, set_b, set_b, set_a)", "true", "1 - shared")
-    sends = teams.union(itself)
-    return sends.drop("factor"), materialize(sends.union(repeated))
+    overlaps = grouped_overlaps(members.selectExpr("node AS set_id", "team AS element"), 2)
+    kinds = overlaps.kinds.withColumnRenamed("set_id", "node").where("frequent > 1")
+    teams = members.selectExpr("node", "team AS hub", "'team' AS gathers", "1 AS factor")
+    itself = (
+        members.groupBy("node")
+        .count()
+        .join(kinds, "node", "left")
+        .selectExpr("node", "node AS hub", "'node'", "coalesce(frequent, 1) - 1 - count")
+    )
+    own_kind = kinds.selectExpr("node", "kind", "'kind'")
+    by_kind = kinds.join(overlaps.between_kinds, "kind").selectExpr(
+        "node", "other_kind", "'kind'", "1 - shared"
+    )
+    by_node = overlaps.pairs.selectExpr(
+        "stack(2, set_a, set_b, set_b, set_a)", "'node'", "greatest(frequent, 1) - shared"
+    )
+    own = teams.union(itself)
+    return own.drop("factor").union(own_kind), materialize(own.union(by_kind).union(by_node))
 
 
 def _fixed_partitioning(members: DataFrame) -> AbstractContextManager:

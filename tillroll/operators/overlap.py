@@ -7,6 +7,8 @@ that share ``t`` elements also share one outside their ``t - 1`` most frequent.
 rarer elements propose pairs; the frequent ones are looked up afterwards.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,89 @@ def overlapping_sets(members: DataFrame, min_shared: int, block_size: int = 256)
     )
 
 
+@dataclass(frozen=True)
+class Overlaps:
+    """The pairs of :func:`overlapping_sets`, in a form that does not list most of them.
+
+    Sets that hold the same frequent elements are of one kind. ``kinds`` has each such
+    ``set_id`` with its ``kind`` and its number of ``frequent`` elements. ``between_kinds`` has
+    the number of them ``shared`` by a ``kind`` and an ``other_kind``, itself included, wherever
+    that number is enough. ``pairs`` has only the sets that also share a rare element:
+    ``set_a``, ``set_b``, all elements ``shared`` and how many of them are ``frequent``.
+    """
+
+    kinds: DataFrame
+    between_kinds: DataFrame
+    pairs: DataFrame
+
+
+def grouped_overlaps(members: DataFrame, min_shared: int, max_rare: int = 256) -> Overlaps:
+    """Find all overlaps of ``min_shared`` elements, with those of frequent elements by kind.
+
+    ``members`` are stored rows of ``set_id`` and ``element``. An element is frequent if more
+    than ``max_rare`` sets hold it, so no row is paired with more than that many others.
+    """
+    frequencies = members.groupBy("element").count()
+    frequent = materialize(frequencies.where(F.col("count") > max_rare).select("element"))
+    holders = members.select("set_id", "element").join(frequent, "element")
+    kinds = materialize(_kinds(holders))
+    examples = kinds.where("set_id = kind")
+    of_kinds = materialize(holders.join(examples, "set_id", "semi").withColumn("weight", F.lit(1)))
+    between_kinds = (
+        overlapping_sets(of_kinds, min_shared)
+        .selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (kind, other_kind)", "shared")
+        .union(examples.where(F.col("frequent") >= min_shared).select("kind", "kind", "frequent"))
+    )
+    rare = members.select("set_id", "element").join(frequent, "element", "anti")
+    return Overlaps(kinds, between_kinds, _rare_pairs(rare, kinds, of_kinds, min_shared))
+
+
+def _kinds(holders: DataFrame) -> DataFrame:
+    """Name each set's kind after its smallest set. Two sums of hashes stand for the elements."""
+    hashes = (F.xxhash64("element", F.lit(seed)).cast("decimal(20,0)") for seed in (1, 2))
+    digests = holders.groupBy("set_id").agg(
+        F.count("*").alias("frequent"), F.struct(*map(F.sum, hashes)).alias("digest")
+    )
+    names = digests.groupBy("digest").agg(F.min("set_id").alias("kind"))
+    named = salted_join(digests, names, ["digest"], spread_by=["set_id"])
+    return named.select("set_id", "kind", "frequent")
+
+
+def _rare_pairs(
+    rare: DataFrame, kinds: DataFrame, of_kinds: DataFrame, min_shared: int
+) -> DataFrame:
+    # A fixed task count, because the join's output is much larger than its input.
+    rare = rare.repartition(shuffle_partitions(rare.sparkSession), "element")
+    # The kind with fewer elements is looked up in the other.
+    ordered = F.expr("if(frequent_a < frequent_b, array(kind_a, kind_b), array(kind_b, kind_a))")
+    candidates = materialize(
+        rare.withColumnRenamed("set_id", "set_a")
+        .join(rare.withColumnRenamed("set_id", "set_b"), "element")
+        .where("set_a < set_b")
+        .groupBy("set_a", "set_b")
+        .agg(F.count("*").alias("rare"))
+        .join(kinds.toDF("set_a", "kind_a", "frequent_a"), "set_a", "left")
+        .join(kinds.toDF("set_b", "kind_b", "frequent_b"), "set_b", "left")
+        .fillna(0, ["frequent_a", "frequent_b"])
+        .where(F.col("rare") + F.least("frequent_a", "frequent_b") >= min_shared)
+        .select("set_a", "set_b", "rare", ordered[0].alias("small"), ordered[1].alias("large"))
+    )
+    shared_by_kinds = materialize(
+        candidates.select("small", "large")
+        .distinct()
+        .join(of_kinds.withColumnRenamed("set_id", "small"), "small")
+        .join(of_kinds.withColumnRenamed("set_id", "large"), ["large", "element"], "semi")
+        .groupBy("small", "large")
+        .agg(F.count("*").alias("frequent"))
+    )
+    return (
+        candidates.join(shared_by_kinds, ["small", "large"], "left")
+        .fillna(0, ["frequent"])
+        .selectExpr("set_a", "set_b", "rare + frequent AS shared", "frequent")
+        .where(F.col("shared") >= min_shared)
+    )
+
+
 def _prefixes(members: DataFrame, tail: list[str]) -> DataFrame:
     """The members outside their set's ``tail``, each with that tail and the prefix's end."""
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import salted_join
-from tillroll.operators.overlap import overlapping_sets
+from tillroll.operators.overlap import Overlaps, grouped_overlaps
 from tillroll.operators.ranking import highest_first, top_k_per_group
 from tillroll.plans.rental.rollups import distinct_payments, rentals_per_film, revenue_per_film
 from tillroll.scratch import materialize
@@ -43,15 +43,16 @@ def similar_films(
     """
     audiences = materialize(
         rentals_per_film(rental.where(F.isnotnull("customer_id")), inventory, by=["customer_id"])
-        .select("film_id", "customer_id", F.lit(1))
-        .toDF("set_id", "element", "weight")
+        .select("film_id", "customer_id")
+        .toDF("set_id", "element")
     )
-    both_ways = F.array(
-        F.struct(F.col("set_a").alias("film_id"), F.col("set_b").alias("other_film_id")),
-        F.struct(F.col("set_b").alias("film_id"), F.col("set_a").alias("other_film_id")),
-    )
-    pairs = overlapping_sets(audiences, min_shared).select(
-        F.inline(both_ways), F.col("shared").alias("shared_renters")
+    overlaps = grouped_overlaps(audiences, min_shared)
+    both_ways = "stack(2, set_a, set_b, set_b, set_a) AS (film_id, other_film_id)"
+    pairs = (
+        overlaps.pairs.selectExpr(both_ways, "shared")
+        .union(_best_through_heavy_renters(overlaps, k))
+        .groupBy("film_id", "other_film_id")
+        .agg(F.max("shared").alias("shared_renters"))
     )
     best = top_k_per_group(pairs, ["film_id"], highest_first("shared_renters", "other_film_id"), k)
     sizes = audiences.groupBy("set_id").count()
@@ -80,3 +81,21 @@ def frequent_films(rental: DataFrame, inventory: DataFrame, min_share: float = 0
     return per_film.withColumn("total_rentals", per_film.agg(F.sum("rentals")).scalar()).where(
         F.col("rentals") >= min_share * F.col("total_rentals")
     )
+
+
+def _best_through_heavy_renters(overlaps: Overlaps, k: int) -> DataFrame:
+    """Each film's best partners if only the customers with very many films counted.
+
+    All films of a kind have the same ones, and with ``k + 1`` of them, ``k`` are other films.
+    Any further film can overtake these only through a customer with few films.
+    """
+    smallest = top_k_per_group(overlaps.kinds, ["kind"], [F.col("set_id")], k + 1).selectExpr(
+        "kind AS other_kind", "set_id AS other_id"
+    )
+    partners = overlaps.between_kinds.join(smallest, "other_kind")
+    best = top_k_per_group(partners, ["kind"], highest_first("shared", "other_id"), k + 1)
+    return (
+        salted_join(overlaps.kinds, best, ["kind"], spread_by=["set_id"])
+        .where("set_id != other_id")
+        .select("set_id", "other_id", "shared")
+    )
