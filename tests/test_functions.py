@@ -1,5 +1,6 @@
 """Column expressions against Python's own parsers. The broken texts are made up for the tests."""
 
+import ast
 import csv
 import io
 import json
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 from tillroll.functions import csv_text, dates, json_text, names
-from tillroll.functions.python_literals import literal_to_json
+from tillroll.functions.python_literals import literal_page_as_json
 
 TRICKY_TEXT = st.text(st.sampled_from("a1 ,:\"'\\[]{}-.é雲🛒\t"), max_size=8)
 SCALARS = st.none() | st.booleans() | st.integers(-(10**30), 10**30) | TRICKY_TEXT
 RECORDS = st.dictionaries(TRICKY_TEXT, SCALARS | st.floats(-1e30, 1e30), max_size=4)
 PAGES = st.lists(RECORDS | SCALARS | st.lists(SCALARS, max_size=2), max_size=5)
+LITERAL_PAGES = st.lists(RECORDS | st.dictionaries(st.text(), st.text()) | st.none(), max_size=3)
 
 
 def evaluate(spark, expression, values, data_type="string"):
@@ -80,12 +82,25 @@ def test_object_values_become_text_as_written(spark, pages):
     ]
 
 
-def test_numbers_keep_their_spelling_and_nested_values_stay_json(spark):
-    body = '[{"a": 1.50, "b": 1E+2, "c": -0, "d": [2.5, "x"], "e": "\\"1.0"}, 3.0]'
-    expected = [{"a": "1.50", "b": "1E+2", "c": "-0", "d": '[2.5,"x"]', "e": '"1.0'}, None]
+def test_numbers_and_nested_values_keep_their_spelling(spark):
+    written = {"a": "1.50", "b": "1E+2", "c": "-0", "d": '[1e2,\n "x]" , {}]', "e": '{"a": 1.50 }'}
+    fields = ", ".join(f'"{key}" : {value} ' for key, value in written.items())
+    body = f' [{{{fields}, "f": "\\"1.0", "g": "[1, 2]", "h": null}}, 3.0, [4], {{}}, null]'
+    expected = [written | {"f": '"1.0', "g": "[1, 2]", "h": None}, None, None, {}, None]
     assert evaluate(spark, json_text.objects_as_text, [body]) == [expected]
 
 
+@pytest.mark.parametrize(
+    ("opening", "filling", "length", "closing"),
+    [('["', "x", 21_000_000, '"]'), ("[", "7", 1001, "]"), ('[{"', "k", 50_001, '": 1}]')],
+)
+def test_a_page_beyond_the_parsers_limits_is_an_error(spark, opening, filling, length, closing):
+    cut_off = opening + filling * length
+    assert evaluate(spark, json_text.reply_kind, [cut_off]) == ["unreadable"]
+    with pytest.raises(Exception, match="exceeds the limits"):
+        evaluate(spark, json_text.reply_kind, [cut_off + closing])
+
+
 def test_very_long_pages_and_values_are_read_whole(spark):
     page = [{"note": '\\"' * 50_000}, *[{"note": "x"}] * 20_000, {"price": 1.5}]
     (objects,) = evaluate(spark, json_text.objects_as_text, [json.dumps(page)])
@@ -135,14 +150,28 @@ def test_plain_form_touches_only_spaces_and_ascii_capitals(spark):
     assert_maps(spark, names.plain_form, {"  ANN   É\t Lee ": "ann É\t lee", " ": "", None: None})
 
 
-@given(st.lists(RECORDS | st.none(), max_size=5))
-def test_python_literal_pages_keep_every_value(page):
-    assert json.loads(literal_to_json(f"\n {page!r}")) == page
+def repaired(spark, bodies):
+    return [text and json.loads(text) for text in evaluate(spark, literal_page_as_json, bodies)]
 
 
-@pytest.mark.parametrize(
-    "body",
-    [None, "", "[{'a': 1}", "{'a': 1}", "[{'a': [1]}]", "[{1: 2}]", "[1]", "[print(1)]", "[\0]"],
-)
-def test_other_texts_are_not_repaired(body):
-    assert literal_to_json(body) is None
+@given(st.lists(LITERAL_PAGES, min_size=30, max_size=60))
+def test_python_literal_pages_keep_every_value(spark, pages):
+    bodies = [f"\n {write(page)}" for page in pages for write in (repr, ascii)]
+    assert repaired(spark, bodies) == [ast.literal_eval(body.strip()) for body in bodies]
+
+
+@pytest.mark.filterwarnings("ignore::SyntaxWarning")
+def test_every_python_escape_and_number_is_understood(spark):
+    bodies = [
+        r"""[{'a': '\a\b\f\n\r\t\v\\\'\"\0\101\1011\x41é\U0001f6d2\d\/ \\x41'}]""",
+        "[{u'a' : \"it's\\\n None\t\", 'b': -1., 'c': +.5e3, 'd': True,} , None, ]",
+        repr([{"long": "\\'" * 30_000}] + [{}] * 30_000),
+    ]
+    assert repaired(spark, bodies) == list(map(ast.literal_eval, bodies))
+
+
+def test_other_texts_are_not_repaired(spark):
+    bodies = [None, "", "[{'a': 1}", "{'a': 1}", "[{'a': [1]}]", "[{1: 2}]", "[1]", "[print(1)]"]
+    bodies += ["[\0]", "[,]", "[{} {}]", "[{'a': 007}]", "[{'a': null}]", "[{'a': 'b\nc'}]"]
+    bodies += [r"[{'a': '\x4'}]", r"[{'a': '\u12'}]", r"[{'a': '\U00110000'}]", "[{'a': inf}]"]
+    assert repaired(spark, bodies) == [None] * len(bodies)

@@ -21,6 +21,16 @@ def csv_fields(line: Column) -> Column:
     return F.transform(fields, lambda field: F.when(field != "", field))
 
 
+def csv_line(fields: Column) -> Column:
+    """An array of texts as one CSV record, quoted where needed. Null is an empty field."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",", "")
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)

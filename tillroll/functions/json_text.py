@@ -1,8 +1,13 @@
 """Strict reading of the JSON bodies that the sales API sends."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.evaluation import let
+
 # What a reply can be.
 RECORDS = "records"
 EMPTY = "empty"
@@ -10,10 +15,15 @@ END = "end"
 ERROR = "error"
 UNREADABLE = "unreadable"
 ARRAY_KINDS = [RECORDS, EMPTY]
+KINDS = [*ARRAY_KINDS, END, ERROR, UNREADABLE]
 
-# A parser respells these values: 1.50 comes back as 1.5, 1e2 as 100.0 and -0 as 0.
-_RESPELLED_NUMBER = r":\s*+(-0|-?\d++[.eE])"
-_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# A parser respells these values: 1.50 comes back as 1.5, -0 as 0 and [1, 2] as [1,2].
+_RESPELLED_VALUE = r":\s*+(-0|-?\d++[.eE]|[\[{])"
+_TOKEN_AND_GAP = r'(?:"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^\s,:\[\]{}"]++)[\s,:]*+'
+
+# Spark's parser refuses longer strings, longer keys, longer numbers and deeper nesting.
+_MAX_STRING_LENGTH = 20_000_000
+_BEYOND_OTHER_LIMITS = r'"[^"]{50001,}+"\s*+:|[:,\[]\s*+-?[\d.]{1001}|\A(?:[^\[\]{}]*+[\[{]){1000}'
 
 
 def is_strict_json(text: Column) -> Column:
@@ -32,9 +42,16 @@ def reply_kind(body: Column) -> Column:
 
     An array is ``records`` or ``empty``. An object is the ``end`` marker if it has a
     ``message`` key and an ``error`` otherwise. Everything else is ``unreadable``.
+
+    A page that looks complete but exceeds what Spark can parse may well be valid. Calling
+    it unreadable would drop its run's remaining records unnoticed, so it raises an error.
     """
+    too_large = (F.length(body) > _MAX_STRING_LENGTH) | body.rlike(_BEYOND_OTHER_LIMITS)
+    complaint = F.concat(F.lit("a page exceeds the limits of the JSON parser: "), body[1:80])
+    refused = F.when(body.rlike(r"\]\s*+\z") & too_large, F.raise_error(complaint))
     return (
-        F.when(~body.rlike(r"\A\s*[\[{]") | ~is_strict_json(body), UNREADABLE)
+        F.when(~body.rlike(r"\A\s*[\[{]"), UNREADABLE)
+        .when(~is_strict_json(body), refused.otherwise(UNREADABLE))
         .when(body.rlike(r"\A\s*\[\s*\]"), EMPTY)
         .when(body.rlike(r"\A\s*\["), RECORDS)
         .when(F.array_contains(F.json_object_keys(body), "message"), END)
@@ -65,21 +82,51 @@ def element_keys(body: Column) -> Column:
 def objects_as_text(body: Column) -> Column:
     """Each element of a JSON array as a map from key to text; null for a non-object.
 
-    Strings are decoded, numbers and booleans keep their spelling, and nested values become
-    compact JSON. Only pages with a number that parsing would respell are parsed twice.
+    Strings are decoded, and all other values, nested ones too, stay exactly as written. Only
+    pages with a value that parsing would respell are read a second time.
     """
 
-    def as_written(_key: Column, parsed: Column, spelled: Column) -> Column:
-        return F.when(parsed.rlike(r"\A[\[{]"), parsed).otherwise(spelled)
+    def with_written_values(tokens: Column) -> Column:
+        def value(parsed: Column, outline: Column) -> Column:
+            written = _written(tokens, outline)
+            is_decoded = parsed.isNull() | F.get(tokens, outline.try_cast("int")).startswith('"')
+            return F.when(is_decoded, parsed).otherwise(written)
+
+        def respelled(fields: Column, parts: Column) -> Column:
+            values = F.transform(F.map_values(fields), lambda v, n: value(v, parts[2 * n + 2]))
+            return F.map_from_arrays(F.map_keys(fields), values)
+
+        page = F.from_json(_outline(tokens), "array<string>")
+        elements = let(page, lambda parts: F.slice(parts, 2, F.size(parts) - 2))
+        outlines = F.transform(elements, lambda each: F.from_json(each, "array<string>"))
+        return F.zip_with(_objects(body), outlines, respelled)
+
+    tokens = F.regexp_extract_all(body, F.lit(_TOKEN_AND_GAP), 0)
+    exact = let(tokens, with_written_values)
+    return F.when(body.rlike(_RESPELLED_VALUE), exact).otherwise(_objects(body))
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, built with one call to Spark however many they are."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def _outline(tokens: Column) -> Column:
+    """The same nesting as JSON arrays of token numbers: ``{"a": [7]}`` is ``[0,1,[2,3,4],5]``."""
+
+    def numbered(token: Column, number: Column) -> Column:
+        before = F.when(token.rlike(r"\A[\[{]"), ",[").otherwise(",")
+        return F.concat_ws("", before, number, F.when(token.rlike(r"\A[\]}]"), "]"))
+
+    return F.ltrim(F.array_join(F.transform(tokens, numbered), ""), F.lit(","))
 
-    def keep_spelling(parsed: Column, spelled: Column) -> Column:
-        return F.map_zip_with(parsed, spelled, as_written)
 
-    numbers_quoted = F.regexp_replace(body, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    objects = _objects(body)
-    return F.when(
-        body.rlike(_RESPELLED_NUMBER), F.zip_with(objects, _objects(numbers_quoted), keep_spelling)
-    ).otherwise(objects)
+def _written(tokens: Column, outline: Column) -> Column:
+    """The text from the first to the last token that a part of the outline names."""
+    first = F.regexp_extract(outline, r"\d+", 0).cast("int")
+    last = F.regexp_extract(outline, r"(\d++)\]?\z", 1).cast("int")
+    text = F.array_join(F.transform(F.sequence(first, last), lambda n: tokens[n]), "")
+    return F.rtrim(text, F.lit(" \t\r\n,"))
 
 
 def _objects(body: Column) -> Column:

@@ -27,6 +27,15 @@ def typed_field(element: Column, name: str) -> Column:
     return F.when(fits, element[name].try_cast(data_type))
 
 
+def price_total(body: Column) -> Column:
+    """The sum of a page's prices that are 32-bit integers."""
+    return F.aggregate(
+        purchase_elements(body, ["price"]),
+        F.lit(0).cast("bigint"),
+        lambda total, element: total + F.coalesce(typed_field(element, "price"), F.lit(0)),
+    )
+
+
 def typed_record(element: Column) -> Column:
     """A struct with the :func:`typed_field` of every Purchase field."""
     return F.struct(*(typed_field(element, name).alias(name) for name in PURCHASE_FIELDS))

@@ -1,33 +1,69 @@
 """Pages that were saved as Python literals instead of JSON."""
 
-import ast
-import json
-import warnings
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from tillroll.functions.evaluation import let
+
+_STRING = r"""u?(?:'(?:[^'\\\r\n\x00]++|\\.)*+'|"(?:[^"\\\r\n\x00]++|\\.)*+")"""
+_NUMBER = r"[+-]?(?:(?:0|[1-9]\d*+)(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_FIELD = rf"{_STRING}\s*+:\s*+(?:{_STRING}|{_NUMBER}|None|True|False)"
+_RECORD = rf"\{{\s*+(?:{_FIELD}\s*+(?:,\s*+|(?=\}})))*+\}}"
+_PAGE = rf"(?s)\A\s*+\[\s*+(?:(?:None|{_RECORD})\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"
+# White space and a comma before a closing bracket are no tokens, and so are left out.
+_TOKEN = rf"(?s){_STRING}|{_NUMBER}|None|True|False|[\[\]{{}}:]|,(?!\s*+[\]}}])"
+_PART_OF_STRING = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0-7]{1,3}|.)"
+
+# How JSON spells Python's constants and its escapes of one letter.
+_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
+_ESCAPES = {r"\a": r"\u0007", r"\v": r"\u000b", r"\'": "'", "\\\n": ""}
 
 
 def literal_page_as_json(body: Column) -> Column:
-    """Strict JSON for a complete Python list of flat records; null for any other text."""
-    return F.udf(literal_to_json, StringType(), useArrow=True)(body)
-
-
-def literal_to_json(body: str | None) -> str | None:
-    """Convert one page. The text is only parsed, never executed."""
-    try:
-        with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
-            page = ast.literal_eval((body or "").strip())
-        if isinstance(page, list) and all(item is None or _is_flat_record(item) for item in page):
-            return json.dumps(page, allow_nan=False)
-    except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):
-        return None
-    return None
-
-
-def _is_flat_record(item: object) -> bool:
-    return isinstance(item, dict) and all(
-        isinstance(key, str) and isinstance(value, str | int | float | None)
-        for key, value in item.items()
+    """Strict JSON for a complete Python list of flat records; null for any other text.
+
+    The text is only respelled, never executed. Everything that ``repr`` writes for such a
+    list is understood, but not the further forms of source code, such as ``0x1F``.
+    """
+    respelled = F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_TOKEN), 0), _token), "")
+    # An incomplete escape is passed on as it is, and the parser then refuses the page.
+    parsed = let(respelled, lambda text: F.when(F.try_parse_json(text).isNotNull(), text))
+    return F.when(body.rlike(_PAGE), parsed)
+
+
+def _token(token: Column) -> Column:
+    content = F.regexp_replace(token, r"""\Au?['"]|['"]\z""", "")
+    parts = F.transform(F.regexp_extract_all(content, F.lit(_PART_OF_STRING), 0), _part_of_string)
+    with_zeros = F.regexp_replace(F.regexp_replace(token, r"(?<!\d)\.", "0."), r"\.(?!\d)", ".0")
+    return (
+        F.when(F.length(token) == 1, token)
+        .when(token.rlike(r"""\Au?['"]"""), F.format_string('"%s"', F.array_join(parts, "")))
+        .when(token.isin(list(_CONSTANTS)), _looked_up(token, _CONSTANTS))
+        .otherwise(F.ltrim(with_zeros, F.lit("+")))
     )
+
+
+def _part_of_string(part: Column) -> Column:
+    hexadecimal = F.conv(F.substring(part, 3, 8), 16, 10).cast("long")
+    octal = F.conv(F.substring(part, 2, 3), 8, 10).cast("long")
+    as_plain_text = F.regexp_replace(F.to_json(F.array(part)), r'\A\["|"\]\z', "")
+    return (
+        F.when(part.rlike(r"\A\\[xU]."), _code_point(hexadecimal))
+        .when(part.rlike(r"\A\\[0-7]"), _code_point(octal))
+        .when(part.rlike(r'\A\\[bfnrt"\\uxUN]'), part)
+        .otherwise(F.coalesce(_looked_up(part, _ESCAPES), as_plain_text))
+    )
+
+
+def _code_point(number: Column) -> Column:
+    beyond = number - 0x10000
+    surrogates = 0xD800 + F.shiftright(beyond, 10), 0xDC00 + beyond % 0x400
+    return (
+        F.when(beyond < 0, F.format_string(r"\u%04x", number))
+        .when(number <= 0x10FFFF, F.format_string(r"\u%04x\u%04x", *surrogates))
+        .otherwise(r"\U")
+    )
+
+
+def _looked_up(text: Column, spellings: dict[str, str]) -> Column:
+    return F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))[text]

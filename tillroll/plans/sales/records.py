@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import element_keys
-from tillroll.functions.purchases import purchase_elements, typed_field
+from tillroll.functions.purchases import price_total
 from tillroll.operators.elements import typed_records, valid_records
 from tillroll.operators.paging import RUN, accepted_pages, classify, run_totals
 
@@ -19,11 +19,7 @@ def run_sales_totals(replies: DataFrame) -> DataFrame:
 
     Each body is totalled where it is read, so page files are opened once and never shuffled.
     """
-    price = F.aggregate(
-        purchase_elements(F.col("body"), ["price"]),
-        F.lit(0).cast("bigint"),
-        lambda total, element: total + F.coalesce(typed_field(element, "price"), F.lit(0)),
-    )
+    price = price_total(F.col("body"))
     return (
         run_totals(classify(replies).withColumn("price", price), ["records", "price"])
         .where("accepted_pages > 0")
