@@ -1,14 +1,25 @@
 """Jobs that keep tables current must end with the same rows however they got there."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 from tests.support import DAY, NEXT_DAY, assert_matches_sql, assert_same_rows, frame, stopping_at
 from tillroll.jobs import addresses, client_counts, expected_sql, rental_tables
 from tillroll.plans.dumps.addresses import ADDRESS_FIELDS
+from tillroll.plans.dumps.stores import sales_by_store
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.storage import Folder
 
 
+def dump(file_name, *lines):
+    table = file_name.split("/")[0]
+    return [(file_name, table, *line) for line in enumerate(lines, start=1)]
+
+
+def address(address_id, street, day, fee=""):
+    return f"{address_id},{street},,,,{fee},2022-01-{day:02d} 00:00:00.000000 +00:00"
+
+
 def test_address_dumps_merge_in_any_order_and_after_a_stop(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "csv_lines")
     table = addresses.address_table(spark, str(tmp_path))
@@ -31,6 +42,46 @@ def test_a_late_file_of_a_merged_dump_is_not_skipped(spark, odd_dir, tmp_path):
     assert_matches_sql(current, odd_dir, expected_sql.CURRENT_ADDRESSES)
 
 
+def test_a_corrected_dump_of_equal_length_replaces_what_it_said(spark, tmp_path):
+    first = dump("address/2022-08-01_0.csv", "header", address(1, "Old", 1))
+    second = dump("address/2022-08-08_0.csv", "header", address(1, "Slip", 2), address(2, "Slp", 2))
+    corrected = dump(second[0][0], "header", address(3, "Quay", 2), address(2, "Lane", 2))
+    further_file = dump("address/2022-08-08_1.csv", "header", "", address(4, "Road", 2))
+    for delivery in (first + second, corrected, further_file):
+        addresses.merge_address_dumps(frame(spark, "csv_lines", delivery), str(tmp_path))
+    current = addresses.address_table(spark, str(tmp_path)).read().select("address_id", "address")
+    assert_same_rows(current, [(1, "Old"), (2, "Lane"), (3, "Quay"), (4, "Road")])
+
+
+def test_a_stale_line_takes_its_place_in_the_history_also_after_a_stop(spark, tmp_path):
+    versions = [address(1, "A", 2, "1.0"), address(1, "A", 6, "1"), address(1, "C", 8)]
+    stale = [address(1, "A", 1, "1.00"), address(1, "B", 4), address(1, "A", 8, "1")]
+    rows = dump("address/2022-08-01_0.csv", "header", *versions)
+    lines = frame(spark, "csv_lines", rows + dump("address/2022-08-08_0.csv", "header", *stale))
+    with stopping_at(Folder, "create", call=2):
+        addresses.merge_address_history(lines, str(tmp_path))
+    for _ in range(2):
+        addresses.merge_address_history(lines, str(tmp_path))
+    history = addresses.history_table(spark, str(tmp_path))
+    periods = history.read().selectExpr("address", "day(valid_from)", "day(valid_to)")
+    assert_same_rows(periods, [("A", 1, 4), ("B", 4, 6), ("A", 6, None)])
+    assert len(history.steps()) == 2
+
+
+def test_every_payment_counts_for_one_store_or_for_none(spark):
+    staff = ["1,Ann,,,,7", "2,Bo,Lee,,,7", "2,Bo,Lee,,,8", "2,Cut,Off", "3,Cy,Roe,,,n/a"]
+    lines = dump("staff/2022-08-01_0.csv", "id,first,last,address,email,store", *staff)
+    lines += dump("store/2022-08-01_0.csv", "id,manager", "7,1", "8,9", "x,2")
+    paid_at = datetime(2022, 8, 31, 23)
+    rows = [(n, 1, who, 1, Decimal("0.10"), paid_at) for n, who in enumerate([1, 2, 3, 4, None])]
+    rows += [rows[0], (8, 1, 1, 1, None, paid_at), (9, 1, 1, 1, Decimal(1), None)]
+    sales = sales_by_store(frame(spark, "payment", rows), frame(spark, "csv_lines", lines))
+    month = date(2022, 8, 1)
+    assert_same_rows(
+        sales, [(7, month, "Ann ", 1, 0.1), (8, month, None, 1, 0.1), (None, month, None, 3, 0.3)]
+    )
+
+
 def test_faulty_address_lines_are_set_aside_with_their_text(spark, tmp_path):
     time = "2022-01-20 07:00:00.000000 +00:00"
     faults = {
@@ -63,6 +114,27 @@ def test_category_revenue_resumes_inside_a_month_and_after_a_stop(spark, odd_dir
         assert_matches_sql(refresh(payment), odd_dir, expected_sql.MONTHLY_CATEGORY_REVENUE)
 
 
+def test_payments_with_equal_or_earlier_times_are_not_lost(spark, tmp_path):
+    static = [
+        frame(spark, "rental", [(1, None, 1)]),
+        frame(spark, "inventory", [(1, 1)]),
+        frame(spark, "film_category", [(1, 1)]),
+        frame(spark, "category", [(1, "Heist")]),
+    ]
+
+    def counts_after(*times):
+        rows = [(n, 1, 1, 1, Decimal(1), time, time) for n, time in enumerate(times)]
+        payment = frame(spark, "payment", rows)
+        totals = rental_tables.refresh_category_revenue(payment, *static, str(tmp_path))
+        return {row.month_start.month: row.payments for row in totals.collect()}
+
+    june, may = datetime(2022, 6, 9), datetime(2022, 5, 9)
+    assert counts_after(june) == {6: 1}
+    assert counts_after(june, june, may) == counts_after(june, june, may) == {5: 1, 6: 2}
+    assert counts_after(june) == {5: 1, 6: 1}
+    assert len(rental_tables.category_revenue_table(spark, str(tmp_path)).steps()) == 4
+
+
 def test_rental_facts_follow_corrected_dates_without_doubling(spark, empty_dir, tmp_path):
     names = ("inventory", "film", "film_category", "category", "payment")
     others = read_tables(spark, empty_dir, *names)

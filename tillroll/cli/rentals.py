@@ -63,6 +63,12 @@ def merge_addresses(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def merge_address_history(spark: SparkSession, args: Namespace) -> int:
+    """Merge new address dumps into the table of all versions and their periods."""
+    addresses.merge_address_history(read_dump_lines(spark, f"{args.csv}/address"), args.out)
+    return 0
+
+
 COMMANDS = {
     query: "name --data --set --save --show",
     sql: "script --data --csv-files --save --show",
@@ -71,4 +77,5 @@ COMMANDS = {
     refresh_revenue: "--data --out --save --show",
     load_addresses: "--csv --out --quarantine",
     merge_addresses: "--csv --out",
+    merge_address_history: "--csv --out",
 }

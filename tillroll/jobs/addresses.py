@@ -1,17 +1,22 @@
 """Loads of the address dumps, whose files are named ``address/DUMPDATE_NUMBER.csv``."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.arguments import required_folder
+from tillroll.functions.digests import rows_digest
 from tillroll.plans.dumps.addresses import (
     ADDRESS_FIELDS,
     ADDRESS_SCHEMA,
-    VERSION,
-    current_addresses,
+    HISTORY_SCHEMA,
+    newest_versions,
     typed_addresses,
+    usable_addresses,
+    version_periods,
 )
-from tillroll.scratch import cached
+from tillroll.scratch import cached, materialize
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.partitioned import PartitionedTable
 
@@ -34,6 +39,11 @@ def address_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{ADDRESS_SCHEMA}, {_LINE_SCHEMA}", ["address_id"])
 
 
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Every version of each address, with the period in which it was valid."""
+    return KeyedTable(spark, path, HISTORY_SCHEMA, ["address_id", "valid_from"])
+
+
 def load_address_lines(
     csv_lines: DataFrame, table_dir: str | None, quarantine_dir: str | None
 ) -> None:
@@ -48,24 +58,56 @@ def load_address_lines(
 
 
 def merge_address_dumps(csv_lines: DataFrame, table_dir: str | None) -> None:
-    """Merge every dump that the table has not seen yet, one dump date at a time.
+    """Bring the :func:`address_table` up to date, one dump date at a time.
 
     The newest version of an address wins, so the order of the dumps does not matter. A step
-    writes only the addresses that its dump inserts or changes. A dump that has grown since
-    its step, because a file came late, is merged again.
+    writes only the addresses that its dump changes. A file that is delivered again with
+    other lines replaces all that it said before, as if it had always been so.
     """
     table = address_table(csv_lines.sparkSession, required_folder("table_dir", table_dir))
-    finished = set(table.steps())
+    _merge_dumps(csv_lines, table, newest_versions)
+
+
+def merge_address_history(csv_lines: DataFrame, table_dir: str | None) -> None:
+    """Bring the :func:`history_table` up to date, in the way of :func:`merge_address_dumps`.
+
+    A stale line in a later dump takes its place in the past.
+    """
+    table = history_table(csv_lines.sparkSession, required_folder("table_dir", table_dir))
+    _merge_dumps(csv_lines, table, version_periods)
+
+
+def _merge_dumps(
+    csv_lines: DataFrame, table: KeyedTable, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """For each dump with new content, ``derive`` anew the rows of the addresses that it affects.
+
+    Each step keeps its dump's usable lines beside the table. They count once the step does.
+    """
+    schema = f"{ADDRESS_SCHEMA}, {_LINE_SCHEMA}, step string"
+    kept = PartitionedTable(table.spark, f"{table.path}/_lines/usable", schema, ["step"])
+    digests = table.latest_digests()
+
+    def lines_of(dumps: Iterable[str]) -> DataFrame:
+        steps = (f"{dump}@{digests[dump]}" for dump in dumps if dump in digests)
+        return kept.read(map(kept.partition, steps)).drop("step")
+
     for dump in _dumps(csv_lines):
-        step = f"{dump.dump}-with-{dump.lines}-lines"
-        if step in finished:
+        if digests.get(dump.dump) == dump.digest:
             continue
         # The range of names reaches the scan, which can then skip the other dumps.
-        lines = csv_lines.where(F.col("file_name").between(dump.first_file, dump.last_file))
-        fresh = current_addresses(_with_dump(lines).where(F.col("dump") == dump.dump))
-        stored = table.read().select("address_id", F.struct(*VERSION).alias("stored"))
-        is_newer = F.isnull("stored") | (F.struct(*VERSION) > F.col("stored"))
-        table.upsert(step, fresh.join(stored, "address_id", "left").where(is_newer))
+        in_range = csv_lines.where(F.col("file_name").between(dump.first_file, dump.last_file))
+        delivered = _with_dump(in_range).where(F.col("dump") == dump.dump)
+        step, before = f"{dump.dump}@{dump.digest}", lines_of([dump.dump])
+        other_files = before.join(delivered.select("file_name").distinct(), "file_name", "anti")
+        lines = usable_addresses(delivered).unionByName(other_files)
+        kept.replace(lines.withColumn("step", F.lit(step)), [kept.partition(step)])
+        digests[dump.dump] = dump.digest
+        affected = before.union(lines_of([dump.dump])).select("address_id").distinct()
+        affected = materialize(affected)
+        stored, known = table.read(), lines_of(digests)
+        rows = derive(known.join(affected, "address_id", "semi"))
+        table.replace(step, stored.join(affected, "address_id", "semi"), rows)
 
 
 def _with_dump(lines: DataFrame) -> DataFrame:
@@ -74,12 +116,12 @@ def _with_dump(lines: DataFrame) -> DataFrame:
 
 
 def _dumps(csv_lines: DataFrame) -> list[Row]:
-    """One row per dump date, oldest first, with its number of lines and its range of files."""
+    """One row per dump date, oldest first, with a digest of its lines and its range of files."""
     return sorted(
         _with_dump(csv_lines.where("table_name = 'address'"))
         .groupBy("dump")
         .agg(
-            F.count("*").alias("lines"),
+            rows_digest("file_name", "line_no", "line_text").alias("digest"),
             F.min("file_name").alias("first_file"),
             F.max("file_name").alias("last_file"),
         )

@@ -1,12 +1,12 @@
 """Published tables of the rental business: the rental facts and monthly category revenue."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.arguments import required_folder
-from tillroll.functions.dates import DAY_FOLDERS, day_folders, month_start, time_literal
+from tillroll.functions.dates import DAY_FOLDERS, day_folders, month_start
+from tillroll.functions.digests import rows_digest
+from tillroll.operators.joins import sum_by
 from tillroll.plans.rental.revenue import revenue_per_label
 from tillroll.plans.rental.rollups import distinct_payments, known_categories
 from tillroll.scratch import materialize
@@ -18,9 +18,9 @@ _FACTS_SCHEMA = (
     "title string, categories string, payment_count bigint, paid double, "
     "year string, month string, day string"
 )
-_REVENUE_SCHEMA = "month_start date, category_id bigint, payments bigint, revenue decimal(28,2)"
-# A step is named after the latest ``last_update`` that it covers.
-_STEP_NAME = "%Y%m%dT%H%M%S.%f"
+_REVENUE_SCHEMA = (
+    "step_month date, month_start date, category_id bigint, payments bigint, revenue decimal(28,2)"
+)
 
 
 def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -63,8 +63,8 @@ def publish_rental_facts(
 
 
 def category_revenue_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Payments and revenue per month of payment and category."""
-    key = ["month_start", "category_id"]
+    """What the payments written in each ``step_month`` add per month of payment and category."""
+    key = ["step_month", "month_start", "category_id"]
     return KeyedTable(spark, path, _REVENUE_SCHEMA, key, snapshot_every=1)
 
 
@@ -76,11 +76,12 @@ def refresh_category_revenue(
     category: DataFrame,
     table_dir: str | None,
 ) -> DataFrame:
-    """Add the payments written since the last finished step, and return the whole table.
+    """Bring the table up to date with ``payment``, and return the revenue per month and category.
 
     There is one step per calendar month of ``last_update``; a late payment changes the month
-    in which it was made. The joins run once for all outstanding steps. A payment that is new
-    to the table must have a later ``last_update`` than all that were loaded before.
+    in which it was made. A step is redone whenever its month's payments differ from those it
+    last saw, whatever their times. So ``payment`` must hold whole months; a month that it
+    lacks stays as it is. The joins run once for all outstanding steps.
     """
     table = category_revenue_table(payment.sparkSession, required_folder("table_dir", table_dir))
     due = payment.where(F.isnotnull("payment_date")).withColumns(
@@ -89,17 +90,19 @@ def refresh_category_revenue(
             "month_start": month_start(F.col("payment_date")),
         }
     )
-    for last_step in table.steps()[-1:]:
-        loaded_until = time_literal(str(datetime.strptime(last_step, _STEP_NAME)))
-        due = due.where(F.col("last_update") > loaded_until)
-    months = ["step_month", "month_start"]
+    months, loaded = ["step_month", "month_start"], table.latest_digests()
+    digest = rows_digest("payment_id", "rental_id", "amount", "month_start")
+    digests = dict(sorted(due.groupBy("step_month").agg(digest).collect()))
+    outstanding = [month for month in digests if loaded.get(str(month)) != digests[month]]
+    due = due.where(F.col("step_month").isin(outstanding))
     payments = distinct_payments(due, "rental_id", "amount", *months)
     labels = known_categories(film_category, category).drop("category_name")
-    additions = materialize(revenue_per_label(payments, rental, inventory, labels, by=months))
-    for month, until in sorted(due.groupBy("step_month").agg(F.max("last_update")).collect()):
-        table.add(until.strftime(_STEP_NAME), additions.where(F.col("step_month") == month))
+    totals = materialize(revenue_per_label(payments, rental, inventory, labels, by=months))
+    for month in outstanding:
+        in_step = F.col("step_month") == month
+        table.replace(f"{month}@{digests[month]}", table.read(in_step), totals.where(in_step))
     return (
-        table.read()
+        sum_by(table.read(), ["month_start", "category_id"], ["payments", "revenue"])
         .join(category, "category_id", "left")
         .selectExpr(
             "month_start", "category_id", "name AS category_name", "payments", "double(revenue)"

@@ -57,3 +57,13 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) ->
     return parts.join(shifts, [*group, "_part"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias("position")
     )
+
+
+def with_previous(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], column: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the ``column`` of the row before, like ``lag`` for groups of any size."""
+    placed = numbered(rows, group, order)
+    following = (F.col("position") + 1).alias("position")
+    shifted = placed.select(*group, following, F.col(column).alias(name))
+    return placed.join(shifted, [*group, "position"], "left").drop("position")

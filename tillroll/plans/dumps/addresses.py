@@ -1,15 +1,14 @@
 """Addresses from their CSV dumps: typed lines, current versions and counts per country."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import csv_fields, strict_integer, strict_number
+from tillroll.functions.csv_text import strict_integer, strict_number
 from tillroll.functions.dates import strict_utc_time
 from tillroll.functions.evaluation import once
 from tillroll.operators.joins import sum_by
-from tillroll.operators.ranking import latest_per_key
+from tillroll.operators.ranking import latest_per_key, with_previous
+from tillroll.plans.dumps.lines import LINE, data_lines, last_line_per_id
 
 ADDRESS_TYPES = {
     "address_id": "bigint",
@@ -23,7 +22,11 @@ ADDRESS_TYPES = {
 ADDRESS_FIELDS = list(ADDRESS_TYPES)
 ADDRESS_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in ADDRESS_TYPES.items())
 
-LINE = ["file_name", "line_no"]
+_CONTENT = ADDRESS_FIELDS[1:-1]
+HISTORY_SCHEMA = "address_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, " + (
+    ", ".join(f"{name} {ADDRESS_TYPES[name]}" for name in _CONTENT)
+)
+
 # Of two versions of an address the later one wins; on equal times the later line.
 VERSION = ["last_update", *LINE]
 
@@ -35,7 +38,7 @@ def typed_addresses(csv_lines: DataFrame) -> DataFrame:
 
     The faults are ``field_count``, ``missing_value`` (no id or no time) and ``bad_value``.
     """
-    lines = _data_lines(csv_lines, "address", ADDRESS_FIELDS)
+    lines = data_lines(csv_lines, "address", ADDRESS_FIELDS)
     readers = {name: _READERS[kind] for name, kind in ADDRESS_TYPES.items() if kind in _READERS}
     typed = F.struct(*(read(F.col(name)).alias(name) for name, read in readers.items()))
     unreadable = [F.isnotnull(name) & F.isnull(f"typed.{name}") for name in readers]
@@ -53,20 +56,42 @@ def typed_addresses(csv_lines: DataFrame) -> DataFrame:
     )
 
 
-def current_addresses(csv_lines: DataFrame) -> DataFrame:
-    """The newest faultless version of each address, with the line it came from."""
-    usable = typed_addresses(csv_lines).where(F.isnull("fault"))
-    return latest_per_key(usable.select(*ADDRESS_FIELDS, *LINE), ["address_id"], VERSION)
+def usable_addresses(csv_lines: DataFrame) -> DataFrame:
+    """The typed fields of every faultless address line, with the line's place."""
+    return typed_addresses(csv_lines).where(F.isnull("fault")).select(*ADDRESS_FIELDS, *LINE)
+
+
+def newest_versions(addresses: DataFrame) -> DataFrame:
+    """Of :func:`usable_addresses`, the one that is current for each id."""
+    return latest_per_key(addresses, ["address_id"], VERSION)
+
+
+def version_periods(addresses: DataFrame) -> DataFrame:
+    """Of :func:`usable_addresses`, each change with its ``valid_from`` and ``valid_to``.
+
+    Of lines with one id and time the last counts. A line that repeats the content of the one
+    before it in time starts no version.
+    """
+    key = ["address_id"]
+    winners = latest_per_key(addresses, [*key, "last_update"], LINE).select(
+        *key, F.col("last_update").alias("valid_from"), F.struct(*_CONTENT).alias("content")
+    )
+    compared = with_previous(winners, key, [F.asc("valid_from")], "content", "before")
+    changes = compared.where(~F.col("content").eqNullSafe(F.col("before"))).drop("before")
+    periods = with_previous(changes, key, [F.desc("valid_from")], "valid_from", "valid_to")
+    return periods.select(*key, "valid_from", "valid_to", "content.*")
 
 
 def addresses_per_country(csv_lines: DataFrame) -> DataFrame:
     """Current addresses and their distinct cities per country name; null for the rest."""
-    cities = _lookup(csv_lines, "city", ["city_id", "city", "country_id"]).withColumn(
+    city_lines = data_lines(csv_lines, "city", ["city_id", "city", "country_id"])
+    cities = last_line_per_id(city_lines, "city_id").withColumn(
         "country_id", strict_integer(F.col("country_id"))
     )
-    countries = _lookup(csv_lines, "country", ["country_id", "country"])
+    country_lines = data_lines(csv_lines, "country", ["country_id", "country"])
+    countries = last_line_per_id(country_lines, "country_id")
     per_country_id = (
-        current_addresses(csv_lines)
+        newest_versions(usable_addresses(csv_lines))
         .groupBy("city_id")
         .count()
         .join(cities, "city_id", "left")
@@ -75,24 +100,3 @@ def addresses_per_country(csv_lines: DataFrame) -> DataFrame:
     )
     named = per_country_id.join(countries, "country_id", "left")
     return sum_by(named, ["country"], ["address_count", "city_count"])
-
-
-def _data_lines(csv_lines: DataFrame, table: str, names: Sequence[str]) -> DataFrame:
-    """The lines of a table below its headers, with their leading fields as text columns."""
-    return (
-        csv_lines.where((F.col("table_name") == table) & (F.col("line_no") > 1))
-        .withColumn("fields", once(csv_fields(F.col("line_text"))))
-        .select(
-            *LINE,
-            "line_text",
-            F.size("fields").alias("field_count"),
-            *(F.get("fields", index).alias(name) for index, name in enumerate(names)),
-        )
-    )
-
-
-def _lookup(csv_lines: DataFrame, table: str, names: Sequence[str]) -> DataFrame:
-    """The last line for each id of a table whose first field is that id."""
-    key = names[0]
-    lines = _data_lines(csv_lines, table, names).withColumn(key, strict_integer(F.col(key)))
-    return latest_per_key(lines.select(*names, *LINE), [key], LINE).select(*names)

@@ -83,3 +83,28 @@ SELECT country, count(*) AS address_count, count(DISTINCT city_id) AS city_count
 FROM addresses LEFT JOIN cities USING (city_id) LEFT JOIN countries USING (country_id)
 GROUP BY ALL
 """
+
+SALES_BY_STORE = f"""
+WITH {_SPLIT_LINES},
+whole AS (
+    SELECT *, {_integer("fields[1]")} AS id FROM lines
+    QUALIFY len(fields) = max(len(fields)) FILTER (line_no = 1) OVER (PARTITION BY table_name)
+), last_lines AS (
+    SELECT table_name, id, fields FROM whole WHERE line_no > 1
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, id ORDER BY file_name DESC, line_no DESC
+    ) = 1
+), staff AS (
+    SELECT id AS staff_id, {_integer("fields[6]")} AS store_id,
+           concat(fields[2], ' ', fields[3]) AS full_name
+    FROM last_lines WHERE table_name = 'staff'
+), managers AS (
+    SELECT id AS store_id, full_name AS manager_name
+    FROM last_lines JOIN staff ON staff_id = {_integer("fields[2]")} WHERE table_name = 'store'
+)
+SELECT store_id, date_trunc('month', payment_date)::DATE AS month_start, manager_name,
+       count(*) AS payments, sum(amount)::DOUBLE AS revenue
+FROM (SELECT DISTINCT * FROM payment WHERE amount IS NOT NULL AND payment_date IS NOT NULL)
+LEFT JOIN staff USING (staff_id) LEFT JOIN managers USING (store_id)
+GROUP BY ALL
+"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import addresses as address_jobs
-from tillroll.plans.dumps import addresses, inference
+from tillroll.plans.dumps import addresses, inference, stores
 from tillroll.scratch import new_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, read_tables
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,15 @@ def address_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = new_folder(spark, "addresses")
     address_jobs.merge_address_dumps(read_table(spark, data_dir, "csv_lines"), table_dir)
     return address_jobs.address_table(spark, table_dir).read().select(*addresses.ADDRESS_FIELDS)
+
+
+def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the address dumps one by one, and read back every version with its period."""
+    table_dir = new_folder(spark, "address-history")
+    address_jobs.merge_address_history(read_table(spark, data_dir, "csv_lines"), table_dir)
+    return address_jobs.history_table(spark, table_dir).read()
+
+
+def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's monthly payments and revenue, and its manager."""
+    return stores.sales_by_store(*read_tables(spark, data_dir, "payment", "csv_lines"))

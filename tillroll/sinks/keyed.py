@@ -43,6 +43,10 @@ class KeyedTable:
         """The names of the finished steps, oldest first."""
         return [step.name for step in self._finished()]
 
+    def latest_digests(self) -> dict[str, str]:
+        """For steps named ``PART@DIGEST``, the digest with which each part was last loaded."""
+        return dict(step.partition("@")[::2] for step in self.steps())
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows.
 
@@ -84,6 +88,19 @@ class KeyedTable:
         if outdated := self._written.pop(version - self.snapshot_every - self.grace_steps, None):
             outdated.remove()
 
+    def replace(self, step: object, stored: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some ``stored`` rows, writing only the difference."""
+        is_new = F.col("is_new")
+        both = stored.withColumn("is_new", F.lit(False)).union(
+            rows.select(*stored.columns, F.lit(True))
+        )
+        differing = (
+            both.groupBy(*stored.columns)
+            .agg(F.bool_or(is_new).alias("is_new"), F.bool_or(~is_new).alias(REMOVED))
+            .where(is_new != F.col(REMOVED))
+        )
+        self.upsert(step, latest_per_key(differing, self.key, ["is_new"]))
+
     def add(self, step: object, amounts: DataFrame, where: Column | None = None) -> None:
         """Add ``amounts`` to the stored rows' columns outside the key, which start at zero.
 
