@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import DAY, END, data_files, purchase, rows_of, run_rows, write_table
 from tillroll.cli import parse_arguments
-from tillroll.jobs.addresses import address_lines_table, address_table
+from tillroll.jobs.addresses import address_lines_table, address_table, history_table
 from tillroll.jobs.daily_csv import monthly_table
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sources.csv_folder import EXPORTED_TABLES
@@ -39,7 +39,10 @@ def test_pages_go_from_replies_to_raw_files_to_avro_csv_and_parquet(spark, run,
     assert rows_of(monthly, "feed_id", "client", "price") == [(1, "Ann", 10)]
     assert run(f"landing-totals --landing @raw --only {DAY} --save @runs") == 0
     assert run("daily-totals --table @monthly --save @days") == 0
-    for totals in ("runs", "days"):
+    assert run("raw-files --landing @raw --save @files") == 0
+    assert run("csv-values --csv @csv --save @values") == 0
+    assert spark.read.parquet(str(tmp_path / "values")).count() == 4
+    for totals in ("runs", "days", "files"):
         assert rows_of(spark.read.parquet(str(tmp_path / totals)), "price_total") == [(10,)]
 
 
@@ -72,7 +75,9 @@ def test_address_dump_files_are_merged(spark, run, tmp_path):
     (tmp_path / "dumps/address/2022-08-01_00000.csv").write_text(text)
     assert run("merge-addresses --csv @dumps --out @table") == 0
     assert run("load-addresses --csv @dumps --out @lines --quarantine @faulty") == 0
-    for table, folder in ((address_table, "table"), (address_lines_table, "lines")):
+    assert run("merge-address-history --csv @dumps --out @history") == 0
+    tables = {"table": address_table, "lines": address_lines_table, "history": history_table}
+    for folder, table in tables.items():
         assert rows_of(table(spark, str(tmp_path / folder)).read(), "postal_code") == [("007",)]
 
 

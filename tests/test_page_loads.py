@@ -12,6 +12,7 @@ from tests.support import (
     END,
     NEXT_DAY,
     assert_same_rows,
+    counting_jobs,
     data_files,
     frame,
     purchase,
@@ -117,6 +118,26 @@ def test_avro_load_publishes_whole_runs_or_nothing(spark, tmp_path):
     }
 
 
+def test_emptying_many_runs_takes_no_more_jobs_than_emptying_few(spark, tmp_path):
+    def jobs_to_empty(feeds: int) -> int:
+        folder = tmp_path / str(feeds)
+        for body in ([purchase()], END):
+            runs = replies(spark, *(run_rows(feed_id, body) for feed_id in range(feeds)))
+            with counting_jobs(spark) as jobs:
+                purchases.load_avro(runs, DAY, str(folder))
+            assert len(data_files(folder)) == (0 if body == END else feeds)
+        return len(jobs)
+
+    assert jobs_to_empty(200) <= jobs_to_empty(40) + 2
+
+
+@pytest.mark.parametrize("load", [purchases.load_avro, daily_csv.backfill])
+def test_a_load_whose_write_fails_publishes_no_report(spark, tmp_path, load):
+    with stopping_at(PartitionedTable, "_overwrite"):
+        load(replies(spark, run_rows(1, [purchase()])), DAY, str(tmp_path))
+    assert not (tmp_path / "_reports").exists()
+
+
 def test_a_very_long_run_is_written_by_several_tasks(spark, tmp_path):
     one_page = replies(spark, run_rows(1, [purchase()]))
     pages = one_page.withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
@@ -204,10 +225,39 @@ def test_extra_keys_become_columns_and_outlive_another_feeds_backfill(spark, tmp
         daily_csv.backfill(runs, DAY, str(tmp_path))
     assert csv_records(tmp_path / "year=2022/month=08/day=09") == [
         {"feed_id": "0", "price": "7", "note": 'a, "b"\nc', "a.b `c`": "1.5", "x,\ny": "true"},
-        {"feed_id": "1", "price": "7", "Price_2": "2", "_2": "3", "day_2": "4"},
+        {"feed_id": "1", "price": "7", "Price": "2", "_": "3", "_day": "4"},
     ]
 
 
+def test_a_days_header_holds_only_its_own_keys_in_first_seen_order(spark, tmp_path):
+    def headers():
+        return [path.read_text().split("\n")[0] for path in sorted(data_files(tmp_path))]
+
+    runs = [run_rows(2, [{"c": 1, "a": 1}]), run_rows(1, [{}], [{"b": None, "a": 1}])]
+    runs.append(run_rows(1, [{"price": 1}], day=NEXT_DAY))
+    daily_csv.backfill(replies(spark, *runs), [DAY, NEXT_DAY], str(tmp_path))
+    assert headers() == ["feed_id,b,a,c", "feed_id,price"]
+    daily_csv.backfill(replies(spark, run_rows(2, [{"d": 1}])), DAY, str(tmp_path))
+    assert headers() == ["feed_id,a,d", "feed_id,price"]
+
+
+def test_a_large_day_is_written_as_several_files_with_a_header_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sinks.daily_csv._ROWS_PER_FILE", 5)
+    page = [{"price": number} for number in range(100)]
+    daily_csv.backfill(replies(spark, run_rows(1, page)), DAY, str(tmp_path))
+    assert [path.suffix for path in data_files(tmp_path)] == [".csv"] * 8
+    assert sorted(int(record["price"]) for record in csv_records(tmp_path)) == list(range(100))
+
+
+def test_a_feed_with_very_many_keys_stops_no_other(spark, tmp_path):
+    wide = {f"key {number}": "x" for number in range(21_000)}
+    runs = replies(spark, run_rows(1, [purchase()]), run_rows(2, [wide]))
+    daily_csv.backfill(runs, DAY, str(tmp_path))
+    assert csv_records(tmp_path)[1] == {"feed_id": "2"} | wide
+    stored = DailyCsvStore(spark, str(tmp_path)).read()
+    assert_same_rows(stored.select("feed_id", "client"), [(1, "Ann"), (2, None)])
+
+
 def test_catch_up_skips_finished_days_and_retries_failed_runs(spark, tmp_path):
     store = DailyCsvStore(spark, str(tmp_path))
     store.import_purchases(archive(spark, (1, DAY)))
@@ -248,11 +298,14 @@ def test_one_month_is_compacted_alone_and_odd_prices_are_kept_as_text(spark, tmp
     DailyCsvStore(spark, store_dir).import_purchases(archive(spark, (1, DAY), (1, JULY_DAY)))
     daily_csv.compact(spark, store_dir, out_dir)
     july = data_files(tmp_path / "monthly/year=2022/month=07")
-    fresh = replies(spark, run_rows(1, [purchase(), purchase("", "n/a")]))
+    fresh = replies(spark, run_rows(1, [purchase(note=[1.0]), purchase("", "n/a")]))
     daily_csv.backfill(fresh, DAY, store_dir)
     daily_csv.compact(spark, store_dir, out_dir, month="2022-08")
     rows = daily_csv.monthly_table(spark, out_dir).read()
-    assert_same_rows(rows.select("price", "price_text"), [(1, None), (10, None), (None, "n/a")])
+    assert_same_rows(
+        rows.select("price", "price_text", "extra_fields"),
+        [(1, None, {}), (10, None, {"note": "[1.0]"}), (None, "n/a", {})],
+    )
     assert_same_rows(
         daily_csv.daily_totals(rows),
         [("2022", "07", "31", 1, 1, 1), ("2022", "08", "09", 2, 1, 10)],

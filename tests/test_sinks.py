@@ -3,18 +3,29 @@
 import shutil
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import DAY, assert_same_rows, data_files, frame, rows_of, stopping_at
-from tillroll.sinks.daily_csv import DailyCsvStore, column_names
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    data_files,
+    frame,
+    replies,
+    rows_of,
+    run_rows,
+    stopping_at,
+)
+from tillroll.jobs.daily_csv import backfill
+from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.partitioned import PartitionedTable
 from tillroll.storage import Folder, OwnFolder
 
 SCHEMA = "day int, value bigint"
 CSV_TEXT = st.none() | st.text(st.sampled_from("a ,\"'\\\r\n\t#\0\ufeffé🛒"), max_size=5)
+KEYS = CSV_TEXT.map(str) | st.sampled_from(["A", "day", "_day", "Day", "feed_id", "_", "c0"])
 
 
 @pytest.fixture
@@ -97,6 +108,14 @@ def test_csv_store_keeps_any_text_and_reads_empty_text_as_null(spark, tmp_path_f
     assert_same_rows(store.read(), expected)
 
 
-def test_extra_keys_get_names_of_their_own():
-    names = column_names(["note", "Note", "note_2", "Price", "day", ""])
-    assert list(names.values()) == ["note", "Note_2", "note_2_2", "Price_2", "day_2", "_2"]
+@settings(max_examples=3)
+@given(st.lists(st.dictionaries(KEYS, CSV_TEXT, min_size=1, max_size=3), min_size=30, max_size=40))
+def test_csv_store_keeps_any_key_apart_from_all_others(spark, tmp_path_factory, records):
+    def filled(record):
+        return sorted((key, value) for key, value in record.items() if value)
+
+    folder = str(tmp_path_factory.mktemp("store"))
+    for feed_id in (0, 1):
+        backfill(replies(spark, run_rows(feed_id, records[feed_id::2])), DAY, folder)
+    stored = DailyCsvStore(spark, folder).read_fields().collect()
+    assert sorted(filled(row.fields) for row in stored) == sorted(map(filled, records))

@@ -2,9 +2,11 @@
 
 import io
 import json
+from random import Random
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import DAY, END, NEXT_DAY, assert_same_rows, frame, replies, rows_of, run_rows
 from tillroll.jobs.csv_report import rental_report
@@ -112,7 +114,7 @@ def test_retries_wait_between_requests_and_give_up(monkeypatch):
 
 def test_fetched_pages_are_handed_on_and_a_later_job_supersedes_them(spark, tmp_path):
     recorded = replies(spark, run_rows(1, [1], None, END), run_rows(1, [9], [2, 3], first_id=500))
-    service = paged_api.recorded_service(recorded)
+    service = paged_api.RecordedService(recorded)
     outcomes = [
         rows_of(fetch_runs(service, None, str(tmp_path), retries, delay_seconds=0))
         for retries in (0, 1)
@@ -122,12 +124,46 @@ def test_fetched_pages_are_handed_on_and_a_later_job_supersedes_them(spark, tmp_
     assert_same_rows(pages, [(1, DAY, 1, "[1]"), (1, DAY, 2, "[2, 3]")])
 
 
+@pytest.mark.parametrize("retries", [0, 2])
+def test_recorded_replies_give_what_paging_through_them_gives(spark, retries):
+    random, recorded, expected = Random(retries), [], []
+    for feed_id in range(60):
+        bodies = ["[1]", "[]", "[2]", "[3]", None, "<html>", END]
+        fetches = [random.choices(bodies, k=random.choice([0, 1, 2, 3, 4, 5])) for _ in range(4)]
+        for attempt in range(5):
+            answers = (each[attempt] if attempt < len(each) else ... for each in fetches)
+            recorded += run_rows(feed_id, *answers, first_id=100 * attempt) * 2
+
+        def request(page, waiting=(*fetches, [])):
+            left = waiting[page - 1] or [None]
+            return left.pop(0) if len(left) > 1 else left[0]
+
+        pages = paged_api.page_through(request, retries, 0)
+        expected += [(feed_id, DAY, *page.values()) for page in pages]
+    service = paged_api.RecordedService(replies(spark, recorded))
+    assert_same_rows(paged_api.fetch_pages(service, None, retries), expected)
+
+
+def test_a_very_long_recorded_run_is_fetched_by_several_tasks(spark):
+    run = ["1L AS feed_id", f"DATE'{DAY}' AS request_date", "'[1]' AS body"]
+    recorded = spark.range(1, 50_001).selectExpr("id AS fetch_id", "int(id) AS page", *run)
+    service = paged_api.RecordedService(recorded)
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, as_if_large):
+        pages = paged_api.fetch_pages(service, None)
+        per_task = rows_of(pages.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 50_001 and max(per_task) < (15_000,)
+
+
 def test_the_callers_connection_gets_the_credential(spark, tmp_path):
-    def connect(rows, credential):
+    def connect(run, credential):
         return lambda page: json.dumps([credential]) if page == 1 else "{}"
 
     runs = frame(spark, "feed_id bigint, request_date date", [(1, DAY)])
-    fetch_runs(paged_api.Service(runs, connect), "made-up-token", str(tmp_path))
+    fetch_runs(paged_api.LiveService(runs, connect), "made-up-token", str(tmp_path))
     pages = accepted_pages(fetched_pages(spark, str(tmp_path)).read())
     assert rows_of(pages, "body") == [('["made-up-token"]',)]
 
@@ -148,6 +184,6 @@ def test_http_requests_carry_date_page_and_credential(spark, monkeypatch):
     monkeypatch.setattr(paged_api, "urlopen", answer)
     runs = frame(spark, "feed_id bigint, request_date date, url string", [])
     run = {"request_date": DAY, "url": "https://shop.example/sales"}
-    request = paged_api.http_service(runs, connections=1).connect(iter([run]), "made-up-token")
+    request = paged_api.http_service(runs, connections=1).connect(run, "made-up-token")
     assert [request(page) for page in (1, 2, 3, 4)] == ["[]", END, None, None]
     assert seen[1] == ("https://shop.example/sales?date=2022-08-09&page=2", "made-up-token")

@@ -81,6 +81,16 @@ def landing_totals(spark: SparkSession, args: Namespace) -> int:
     return deliver(run_sales_totals(read_landing(spark, args.landing, args.only)), args)
 
 
+def raw_files(spark: SparkSession, args: Namespace) -> int:
+    """List the files of a raw folder, telling current pages from those of an earlier load."""
+    return deliver(raw_pages.raw_folder_contents(spark, args.landing), args)
+
+
+def csv_values(spark: SparkSession, args: Namespace) -> int:
+    """Count the values in each column of each day of the CSV store."""
+    return deliver(daily_csv.field_values(spark, args.csv), args)
+
+
 def daily_totals(spark: SparkSession, args: Namespace) -> int:
     """Total the records, clients and prices of each day in the monthly table."""
     return deliver(daily_csv.daily_totals(daily_csv.monthly_table(spark, args.table).read()), args)
@@ -107,6 +117,8 @@ COMMANDS = {
     compact: "--csv --out --month",
     repair: "--replies --page-files --out",
     landing_totals: "--landing --only --save --show",
+    raw_files: "--landing --save --show",
+    csv_values: "--csv --save --show",
     daily_totals: "--table --save --show",
     count_clients: "--data --only --out --save --show",
 }

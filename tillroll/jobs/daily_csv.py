@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.csv_text import strict_integer
 from tillroll.functions.dates import DAY_FOLDERS
-from tillroll.jobs.run_reports import RunReport, save_report, unreadable_stop
+from tillroll.jobs.run_reports import RunReport, unreadable_stop
 from tillroll.operators.elements import text_records
 from tillroll.operators.paging import (
     RUN,
@@ -27,7 +27,8 @@ from tillroll.sinks.partitioned import PartitionedTable
 from tillroll.storage import Folder
 
 _MONTHLY_SCHEMA = (
-    f"feed_id bigint, year string, month string, day string, {PURCHASE_SCHEMA}, price_text string"
+    f"feed_id bigint, year string, month string, day string, {PURCHASE_SCHEMA}, "
+    "price_text string, extra_fields map<string, string>"
 )
 
 
@@ -73,6 +74,7 @@ def compact(
     """Rewrite the CSV store as a typed table, or read and replace only ``month`` (YYYY-MM).
 
     A price that is no 32-bit integer becomes null, and ``price_text`` keeps what it said.
+    The values of all further keys go to the map ``extra_fields``.
     """
     store = DailyCsvStore(spark, required_folder("store_dir", store_dir))
     table = monthly_table(spark, required_folder("out_dir", out_dir))
@@ -81,9 +83,10 @@ def compact(
     if store.is_half_written():
         raise RuntimeError(f"a load of {store_dir} is unfinished; let it end or run it again")
     if month is None:
-        rows, partitions = store.read(), table.partitions()
+        days, partitions = None, table.partitions()
     else:
-        rows, partitions = store.read(_days_of(month)), [table.partition(*month.split("-"))]
+        days, partitions = _days_of(month), [table.partition(*month.split("-"))]
+    rows = store.read(days, extra=True)
     price = strict_integer(F.col("price"), "int")
     typed = rows.withColumns({"price": price, "price_text": F.when(price.isNull(), F.col("price"))})
     table.replace(typed, partitions)
@@ -98,13 +101,25 @@ def daily_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
+def field_values(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How many ``records`` of each stored day have each value in each of the day's columns."""
+    cells = F.posexplode("fields").alias("position", "field_name", "field_value")
+    return (
+        DailyCsvStore(spark, store_dir)
+        .read_fields()
+        .select("request_date", cells)
+        .groupBy("request_date", "field_name", "field_value", F.expr("position + 1 AS ordinal"))
+        .agg(F.count("*").alias("records"))
+    )
+
+
 def _load_runs(replies: DataFrame, stops: DataFrame, out_dir: str, days_per_step: int) -> RunReport:
     store = DailyCsvStore(replies.sparkSession, out_dir)
-    report = save_report(stops.withColumn("error_text", unreadable_stop()), out_dir)
+    report = RunReport.of(stops.withColumn("error_text", unreadable_stop()))
     for days in batched(report.good_days, days_per_step):
         runs = on_days(report.good_runs, days)
         store.replace_runs(text_records(accepted_pages(on_days(replies, days), runs)), runs, days)
-    return report
+    return report.publish(out_dir)
 
 
 def _days_of(month: str) -> list[date]:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillroll.arguments import required_folder
 from tillroll.jobs.daily_csv import backfill
-from tillroll.jobs.fetching import store_pages
+from tillroll.jobs.fetching import fetched_pages, store_pages
 from tillroll.jobs.purchases import avro_table, load_avro
 from tillroll.jobs.raw_pages import load_raw_pages
 from tillroll.jobs.run_reports import RunReport
 from tillroll.operators.joins import sum_by
-from tillroll.operators.paging import RUN, request_dates
+from tillroll.operators.paging import PAGE, RUN, request_dates
 from tillroll.sinks.daily_csv import DailyCsvStore
-from tillroll.sources.landing import read_landing
+from tillroll.sources.landing import latest_raw_loads, read_page_files, with_surplus
 from tillroll.sources.paged_api import Service
 
 # Each store's folder, and the load that fills it.
@@ -40,18 +40,22 @@ def fetch_and_load(
 
 
 def stored_record_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each stored run's number of records in the three stores, to see what a store lacks.
+    """Every fetched run's latest ``outcome``, and its number of records in the three stores.
 
     The raw files keep every element, the CSV files every object, and Avro only whole runs
     without a fault.
     """
+    raw_dir, fetched = f"{out_dir}/raw", fetched_pages(spark, f"{out_dir}/fetched").read()
+    outcome = F.max_by("outcome", F.struct("fetch_id", "page")).alias("outcome")
+    files = read_page_files(spark, raw_dir).select(
+        *PAGE, F.json_array_length("body").alias("raw_records")
+    )
     counts = [
-        read_landing(spark, f"{out_dir}/raw").select(
-            *RUN, F.json_array_length("body").alias("raw_records")
-        ),
+        with_surplus(files, latest_raw_loads(spark, raw_dir)).where("NOT surplus"),
         avro_table(spark, f"{out_dir}/avro").read().select(*RUN, F.lit(1).alias("avro_records")),
         DailyCsvStore(spark, f"{out_dir}/csv").stored_runs().toDF(*RUN, "csv_records"),
     ]
     measures = [f"{store}_records" for store in _LOADS]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
-    return sum_by(stacked, RUN, measures).fillna(0, measures)
+    runs = fetched.groupBy(*RUN).agg(outcome)
+    return runs.join(sum_by(stacked, RUN, measures), RUN, "left").fillna(0, measures)

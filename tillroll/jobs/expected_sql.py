@@ -35,17 +35,36 @@ FROM progress LEFT JOIN answers USING (feed_id, request_date, page)
 
 STORED_RECORD_COUNTS = f"""
 WITH {_FETCHING}
-SELECT kept.feed_id, kept.request_date, count(record_no) AS raw_records,
+SELECT fetched.feed_id, fetched.request_date, outcome, count(record_no) AS raw_records,
        if(outcome = 'done' AND bool_and(is_valid), count(record_no), 0) AS avro_records,
        if(outcome = 'done', count(*) FILTER (is_object), 0) AS csv_records
-FROM kept JOIN ({FETCHED_RUNS}) USING (feed_id, request_date) LEFT JOIN elements USING (fetch_id)
-GROUP BY kept.feed_id, kept.request_date, outcome
+FROM ({FETCHED_RUNS}) fetched LEFT JOIN kept USING (feed_id, request_date)
+LEFT JOIN elements USING (fetch_id)
+GROUP BY fetched.feed_id, fetched.request_date, outcome
 """
 
 RAW_PAGE_FILES = f"""
 WITH {PAGING} SELECT feed_id, request_date, page, record_count::INT AS record_count FROM accepted
 """
 
+CSV_FIELD_VALUES = f"""
+WITH {PAGING},
+objects AS (
+    SELECT *, json_keys(item) AS names, json_extract_string(item, '$.*') AS texts
+    FROM records JOIN runs USING (feed_id, request_date)
+    WHERE is_object AND stop_kind <> 'unreadable'
+), header AS (
+    SELECT request_date, field_name, row_number() OVER (
+        PARTITION BY request_date
+        ORDER BY min([feed_id, page, record_no, list_position(names, field_name)])
+    )::INT AS ordinal
+    FROM (SELECT *, unnest(names) AS field_name FROM objects) GROUP BY request_date, field_name
+)
+SELECT request_date, field_name, nullif(texts[list_position(names, field_name)], '') AS field_value,
+       ordinal, count(*) AS records
+FROM objects JOIN header USING (request_date) GROUP BY ALL
+"""
+
 AVRO_PURCHASES = f"""
 WITH {PAGING}
 SELECT feed_id, request_date, {FIELDS}
@@ -78,6 +97,24 @@ SELECT file_name, line_no, fault FROM address_lines WHERE fault IS NOT NULL
 
 CURRENT_ADDRESSES = f"WITH {ADDRESSES} SELECT {_ADDRESS_FIELDS} FROM addresses"
 
+ADDRESS_VERSIONS = f"""
+WITH {ADDRESSES},
+winners AS (
+    SELECT *, (address, district, city_id, postal_code, delivery_fee) AS content
+    FROM address_lines WHERE fault IS NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY address_id, last_update ORDER BY file_name DESC, line_no DESC
+    )
+), changes AS (
+    FROM winners WINDOW in_time AS (PARTITION BY address_id ORDER BY last_update)
+    QUALIFY content IS DISTINCT FROM lag(content) OVER in_time
+)
+SELECT address_id, last_update AS valid_from,
+       lead(last_update) OVER (PARTITION BY address_id ORDER BY last_update) AS valid_to,
+       address, district, city_id, postal_code, delivery_fee
+FROM changes
+"""
+
 RENTAL_FACTS = """
 WITH names AS (
     SELECT film_id, string_agg(DISTINCT name, ', ' ORDER BY name) AS categories

@@ -27,9 +27,10 @@ def store_pages(
 
     Pages that a run kept before it failed are stored too.
     """
-    table = fetched_pages(service.runs.sparkSession, required_folder("out_dir", out_dir))
-    partition = table.partition(time.time_ns())
+    out_dir = required_folder("out_dir", out_dir)
     pages = fetch_pages(service, credential, retries, delay_seconds)
+    table = fetched_pages(pages.sparkSession, out_dir)
+    partition = table.partition(time.time_ns())
     pages.write.parquet(f"{table.path}/{partition}")
     return table.read([partition])
 

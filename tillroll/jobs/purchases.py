@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.json_text import END
-from tillroll.jobs.run_reports import RunReport, save_report, unreadable_stop
+from tillroll.jobs.run_reports import RunReport, unreadable_stop
 from tillroll.operators.elements import checked_pages, checked_purchases, invalid_elements
 from tillroll.operators.paging import RUN, accepted_pages, classify, on_days, page_block, run_stops
 from tillroll.plans.sales.runs import stop_cause
@@ -33,7 +33,7 @@ def avro_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The output of :func:`load_avro`. Date and feed are folders; a file holds only Purchases."""
     folders = ["request_date", "feed_id"]
     return PartitionedTable(
-        spark, path, _PURCHASES_SCHEMA, folders, *purchase_format(spark), rebalance=False
+        spark, path, _PURCHASES_SCHEMA, folders, *purchase_format(spark), layout=lambda rows: rows
     )
 
 
@@ -63,10 +63,10 @@ def load_avro(replies: DataFrame, dates: Dates | None, out_dir: str | None) -> R
         verdicts = stops.join(_first_faults(pages), RUN, "left").select(
             *RUN, "stop_page", F.coalesce(unreadable_stop(), "fault").alias("error_text")
         )
-        report = save_report(verdicts, out_dir)
-        good_pages = _gathered_by_run(pages, report.good_runs)
-        table.replace(checked_purchases(good_pages), _emptied_runs(table, report, pages))
-    return report
+        report = RunReport.of(verdicts)
+        _clear_emptied_runs(table, report, pages)
+        table.replace(checked_purchases(_gathered_by_run(pages, report.good_runs)))
+    return report.publish(out_dir)
 
 
 def load_with_quarantine(
@@ -101,9 +101,9 @@ def merge_complete_runs(
         F.format_string("page %d was fetched beyond the end marker", "last_page"),
     )
     runs = run_stops(classify(replies)).join(last_pages, RUN)
-    report = save_report(runs.withColumn("error_text", incomplete), table.path)
+    report = RunReport.of(runs.withColumn("error_text", incomplete))
     _replace_runs(table, quarantine, replies, report.good_runs, report.good_days)
-    return report
+    return report.publish(table.path)
 
 
 def _replace_runs(
@@ -115,7 +115,7 @@ def _replace_runs(
 ) -> None:
     """Make the accepted elements of ``runs`` all that the two tables hold for those runs."""
     partitions = _day_partitions(days)
-    with cached(checked_pages(accepted_pages(replies, runs))) as pages:
+    with cached(checked_pages(accepted_pages(on_days(replies, days), runs))) as pages:
         for target, extract in ((quarantine, invalid_elements), (table, checked_purchases)):
             target.recover()
             kept = target.read(partitions).join(runs, RUN, "left_anti")
@@ -140,15 +140,12 @@ def _gathered_by_run(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return pages.withColumn("block", page_block()).repartition(tasks, *key).join(blocks, key)
 
 
-def _emptied_runs(table: PartitionedTable, report: RunReport, pages: DataFrame) -> list[str]:
-    """The folders of the good runs that had records in an earlier load and now have none."""
-    stored_days = table.partitions(_day_partitions(report.good_days))
-    if not stored_days:
-        return []
-    filled = pages.where(F.size("purchases") > 0).select(*RUN).distinct()
-    stored = table.read(stored_days).select(*RUN).distinct()
-    emptied = report.good_runs.join(stored, RUN).join(filled, RUN, "left_anti")
-    return [table.partition(run.request_date, run.feed_id) for run in emptied.toLocalIterator()]
+def _clear_emptied_runs(table: PartitionedTable, report: RunReport, pages: DataFrame) -> None:
+    """Empty the folders of the good runs that had records in an earlier load and now have none."""
+    if stored_days := table.partitions(_day_partitions(report.good_days)):
+        filled = pages.where(F.size("purchases") > 0).select(*RUN).distinct()
+        stored = table.read(stored_days).select(*RUN).distinct()
+        table.clear(materialize(report.good_runs.join(stored, RUN).join(filled, RUN, "left_anti")))
 
 
 def _day_partitions(days: Sequence[date]) -> list[str]:

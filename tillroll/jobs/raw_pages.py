@@ -1,36 +1,80 @@
 """Loads that keep pages as they came: one JSON file per page."""
 
+import time
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.evaluation import once
 from tillroll.functions.json_text import is_strict_json
+from tillroll.functions.purchases import price_total
 from tillroll.functions.python_literals import literal_page_as_json
-from tillroll.jobs.run_reports import RunReport, save_report
-from tillroll.operators.paging import PAGE, accepted_pages, classify, on_days, run_stops
+from tillroll.jobs.run_reports import RunReport
+from tillroll.operators.paging import PAGE, RUN, accepted_pages, classify, on_days, run_stops
 from tillroll.plans.sales.runs import raw_load_outcomes, with_file_list
-from tillroll.sinks.page_files import write_files
-from tillroll.sources.landing import feed_folder, page_file_name
+from tillroll.scratch import materialize
+from tillroll.sinks.page_files import Storage, plain_storage, write_files, write_series
+from tillroll.sources.landing import (
+    BEGUN_LOADS,
+    UNWRITTEN,
+    feed_folder,
+    latest_raw_loads,
+    page_file_name,
+    read_page_files,
+    with_surplus,
+)
 
 
-def load_raw_pages(replies: DataFrame, dates: Dates | None, raw_dir: str | None) -> RunReport:
+def load_raw_pages(
+    replies: DataFrame, dates: Dates | None, raw_dir: str | None, storage: Storage = plain_storage
+) -> RunReport:
     """Store each accepted page of ``dates`` as ``raw_dir/feed_id=N/DATE_PAGE.json``.
 
-    The report is the manifest: every run's outcome and its files. A run that failed half
-    way keeps the pages before the failure. No other file in ``raw_dir`` is touched.
+    ``storage`` gets each page with all columns of its reply. A write that it refuses ends that
+    run at its ``refused_page``; other runs go on. A run that fails half way keeps the pages
+    before the failure, and no other page file is touched.
+
+    The report is published last and is the manifest: every run's outcome and the files that
+    were written. Until then the folder shows the runs as begun, so that nobody loads them.
     """
     days, raw_dir = as_dates(dates), required_folder("raw_dir", raw_dir)
-    replies = on_days(replies, days)
-    report = save_report(raw_load_outcomes(run_stops(classify(replies))), raw_dir)
-    stops = report.runs.withColumn("stop_page", F.col("file_count") + 1)
-    _write_pages(accepted_pages(replies, stops), raw_dir)
+    replies, load_id = on_days(replies, days), time.time_ns()
+    stops = materialize(run_stops(classify(replies)).withColumn("load_id", F.lit(load_id)))
+    begun = stops.withColumns({"file_count": F.lit(0), "stop_kind": F.lit(UNWRITTEN)})
+    begun.write.parquet(f"{raw_dir}/{BEGUN_LOADS}/{load_id}")
+
+    details = [name for name in replies.columns if name not in PAGE]
+    pages = accepted_pages(replies, stops, details).withColumns(
+        {"name": _file_name(), "content": F.col("body").cast("binary")}
+    )
+    refusals = write_series(pages.drop("body"), raw_dir, RUN, "page", storage)
+
+    ends = stops.join(refusals.withColumnRenamed("page", "refused_page"), RUN, "left").withColumns(
+        {
+            "stop_page": F.coalesce("refused_page", "stop_page"),
+            "stop_kind": F.when(F.isnull("refused_page"), F.col("stop_kind")).otherwise(UNWRITTEN),
+        }
+    )
+    cause = F.when(F.isnotnull("error_text"), F.concat_ws(": ", "error_text", "failure"))
+    outcomes = raw_load_outcomes(ends).withColumn("error_text", cause).drop("stop_page", "failure")
+    report = RunReport.of(outcomes).publish(raw_dir)
     own_folder = F.concat_ws("/", F.lit(raw_dir), feed_folder())
     return replace(report, runs=with_file_list(report.runs, own_folder))
 
 
+def raw_folder_contents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each page file's records and price total, whether it is surplus, and its run's outcome."""
+    files = read_page_files(spark, raw_dir).select(
+        *PAGE,
+        F.json_array_length("body").alias("record_count"),
+        price_total(F.col("body")).alias("price_total"),
+    )
+    marked = with_surplus(files, latest_raw_loads(spark, raw_dir))
+    return marked.select(*files.columns, "surplus", "outcome")
+
+
 def repair_legacy_pages(replies: DataFrame, out_dir: str | None) -> None:
     """Rewrite every fetch that was saved as a Python literal as a file of strict JSON.
 
@@ -45,9 +89,9 @@ def repair_legacy_pages(replies: DataFrame, out_dir: str | None) -> None:
         .withColumn("body", once(literal_page_as_json(body)))
         .where(body.isNotNull())
     )
-    _write_pages(repaired, out_dir, F.col("fetch_id"))
+    write_files(repaired, out_dir, _file_name(F.col("fetch_id")), body)
 
 
-def _write_pages(pages: DataFrame, folder: str, fetch_id: Column | None = None) -> None:
-    file_name = page_file_name(F.col("request_date"), F.col("page"), fetch_id)
-    write_files(pages, folder, F.concat_ws("/", feed_folder(), file_name), F.col("body"))
+def _file_name(fetch_id: Column | None = None) -> Column:
+    name = page_file_name(F.col("request_date"), F.col("page"), fetch_id)
+    return F.concat_ws("/", feed_folder(), name)

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +10,35 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import UNREADABLE
 from tillroll.plans.sales.runs import stop_cause
+from tillroll.scratch import materialize
+from tillroll.sources.landing import REPORTS
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """A load's verdict on each run, as stored at ``path``. A failed run has an ``error_text``."""
+    """A load's verdict on each run. A failed run has an ``error_text``.
+
+    A report has a ``path`` once it is published, which a load does after its last write.
+    """
 
     runs: DataFrame
-    path: str
     failed_count: int
     good_days: list[date]
+    path: str | None = None
+
+    @classmethod
+    def of(cls, runs: DataFrame) -> "RunReport":
+        """Settle the verdicts, without publishing them yet."""
+        runs = materialize(runs)
+        days = (
+            runs.groupBy("request_date")
+            .agg(F.count("*").alias("runs"), F.count("error_text").alias("failed"))
+            .collect()
+        )
+        good_days = sorted(day.request_date for day in days if day.failed < day.runs)
+        return cls(runs, sum(day.failed for day in days), good_days)
 
     @property
     def good_runs(self) -> DataFrame:
@@ -31,22 +48,13 @@ class RunReport:
     def failed_runs(self) -> DataFrame:
         return self.runs.where(F.isnotnull("error_text"))
 
-
-def save_report(runs: DataFrame, out_dir: str) -> RunReport:
-    """Store the verdicts below ``out_dir/_reports``, and log a warning if any run failed."""
-    path = f"{out_dir}/_reports/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    runs.write.parquet(path)
-    stored = runs.sparkSession.read.schema(runs.schema).parquet(path)
-    days = (
-        stored.groupBy("request_date")
-        .agg(F.count("*").alias("runs"), F.count("error_text").alias("failed"))
-        .collect()
-    )
-    failed_count = sum(day.failed for day in days)
-    if failed_count:
-        log.warning("%d runs failed; their causes are in %s", failed_count, path)
-    good_days = sorted(day.request_date for day in days if day.failed < day.runs)
-    return RunReport(stored, path, failed_count, good_days)
+    def publish(self, out_dir: str) -> "RunReport":
+        """Store the verdicts below ``out_dir/_reports``, and log a warning if any run failed."""
+        path = f"{out_dir}/{REPORTS}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.runs.write.parquet(path)
+        if self.failed_count:
+            log.warning("%d runs failed; their causes are in %s", self.failed_count, path)
+        return replace(self, path=path)
 
 
 def unreadable_stop() -> Column:

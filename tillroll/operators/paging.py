@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_text import ARRAY_KINDS, reply_kind
+from tillroll.functions.json_text import ARRAY_KINDS, KINDS, reply_kind
 from tillroll.operators.joins import salted_join
 
 RUN = ["feed_id", "request_date"]
@@ -105,8 +105,10 @@ def run_totals(fetches: DataFrame, measures: Sequence[str] = ("records",)) -> Da
     )
 
 
-def accepted_pages(replies: DataFrame, stops: DataFrame | None = None) -> DataFrame:
-    """Feed, date, page and ``body`` of every accepted page.
+def accepted_pages(
+    replies: DataFrame, stops: DataFrame | None = None, columns: Sequence[str] = ("body",)
+) -> DataFrame:
+    """Feed, date and page of every accepted page, with the ``columns`` of its counting fetch.
 
     Pass ``stops`` if they are already known, or to take only some of the runs.
     """
@@ -115,7 +117,7 @@ def accepted_pages(replies: DataFrame, stops: DataFrame | None = None) -> DataFr
     accepted = salted_join(
         replies.select(*PAGE), stops.select(*RUN, "stop_page"), RUN, spread_by=["page"]
     ).where("page < stop_page")
-    bodies = replies.groupBy(*PAGE).agg(F.max_by("body", "fetch_id").alias("body"))
+    bodies = replies.groupBy(*PAGE).agg(*(F.max_by(n, "fetch_id").alias(n) for n in columns))
     return bodies.join(accepted.select(*PAGE).distinct(), PAGE, "left_semi")
 
 
@@ -123,14 +125,16 @@ def _page_states(fetches: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """Kind and ``measures`` of each page's counting fetch, and a row for each gap's first page.
 
     Every fetch also names page 1 and its own successor. Where nobody fetched those, they
-    come out of the aggregation as missing.
+    come out of the aggregation as missing. Kinds pass through it as numbers, because a text
+    would make Spark sort the rows instead of hashing them.
     """
-    page = F.col("page").cast("bigint")
-    named = fetches.withColumn("named_page", F.explode(F.array(page, page + 1, F.lit(1))))
+    page, kinds = F.col("page").cast("bigint"), F.lit(KINDS)
+    coded = fetches.withColumn("kind", F.array_position(kinds, F.col("kind")).cast("int"))
+    named = coded.withColumn("named_page", F.explode(F.array(page, page + 1, F.lit(1))))
     own_fetch_id = F.when(F.col("named_page") == F.col("page"), F.col("fetch_id"))
     return (
         named.groupBy(*RUN, "named_page")
         .agg(*(F.max_by(name, own_fetch_id).alias(name) for name in ["kind", *measures]))
         .withColumnRenamed("named_page", "page")
-        .fillna({"kind": MISSING})
+        .withColumn("kind", F.coalesce(F.get(kinds, F.col("kind") - 1), F.lit(MISSING)))
     )

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.json_text import END, ERROR, UNREADABLE
 from tillroll.operators.joins import sum_by
 from tillroll.operators.paging import MISSING, PAGE, RUN, classify, run_stops, run_totals
-from tillroll.sources.landing import page_file_name
+from tillroll.sources.landing import UNWRITTEN, page_file_name
 
 _STOP_CAUSES = {
     MISSING: "was never fetched",
     END: "is already the end marker",
     ERROR: "is an error reply",
     UNREADABLE: "is neither a JSON array nor a JSON object",
+    UNWRITTEN: "could not be written",
 }
 
 
@@ -23,14 +24,15 @@ def stop_cause() -> Column:
 
 
 def raw_load_outcomes(stops: DataFrame) -> DataFrame:
-    """Each run's ``outcome``, ``file_count`` and ``error_text`` in a raw load.
+    """Add each run's ``outcome``, ``file_count`` and ``error_text`` in a raw load.
 
-    A run is an ``error`` if it has no accepted page or stopped at an unreadable reply.
+    A run is an ``error`` if it has no accepted page or stopped at an unreadable reply or at
+    a failed write.
     """
     file_count = F.col("stop_page") - 1
-    failed = (file_count == 0) | (F.col("stop_kind") == UNREADABLE)
+    failed = (file_count == 0) | F.col("stop_kind").isin(UNREADABLE, UNWRITTEN)
     return stops.select(
-        *RUN,
+        "*",
         F.when(failed, "error").otherwise("success").alias("outcome"),
         file_count.alias("file_count"),
         F.when(failed, stop_cause()).alias("error_text"),
@@ -45,7 +47,7 @@ def with_file_list(outcomes: DataFrame, raw_dir: Column) -> DataFrame:
         lambda page: F.concat_ws("/", raw_dir, page_file_name(F.col("request_date"), page)),
     )
     files = F.when(file_count > 0, F.array_join(paths, ", ")).otherwise("")
-    return outcomes.select(*RUN, "outcome", file_count, files.alias("files"), "error_text")
+    return outcomes.withColumn("files", files)
 
 
 def raw_load_manifest(replies: DataFrame, raw_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def raw_load_manifest(replies: DataFrame, raw_dir: str) -> DataFrame:
 
     The paths are relative to each feed's own storage.
     """
-    return with_file_list(raw_load_outcomes(run_stops(classify(replies))), F.lit(raw_dir))
+    runs = with_file_list(raw_load_outcomes(run_stops(classify(replies))), F.lit(raw_dir))
+    return runs.select(*RUN, "outcome", "file_count", "files", "error_text")
 
 
 def page_run_audit(replies: DataFrame) -> DataFrame:

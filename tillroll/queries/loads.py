@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs import daily_sales, fetching, purchases, raw_pages
+from tillroll.jobs import daily_csv, daily_sales, fetching, purchases, raw_pages
 from tillroll.operators.elements import typed_records
 from tillroll.operators.paging import PAGE, request_dates
 from tillroll.scratch import new_folder
-from tillroll.sources.landing import read_landing
-from tillroll.sources.paged_api import recorded_service
+from tillroll.sources.landing import read_page_files
+from tillroll.sources.paged_api import RecordedService
 from tillroll.sources.tables import read_table
 
 
 def paged_fetch_with_retries(spark: SparkSession, data_dir: str, retries: int = 3) -> DataFrame:
     """Page through the recorded replies as if they were the API, and summarise each run."""
-    service = recorded_service(read_table(spark, data_dir, "api_replies"))
+    service = RecordedService(read_table(spark, data_dir, "api_replies"))
     out_dir = new_folder(spark, "fetched-pages")
     return fetching.fetch_runs(service, None, out_dir, retries, delay_seconds=0)
 
 
 def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the recorded replies once, fill all three stores, and count each run in each."""
-    service = recorded_service(read_table(spark, data_dir, "api_replies"))
+    service = RecordedService(read_table(spark, data_dir, "api_replies"))
     out_dir = new_folder(spark, "sales")
     daily_sales.fetch_and_load(service, None, out_dir, delay_seconds=0)
     return daily_sales.stored_record_counts(spark, out_dir)
@@ -31,7 +31,7 @@ def raw_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each accepted page as a JSON file, and count the elements in every file."""
     replies, raw_dir = read_table(spark, data_dir, "api_replies"), new_folder(spark, "raw-pages")
     raw_pages.load_raw_pages(replies, request_dates(replies), raw_dir)
-    return read_landing(spark, raw_dir).select(
+    return read_page_files(spark, raw_dir).select(
         *PAGE, F.json_array_length("body").alias("record_count")
     )
 
@@ -40,7 +40,7 @@ def legacy_page_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the pages saved as Python literals as JSON, and read their records back."""
     out_dir = new_folder(spark, "repaired-pages")
     raw_pages.repair_legacy_pages(read_table(spark, data_dir, "api_replies"), out_dir)
-    return typed_records(read_landing(spark, out_dir).select("fetch_id", "body"))
+    return typed_records(read_page_files(spark, out_dir).select("fetch_id", "body"))
 
 
 def purchase_avro_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,10 @@ def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir, quarantine_dir = new_folder(spark, "purchases"), new_folder(spark, "quarantine")
     purchases.load_with_quarantine(replies, request_dates(replies), table_dir, quarantine_dir)
     return purchases.quarantine_table(spark, quarantine_dir).read()
+
+
+def daily_csv_own_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every day under a header of its own keys, and count each column's stored values."""
+    replies, store_dir = read_table(spark, data_dir, "api_replies"), new_folder(spark, "daily-csv")
+    daily_csv.backfill(replies, request_dates(replies), store_dir)
+    return daily_csv.field_values(spark, store_dir)

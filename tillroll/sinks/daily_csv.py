@@ -1,42 +1,81 @@
 """The CSV store of purchases: ``year=YYYY/month=MM/day=DD`` by request date.
 
 All feeds share a day's files, since a folder per feed and day would mean ever more tiny
-files. Every file has a header. It starts with ``feed_id`` and the four Purchase fields, and
-any further keys of the records follow. Values are unvalidated text.
+files. Every file starts with its day's header: ``feed_id``, then the keys of that day's own
+records in first-seen order. Values are unvalidated text.
+
+A column is named exactly like its key. Only a key that is empty or would pass for one of the
+store's own columns gets one more leading underscore, which reading takes off again.
 """
 
+import csv
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tillroll.functions.csv_text import csv_line
 from tillroll.functions.dates import DAY_FOLDERS, day_folders, day_from_folders
+from tillroll.functions.json_text import text_array
 from tillroll.operators.paging import RUN
 from tillroll.schemas import PURCHASE_FIELDS
-from tillroll.scratch import cached
+from tillroll.scratch import cached, materialize
+from tillroll.session import shuffle_partitions
 from tillroll.sinks.partitioned import PartitionedTable
 from tillroll.sources.csv_folder import CSV_DIALECT
+from tillroll.storage import Folder
 
 # A fixed line end, so that a carriage return inside a value is never taken for one.
 _OPTIONS = CSV_DIALECT | {"lineSep": "\n"}
-_TEXT_COLUMNS = [*DAY_FOLDERS, *PURCHASE_FIELDS]
-_SCHEMA = "feed_id bigint, " + ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
-# Spark's CSV reader refuses files with more than 20,480 columns.
-_MAX_EXTRA_KEYS = 20_000
+_FOLDER_SCHEMA = ", ".join(f"{name} string" for name in DAY_FOLDERS)
+_RESERVED = f"_*(?:feed_id|{'|'.join(DAY_FOLDERS)}|)"
+_ROWS_PER_FILE = 2_000_000
 
 
 class DailyCsvStore:
     """Reads and writes the store at ``path``. One job at a time may write."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, _SCHEMA, DAY_FOLDERS, "csv", _OPTIONS)
+        self._columns = PartitionedTable(spark, path, _FOLDER_SCHEMA, DAY_FOLDERS, "csv", _OPTIONS)
+        # Days differ in their columns, so one job can write them only as finished lines.
+        self._lines = replace(
+            self._columns,
+            format="text",
+            options={"maxRecordsPerFile": "0"},
+            layout=_as_lines,
+            extension="csv",
+        )
+
+    def read(self, days: Iterable[date] | None = None, extra: bool = False) -> DataFrame:
+        """``feed_id``, the zero-padded folder values and the Purchase fields as text.
+
+        With ``extra``, the map ``extra_fields`` holds a row's values for all other keys.
+        """
+
+        def purchase(keys: Sequence[str]) -> list[Column]:
+            cells = {key: f"c{place}" for place, key in enumerate(keys)}
+            columns = [F.expr(cells.get(n, "string(NULL)")).alias(n) for n in PURCHASE_FIELDS]
+            if extra:
+                others = {key: cell for key, cell in cells.items() if key not in PURCHASE_FIELDS}
+                columns.append(_filled(_as_map(others)).alias("extra_fields"))
+            return columns
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """``feed_id``, the zero-padded folder values and the Purchase fields as text."""
-        return self._table.read(None if days is None else self._partitions(days))
+        return self._scan(days, purchase, whole_rows=extra)
+
+    def read_fields(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Feed, request date and ``fields``: all keys of the row's day, in the header's order."""
+
+        def fields(keys: Sequence[str]) -> list[Column]:
+            return [_as_map({key: f"c{place}" for place, key in enumerate(keys)}).alias("fields")]
+
+        rows = self._scan(days, fields, whole_rows=True)
+        return rows.select("feed_id", day_from_folders().alias("request_date"), "fields")
 
     def stored_runs(self, days: Iterable[date] | None = None) -> DataFrame:
         """Feed, request date and ``record_count`` of the runs that have stored records."""
@@ -45,94 +84,125 @@ class DailyCsvStore:
 
     def import_purchases(self, purchases: DataFrame) -> None:
         """Store rows with the columns of the purchase archive, replacing their days."""
-        self._table.replace(_in_day_folders(purchases.select(*RUN, *PURCHASE_FIELDS)))
-
-    def replace_days(self, records: DataFrame, days: Sequence[date]) -> None:
-        """Make ``records``, as from ``text_records``, the whole content of ``days``."""
-        with cached(records):
-            self._table.replace(_in_day_folders(_as_columns(records)), self._partitions(days))
+        self._lines.recover()
+        self._columns.replace(_in_day_folders(purchases.select(*RUN, *PURCHASE_FIELDS)))
 
     def replace_runs(self, records: DataFrame, runs: DataFrame, days: Sequence[date]) -> None:
-        """Make ``records`` the whole content of ``runs``. Other feeds' rows of ``days`` stay."""
+        """Make ``records``, as from ``text_records``, the whole content of ``runs``.
+
+        Other feeds' rows of ``days`` stay, and with them every column in which they have a value.
+        """
         self.recover()
+        kept = (
+            self.read_fields(days)
+            .withColumns({"page": F.lit(0), "record_no": F.monotonically_increasing_id() % 2**31})
+            .join(runs, RUN, "left_anti")
+            .withColumn("fields", _filled(F.col("fields")))
+        )
         with cached(records):
-            rows = _as_columns(records)
-            for stored in self._read_all_columns(days):
-                kept = stored.join(runs, RUN, "left_anti")
-                rows = rows.unionByName(kept, allowMissingColumns=True)
-            self._table.rewrite(_in_day_folders(rows), self._partitions(days))
+            self._lines.rewrite(records.unionByName(kept), self._partitions(days))
 
     def is_half_written(self) -> bool:
         """Whether a :meth:`replace_runs` is publishing its days, or was stopped while it did."""
-        return bool(self._table.unfinished_rewrites())
+        return bool(self._lines.unfinished_rewrites())
 
     def recover(self) -> None:
         """Finish the days that a stopped :meth:`replace_runs` left half written."""
-        self._table.recover()
-
-    def _read_all_columns(self, days: Iterable[date]) -> list[DataFrame]:
-        """The stored rows of ``days`` with their further columns, one frame per header."""
-        spark, root = self._table.spark, self._table.path
-        folders_by_header = defaultdict(list)
-        for partition in self._table.partitions(self._partitions(days)):
-            header = spark.read.options(**_OPTIONS).csv(f"{root}/{partition}").columns
-            folders_by_header[tuple(header)].append(f"{root}/{partition}")
-        return [
-            spark.read.options(**_OPTIONS, basePath=root)
-            .csv(folders, schema=_all_text([*header, *DAY_FOLDERS]))
-            .withColumn("feed_id", F.col("feed_id").cast("bigint"))
-            .withColumn("request_date", day_from_folders())
-            .drop(*DAY_FOLDERS)
-            for header, folders in folders_by_header.items()
-        ]
+        self._lines.recover()
+
+    def _scan(
+        self,
+        days: Iterable[date] | None,
+        columns: Callable[[Sequence[str]], list[Column]],
+        whole_rows: bool,
+    ) -> DataFrame:
+        """Read the cells of ``days`` as ``c0``, ``c1``, ... and take ``columns(keys)`` of them.
+
+        Without ``whole_rows`` the cells end at the last Purchase field. Days whose keys agree
+        that far share a scan.
+        """
+        spark, root, headers = self._columns.spark, self._columns.path, self._headers(days)
+        widest = max(map(len, headers.values()), default=0)
+        options = {**_OPTIONS, "basePath": root, "maxColumns": widest + 2}
+        folders_by_keys = defaultdict(list)
+        for folder, keys in headers.items():
+            ends = (keys.index(name) + 1 for name in PURCHASE_FIELDS if name in keys)
+            folders_by_keys[keys if whole_rows else keys[: max(ends, default=0)]].append(folder)
+
+        def scan(keys: Sequence[str], folders: list[str]) -> DataFrame:
+            cells = [f"c{place} string" for place in range(len(keys))]
+            reader = spark.read.schema(", ".join(["feed_id bigint", *cells, _FOLDER_SCHEMA]))
+            rows = reader.options(**options).csv(folders) if folders else reader.parquet()
+            return rows.select("feed_id", *DAY_FOLDERS, *columns(keys))
+
+        return reduce(DataFrame.union, starmap(scan, (folders_by_keys or {(): []}).items()))
+
+    def _headers(self, days: Iterable[date] | None) -> dict[str, tuple[str, ...]]:
+        """The keys in each folder of ``days``. This reads one line per day and starts no job."""
+        store, headers = Folder(self._columns.spark, self._columns.path), {}
+        for partition in self._columns.partitions(None if days is None else self._partitions(days)):
+            if file := self._columns.any_file(partition):
+                with store.lines(file) as lines:
+                    header = next(csv.reader(lines), [])
+                keys = (name[1:] if re.fullmatch(_RESERVED, name) else name for name in header[1:])
+                headers[f"{store.path}/{partition}"] = tuple(keys)
+        return headers
 
     def _partitions(self, days: Iterable[date]) -> list[str]:
-        return [self._table.partition(*day.isoformat().split("-")) for day in days]
+        return [self._columns.partition(*day.isoformat().split("-")) for day in days]
 
 
-def _all_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _as_map(cells: dict[str, str]) -> Column:
+    values = F.expr(f"array({', '.join(cells.values())})").cast("array<string>")
+    return F.map_from_arrays(text_array(cells), values)
 
 
-def _in_day_folders(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(day_folders(F.col("request_date"))).drop("request_date")
+def _filled(fields: Column) -> Column:
+    return F.map_filter(fields, lambda _, value: value.isNotNull())
 
 
-def _as_columns(records: DataFrame) -> DataFrame:
-    """Spread the ``fields`` of records over one column per key."""
-    names = {name: name for name in PURCHASE_FIELDS} | column_names(_extra_keys(records))
-    values = (F.try_element_at("fields", F.lit(key)).alias(name) for key, name in names.items())
-    return records.select(*RUN, *values)
+def _in_day_folders(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(day_folders(F.col("request_date"))).drop("request_date")
 
 
-def _extra_keys(records: DataFrame) -> list[str]:
-    """The keys beyond the Purchase fields, in the order in which they first appear."""
-    place = ["request_date", "feed_id", "page", "record_no"]
-    extra = F.array_except(F.map_keys("fields"), F.lit(PURCHASE_FIELDS))
-    keys = (
-        records.select(*place, F.posexplode(extra).alias("position", "key"))
-        .groupBy("key")
-        .agg(F.min(F.struct(*place, "position")).alias("first_seen"))
-        .orderBy("first_seen")
-        .take(_MAX_EXTRA_KEYS + 1)
+def _as_lines(records: DataFrame) -> DataFrame:
+    """The lines of each day's files. Every file is in a task of its own, its header first."""
+    tasks, place = shuffle_partitions(records.sparkSession), ["feed_id", "page", "record_no"]
+    days = materialize(_day_layouts(records, tasks))
+    names = F.transform("keys", lambda key: F.regexp_replace(key, rf"\A(?={_RESERVED}\z)", "_"))
+    aligned = F.map_zip_with(F.map_from_arrays("keys", "keys"), "fields", lambda k, _, value: value)
+    is_aligned = F.map_keys("fields") == F.col("keys")
+    cells = F.map_values(F.when(is_aligned, F.col("fields")).otherwise(aligned))
+    headers = days.select(
+        "request_date",
+        F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file"),
+        csv_line(F.array_prepend(names, "feed_id")).alias("line"),
+    )
+    lines = records.join(days, "request_date").select(
+        *("request_date", *place),
+        F.pmod(F.hash(*place), "files").alias("file"),
+        csv_line(F.array_prepend(cells, F.col("feed_id").cast("string"))).alias("line"),
+    )
+    task = (F.unix_date("request_date") + F.col("file")).cast("int")
+    placed = lines.unionByName(headers, allowMissingColumns=True).repartitionById(tasks, task)
+    in_order = _in_day_folders(placed).sortWithinPartitions(*DAY_FOLDERS, *place)
+    return in_order.select("line", *DAY_FOLDERS)
+
+
+def _day_layouts(records: DataFrame, max_files: int) -> DataFrame:
+    """Each day's ``keys`` in the order in which they first appear, and its number of ``files``."""
+    place = F.shiftleft(F.col("page").cast("bigint"), 32) + F.col("record_no")
+    seen = F.when(F.isnotnull("key"), F.struct("first_seen", "key"))
+    files = F.least(F.ceil(F.sum("rows") / _ROWS_PER_FILE), F.lit(max_files))
+    return (
+        records.groupBy(*RUN, F.map_keys("fields").alias("keys"))
+        .agg(F.min(place).alias("place"), F.count("*").alias("rows"))
+        .select(*RUN, "place", "rows", F.posexplode_outer("keys").alias("position", "key"))
+        .groupBy("request_date", "key")
+        .agg(
+            F.min(F.struct("feed_id", "place", "position")).alias("first_seen"),
+            F.expr("sum(if(position > 0, 0, rows))").alias("rows"),
+        )
+        .groupBy("request_date")
+        .agg(F.sort_array(F.collect_list(seen))["key"].alias("keys"), files.alias("files"))
     )
-    if len(keys) > _MAX_EXTRA_KEYS:
-        raise ValueError(f"records with over {_MAX_EXTRA_KEYS} different keys do not fit in CSV")
-    return [row.key for row in keys]
-
-
-def column_names(keys: Iterable[str]) -> dict[str, str]:
-    """A column name for each extra key: the key itself, with a number if that is taken.
-
-    Spark tells column names apart without regard to case, and needs them to be non-empty.
-    """
-    taken = {"", *RUN, *_TEXT_COLUMNS}
-    names = {}
-    for key in keys:
-        name, number = key, 1
-        while name.lower() in taken:
-            number += 1
-            name = f"{key}_{number}"
-        taken.add(name.lower())
-        names[key] = name
-    return names

@@ -1,45 +1,103 @@
 """Files with chosen names, written from the tasks.
 
-Spark's own writers name their files themselves and would need a folder per page.
+Spark's own writers name their files themselves and would need a folder per page. A file is
+written under a hidden name and then moved into place. So readers never see half of one, and
+a repeated task or job only writes the same files again.
 """
 
 import posixpath
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from typing import Any
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.storage import Folder
+from tillroll.scratch import materialize
+from tillroll.storage import Folder, for_each_row
+
+# Stores a row's ``content`` at a path of the file system, or raises OSError.
+Storage = Callable[[FileSystem, str, Mapping[str, Any]], None]
+
+
+def plain_storage(files: FileSystem, path: str, row: Mapping[str, Any]) -> None:
+    """Write the content as it is, making the folder if it is missing."""
+    try:
+        stream = files.open_output_stream(path, compression=None)
+    except FileNotFoundError:
+        files.create_dir(posixpath.dirname(path))
+        stream = files.open_output_stream(path, compression=None)
+    with stream:
+        stream.write(row["content"])
 
 
 def write_files(rows: DataFrame, folder: str, name: Column, text: Column) -> None:
-    """Write each row's ``text`` to the file ``name`` below ``folder``, replacing an earlier one.
+    """Write each row's ``text`` to the file ``name`` below ``folder``, replacing an earlier one."""
 
-    A file is written under a hidden name and then moved into place. So readers never see
-    half of one, and a repeated task or job only writes the same files again.
-    """
-    target = Folder(rows.sparkSession, folder)
-    target.make()
-    uri = re.sub(r"^s3a:", "s3:", target.uri)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        attempt = TaskContext.get().attemptNumber()
-        known_folders = set()
-        for batch in batches:
-            for row in batch.to_pylist():
-                parent, base = posixpath.split(f"{root}/{row['name']}")
-                if parent not in known_folders:
-                    files.create_dir(parent)
-                    known_folders.add(parent)
-                draft = f"{parent}/.{base}.attempt-{attempt}"
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(row["content"])
-                files.move(draft, f"{parent}/{base}")
-            yield batch.select(["name"])
+    def write(files: FileSystem, root: str, row: dict) -> None:
+        draft = f"{root}/{_draft_name(row['name'])}"
+        plain_storage(files, draft, row)
+        files.move(draft, f"{root}/{row['name']}")
 
+    Folder(rows.sparkSession, folder).make()
     named = rows.select(name.alias("name"), text.cast("binary").alias("content"))
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    for_each_row(named, folder, write).count()
+
+
+def write_series(
+    rows: DataFrame, folder: str, series: Sequence[str], number: str, storage: Storage
+) -> DataFrame:
+    """Write the files of each ``series`` up to the lowest ``number`` whose write fails.
+
+    ``rows`` also have a ``name`` and a binary ``content``. The result has a row for each series
+    with a failure: its ``number`` and the ``failure`` in words. All drafts are written first,
+    side by side however long a series is. Those before the failure are then moved into
+    place, and the others removed, so earlier files of those names stay as they were.
+    """
+
+    def draft(files: FileSystem, root: str, row: dict) -> list[dict]:
+        row["draft"] = _draft_name(row["name"])
+        try:
+            storage(files, f"{root}/{row['draft']}", row)
+        except OSError as error:
+            row["failure"] = str(error)
+        return [row]
+
+    def publish(files: FileSystem, root: str, row: dict) -> list[dict]:
+        draft, target = f"{root}/{row['draft']}", f"{root}/{row['name']}"
+        if row["wanted"]:
+            row["failure"] = _move(files, draft, target)
+        if not row["wanted"] or row["failure"] is not None:
+            with suppress(OSError):
+                files.delete_file(draft)
+        return [] if row["failure"] is None else [row]
+
+    def first_failures(attempts: DataFrame) -> DataFrame:
+        failed = attempts.where("failure IS NOT NULL").groupBy(*series)
+        return failed.agg(F.min(number).alias(number), F.min_by("failure", number).alias("failure"))
+
+    Folder(rows.sparkSession, folder).make()
+    schema = rows.selectExpr(*series, number, "name", "'' AS draft", "'' AS failure").schema
+    drafts = materialize(for_each_row(rows, folder, draft, schema))
+    ends = materialize(first_failures(drafts).select(*series, F.col(number).alias("end")))
+    wanted = F.isnull("end") | (F.col(number) < F.col("end"))
+    decided = drafts.join(ends, list(series), "left").withColumn("wanted", wanted)
+    return materialize(first_failures(for_each_row(decided, folder, publish, schema)))
+
+
+def _draft_name(name: str) -> str:
+    parent, base = posixpath.split(name)
+    return posixpath.join(parent, f".{base}.attempt-{TaskContext.get().attemptNumber()}")
+
+
+def _move(files: FileSystem, draft: str, target: str) -> str | None:
+    """Move a draft into place, or say why not. An earlier attempt may have moved it already."""
+    try:
+        files.move(draft, target)
+    except OSError as error:
+        found = [info.type for info in files.get_file_info([draft, target])]
+        if found != [FileType.NotFound, FileType.File]:
+            return str(error)
+    return None

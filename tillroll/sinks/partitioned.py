@@ -2,19 +2,22 @@
 
 import json
 import posixpath
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.session import folders_listed_in_bulk
-from tillroll.storage import Folder, OwnFolder
+from tillroll.storage import Folder, OwnFolder, for_each_row
 
 _DATA_FILES = "[^_.]*"
 _REWRITES = "_rewrites"
 _PLAN = "plan.json"
 _RECOVERED = "recovered"
+_PLACEHOLDER = "nil"
 _ROWS_PER_FILE = 5_000_000
 
 
@@ -22,8 +25,9 @@ _ROWS_PER_FILE = 5_000_000
 class PartitionedTable:
     """A table that any tool can read. A partition is named by its folder: ``day=2022-08-09``.
 
-    With ``rebalance`` a small partition gets one file and a large one is split over many
-    tasks. Without it rows are written by the tasks that hold them.
+    ``layout`` turns rows into what each task writes. By default a small partition gets one
+    file and a large one is split over many tasks. Replaced partitions name their files with
+    ``extension`` if the format's own is not wanted.
     """
 
     spark: SparkSession
@@ -32,7 +36,8 @@ class PartitionedTable:
     partition_by: Sequence[str]
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    rebalance: bool = True
+    layout: Callable[[DataFrame], DataFrame] | None = None
+    extension: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -49,6 +54,10 @@ class PartitionedTable:
             return folder.glob(self.partition(*"*" * len(self.partition_by)))
         return [partition for partition in among if folder.exists(partition)]
 
+    def any_file(self, partition: str) -> str | None:
+        """One of the partition's data files, if it has any."""
+        return next(iter(self._folder().glob(f"{partition}/{_DATA_FILES}", last=1)), None)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The stored rows. If ``partitions`` are given, the others are not even listed."""
         if partitions is None:
@@ -75,6 +84,23 @@ class PartitionedTable:
         self.recover()
         self._overwrite(rows, partitions)
 
+    def clear(self, partitions: DataFrame) -> None:
+        """Empty the partitions that the stored rows name, in two jobs however many they are.
+
+        Spark replaces only partitions that get a row. So each gets one that takes no bytes,
+        and tasks then remove the empty files that this has just made.
+        """
+        values = partitions.select(*self.partition_by)
+        values.withColumn("nothing", F.lit(None).cast("string")).write.save(
+            self.path,
+            "csv",
+            "overwrite",
+            list(self.partition_by),
+            partitionOverwriteMode="dynamic",
+            extension=_PLACEHOLDER,
+        )
+        for_each_row(values, self.path, _remove_placeholder).count()
+
     def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Like :meth:`replace`, for ``rows`` that include stored rows of those partitions.
 
@@ -113,26 +139,29 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         folder = self._folder()
-        old_files = [
-            (partition, name)
-            for partition in partitions
-            for name in folder.glob(f"{partition}/{_DATA_FILES}", last=1)
-        ]
+        old_files = {partition: self.any_file(partition) for partition in partitions}
         writer = self._partitioned_writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
         # A dynamic overwrite leaves the partitions without new rows as they were.
-        for partition, old_file in old_files:
-            if folder.exists(old_file):
-                no_rows = rows.drop(*self.partition_by).limit(0)
-                self._writer(no_rows).mode("overwrite").save(f"{self.path}/{partition}")
+        if stale := [name for name, file in old_files.items() if file and folder.exists(file)]:
+            values = [[part.partition("=")[2] for part in name.split("/")] for name in stale]
+            self.clear(self.spark.createDataFrame(values, list(self.partition_by)))
+        if self.extension:
+            for partition in old_files:
+                for name in folder.glob(f"{partition}/{_DATA_FILES}"):
+                    folder.rename(name, f"{posixpath.splitext(name)[0]}.{self.extension}")
 
     def _partitioned_writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
-        return self._writer(placed).partitionBy(*self.partition_by)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format(self.format).option("maxRecordsPerFile", _ROWS_PER_FILE)
-        return writer.options(**self.options)
+        placed = self.layout(rows) if self.layout else rows.hint("rebalance", *self.partition_by)
+        writer = placed.write.format(self.format).option("maxRecordsPerFile", _ROWS_PER_FILE)
+        return writer.options(**self.options).partitionBy(*self.partition_by)
 
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
+
+
+def _remove_placeholder(files: FileSystem, root: str, values: dict) -> None:
+    partition = "/".join(f"{name}={value}" for name, value in values.items())
+    for file in files.get_file_info(FileSelector(f"{root}/{partition}")):
+        if file.extension == _PLACEHOLDER and not file.size:
+            files.delete_file(file.path)

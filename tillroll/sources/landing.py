@@ -1,15 +1,32 @@
-"""A folder of raw pages, one file each: ``feed_id=7/2022-08-09_12.json``."""
+"""A folder of raw pages, one file each: ``feed_id=7/2022-08-09_12.json``.
 
-from collections.abc import Sequence
+The raw load also records there which runs it has begun to write, and how each of them ended.
+"""
+
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.arguments import as_dates
-from tillroll.session import folders_listed_in_bulk
+from tillroll.functions.json_text import END, ERROR
+from tillroll.operators.joins import salted_join
+from tillroll.operators.paging import MISSING, RUN, on_days
+from tillroll.operators.ranking import latest_per_key
+from tillroll.session import folders_listed_in_bulk, shuffle_partitions
+from tillroll.storage import Folder, for_each_row
+
+BEGUN_LOADS, REPORTS = "_begun", "_reports"
+# The kind of a stop that was accepted but did not reach the folder.
+UNWRITTEN = "unwritten"
 
-_FILE_NAME = r"\A(\d{4}-\d{2}-\d{2})_(\d+)(?:_(-?\d+))?\.json\z"
+_LOAD_SCHEMA = (
+    "feed_id bigint, request_date date, outcome string, file_count int, stop_kind string, "
+    "load_id bigint"
+)
+_FILE_NAME = r"/(\d{4}-\d{2}-\d{2})_(\d+)(?:_(-?\d+))?\.json\z"
 _FEED_FOLDER = r"/(?:feed_id=)?(-?\d+)/[^/]+\z"
 
 
@@ -27,27 +44,92 @@ def page_file_name(request_date: Column, page: Column, fetch_id: Column | None =
 def read_landing(
     spark: SparkSession, folder: str, dates: Sequence[date | str] | None = None
 ) -> DataFrame:
-    """The page files of ``dates``, or of all dates, as replies that every load accepts.
+    """The current pages of ``dates``, or of all dates, as replies that every load accepts.
+
+    A run that the raw load wrote stops where and how its latest load did: files beyond that
+    are ignored, and a run that broke off or is still being written ends in an unreadable
+    reply. An empty file is an unreadable reply too.
+    """
+    loads, kind = latest_raw_loads(spark, folder, dates), F.col("stop_kind")
+    files = read_page_files(spark, folder, dates).union(_empty_files(spark, folder, dates))
+    current = with_surplus(files, loads).where("NOT surplus").select(*files.columns)
+    stops = loads.where(kind != MISSING).select(
+        F.lit(0).alias("fetch_id"),
+        *RUN,
+        (F.col("file_count") + 1).alias("page"),
+        F.when(kind == END, '{"message": "end"}').when(kind == ERROR, "{}").alias("body"),
+    )
+    return current.unionByName(stops, allowMissingColumns=True)
+
+
+def read_page_files(
+    spark: SparkSession, folder: str, dates: Sequence[date | str] | None = None
+) -> DataFrame:
+    """One reply for each page file that is not empty, current or not.
 
     Feed, date and page come from the path, and files of other dates are not opened. A feed's
     folder is called ``feed_id=7`` or ``7``; files outside such a folder belong to feed 0.
-    Spark skips empty files, so they count as pages that were never fetched.
     """
     days = "*" if dates is None else "{" + ",".join(map(str, as_dates(dates))) + "}"
     with folders_listed_in_bulk(spark):
         files = spark.read.load(
             folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"{days}_*.json"
         )
+    return _as_replies(
+        files.select("_metadata.file_path", "_metadata.file_modification_time", "content")
+    )
+
+
+def latest_raw_loads(
+    spark: SparkSession, folder: str, dates: Sequence[date | str] | None = None
+) -> DataFrame:
+    """Each run's latest ``outcome``, ``file_count`` and ``stop_kind``; no outcome if unfinished."""
+    records = [f"{folder}/{n}" for n in (BEGUN_LOADS, REPORTS) if Folder(spark, folder).exists(n)]
+    with folders_listed_in_bulk(spark):
+        loads = spark.read.schema(_LOAD_SCHEMA).parquet(*(f"{path}/*" for path in records))
+    loads = loads if dates is None else on_days(loads, as_dates(dates))
+    return latest_per_key(loads, RUN, ["load_id", "outcome"]).drop("load_id")
+
+
+def with_surplus(files: DataFrame, loads: DataFrame) -> DataFrame:
+    """Add each page file's latest load, and whether the file is ``surplus`` from an earlier one."""
+    surplus = F.coalesce(F.col("page") > F.col("file_count"), F.lit(False))
+    return salted_join(files, loads, RUN, ["page"], "left").withColumn("surplus", surplus)
+
+
+def _empty_files(spark: SparkSession, folder: str, dates: Sequence[date | str] | None) -> DataFrame:
+    """Spark's readers skip files without content, so tasks list each feed's folder for them."""
+
+    def subfolders(files: FileSystem, root: str, _: dict) -> Iterator[dict]:
+        yield {"path": root}
+        for entry in files.get_file_info(FileSelector(root)):
+            if entry.type == FileType.Directory and entry.base_name[0] not in "._":
+                yield {"path": entry.path}
+
+    def empty_ones(files: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        entries = files.get_file_info(FileSelector(row["path"], recursive=row["path"] != root))
+        return ({"path": entry.path} for entry in entries if entry.is_file and not entry.size)
+
+    folders = for_each_row(spark.range(1, numPartitions=1), folder, subfolders, "path string")
+    spread = folders.repartition(shuffle_partitions(spark), "path")
+    paths = for_each_row(spread, folder, empty_ones, "path string")
+    replies = _as_replies(paths.selectExpr("path", "timestamp(NULL)", "''"))
+    return replies if dates is None else on_days(replies, as_dates(dates))
+
+
+def _as_replies(files: DataFrame) -> DataFrame:
+    """From rows of a file's path, its time and its content."""
 
     def name_part(index: int) -> Column:
-        return F.regexp_extract("_metadata.file_name", _FILE_NAME, index)
+        return F.regexp_extract("path", _FILE_NAME, index)
 
-    feed_id = F.regexp_extract("_metadata.file_path", _FEED_FOLDER, 1)
-    return files.select(
+    feed_id = F.regexp_extract("path", _FEED_FOLDER, 1)
+    replies = files.toDF("path", "time", "content").select(
         F.coalesce(name_part(3).try_cast("bigint"), F.lit(0)).alias("fetch_id"),
         F.coalesce(feed_id.try_cast("bigint"), F.lit(0)).alias("feed_id"),
         name_part(1).try_cast("date").alias("request_date"),
         name_part(2).try_cast("int").alias("page"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("time").cast("timestamp_ntz").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
-    ).where("request_date IS NOT NULL AND page >= 1")
+    )
+    return replies.where("request_date IS NOT NULL AND page >= 1")

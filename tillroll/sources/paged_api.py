@@ -1,6 +1,6 @@
 """Page through the sales API from the executors, with retries.
 
-The end of a listing is known only from a reply, so the pages of one run are requested in
+The end of a live listing is known only from a reply, so the pages of one run are requested in
 order. The runs are spread over the cluster, and pages leave a task as they come.
 """
 
@@ -9,17 +9,21 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
-from itertools import batched, count, groupby
-from operator import itemgetter
-from typing import Any
+from itertools import batched, count
+from typing import Any, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.operators.paging import PAGE, RUN
+from tillroll.functions.json_text import UNREADABLE
+from tillroll.operators.joins import salted_join
+from tillroll.operators.paging import MISSING, PAGE, RUN, classify, is_array, run_stops
+from tillroll.operators.ranking import top_k_per_group
+from tillroll.scratch import materialize
 
 # What became of a requested page.
 KEPT = "kept"
@@ -45,24 +49,82 @@ _PAGES_PER_BATCH = 256
 RequestPage = Callable[[int], str | None]
 
 
+class Service(Protocol):
+    """A way to reach the API."""
+
+    def fetch(self, credential: str | None, retries: int, delay_seconds: float) -> DataFrame:
+        """The rows that :func:`fetch_pages` describes."""
+
+
 @dataclass(frozen=True)
-class Service:
-    """A way to reach the API.
+class LiveService:
+    """A service whose replies are known only when they come, so each run is paged in order.
 
-    ``runs`` has ``feed_id``, ``request_date`` and whatever else the connection needs. The
-    rows of a run follow each other in one partition. ``connect`` is called in the task, with
-    those rows and the credential.
+    ``runs`` has one row per ``feed_id`` and ``request_date``, with whatever else the connection
+    needs. ``connect`` is called in the task, with that row and the credential.
     """
 
     runs: DataFrame
-    connect: Callable[[Iterator[Mapping[str, Any]], str | None], RequestPage]
+    connect: Callable[[Mapping[str, Any], str | None], RequestPage]
+
+    def fetch(self, credential: str | None, retries: int, delay_seconds: float) -> DataFrame:
+        connect = self.connect
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pages = (
+                run | page
+                for batch in batches
+                for run in batch.to_pylist()
+                for page in page_through(connect(run, credential), retries, delay_seconds)
+            )
+            for batch in batched(pages, _PAGES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(batch, _FETCHED_ARROW_SCHEMA)
+
+        return self.runs.mapInArrow(fetch, FETCHED_SCHEMA)
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Recorded ``replies`` in place of the API, to try out a retry policy without any request.
+
+    The k-th request for a page gets its k-th recorded fetch, and its last one ever after.
+    No reply depends on another, so all pages are settled side by side and nothing waits.
+    """
+
+    replies: DataFrame
+
+    def fetch(self, credential: str | None, retries: int, delay_seconds: float) -> DataFrame:
+        answers = materialize(self._answers(retries + 1))
+        stops, kind = run_stops(answers), F.col("kind")
+        answered = salted_join(answers, stops, RUN, ["page"]).where("page <= stop_page")
+        unanswered = stops.where(F.col("stop_kind") == MISSING).select(
+            *RUN, F.col("stop_page").alias("page"), F.lit(retries + 1).alias("requests")
+        )
+        bodies = self.replies.groupBy("fetch_id").agg(F.first("body").alias("body"))
+        outcome = F.when(is_array(), KEPT).when(kind != UNREADABLE, DONE).otherwise(FAILED)
+        return (
+            answered.join(bodies, "fetch_id")
+            .unionByName(unanswered, allowMissingColumns=True)
+            .select(*PAGE, "requests", outcome.alias("outcome"), "body")
+        )
 
+    def _answers(self, most: int) -> DataFrame:
+        """Per page, the ``fetch_id`` and ``kind`` that up to ``most`` ``requests`` end with."""
+        fetches = classify(self.replies).select(*PAGE, "fetch_id", "kind").distinct()
+        readable = F.when(F.col("kind") != UNREADABLE, F.col("attempt"))
 
-def http_service(runs: DataFrame, connections: int, timeout_seconds: float = 30) -> Service:
+        def final(name: str) -> Column:
+            return F.coalesce(F.min_by(name, readable), F.max_by(name, "attempt")).alias(name)
+
+        requests = F.coalesce(F.min(readable), F.lit(most)).alias("requests")
+        attempts = top_k_per_group(fetches, PAGE, [F.col("fetch_id")], most, "attempt")
+        return attempts.groupBy(*PAGE).agg(requests, final("fetch_id"), final("kind"))
+
+
+def http_service(runs: DataFrame, connections: int, timeout_seconds: float = 30) -> LiveService:
     """The live API. Each run's ``url`` is asked with the parameters ``date`` and ``page``."""
 
-    def connect(rows: Iterator[Mapping[str, Any]], credential: str | None) -> RequestPage:
-        run = next(rows)
+    def connect(run: Mapping[str, Any], credential: str | None) -> RequestPage:
         separator = "&" if "?" in run["url"] else "?"
         return lambda page: _http_get(
             run["url"] + separator + urlencode({"date": run["request_date"], "page": page}),
@@ -70,17 +132,8 @@ def http_service(runs: DataFrame, connections: int, timeout_seconds: float = 30)
             timeout_seconds,
         )
 
-    return Service(runs.select(*RUN, "url").dropDuplicates(RUN).repartition(connections), connect)
-
-
-def recorded_service(replies: DataFrame) -> Service:
-    """Recorded replies in place of the API, to try out a retry policy without any request.
-
-    The k-th request for a page gets its k-th recorded fetch, and its last one ever after.
-    """
-    fetches = replies.select(*PAGE, "fetch_id", "body")
-    in_order = fetches.repartition(*RUN).sortWithinPartitions(*PAGE, "fetch_id")
-    return Service(in_order, lambda rows, _credential: _Playback(rows).request)
+    distinct_runs = runs.select(*RUN, "url").dropDuplicates(RUN)
+    return LiveService(distinct_runs.repartition(connections), connect)
 
 
 def fetch_pages(
@@ -94,19 +147,7 @@ def fetch_pages(
     """
     if retries < 0 or delay_seconds < 0:
         raise ValueError("retries and delay_seconds must not be negative")
-    connect = service.connect
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        pages = (
-            dict(zip(RUN, run, strict=True)) | page
-            for run, run_rows in groupby(rows, itemgetter(*RUN))
-            for page in page_through(connect(run_rows, credential), retries, delay_seconds)
-        )
-        for batch in batched(pages, _PAGES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(batch, _FETCHED_ARROW_SCHEMA)
-
-    return service.runs.mapInArrow(fetch, FETCHED_SCHEMA)
+    return service.fetch(credential, retries, delay_seconds)
 
 
 def page_through(request: RequestPage, retries: int, delay_seconds: float) -> Iterator[dict]:
@@ -147,20 +188,3 @@ def _http_get(url: str, credential: str | None, timeout_seconds: float) -> str |
         return error.read().decode(errors="replace") if error.code in (400, 404) else None
     except (OSError, HTTPException, UnicodeDecodeError):
         return None
-
-
-class _Playback:
-    """Answers from a run's fetches, sorted by page and id. It holds one fetch at a time."""
-
-    def __init__(self, fetches: Iterator[Mapping[str, Any]]):
-        self._fetches = (next(copies) for _, copies in groupby(fetches, itemgetter("fetch_id")))
-        self._next = next(self._fetches, None)
-        self._page = self._body = None
-
-    def request(self, page: int) -> str | None:
-        while self._next and self._next["page"] <= page:
-            self._page, self._body = self._next["page"], self._next["body"]
-            self._next = next(self._fetches, None)
-            if self._page == page:
-                break
-        return self._body if self._page == page else None

@@ -1,8 +1,15 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -40,16 +47,27 @@ class Folder:
         finally:
             stream.close()
 
+    @contextmanager
+    def lines(self, name: str) -> Iterator[Iterator[str]]:
+        """The lines of a file with their line feeds, each read only when it is asked for."""
+        scanner = self._jvm.java.util.Scanner(self._files.open(self._child(name)), "UTF-8")
+        try:
+            yield iter(lambda: scanner.findWithinHorizon(r"\G[^\n]*+\n", 0), None)
+        finally:
+            scanner.close()
+
     def create(self, name: str, text: str = "") -> None:
         """Create a small file that appears with its whole text or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._files.create(draft, True)
+        stream = self._files.create(self._child(f"{name}.draft"), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"cannot create {name} in {self.uri}")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot create {new_name} in {self.uri}")
 
     def _child(self, name: str):
         return self._root.suffix(f"/{name}") if name else self._root
@@ -66,3 +84,26 @@ class OwnFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._root)
+
+
+def for_each_row(
+    rows: DataFrame,
+    folder: str,
+    action: Callable[[FileSystem, str, dict], Iterable[dict] | None],
+    schema: StructType | str = "done boolean",
+) -> DataFrame:
+    """The rows of ``schema`` that ``action(files, root, row)`` gives in the tasks, if any.
+
+    ``root`` is ``folder`` as a path of the PyArrow file system ``files``.
+    """
+    uri = re.sub(r"^s3a:", "s3:", Folder(rows.sparkSession, folder).uri)
+    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            results = [out for row in batch.to_pylist() for out in action(files, root, row) or ()]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
