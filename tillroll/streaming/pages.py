@@ -9,6 +9,7 @@ from tillroll.operators.elements import text_records, typed_records
 from tillroll.operators.joins import salted_join
 from tillroll.operators.paging import (
     MISSING,
+    PAGE,
     RUN,
     accepted_pages,
     classify,
@@ -16,7 +17,9 @@ from tillroll.operators.paging import (
     run_stops,
     run_totals,
 )
+from tillroll.operators.ranking import latest_per_key
 from tillroll.schemas import PURCHASE_SCHEMA, TABLE_SCHEMAS
+from tillroll.scratch import materialize
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.partitioned import PartitionedTable
@@ -102,21 +105,27 @@ def run_status(fetches: DataFrame) -> DataFrame:
 
 
 def maintain_daily_csv(
-    replies: DataFrame, store_dir: str, interval: str | None = None
+    replies: DataFrame, store_dir: str, interval: str | None = None, compact_every: int = 20
 ) -> StreamingQuery:
     """Keep a CSV store at exactly the objects of the pages accepted so far.
 
-    A batch rebuilds the days that it touches from all their fetches. So a late page brings
-    in the pages behind it, and a newer fetch can take records out again.
+    A batch rebuilds the runs that it touches from all their fetches, and parses no other page.
+    So a late page brings in the pages behind it, and a newer fetch can take records out again.
+    Every ``compact_every`` batches, the history of the touched days drops its outdated fetches.
     """
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         history = _history(batch, store_dir, "body string")
+        history.recover()
         history.append(batch)
-        days = request_dates(batch)
-        fetches = history.read(history.partition(day) for day in days)
+        days, runs = request_dates(batch), materialize(batch.select(*RUN).distinct())
+        partitions = [history.partition(day) for day in days]
+        if (batch_id + 1) % compact_every == 0:
+            latest = latest_per_key(history.read(partitions), PAGE, ["fetch_id"])
+            history.rewrite(latest, partitions)
+        fetches = salted_join(history.read(partitions), runs, RUN, ["page"], "left_semi")
         records = text_records(accepted_pages(fetches, run_stops(fetches)))
-        DailyCsvStore(batch.sparkSession, store_dir).replace_days(records, days)
+        DailyCsvStore(batch.sparkSession, store_dir).replace_runs(records, runs, days)
 
     fetches = classify(replies).drop("fetched_at", "records")
     return for_each_batch(fetches, update, store_dir, interval)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import floor_time
 from tillroll.plans.rental.rollups import known_categories
-from tillroll.scratch import materialize
 from tillroll.sinks.keyed import REMOVED, KeyedTable
+from tillroll.streaming.lookups import RangeLookup
 from tillroll.streaming.repeats import once_each, with_fewer_copies
 from tillroll.streaming.runner import for_each_batch
 
@@ -45,20 +45,21 @@ def track_category_revenue(
 ) -> StreamingQuery:
     """Keep the :func:`live_revenue_table` current. Only ``payments`` is a stream.
 
-    The other tables are joined once, at the start, so that a batch needs a single join.
+    The other tables are joined once, at the start. A batch then needs a single join, and reads
+    only the ranges of rentals that its payments fall in.
     """
     table = live_revenue_table(payments.sparkSession, table_dir)
     film_names = known_categories(film_category, category).drop("category_id").distinct()
     copy_names = inventory.join(film_names, "film_id")
-    rental_names = materialize(
-        rental.join(copy_names, "inventory_id").select("rental_id", "category_name")
+    rental_names = RangeLookup(
+        rental.join(copy_names, "inventory_id").select("rental_id", "category_name"), "rental_id"
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         per_rental = batch.groupBy("rental_id").agg(
             F.count("*").alias("payments"), F.sum("amount").alias("revenue")
         )
-        table.add(batch_id, per_rental.join(rental_names, "rental_id"))
+        table.add(batch_id, per_rental.join(rental_names.around(batch), "rental_id"))
 
     amounts = _new_payments(payments.where(F.isnotnull("amount")), "rental_id", "amount")
     return for_each_batch(amounts, add, table_dir, interval)
@@ -87,23 +88,30 @@ def track_hourly_takings(
 
 
 def match_rental_payments(
-    rentals: DataFrame, payments: DataFrame, table_dir: str, interval: str | None = None
+    rentals: DataFrame,
+    payments: DataFrame,
+    table_dir: str,
+    interval: str | None = None,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Keep the :func:`match_table` current: payments within an hour of their rental.
 
     Either side may arrive first. A rental is listed as unpaid when it arrives, and that row
     is removed with its first match. A repeated payment only writes the same row again.
+
+    A rental's payments are spread over the join's state by their day and by one of ``salts``,
+    and the rental is repeated for each. ``salts`` must not change once the job has started.
     """
     table = match_table(rentals.sparkSession, table_dir)
     dated = rentals.where(F.isnotnull("rental_date")).select("rental_id", "rental_date")
-    # The day is part of the key, which spreads a rental with very many payments.
     days = F.expr("sequence(date(rental_date), date(rental_date + INTERVAL 1 HOUR))")
     charges = payments.selectExpr(
         "rental_id", "payment_id", "amount", "payment_date", "date(payment_date) AS day"
-    )
+    ).withColumn("salt", F.pmod(F.hash("payment_id"), F.lit(salts)))
     matches = (
         dated.withColumn("day", F.explode(days))
-        .join(with_fewer_copies(charges, "payment_id"), ["rental_id", "day"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(with_fewer_copies(charges, "payment_id"), ["rental_id", "day", "salt"])
         .where("payment_date BETWEEN rental_date AND rental_date + INTERVAL 1 HOUR")
         .withColumn("delay_seconds", F.expr("bigint(payment_date - rental_date)"))
         .select("rental_id", "payment_id", "amount", "delay_seconds")

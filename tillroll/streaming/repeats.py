@@ -1,10 +1,10 @@
 """Rows that a stream delivers more than once. Rows with the same non-null id are copies."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def once_each(stream: DataFrame, id_column: str) -> DataFrame:
@@ -17,11 +17,10 @@ def with_fewer_copies(stream: DataFrame, id_column: str) -> DataFrame:
 
     A stream's joins and ``dropDuplicates`` do not combine rows before they shuffle. Without
     this step a sender that is stuck on one row would send all its copies to one task.
+    Only the ids leave the JVM.
     """
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch[id_column]
-            yield batch.take(pc.index_in(ids.unique(), ids))
+    def is_first(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), pa.array(np.arange(len(ids))))
 
-    return stream.mapInArrow(first_of_each, stream.schema)
+    return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(id_column))
