@@ -1,13 +1,17 @@
 """Whole queries against their plain SQL, on the sample tables and on small odd ones."""
 
 import json
+from functools import partial
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 from tillroll.jobs import expected_sql as jobs_sql
+from tillroll.operators import networks
+from tillroll.operators.overlap import grouped_overlaps
 from tillroll.plans.dumps import expected_sql as dumps_sql
 from tillroll.plans.rental import expected_sql as rentals_sql
+from tillroll.plans.rental import films
 from tillroll.plans.sales import expected_sql as sales_sql
 from tillroll.queries import dumps, loads, rental, rental_sql, sales
 from tillroll.queries.catalogue import QUERIES
@@ -50,6 +54,7 @@ UNORDERED = {
     loads.daily_sales_load: jobs_sql.STORED_RECORD_COUNTS,
     loads.raw_page_load: jobs_sql.RAW_PAGE_FILES,
     loads.purchase_avro_load: jobs_sql.AVRO_PURCHASES,
+    loads.daily_csv_own_columns: jobs_sql.CSV_FIELD_VALUES,
     sales.page_records: sales_sql.PAGE_RECORDS,
     sales.record_key_union: sales_sql.RECORD_KEY_UNION,
     sales.daily_product_revenue: sales_sql.DAILY_PRODUCT_REVENUE,
@@ -71,6 +76,8 @@ UNORDERED = {
     dumps.addresses_per_country: dumps_sql.ADDRESSES_PER_COUNTRY,
     dumps.address_csv_load: jobs_sql.ADDRESS_LINES,
     dumps.address_upsert: jobs_sql.CURRENT_ADDRESSES,
+    dumps.address_history: jobs_sql.ADDRESS_VERSIONS,
+    dumps.sales_by_store: dumps_sql.SALES_BY_STORE,
 }
 
 
@@ -97,6 +104,8 @@ def test_quarantine_holds_the_invalid_elements_in_any_json_layout(data_dir, resu
 def test_query_runs_on_empty_tables(query, result):
     if query is rental.rental_integrity_audit:
         assert [row[1:] for row in result] == [(0, 0, 0, 0)] * 9
+    elif query is rental.revenue_by_place:
+        assert result == [("all", None, None, 0, 0, 0)]
     else:
         assert result == []
 
@@ -104,3 +113,11 @@ def test_query_runs_on_empty_tables(query, result):
 def test_without_any_film_the_first_actor_is_the_centre(spark, tmp_path):
     folder = write_tables(tmp_path, {"actor": [(2,), (1,)]})
     assert_same_rows(rental.actor_separation(spark, folder), [(1, 0, None), (2, None, None)])
+
+
+@pytest.mark.parametrize(
+    ("report", "module"), [(rental.similar_films, films), (rental.actor_influence, networks)]
+)
+def test_grouping_by_frequent_elements_changes_no_row(spark, odd_dir, monkeypatch, report, module):
+    monkeypatch.setattr(module, "grouped_overlaps", partial(grouped_overlaps, max_rare=4))
+    assert_matches_sql(report(spark, odd_dir), odd_dir, UNORDERED[report])

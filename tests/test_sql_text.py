@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, rows_of, sql_rows
 from tillroll.plans.rental import expected_sql
-from tillroll.plans.rental.sql_text import QUESTIONS, run_script, split_statements
+from tillroll.plans.rental.sql_text import QUESTIONS, run_script, split_statements, stack_results
 from tillroll.queries.rental_sql import rental_sql_script
 
 
@@ -60,3 +60,8 @@ def test_default_script_delivers_every_standing_question(spark, odd_dir):
             [json.loads(text).values() for statement, text in rows if statement == number],
             sql_rows(odd_dir, getattr(expected_sql, question.upper())),
         )
+
+
+def test_a_script_of_comments_only_has_no_results(spark):
+    stacked = stack_results(spark, run_script(spark, "/* nothing; */\n-- yet;\n", {}))
+    assert (stacked.columns, stacked.count()) == (["statement_no", "row_json"], 0)

@@ -211,7 +211,7 @@ REVENUE_BY_PLACE = """
 SELECT CASE grouping(country, city) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END
            AS grain,
        country, city, count(*) AS payments, count(DISTINCT customer_id) AS payers,
-       sum(amount)::DOUBLE AS revenue
+       coalesce(sum(amount), 0)::DOUBLE AS revenue
 FROM (SELECT DISTINCT * FROM payment WHERE amount IS NOT NULL) LEFT JOIN renter USING (customer_id)
 GROUP BY ROLLUP (country, city)
 """

@@ -12,12 +12,13 @@ _DRAW_RANGE = 1 << 32
 
 
 def revenue_by_place(payment: DataFrame, renter: DataFrame) -> DataFrame:
-    """Revenue per customer city, with country subtotals and a grand total."""
+    """Revenue per customer city, with country subtotals and a grand total, even one of zero."""
     per_customer = (
         distinct_payments(payment.where(F.isnotnull("amount")), "customer_id", "amount")
         .groupBy("customer_id")
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("revenue"))
     )
+    nothing = payment.sparkSession.sql("SELECT 0 AS payments, 0 AS revenue")
     grain = (
         F.when(F.grouping("country") == 1, "all")
         .when(F.grouping("city") == 1, "country")
@@ -25,6 +26,7 @@ def revenue_by_place(payment: DataFrame, renter: DataFrame) -> DataFrame:
     )
     return (
         per_customer.join(renter, "customer_id", "left")
+        .unionByName(nothing, allowMissingColumns=True)
         .rollup("country", "city")
         .agg(
             grain.alias("grain"),
@@ -32,6 +34,7 @@ def revenue_by_place(payment: DataFrame, renter: DataFrame) -> DataFrame:
             F.count("customer_id").alias("payers"),
             F.sum("revenue").cast("double").alias("revenue"),
         )
+        .where("payments > 0 OR grain = 'all'")
         .select("grain", "country", "city", "payments", "payers", "revenue")
     )
 

@@ -55,7 +55,7 @@ def run_script(
         yield spark.sql(statement)
 
 
-def stack_results(results: Iterator[DataFrame]) -> DataFrame:
+def stack_results(spark: SparkSession, results: Iterator[DataFrame]) -> DataFrame:
     """Put results of any shape in one table: ``statement_no`` and each row as JSON."""
     return reduce(
         DataFrame.union,
@@ -66,6 +66,7 @@ def stack_results(results: Iterator[DataFrame]) -> DataFrame:
             )
             for number, result in enumerate(results, start=1)
         ),
+        spark.sql("SELECT 0 AS statement_no, '' AS row_json LIMIT 0"),
     )
 
 

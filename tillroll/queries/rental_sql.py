@@ -18,7 +18,7 @@ def rental_sql_script(spark: SparkSession, data_dir: str, script: str | None = N
     """The rows of every statement of a script as JSON; by default of the standing questions."""
     if script is None:
         script = "\n".join(map(question_sql, QUESTIONS))
-    return stack_results(_run(spark, data_dir, script))
+    return stack_results(spark, _run(spark, data_dir, script))
 
 
 def films_per_category_sql(spark: SparkSession, data_dir: str) -> DataFrame:
