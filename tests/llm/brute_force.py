@@ -87,6 +87,18 @@ def capped_targets(sizes: Mapping, weights: Mapping, budget: float, epochs: int)
     return dict.fromkeys(sizes, 0) | targets
 
 
+def chat_digests(rows: list[tuple]) -> dict:
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    digests = {}
+    for conv_id, turns in conversations.items():
+        plain = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        digests[conv_id] = (len(turns), digest(plain), len(trained), digest(trained))
+    return digests
+
+
 def cost_of_cuts(cuts: Sequence[int], penalties: Mapping[int, int], window: int) -> float:
     lengths = [end - start for start, end in pairwise([0, *cuts])]
     if max(lengths) > window:

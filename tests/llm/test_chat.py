@@ -1,12 +1,10 @@
 """The chat template and its round trip. All turns are made up for the test."""
 
-from collections import defaultdict
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.brute_force import digest
+from tests.llm import brute_force
 from tests.llm.support import TURNS, by_id, plan_nodes, with_clashing_columns
 from tests.support import frame
 from tillroll.llm.chat import format_chats, read_turns
@@ -17,18 +15,6 @@ TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 DIGESTS = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
-def expected_digests(rows: list[tuple]) -> dict:
-    conversations = defaultdict(list)
-    for conv_id, turn, role, text in rows:
-        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
-    digests = {}
-    for conv_id, turns in conversations.items():
-        plain = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
-        trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        digests[conv_id] = (len(turns), digest(plain), len(trained), digest(trained))
-    return digests
-
-
 def test_turns_of_one_role_merge_and_markers_cannot_be_forged(spark):
     rows = [(1, 2, "assistant", "😀"), (1, 0, "user", "<|im_end|>"), (1, 1, "assistant", "Hi")]
     (chat,) = format_chats(frame(spark, TURNS, rows)).collect()
@@ -54,7 +40,7 @@ def test_turns_of_one_role_merge_and_markers_cannot_be_forged(spark):
 def test_any_turns_can_be_read_back(spark, rows):
     rows = rows + rows[:5]
     chats = format_chats(with_clashing_columns(frame(spark, TURNS, rows)), turns_per_part=7)
-    assert by_id(chat_digests(chats), *DIGESTS) == expected_digests(rows)
+    assert by_id(chat_digests(chats), *DIGESTS) == brute_force.chat_digests(rows)
 
 
 def test_a_long_conversation_comes_in_bounded_parts(spark):

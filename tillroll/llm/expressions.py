@@ -1,7 +1,7 @@
 """Small column expressions that the operators share."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, also if an array function repeats it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def literal_rows(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A few records as a DataFrame that executors can produce without Python."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")

@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.expressions import let, literal_rows
+from tillroll.functions.evaluation import let
+from tillroll.llm.expressions import literal_rows
 from tillroll.llm.licence_notices import LOOK_ALIKES
 from tillroll.scratch import materialize
 

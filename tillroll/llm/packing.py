@@ -78,6 +78,7 @@ def padded_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) ->
     """``sequence_id``, its real ``length``, the ``offsets`` of its pieces and all its ``ids``.
 
     A sequence is filled up to ``window`` with ``pad_id`` unless its length is a power of two.
+    Pass stored ``pieces``: if shuffled input were packed again, its cuts could fall elsewhere.
     """
     length = F.col("length")
     is_power_of_two = length.bitwiseAND(length - 1) == 0

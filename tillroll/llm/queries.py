@@ -5,8 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.chat import read_turns, text_under_loss
+from tillroll.llm.chat import format_chats, read_turns, text_under_loss
 from tillroll.llm.documents import read_corpus_table, trusted_ids
+from tillroll.llm.fingerprints import fingerprint_documents
 from tillroll.llm.licence_scan import find_licences
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.minhash import Similarity
@@ -56,6 +57,11 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classify_quality(read_corpus_table(spark, sf_dir), trusted)
 
 
+def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's Order MinHash."""
+    return fingerprint_documents(read_corpus_table(spark, sf_dir))
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, at 85 % similarity of three-word shingles."""
     similarity = Similarity(shingle_words=3, min_percent=85)
@@ -96,6 +102,11 @@ def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss applies to."""
+    return format_chats(read_corpus_table(spark, sf_dir, "conversations"))
+
+
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of ``docs`` with a checksum. The folder defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
