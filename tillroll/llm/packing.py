@@ -50,7 +50,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
     Nothing is shuffled: each partition is packed in the order of its rows, a few megabytes
     at a time, and only its last sequence may be short. Sequence ids rise with that order but
-    have gaps between partitions. ``tokenizer_file`` is read on the driver.
+    have gaps between partitions. Executors need no copy of the local ``tokenizer_file``.
 
     Every row is packed, so a document that a mix repeats is packed each time; ``row_id`` tells
     these apart. A null or empty text is the closing id alone. A row without ``doc_id`` is
