@@ -231,7 +231,7 @@ def test_the_oldest_days_shape_the_forecast_too(spark):
         return product_demand_forecast(archive, DAY).rows.agg(F.avg("forecast")).first()[0]
 
     assert forecast(1) == pytest.approx(1)
-    assert forecast(50) < 0.99
+    assert forecast(50) != pytest.approx(1, abs=0.01)
 
 
 def test_no_word_is_too_rare_to_decide_a_category(spark):

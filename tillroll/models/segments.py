@@ -42,7 +42,9 @@ def renter_segments(
     """Cluster customers by the shares that the categories have in their rentals."""
     shares = materialize(_shares(rental, inventory, film_category, category))
     profiles = materialize(_profiles(shares))
-    if profiles.isEmpty():
+    # K-means needs at least as many different profiles as segments.
+    segments = profiles.select(F.xxhash64("features")).distinct().limit(segments).count()
+    if segments < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         clustering = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment")
