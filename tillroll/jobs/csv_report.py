@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.arguments import required_folder
 from tillroll.plans.rental import questions
+from tillroll.scratch import materialize
 from tillroll.sources.csv_folder import read_csv_folder
 
 
@@ -18,6 +19,9 @@ def rental_report(spark: SparkSession, csv_dir: str | None) -> DataFrame:
     The rankings keep their order; answers 4 and 5 have no measure.
     """
     tables = read_csv_folder(spark, required_folder("csv_dir", csv_dir))
+    # Several questions read these two large tables, so their keys are parsed only once.
+    tables["rental"] = materialize(tables["rental"].select("rental_id", "inventory_id"))
+    tables["inventory"] = materialize(tables["inventory"].select("inventory_id", "film_id"))
 
     def pick(*names: str) -> list[DataFrame]:
         return [tables[name] for name in names]
