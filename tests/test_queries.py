@@ -54,7 +54,6 @@ UNORDERED = {
     loads.daily_sales_load: jobs_sql.STORED_RECORD_COUNTS,
     loads.raw_page_load: jobs_sql.RAW_PAGE_FILES,
     loads.purchase_avro_load: jobs_sql.AVRO_PURCHASES,
-    loads.daily_csv_own_columns: jobs_sql.CSV_FIELD_VALUES,
     sales.page_records: sales_sql.PAGE_RECORDS,
     sales.record_key_union: sales_sql.RECORD_KEY_UNION,
     sales.daily_product_revenue: sales_sql.DAILY_PRODUCT_REVENUE,
@@ -99,6 +98,17 @@ def test_quarantine_holds_the_invalid_elements_in_any_json_layout(data_dir, resu
     assert_same_rows(parsed(result), parsed(sql_rows(data_dir, jobs_sql.QUARANTINED_ELEMENTS)))
 
 
+@pytest.mark.parametrize("query", [loads.daily_csv_own_columns])
+def test_every_stored_column_has_the_expected_values(data_dir, result):
+    def compact(value):
+        """DuckDB cannot keep the spacing of a nested value."""
+        is_nested = value and value[0] in "[{"
+        return json.dumps(json.loads(value), separators=",:") if is_nested else value
+
+    rows = [(day, name, compact(value), *rest) for day, name, value, *rest in result]
+    assert_same_rows(rows, sql_rows(data_dir, jobs_sql.CSV_FIELD_VALUES))
+
+
 @pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
 @pytest.mark.parametrize("query", QUERIES.values())
 def test_query_runs_on_empty_tables(query, result):
