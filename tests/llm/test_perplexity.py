@@ -51,7 +51,7 @@ def test_perplexity_equals_the_definition(spark, settings, monkeypatch):
             definition = KneserNey(training[model], settings.order, settings.min_count)
             assert scores[doc_id] == pytest.approx(definition.perplexity(text), rel=1e-5)
         else:
-            assert scores[doc_id] is None
+            assert doc_id not in scores
 
 
 def test_trusted_documents_and_their_copies_score_like_unseen_ones(spark):

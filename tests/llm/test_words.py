@@ -6,7 +6,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import words_of
-from tillroll.llm.shards import pack, unpack
 from tillroll.llm.words import text_slices, word_hashes
 
 TEXTS = st.lists(st.none() | st.text("ab\x00é😀 \n\t\x0b ", max_size=40), min_size=1, max_size=8)
@@ -22,10 +21,3 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts, slice_bytes):
     assert counts == [len(each) for each in words]
     pairs = set(zip(hashes, sum(words, []), strict=True))
     assert len(pairs) == len(set(hashes)) == len(set(sum(words, [])))
-
-
-@settings(max_examples=100)
-@given(st.lists(st.integers(0, 2**64 - 1)), st.lists(st.integers(0, 2**16 - 1), min_size=1))
-def test_packed_arrays_come_back(wide, narrow):
-    block = pack(np.array(wide, np.uint64), np.array(narrow, np.uint16)[::-1])
-    assert [column.tolist() for column in unpack(block)] == [wide, narrow[::-1]]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.cuckoo import SHARD_BYTES, SHARD_CAPACITY, CuckooFilter
 from tillroll.llm.documents import broadcast_if_small, distinct_documents, having_ids
 from tillroll.llm.expressions import literal_rows, or_empty
-from tillroll.llm.shards import ask_shards
+from tillroll.llm.shards import ShardJoin
 from tillroll.llm.words import ranges, runs, text_slices
 from tillroll.operators.joins import sum_by
 from tillroll.scratch import materialize
@@ -187,14 +187,10 @@ class LineIndex:
 
     def _probe_at_shards(self, texts: DataFrame) -> DataFrame:
         lines = texts.select("doc_id", "text").mapInArrow(_keyed_lines, _LINES)
-        return ask_shards(
-            lines.withColumn("shard", self._shard()),
-            self.filters,
-            self.shard_count,
-            spread_by=F.col("doc_id"),
-            load=CuckooFilter,
-            answer=_found,
-            schema=_LINES,
+        lines = materialize(lines.withColumn("shard", self._shard()))
+        join = ShardJoin(self.filters, self.shard_count, lines.withColumn("size", F.lit(1)))
+        return join.ask(
+            lines, spread_by=F.col("doc_id"), load=CuckooFilter, answer=_found, schema=_LINES
         )
 
 

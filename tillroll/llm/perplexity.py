@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 from math import ceil
 
 import numpy as np
@@ -14,10 +15,9 @@ from tillroll.llm.documents import broadcast_if_small, distinct_documents, havin
 from tillroll.llm.expressions import or_empty
 from tillroll.llm.kneser_ney import ngram_weights
 from tillroll.llm.ngram_counts import count_ngrams, gram_hashes, ngrams_of, word_columns
-from tillroll.llm.shards import ask_shards, gaps, pack, unpack
+from tillroll.llm.shards import ShardJoin, gaps, pack, unpack
 from tillroll.llm.words import runs, text_slices
 from tillroll.llm.workspace import union_all, workspace
-from tillroll.operators.joins import sum_by
 from tillroll.scratch import materialize
 
 # A request is one 64-bit number: an n-gram's key, then the place of its document in a slice.
@@ -26,6 +26,7 @@ _KEY_BITS, _PLACE_BITS = 48, 16
 _WEIGHT_UNIT = 2.0**-20
 _ENTRIES_PER_SHARD = 1 << 20
 _MIN_SHARDS = 64
+_FORECAST_SHARE = 0.01
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 _LOG_BIN_WIDTH = 0.002
 
@@ -69,41 +70,44 @@ class NgramModels:
             shard_count = max(_MIN_SHARDS, ceil(weights.count() / _ENTRIES_PER_SHARD))
             shards = (
                 weights.withColumn("model", F.xxhash64("model"))
-                .mapInArrow(partial(_weight_blocks, shard_count), "shard int, block binary")
+                .mapInArrow(partial(_keyed_weights, shard_count), "shard int, key long, weight int")
                 .groupBy("shard")
                 .applyInArrow(_sorted_shard, "shard int, content binary")
             )
             return cls(materialize(shards), shard_count, settings)
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """``doc_id`` and ``perplexity`` of each ``text`` under its ``model``; null without one.
+        """``doc_id`` and ``perplexity`` of each ``text`` whose ``model`` exists.
 
         The end of a text counts as one more word. Each n-gram goes to its shard once per
-        document, and a shard returns one partial sum per document.
+        document, and a shard returns one partial sum per document that it has weights for.
         """
-        order, passes = self.settings.order, self.settings.passes
+        passes = self.settings.passes
         seeded = texts.select("doc_id", "text", F.xxhash64("model").alias("model"))
-        words = (F.col("lookups") - order) / (order + 1)
-        perplexity = F.exp(-F.nullif("weight", F.lit(0)) * _WEIGHT_UNIT / words)
+        to_blocks = partial(_request_blocks, self.settings.order, self.shard_count)
+
+        def requests(rows: DataFrame) -> DataFrame:
+            return rows.mapInArrow(to_blocks, "shard int, block binary")
+
+        # The forecast only decides how many copies of a shard there are; it changes no score.
+        forecast = requests(seeded.sample(_FORECAST_SHARE, seed=0))
+        demand = forecast.select("shard", F.length("block").alias("size"))
+        join = ShardJoin(self.shards, self.shard_count, demand)
 
         def sums(turn: int) -> DataFrame:
-            requests = seeded.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn).mapInArrow(
-                partial(_request_blocks, order, self.shard_count), "shard int, block binary"
-            )
-            answers = ask_shards(
-                requests,
-                self.shards,
-                self.shard_count,
+            answers = join.ask(
+                requests(seeded.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn)),
                 spread_by=F.spark_partition_id(),
                 load=_load_shard,
                 answer=_partial_sums,
-                schema="doc_id long, weight long, lookups long",
+                schema="doc_id long, weight long, repeats long",
             )
-            return sum_by(answers, ["doc_id"], ["weight", "lookups"])
+            # Nothing is repeated as often as the empty n-gram, which precedes every word.
+            cross_entropy = -F.sum("weight") * _WEIGHT_UNIT / F.max("repeats")
+            return answers.groupBy("doc_id").agg(F.exp(cross_entropy).alias("perplexity"))
 
         with workspace(texts.sparkSession) as store:
-            totals = union_all(store(sums(turn)) for turn in range(passes))
-            return materialize(totals.select("doc_id", perplexity.alias("perplexity")))
+            return materialize(union_all(store(sums(turn)) for turn in range(passes)))
 
 
 def held_out_perplexity(
@@ -123,7 +127,7 @@ def held_out_perplexity(
     scores = NgramModels.train(training, settings).score(
         texts.withColumn("model", F.xxhash64(*language, 1 - half))
     )
-    return texts.select("doc_id", "lang").join(scores, "doc_id")
+    return texts.select("doc_id", "lang").join(scores, "doc_id", "left")
 
 
 def with_language_quantiles(
@@ -158,40 +162,34 @@ def _keys(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(_PLACE_BITS)
 
 
-def _shard_runs(keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, slice]]:
-    """Cut sorted keys by shard. Each shard owns an equal range of keys."""
-    shards = keys // np.uint64((1 << _KEY_BITS) // shard_count + 1)
-    return ((int(shards[start]), slice(start, end)) for start, end in runs(shards))
+def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """Each shard owns an equal range of keys."""
+    return (keys // np.uint64((1 << _KEY_BITS) // shard_count + 1)).astype(np.int32)
 
 
-def _weight_blocks(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keyed_weights(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in runs(batch["length"].to_numpy()):
             rows = batch.slice(start, end - start)
             names = word_columns(rows["length"][0].as_py())
             grams = np.array([rows[name].to_numpy() for name in names], np.int32).view(np.uint32)
             keys = _keys(gram_hashes(grams, rows["model"].to_numpy().view(np.uint64)))
-            by_key = np.argsort(keys)
-            keys = keys[by_key]
-            weights = np.rint(rows["weight"].to_numpy()[by_key] / _WEIGHT_UNIT).astype(np.int32)
-            blocks = [
-                {"shard": shard, "block": pack(gaps(keys[part]), weights[part])}
-                for shard, part in _shard_runs(keys, shard_count)
-            ]
-            yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
-
-
-def _sorted_shard(blocks: pa.Table) -> pa.Table:
-    parts = [_load_shard(block) for block in blocks["block"].to_pylist()]
-    keys, weights = map(np.concatenate, zip(*parts, strict=True))
-    keys, codes = np.unique(keys, return_inverse=True)
-    content = pack(gaps(keys), np.bincount(codes, weights).astype(np.int32))
-    return pa.table({"shard": blocks["shard"][:1], "content": [content]})
-
-
-def _load_shard(content: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if content is None:
-        return np.zeros(1, np.uint64), np.zeros(1, np.int32)
+            yield pa.record_batch(
+                {
+                    "shard": _shard_of(keys, shard_count),
+                    "key": keys.view(np.int64),
+                    "weight": np.rint(rows["weight"].to_numpy() / _WEIGHT_UNIT).astype(np.int32),
+                }
+            )
+
+
+def _sorted_shard(rows: pa.Table) -> pa.Table:
+    keys, codes = np.unique(rows["key"].to_numpy(), return_inverse=True)
+    content = pack(gaps(keys), np.bincount(codes, rows["weight"].to_numpy()).astype(np.int32))
+    return pa.table({"shard": rows["shard"][:1], "content": [content]})
+
+
+def _load_shard(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     key_gaps, weights = unpack(content)
     return np.cumsum(key_gaps), weights.view(np.int32)
 
@@ -204,12 +202,12 @@ def _request_blocks(
     for rows in text_slices(short_batches):
         requests, repeats = np.unique(_requests(rows, order), return_counts=True)
         keys, places = _keys(requests), requests.astype(np.uint16)
-        doc_ids, blocks = rows["doc_id"].to_numpy(), []
-        for shard, part in _shard_runs(keys, shard_count):
+        doc_ids, shards, blocks = rows["doc_id"].to_numpy(), _shard_of(keys, shard_count), []
+        for part in starmap(slice, runs(shards)):
             asking = np.bincount(places[part], minlength=len(rows)) > 0
             askers = (np.cumsum(asking) - 1).astype(np.uint16)[places[part]]
             block = pack(gaps(keys[part]), askers, repeats[part].astype(np.uint32), doc_ids[asking])
-            blocks.append({"shard": shard, "block": block})
+            blocks.append({"shard": shards[part.start], "block": block})
         yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
@@ -237,11 +235,10 @@ def _partial_sums(
         key_gaps, askers, repeats, doc_ids = unpack(block.as_py())
         wanted = np.cumsum(key_gaps)
         found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        gains = np.where(keys[found] == wanted, weights[found], 0) * repeats.astype(np.int64)
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids.view(np.int64),
-                "weight": np.bincount(askers, gains).astype(np.int64),
-                "lookups": np.bincount(askers, repeats).astype(np.int64),
-            }
-        )
+        hits = np.flatnonzero(keys[found] == wanted)
+        askers, repeats = askers[hits].astype(np.int64), repeats[hits].astype(np.int64)
+        sums, most = np.zeros((2, len(doc_ids)), np.int64)
+        np.add.at(sums, askers, weights[found[hits]] * repeats)
+        np.maximum.at(most, askers, repeats)
+        answers = {"doc_id": doc_ids.view(np.int64), "weight": sums, "repeats": most}
+        yield pa.record_batch(answers).filter(most > 0)

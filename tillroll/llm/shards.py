@@ -9,51 +9,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import runs
+from tillroll.operators.joins import sum_by
+from tillroll.scratch import materialize
 from tillroll.session import shuffle_partitions
 
-# A shard gets at least one copy for so many tasks, so that a hot key's requests spread out.
-_TASKS_PER_COPY = 64
-
-
-def ask_shards[Shard](
-    requests: DataFrame,
-    shards: DataFrame,
-    shard_count: int,
-    *,
-    spread_by: Column,
-    load: Callable[..., Shard],
-    answer: Callable[[Shard, pa.RecordBatch], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Join ``requests`` to ``shards`` on ``shard``, and answer them from its binary ``content``.
-
-    Every shard is copied to several tasks, and a hash of ``spread_by`` picks the copy that a
-    request meets. A task loads one shard at a time and streams its requests past it, so
-    memory does not depend on their number. ``load()`` stands in for a shard that is missing.
+
+class ShardJoin:
+    """Joins requests to ``shards``, which are rows of a ``shard`` number and a binary ``content``.
+
+    ``demand`` has rows of a ``shard`` and a ``size`` of the requests expected for it. A shard
+    is copied to as many tasks as its share of the demand fills, so a hot key is spread out,
+    and there are fewer extra copies than tasks.
     """
-    tasks = shuffle_partitions(requests.sparkSession)
-    copies = ceil(tasks / min(shard_count, _TASKS_PER_COPY))
-    asked = requests.withColumn("copy", F.pmod(F.hash(spread_by), F.lit(copies)))
-    offered = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded_number, loaded, empty = None, None, load()
-        for batch in batches:
-            numbers = batch["shard"].to_numpy()
-            is_shard = batch["content"].is_valid().to_numpy(zero_copy_only=False)
-            for start, end in runs(2 * numbers + is_shard):
-                if is_shard[start]:
-                    loaded_number, loaded = numbers[start], load(batch["content"][start].as_py())
-                else:
-                    shard = loaded if numbers[start] == loaded_number else empty
-                    yield from answer(shard, batch.slice(start, end - start))
-
-    return (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .repartitionById(tasks, (F.col("shard") * copies + F.col("copy")).cast("int"))
-        .sortWithinPartitions("shard", F.isnull("content"))
-        .mapInArrow(serve, schema)
-    )
+
+    def __init__(self, shards: DataFrame, shard_count: int, demand: DataFrame):
+        self._tasks = shuffle_partitions(shards.sparkSession)
+        self._stride = ceil(self._tasks / shard_count)
+        sizes = materialize(sum_by(demand, ["shard"], ["size"]))
+        fair_share = (sizes.agg(F.sum("size")).first()[0] or 1) / self._tasks
+        copies = sizes.select("shard", F.ceil(F.col("size") / fair_share).alias("copies"))
+        self._busy = F.broadcast(copies.where("copies > 1"))
+        self._offered = self._with_copy(shards, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+
+    def ask[Shard](
+        self,
+        requests: DataFrame,
+        *,
+        spread_by: Column,
+        load: Callable[[bytes], Shard],
+        answer: Callable[[Shard, pa.RecordBatch], Iterator[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """The answers to all ``requests`` whose ``shard`` exists; ``spread_by`` picks its copy.
+
+        A task loads one shard at a time and streams its requests past it, so memory does not
+        depend on their number.
+        """
+
+        def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loaded_number, loaded = None, None
+            for batch in batches:
+                numbers = batch["shard"].to_numpy()
+                is_shard = batch["content"].is_valid().to_numpy(zero_copy_only=False)
+                for start, end in runs(2 * numbers + is_shard):
+                    if is_shard[start]:
+                        loaded_number = numbers[start]
+                        loaded = load(batch["content"][start].as_py())
+                    elif numbers[start] == loaded_number:
+                        yield from answer(loaded, batch.slice(start, end - start))
+
+        task = (F.col("shard") * self._stride + F.col("copy")).cast("int")
+        return (
+            self._with_copy(requests, lambda copies: F.pmod(F.hash(spread_by), copies))
+            .unionByName(self._offered, allowMissingColumns=True)
+            .repartitionById(self._tasks, task)
+            .sortWithinPartitions("shard", F.isnull("content"))
+            .mapInArrow(serve, schema)
+        )
+
+    def _with_copy(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        copy = choose(F.coalesce("copies", F.lit(1)))
+        return rows.join(self._busy, "shard", "left").withColumn("copy", copy).drop("copies")
 
 
 def pack(*columns: np.ndarray) -> bytes:
