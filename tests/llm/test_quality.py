@@ -66,8 +66,11 @@ def _all_triples_once(symbols: int) -> list[int]:
     return sequence
 
 
-def test_rules_keep_clean_samples_and_reject_junk(spark, sample_dir):
-    rows = by_id(queries.quality_rules(spark, sample_dir), *MEASURES, "base_failed", "kept")
+@pytest.mark.parametrize("tables", [["documents", "labels"], ["documents"]])
+def test_rules_keep_clean_samples_and_reject_junk(spark, sample_dir, tmp_path, tables):
+    for name in tables:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    rows = by_id(queries.quality_rules(spark, str(tmp_path)), *MEASURES, "base_failed", "kept")
     texts = sample_texts(sample_dir)
     expected = {n: (*brute_force.text_measures(t), fails_base_rules(t)) for n, t in texts.items()}
     assert {doc_id: row[:-1] for doc_id, row in rows.items()} == expected

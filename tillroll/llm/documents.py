@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.scratch import materialize
+from tillroll.storage import Folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,6 +23,13 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
+def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The :func:`trusted_ids` of the folder's ``labels``, or None if it has no such table."""
+    if not Folder(spark, data_dir).exists("labels.parquet"):
+        return None
+    return trusted_ids(read_corpus_table(spark, data_dir, "labels"))
+
+
 def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, ``text`` and the other ``columns``, with one row for each id that is not null.
 

@@ -16,13 +16,14 @@ from tillroll.scratch import materialize
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+_MAX_TRUSTED_SYMBOLS_PER_WORD = 0.1
 # A language whose few documents score nearly alike still gets a band of some width.
 _MIN_QUARTILE_RATIO = 1.5
 
 
 def apply_quality_rules(
     docs: DataFrame,
-    trusted: DataFrame,
+    trusted: DataFrame | None = None,
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -36,6 +37,7 @@ def apply_quality_rules(
     of them in repeated phrases. Any other document is ``kept`` if its ``perplexity`` lies from
     ``lower_band`` to ``upper_band``, ends included. The modified Kneser-Ney model is counted
     over all documents whose ``doc_id`` is in ``trusted``, and held in sorted hash arrays.
+    Without ``trusted`` it learns from all that pass the base rules and have few symbols.
 
     The bands come from all documents of the language that pass the base rules, and are
     measured in ratios of their upper to their lower quartile. The upper one lies
@@ -48,10 +50,11 @@ def apply_quality_rules(
     """
     words, perplexity = F.col("n_words"), F.col("perplexity")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    scores = held_out_perplexity(docs, trusted, settings)
-    rows = materialize(
-        text_measures(docs).withColumn("base_failed", base_failed).join(scores, "doc_id")
-    )
+    measures = materialize(text_measures(docs).withColumn("base_failed", base_failed))
+    if trusted is None:
+        few_symbols = F.col("n_symbols") <= _MAX_TRUSTED_SYMBOLS_PER_WORD * words
+        trusted = measures.where(~F.col("base_failed") & few_symbols)
+    rows = materialize(measures.join(held_out_perplexity(docs, trusted, settings), "doc_id"))
     shares = {"lowest": lowest_share, "q1": 0.25, "q3": 0.75}
     ratio = F.greatest(F.col("q3") / F.col("q1"), F.lit(_MIN_QUARTILE_RATIO))
     lower, upper = F.col("lowest") / ratio, F.col("q3") * F.pow(ratio, upper_fence)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.chat import format_chats, read_turns, text_under_loss
-from tillroll.llm.documents import read_corpus_table, trusted_ids
+from tillroll.llm.documents import read_corpus_table, read_trusted_ids, trusted_ids
 from tillroll.llm.fingerprints import fingerprint_documents
 from tillroll.llm.licence_scan import find_licences
 from tillroll.llm.line_dedup import drop_repeated_lines
@@ -82,8 +82,7 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, its language's perplexity band, and whether it is kept."""
-    trusted = trusted_ids(read_corpus_table(spark, sf_dir, "labels"))
-    return apply_quality_rules(read_corpus_table(spark, sf_dir), trusted)
+    return apply_quality_rules(read_corpus_table(spark, sf_dir), read_trusted_ids(spark, sf_dir))
 
 
 def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
