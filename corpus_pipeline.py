@@ -15,7 +15,7 @@ from tillroll.llm.documents import (
     distinct_documents,
     having_ids,
     read_corpus_table,
-    trusted_ids,
+    read_trusted_ids,
 )
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.mixing import cyclic_weights, mix_sources
@@ -26,9 +26,8 @@ from tillroll.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject. The folder's ``labels`` say which text to trust."""
-    trusted = trusted_ids(read_corpus_table(spark, sf_dir, "labels"))
-    return _kept(docs, apply_quality_rules(docs, trusted))
+    """Drop what the quality rules reject. The folder's ``labels``, if any, say what to trust."""
+    return _kept(docs, apply_quality_rules(docs, read_trusted_ids(spark, sf_dir)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
