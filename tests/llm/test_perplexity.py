@@ -31,7 +31,7 @@ def test_the_definition_is_a_distribution(min_count):
 
 @pytest.mark.parametrize(
     "settings",
-    [ModelSettings(2, 2, 1), ModelSettings(3, 1, 1), ModelSettings(), ModelSettings(4, 2, 2)],
+    [ModelSettings(2, 2, 1, 7), ModelSettings(3, 1, 1), ModelSettings(), ModelSettings(4, 2, 2)],
 )
 def test_perplexity_equals_the_definition(spark, settings, monkeypatch):
     monkeypatch.setattr(ngram_counts, "_MERGE_ROWS", 300)

@@ -8,6 +8,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ _WEIGHT_UNIT = 2.0**-20
 _ENTRIES_PER_SHARD = 1 << 20
 _MIN_SHARDS = 64
 _FORECAST_SHARE = 0.01
+_FILTER_BYTES_PER_ENTRY = 2
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 _LOG_BIN_WIDTH = 0.002
 
@@ -37,16 +39,18 @@ class ModelSettings:
 
     ``min_count`` is the usual count cutoff: a rarer n-gram of several words is counted, but
     its share goes to the backoff. ``passes`` only trades scans for disk: texts are read that
-    many times, and one such part of the n-gram shuffle exists at a time.
+    many times, and one such part of the n-gram shuffle exists at a time. ``max_filter_bytes``
+    bounds the filter that every task gets; a larger model lets more vain requests through it.
     """
 
     order: int = 3
     min_count: int = 3
     passes: int = 4
+    max_filter_bytes: int = 32 << 20
 
     def __post_init__(self):
-        if self.order < 2 or self.min_count < 1 or self.passes < 1:
-            raise ValueError("order must be at least 2, and min_count and passes at least 1")
+        if self.order < 2 or min(self.min_count, self.passes, self.max_filter_bytes) < 1:
+            raise ValueError("order must be at least 2, and the other settings at least 1")
 
 
 @dataclass(frozen=True)
@@ -54,11 +58,13 @@ class NgramModels:
     """Any number of models in shards, each a sorted array of n-gram hashes and their weights.
 
     Hashes have 48 bits, so of a model with a billion entries, one lookup in 280,000 that
-    should miss finds a stranger's weight.
+    should miss finds a stranger's weight. The ``occupied`` filter has a bit for each equal range
+    of hashes; an n-gram whose bit is clear is in no shard, so it need not be sent to one.
     """
 
     shards: DataFrame
     shard_count: int
+    occupied: Broadcast
     settings: ModelSettings
 
     @classmethod
@@ -67,14 +73,17 @@ class NgramModels:
         with workspace(texts.sparkSession) as store:
             counts = count_ngrams(texts, settings.order, settings.min_count, settings.passes, store)
             weights = ngram_weights(counts, settings.order, store)
-            shard_count = max(_MIN_SHARDS, ceil(weights.count() / _ENTRIES_PER_SHARD))
-            shards = (
+            entries = weights.count()
+            shard_count = max(_MIN_SHARDS, ceil(entries / _ENTRIES_PER_SHARD))
+            shards = materialize(
                 weights.withColumn("model", F.xxhash64("model"))
                 .mapInArrow(partial(_keyed_weights, shard_count), "shard int, key long, weight int")
                 .groupBy("shard")
                 .applyInArrow(_sorted_shard, "shard int, content binary")
             )
-            return cls(materialize(shards), shard_count, settings)
+        filter_bytes = min(entries * _FILTER_BYTES_PER_ENTRY + 1, settings.max_filter_bytes)
+        occupied = texts.sparkSession.sparkContext.broadcast(_occupied(shards, filter_bytes))
+        return cls(shards, shard_count, occupied, settings)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``doc_id`` and ``perplexity`` of each ``text`` whose ``model`` exists.
@@ -84,7 +93,7 @@ class NgramModels:
         """
         passes = self.settings.passes
         seeded = texts.select("doc_id", "text", F.xxhash64("model").alias("model"))
-        to_blocks = partial(_request_blocks, self.settings.order, self.shard_count)
+        to_blocks = partial(_request_blocks, self.settings.order, self.shard_count, self.occupied)
 
         def requests(rows: DataFrame) -> DataFrame:
             return rows.mapInArrow(to_blocks, "shard int, block binary")
@@ -162,9 +171,9 @@ def _keys(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(_PLACE_BITS)
 
 
-def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
-    """Each shard owns an equal range of keys."""
-    return (keys // np.uint64((1 << _KEY_BITS) // shard_count + 1)).astype(np.int32)
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of so many equal ranges each key lies in. A shard owns one, as does a filter's bit."""
+    return keys.view(np.int64) // ((1 << _KEY_BITS) // ranges + 1)
 
 
 def _keyed_weights(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +185,7 @@ def _keyed_weights(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Itera
             keys = _keys(gram_hashes(grams, rows["model"].to_numpy().view(np.uint64)))
             yield pa.record_batch(
                 {
-                    "shard": _shard_of(keys, shard_count),
+                    "shard": _range_of(keys, shard_count).astype(np.int32),
                     "key": keys.view(np.int64),
                     "weight": np.rint(rows["weight"].to_numpy() / _WEIGHT_UNIT).astype(np.int32),
                 }
@@ -194,15 +203,32 @@ def _load_shard(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(key_gaps), weights.view(np.int32)
 
 
+def _occupied(shards: DataFrame, size: int) -> np.ndarray:
+    """A filter of ``size`` bytes. Each shard fills its own stretch, so no more is collected."""
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in batches for content in batch["content"]):
+            bits = _range_of(_load_shard(content.as_py())[0], 8 * size)
+            start = bits[0] // 8
+            stretch = np.zeros(bits[-1] // 8 - start + 1, np.uint8)
+            np.bitwise_or.at(stretch, bits // 8 - start, (1 << bits % 8).astype(np.uint8))
+            yield pa.record_batch({"start": [start], "stretch": [stretch.tobytes()]})
+
+    occupied = np.zeros(size, np.uint8)
+    for start, stretch in shards.mapInArrow(stretches, "start long, stretch binary").collect():
+        occupied[start : start + len(stretch)] |= np.frombuffer(stretch, np.uint8)
+    return occupied
+
+
 def _request_blocks(
-    order: int, shard_count: int, batches: Iterator[pa.RecordBatch]
+    order: int, shard_count: int, occupied: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     most = 1 << _PLACE_BITS
     short_batches = (b.slice(start, most) for b in batches for start in range(0, len(b), most))
     for rows in text_slices(short_batches):
-        requests, repeats = np.unique(_requests(rows, order), return_counts=True)
+        requests, repeats = np.unique(_requests(rows, order, occupied.value), return_counts=True)
         keys, places = _keys(requests), requests.astype(np.uint16)
-        doc_ids, shards, blocks = rows["doc_id"].to_numpy(), _shard_of(keys, shard_count), []
+        doc_ids, shards, blocks = rows["doc_id"].to_numpy(), _range_of(keys, shard_count), []
         for part in starmap(slice, runs(shards)):
             asking = np.bincount(places[part], minlength=len(rows)) > 0
             askers = (np.cumsum(asking) - 1).astype(np.uint16)[places[part]]
@@ -211,8 +237,8 @@ def _request_blocks(
         yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _requests(rows: pa.RecordBatch, order: int) -> np.ndarray:
-    """A request for every n-gram of every length, the empty one before each word included."""
+def _requests(rows: pa.RecordBatch, order: int, occupied: np.ndarray) -> np.ndarray:
+    """A request for every n-gram that may be listed, the empty one before each word included."""
     grams, sizes = ngrams_of(rows["text"], order, from_begin=True)
     places = np.repeat(np.arange(len(rows), dtype=np.uint64), sizes)
     hashes = np.repeat(rows["model"].to_numpy().view(np.uint64), sizes)
@@ -220,11 +246,15 @@ def _requests(rows: pa.RecordBatch, order: int) -> np.ndarray:
     def requests() -> np.ndarray:
         return _keys(hashes) << np.uint64(_PLACE_BITS) | places
 
+    def may_be_listed(requests: np.ndarray) -> np.ndarray:
+        bits = _range_of(_keys(requests), 8 * len(occupied))
+        return occupied[bits >> 3] >> (bits & 7) & 1 == 1
+
     by_length = [np.delete(requests(), np.cumsum(sizes) - sizes)]
     for back in range(order):
         hashes = gram_hashes(grams[back : back + 1], hashes)
         by_length.append(requests())
-    return np.concatenate(by_length)
+    return np.concatenate([each[may_be_listed(each)] for each in by_length])
 
 
 def _partial_sums(
