@@ -62,6 +62,7 @@ class NgramModels:
     of hashes; an n-gram whose bit is clear is in no shard, so it need not be sent to one.
     """
 
+    names: DataFrame
     shards: DataFrame
     shard_count: int
     occupied: Broadcast
@@ -73,6 +74,7 @@ class NgramModels:
         with workspace(texts.sparkSession) as store:
             counts = count_ngrams(texts, settings.order, settings.min_count, settings.passes, store)
             weights = ngram_weights(counts, settings.order, store)
+            names = materialize(weights.where("length = 0").select("model"))
             entries = weights.count()
             shard_count = max(_MIN_SHARDS, ceil(entries / _ENTRIES_PER_SHARD))
             shards = materialize(
@@ -83,7 +85,7 @@ class NgramModels:
             )
         filter_bytes = min(entries * _FILTER_BYTES_PER_ENTRY + 1, settings.max_filter_bytes)
         occupied = texts.sparkSession.sparkContext.broadcast(_occupied(shards, filter_bytes))
-        return cls(shards, shard_count, occupied, settings)
+        return cls(names, shards, shard_count, occupied, settings)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``doc_id`` and ``perplexity`` of each ``text`` whose ``model`` exists.
@@ -92,7 +94,8 @@ class NgramModels:
         document, and a shard returns one partial sum per document that it has weights for.
         """
         passes = self.settings.passes
-        seeded = texts.select("doc_id", "text", F.xxhash64("model").alias("model"))
+        modelled = texts.join(broadcast_if_small(self.names), "model", "semi")
+        seeded = modelled.select("doc_id", "text", F.xxhash64("model").alias("model"))
         to_blocks = partial(_request_blocks, self.settings.order, self.shard_count, self.occupied)
 
         def requests(rows: DataFrame) -> DataFrame:
