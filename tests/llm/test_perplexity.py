@@ -33,8 +33,7 @@ def test_the_definition_is_a_distribution(min_count):
     "settings",
     [ModelSettings(2, 2, 1, 7), ModelSettings(3, 1, 1), ModelSettings(), ModelSettings(4, 2, 2)],
 )
-def test_perplexity_equals_the_definition(spark, settings, monkeypatch):
-    monkeypatch.setattr(ngram_counts, "_MERGE_ROWS", 300)
+def test_perplexity_equals_the_definition(spark, settings):
     rich, poor = Prose(2, vocabulary=900), Prose(3, vocabulary=12)
     training = {
         5: [rich.text(length % 90) for length in range(150)],
@@ -54,6 +53,11 @@ def test_perplexity_equals_the_definition(spark, settings, monkeypatch):
             assert doc_id not in scores
 
 
+def test_a_shard_that_is_merged_in_steps_has_the_same_counts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_MERGE_ROWS", 300)
+    test_perplexity_equals_the_definition(spark, ModelSettings(passes=1))
+
+
 def test_trusted_documents_and_their_copies_score_like_unseen_ones(spark):
     prose = Prose(4)
     texts = [prose.text(200) for _ in range(200)]
