@@ -14,7 +14,7 @@ confirms them on the full sets, and returns no more links than it has documents.
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import distinct_documents, having_ids
@@ -75,21 +75,24 @@ def near_duplicate_groups(
 def _prefixes(sets: DataFrame, min_collisions: int, store: Store) -> DataFrame:
     """The rarest shared ``postings`` of each document that shares enough of them.
 
-    A document is the more ``typical`` the longer all its lists are together.
+    A document is the more ``typical`` the longer all its lists are together. Its longest list
+    is its ``hub``, which most of its near copies have too.
     """
     posting = F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col").bitwiseAND(0xFFFFFFFF)
     postings = sets.select("doc_id", "n_shingles", F.posexplode("signature")).select(
         "doc_id", "n_shingles", posting.alias("posting")
     )
     lengths = store(postings.groupBy("posting").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "posting")))["posting"]
-    prefix_length = F.size("postings") - min_collisions + 1
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "posting")))
+    prefix_length = F.size("shared") - min_collisions + 1
     return (
         postings.join(lengths, "posting")
         .groupBy("doc_id", "n_shingles")
-        .agg(rarest_first.alias("postings"), F.sum("count").alias("typical"))
+        .agg(rarest_first.alias("shared"), F.sum("count").alias("typical"))
         .where(prefix_length > 0)
-        .withColumn("postings", F.slice("postings", 1, prefix_length))
+        .withColumn("postings", F.slice("shared.posting", 1, prefix_length))
+        .withColumn("hub", F.array_max("shared"))
+        .drop("shared")
     )
 
 
@@ -109,7 +112,7 @@ class _Linker:
         lists = self._lists_with_leaders(prefixes)
         labels = self._label_around_leaders(lists)
         chained = labels.join(labels.select(F.col("label").alias("doc_id")).distinct(), "doc_id")
-        links = self._link_the_rest(lists, labels).union(chained)
+        links = self._link_the_rest(lists, labels, prefixes.select("doc_id", "hub")).union(chained)
         merged = connected_components(links.toDF("a", "b")).toDF("label", "component")
         members = self._store(
             labels.join(merged, "label", "left").select(
@@ -140,7 +143,7 @@ class _Linker:
             )
         )
 
-    def _link_the_rest(self, lists: DataFrame, labels: DataFrame) -> DataFrame:
+    def _link_the_rest(self, lists: DataFrame, labels: DataFrame, hubs: DataFrame) -> DataFrame:
         """Links between labels. Of two labels in a list, at least one strays from its leader's."""
         entries = self._store(
             lists.withColumn("leader_id", F.col("leader.doc_id"))
@@ -155,7 +158,7 @@ class _Linker:
         anchored = unsettled.groupBy("doc_id", "n_shingles", "label").agg(
             F.max("leader")["doc_id"].alias("anchor"), F.max_by("strays", "leader").alias("apart")
         )
-        members = self._in_blocks(anchored, ["anchor", "apart"])
+        members = self._pooled(self._in_blocks(anchored.join(hubs, "doc_id"), ["anchor", "apart"]))
         listed = self._store(
             unsettled.join(members.select("doc_id", "block"), "doc_id")
             .groupBy("posting", "block")
@@ -174,11 +177,23 @@ class _Linker:
     def _in_blocks(self, members: DataFrame, family: list[str]) -> DataFrame:
         """Add a ``block``: the members' ``family``, salted into as many parts as it needs."""
         members = self._store(members)
-        weight = F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT)))
-        sizes = members.groupBy(*family).agg(F.ceil(weight / self._block_shingles).alias("parts"))
+        sizes = members.groupBy(*family).agg(F.ceil(self._fill()).alias("parts"))
         block = F.xxhash64(*family, F.pmod(F.xxhash64("doc_id"), "parts"))
         return members.join(self._store(sizes), family).withColumn("block", block)
 
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """Merge each hub's half-empty blocks, as a document is sent once per block it meets."""
+        blocks = members.groupBy("block").agg(F.max("hub").alias("hub"), self._fill().alias("fill"))
+        small = self._store(blocks.where("fill < 0.5"))
+        pools = self._store(small.groupBy("hub").agg(F.ceil(F.sum("fill")).alias("pools")))
+        pool = F.xxhash64("hub", F.pmod("block", "pools")).alias("pool")
+        pooled = members.join(small.join(pools, "hub").select("block", pool), "block", "left")
+        return self._store(pooled.withColumn("block", F.coalesce("pool", "block")))
+
+    def _fill(self) -> Column:
+        """How many blocks a group of members fills."""
+        return F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / self._block_shingles
+
     def _link(self, seats: DataFrame, tile: list[str]) -> DataFrame:
         similarity, min_collisions = self._similarity, self._similarity.min_collisions()
 
