@@ -15,6 +15,7 @@ from tillroll.llm.documents import broadcast_if_small, distinct_documents, havin
 from tillroll.llm.expressions import literal_rows, or_empty
 from tillroll.llm.shards import ShardJoin
 from tillroll.llm.words import ranges, runs, text_slices
+from tillroll.llm.workspace import small_batches
 from tillroll.operators.joins import sum_by
 from tillroll.scratch import materialize
 
@@ -73,7 +74,8 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count the lines of ``docs``. A document that is known already is replaced."""
         texts = distinct_documents(docs)
-        references = materialize(texts.mapInArrow(_references, _TABLES["references"]))
+        with small_batches(docs.sparkSession):
+            references = materialize(texts.mapInArrow(_references, _TABLES["references"]))
         return self._changed(texts, references)
 
     def delete(self, ids: DataFrame) -> "LineIndex":
@@ -93,10 +95,10 @@ class LineIndex:
         keys travel to the shards. The result is the same.
         """
         texts = distinct_documents(docs, *columns)
-        if self.shard_count * SHARD_BYTES <= max_broadcast_bytes:
-            suspects = materialize(self._probe_in_place(texts))
-        else:
-            suspects = materialize(self._probe_at_shards(texts))
+        fits = self.shard_count * SHARD_BYTES <= max_broadcast_bytes
+        probe = self._probe_in_place if fits else self._probe_at_shards
+        with small_batches(docs.sparkSession):
+            suspects = materialize(probe(texts))
         asked = broadcast_if_small(materialize(suspects.select(*_KEY).distinct()))
         confirmed = materialize(self._repeated(self.counts.join(asked, _KEY, "semi")))
         dropped = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.documents import distinct_documents
 from tillroll.llm.perplexity import ModelSettings, held_out_perplexity, with_language_quantiles
 from tillroll.llm.words import is_blank, mix, text_bytes, text_slices, window_hashes, word_hashes
+from tillroll.llm.workspace import small_batches
 from tillroll.scratch import materialize
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -50,7 +51,8 @@ def apply_quality_rules(
     """
     words, perplexity = F.col("n_words"), F.col("perplexity")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    measures = materialize(text_measures(docs).withColumn("base_failed", base_failed))
+    with small_batches(docs.sparkSession):
+        measures = materialize(text_measures(docs).withColumn("base_failed", base_failed))
     if trusted is None:
         few_symbols = F.col("n_symbols") <= _MAX_TRUSTED_SYMBOLS_PER_WORD * words
         trusted = measures.where(~F.col("base_failed") & few_symbols)

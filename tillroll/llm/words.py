@@ -11,6 +11,8 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about ``size`` bytes of ``text``, nulls emptied."""
+    # A worker serves many jobs, and would otherwise keep the memory of the hungriest.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         texts = batch["text"].fill_null("").cast(pa.large_string())
         filled = batch.set_column(batch.schema.get_field_index("text"), "text", texts)

@@ -1,7 +1,7 @@
 """Intermediate tables that are needed only until an operator has stored its result."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from itertools import count
 
@@ -15,6 +15,12 @@ Store = Callable[[DataFrame], DataFrame]
 
 # A step's rows are in the shared folder once it ends, so nothing needs its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send texts to Python in small batches. Each is held several times outside the JVM's heap."""
+    return overridden(spark, _SMALL_BATCHES)
 
 
 @contextmanager
@@ -28,7 +34,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
-        with overridden(spark, _RELEASE_SHUFFLES):
+        with overridden(spark, _RELEASE_SHUFFLES), small_batches(spark):
             yield store
     finally:
         folder.remove()
