@@ -135,6 +135,27 @@ def test_payments_with_equal_or_earlier_times_are_not_lost(spark, tmp_path):
     assert len(rental_tables.category_revenue_table(spark, str(tmp_path)).steps()) == 4
 
 
+def test_late_rentals_and_changed_categories_reach_the_months_of_their_payments(spark, tmp_path):
+    may, june, far_id = datetime(2022, 5, 9), datetime(2022, 6, 9), 10**9
+    rows = [(1, 1, 1, 1, Decimal(1), may, may), (2, 1, 1, far_id, Decimal(1), june, june)]
+
+    def refresh(rental_ids, category_id):
+        totals = rental_tables.refresh_category_revenue(
+            frame(spark, "payment", rows),
+            frame(spark, "rental", [(rental_id, None, 1) for rental_id in rental_ids]),
+            frame(spark, "inventory", [(1, 1)]),
+            frame(spark, "film_category", [(1, category_id)]),
+            frame(spark, "category", [(1, "Heist"), (2, "Noir")]),
+            str(tmp_path),
+        )
+        steps = rental_tables.category_revenue_table(spark, str(tmp_path)).steps()
+        return sorted((r.month_start.month, r.category_name) for r in totals.collect()), len(steps)
+
+    assert refresh([1], 1) == ([(5, "Heist")], 2)
+    assert refresh([1, far_id], 1) == ([(5, "Heist"), (6, "Heist")], 3)
+    assert refresh([1, far_id], 2) == ([(5, "Noir"), (6, "Noir")], 5)
+
+
 def test_rental_facts_follow_corrected_dates_without_doubling(spark, empty_dir, tmp_path):
     names = ("inventory", "film", "film_category", "category", "payment")
     others = read_tables(spark, empty_dir, *names)

@@ -1,5 +1,7 @@
 """Published tables of the rental business: the rental facts and monthly category revenue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ _FACTS_SCHEMA = (
 _REVENUE_SCHEMA = (
     "step_month date, month_start date, category_id bigint, payments bigint, revenue decimal(28,2)"
 )
+_ID_RANGE_BITS = 16
 
 
 def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -80,8 +83,9 @@ def refresh_category_revenue(
 
     There is one step per calendar month of ``last_update``; a late payment changes the month
     in which it was made. A step is redone whenever its month's payments differ from those it
-    last saw, whatever their times. So ``payment`` must hold whole months; a month that it
-    lacks stays as it is. The joins run once for all outstanding steps.
+    last saw, whatever their times, or when their rentals, the copies or the category links do.
+    So ``payment`` must hold whole months; a month that it lacks stays as it is. The joins run
+    once for all outstanding steps.
     """
     table = category_revenue_table(payment.sparkSession, required_folder("table_dir", table_dir))
     due = payment.where(F.isnotnull("payment_date")).withColumns(
@@ -91,12 +95,11 @@ def refresh_category_revenue(
         }
     )
     months, loaded = ["step_month", "month_start"], table.latest_digests()
-    digest = rows_digest("payment_id", "rental_id", "amount", "month_start")
-    digests = dict(sorted(due.groupBy("step_month").agg(digest).collect()))
+    labels = known_categories(film_category, category).drop("category_name")
+    digests = _step_digests(due, rental, inventory, labels)
     outstanding = [month for month in digests if loaded.get(str(month)) != digests[month]]
     due = due.where(F.col("step_month").isin(outstanding))
     payments = distinct_payments(due, "rental_id", "amount", *months)
-    labels = known_categories(film_category, category).drop("category_name")
     totals = materialize(revenue_per_label(payments, rental, inventory, labels, by=months))
     for month in outstanding:
         in_step = F.col("step_month") == month
@@ -108,3 +111,27 @@ def refresh_category_revenue(
             "month_start", "category_id", "name AS category_name", "payments", "double(revenue)"
         )
     )
+
+
+def _step_digests(
+    payments: DataFrame, rental: DataFrame, inventory: DataFrame, labels: DataFrame
+) -> dict[date, str]:
+    """For each ``step_month`` in order, a digest of all that its totals depend on.
+
+    Payments meet rentals only as digests of ranges of ``rental_id``. That takes no large join,
+    and new rentals leave the months alone that pay for none in their range.
+    """
+    id_range = F.shiftright("rental_id", _ID_RANGE_BITS).alias("id_range")
+    paid = payments.groupBy("step_month", id_range).agg(
+        rows_digest("payment_id", "rental_id", "amount", "month_start").alias("paid")
+    )
+    rented = rental.groupBy(id_range).agg(rows_digest("rental_id", "inventory_id").alias("rented"))
+    copies = inventory.agg(rows_digest("inventory_id", "film_id")).first()[0]
+    links = labels.agg(rows_digest("film_id", "category_id")).first()[0]
+    digests = (
+        paid.join(rented, "id_range", "left")
+        .withColumn("stock", F.lit(copies + links))
+        .groupBy("step_month")
+        .agg(rows_digest("paid", "rented", "stock"))
+    )
+    return dict(sorted(digests.collect()))
