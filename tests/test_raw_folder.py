@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -52,6 +53,19 @@ def test_a_refused_write_ends_only_its_own_run_and_leaves_nothing_behind(spark,
     assert_same_rows(listed, [(str(path),) for path in tmp_path.glob("feed_id=*/*")])
 
 
+def test_a_task_that_is_lost_half_way_leaves_no_drafts(spark, tmp_path):
+    def dying_storage(files, path, page):
+        plain_storage(files, path, page)
+        if page["page"] == 5 and not TaskContext.get().attemptNumber():
+            raise RuntimeError("the task is lost")
+
+    runs = replies(spark, run_rows(1, *[NEW] * 9, END))
+    report = raw_pages.load_raw_pages(runs, DAY, str(tmp_path), dying_storage)
+    assert_same_rows(report.runs.select("outcome", "file_count"), [("success", 9)])
+    stored = sorted(path.name for path in tmp_path.glob("feed_id=1/*"))
+    assert stored == [f"{DAY}_{page}.json" for page in range(1, 10)]
+
+
 def test_real_failures_are_reported_with_the_files_really_written(spark, tmp_path):
     (tmp_path / "feed_id=1").write_text("a file in the place of the folder")
     (tmp_path / f"feed_id=2/{DAY}_2.json/in the way").mkdir(parents=True)

@@ -6,6 +6,7 @@ a repeated task or job only writes the same files again.
 """
 
 import posixpath
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from typing import Any
@@ -35,11 +36,13 @@ def plain_storage(files: FileSystem, path: str, row: Mapping[str, Any]) -> None:
 
 def write_files(rows: DataFrame, folder: str, name: Column, text: Column) -> None:
     """Write each row's ``text`` to the file ``name`` below ``folder``, replacing an earlier one."""
+    job = uuid.uuid4().hex
 
     def write(files: FileSystem, root: str, row: dict) -> None:
-        draft = f"{root}/{_draft_name(row['name'])}"
+        target = f"{root}/{row['name']}"
+        draft = _draft_of(target, job, TaskContext.get().attemptNumber())
         plain_storage(files, draft, row)
-        files.move(draft, f"{root}/{row['name']}")
+        files.move(draft, target)
 
     Folder(rows.sparkSession, folder).make()
     named = rows.select(name.alias("name"), text.cast("binary").alias("content"))
@@ -54,24 +57,29 @@ def write_series(
     ``rows`` also have a ``name`` and a binary ``content``. The result has a row for each series
     with a failure: its ``number`` and the ``failure`` in words. All drafts are written first,
     side by side however long a series is. Those before the failure are then moved into
-    place, and the others removed, so earlier files of those names stay as they were.
+    place, and the others removed, so earlier files of those names stay as they were. The
+    drafts of tasks that were lost half way are removed too.
     """
+    job = uuid.uuid4().hex
 
     def draft(files: FileSystem, root: str, row: dict) -> list[dict]:
-        row["draft"] = _draft_name(row["name"])
+        row["attempt"] = TaskContext.get().attemptNumber()
         try:
-            storage(files, f"{root}/{row['draft']}", row)
+            storage(files, _draft_of(f"{root}/{row['name']}", job, row["attempt"]), row)
         except OSError as error:
             row["failure"] = str(error)
         return [row]
 
     def publish(files: FileSystem, root: str, row: dict) -> list[dict]:
-        draft, target = f"{root}/{row['draft']}", f"{root}/{row['name']}"
+        target = f"{root}/{row['name']}"
+        *unused, draft = (_draft_of(target, job, n) for n in range(row["attempt"] + 1))
         if row["wanted"]:
             row["failure"] = _move(files, draft, target)
         if not row["wanted"] or row["failure"] is not None:
+            unused.append(draft)
+        for path in unused:
             with suppress(OSError):
-                files.delete_file(draft)
+                files.delete_file(path)
         return [] if row["failure"] is None else [row]
 
     def first_failures(attempts: DataFrame) -> DataFrame:
@@ -79,7 +87,7 @@ def write_series(
         return failed.agg(F.min(number).alias(number), F.min_by("failure", number).alias("failure"))
 
     Folder(rows.sparkSession, folder).make()
-    schema = rows.selectExpr(*series, number, "name", "'' AS draft", "'' AS failure").schema
+    schema = rows.selectExpr(*series, number, "name", "0 AS attempt", "'' AS failure").schema
     drafts = materialize(for_each_row(rows, folder, draft, schema))
     ends = materialize(first_failures(drafts).select(*series, F.col(number).alias("end")))
     wanted = F.isnull("end") | (F.col(number) < F.col("end"))
@@ -87,9 +95,10 @@ def write_series(
     return materialize(first_failures(for_each_row(decided, folder, publish, schema)))
 
 
-def _draft_name(name: str) -> str:
-    parent, base = posixpath.split(name)
-    return posixpath.join(parent, f".{base}.attempt-{TaskContext.get().attemptNumber()}")
+def _draft_of(target: str, job: str, attempt: int) -> str:
+    """A hidden path beside ``target`` that no other job or attempt writes to."""
+    parent, base = posixpath.split(target)
+    return posixpath.join(parent, f".{base}.{job}-{attempt}")
 
 
 def _move(files: FileSystem, draft: str, target: str) -> str | None:
