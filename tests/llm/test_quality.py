@@ -58,6 +58,19 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     assert rows[0].upper_band < rows[300].upper_band
 
 
+@pytest.mark.parametrize(("copies", "garbled"), [(150, 5), (0, 150)])
+def test_junk_goes_when_a_third_of_the_rows_is_near_copies_or_junk(spark, copies, garbled):
+    prose = Prose(1)
+    good = [prose.text(300) for _ in range(300)]
+    good += [prose.edited(good[0], 1) for _ in range(copies)]
+    # Made up for the test: ordinary text whose last third is garbled on purpose.
+    junk = [f"{prose.text(100)} {'### '.join(prose.words(50))}" for _ in range(garbled)]
+    docs, trusted = documents(spark, good + junk), spark.range(0, len(good), 2).toDF("doc_id")
+    rows = apply_quality_rules(docs, trusted, settings=ONE_PASS).orderBy("doc_id").collect()
+    assert sum(row.kept or row.base_failed for row in rows[len(good) :]) == 0
+    assert all(row.kept for row in rows[: len(good)])
+
+
 def _all_triples_once(symbols: int) -> list[int]:
     sequence, seen = [0, 0], set()
     while fresh := [n for n in range(symbols) if (*sequence[-2:], n) not in seen]:

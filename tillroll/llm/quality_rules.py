@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import distinct_documents
+from tillroll.llm.documents import distinct_documents, having_ids
 from tillroll.llm.perplexity import ModelSettings, held_out_perplexity, with_language_quantiles
 from tillroll.llm.words import is_blank, mix, text_bytes, text_slices, window_hashes, word_hashes
 from tillroll.llm.workspace import small_batches
@@ -29,6 +29,7 @@ def apply_quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     upper_fence: float = 4.0,
+    trusted_share: float = 0.99,
     lowest_share: float = 0.005,
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
@@ -40,11 +41,10 @@ def apply_quality_rules(
     over all documents whose ``doc_id`` is in ``trusted``, and held in sorted hash arrays.
     Without ``trusted`` it learns from all that pass the base rules and have few symbols.
 
-    The bands come from all documents of the language that pass the base rules, and are
-    measured in ratios of their upper to their lower quartile. The upper one lies
-    ``upper_fence`` such ratios above the upper quartile and stops garbled text. The lower one
-    lies one ratio below the ``lowest_share`` quantile and stops strings of stock words; it is
-    that far out because good text with many near copies is predictable too.
+    The upper band stops garbled text. It is ``upper_fence`` times the ``trusted_share`` quantile
+    of the language's trusted documents that pass the base rules, so other junk cannot raise it.
+    The lower band stops strings of stock words. It lies one quartile ratio below the
+    ``lowest_share`` quantile of all documents that pass the base rules.
 
     A null text has no words and fails. A language without a model is judged by the base rules
     alone. Other odd rows follow the package's rules.
@@ -59,9 +59,11 @@ def apply_quality_rules(
     rows = materialize(measures.join(held_out_perplexity(docs, trusted, settings), "doc_id"))
     shares = {"lowest": lowest_share, "q1": 0.25, "q3": 0.75}
     ratio = F.greatest(F.col("q3") / F.col("q1"), F.lit(_MIN_QUARTILE_RATIO))
-    lower, upper = F.col("lowest") / ratio, F.col("q3") * F.pow(ratio, upper_fence)
+    lower, upper = F.col("lowest") / ratio, F.col("highest") * upper_fence
     kept = ~F.col("base_failed") & F.coalesce(perplexity.between(lower, upper), F.lit(True))
-    return with_language_quantiles(rows, rows.where("NOT base_failed"), shares).select(
+    passed = rows.where("NOT base_failed")
+    rows = with_language_quantiles(rows, having_ids(passed, trusted), {"highest": trusted_share})
+    return with_language_quantiles(rows, passed, shares).select(
         "doc_id",
         *_MEASURES,
         "base_failed",
