@@ -53,6 +53,19 @@ def test_perplexity_equals_the_definition(spark, settings):
             assert doc_id not in scores
 
 
+def test_unigram_perplexity_equals_the_lowest_level_of_the_definition(spark):
+    prose = Prose(2)
+    training, asked = [prose.text(60) for _ in range(50)], [prose.text(70), "", "never seen"]
+    texts = frame(spark, TEXTS, [(None, 0, text) for text in training])
+    models = NgramModels.train(texts, ModelSettings(passes=1))
+    scores = models.score(frame(spark, TEXTS, [(n, 0, text) for n, text in enumerate(asked)]))
+    definition, expected = KneserNey(training, 3, 1), {}
+    for doc_id, text in enumerate(asked):
+        logs = [math.log(definition.probability((word,))) for word in [*text.split(), " end"]]
+        expected[doc_id] = math.exp(-sum(logs) / len(logs))
+    assert by_id(scores, "unigram_perplexity") == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_shard_that_is_merged_in_steps_has_the_same_counts(spark, monkeypatch):
     monkeypatch.setattr(ngram_counts, "_MERGE_ROWS", 300)
     test_perplexity_equals_the_definition(spark, ModelSettings(passes=1))

@@ -54,6 +54,7 @@ def test_each_language_has_its_own_upper_and_lower_band(spark):
     assert all(row.kept for row in rows[:600])
     assert not any(row.kept or row.base_failed for row in rows[600:])
     assert rows[600].perplexity < rows[600].lower_band
+    assert rows[600].unigram_perplexity < rows[600].lower_band
     assert all(row.perplexity > row.upper_band for row in rows[601:])
     assert rows[0].upper_band < rows[300].upper_band
 
@@ -71,6 +72,21 @@ def test_junk_goes_when_a_third_of_the_rows_is_near_copies_or_junk(spark, copies
     assert all(row.kept for row in rows[: len(good)])
 
 
+@pytest.mark.parametrize("strings", [1, 60])
+def test_stock_words_go_while_clean_near_copies_stay(spark, strings):
+    prose = Prose(1)
+    good = [prose.text(300) for _ in range(300)]
+    good += [prose.edited(good[0], 1) for _ in range(150)]
+    # Made up for the test: the five commonest words, with no phrase repeated.
+    stock_words = [prose.vocabulary[n] for n in _all_triples_once(5)]
+    junk = [" ".join(stock_words[n:]) for n in range(strings)]
+    docs, trusted = documents(spark, good + junk), spark.range(0, len(good), 2).toDF("doc_id")
+    rows = apply_quality_rules(docs, trusted, settings=ONE_PASS).orderBy("doc_id").collect()
+    assert sum(row.kept or row.base_failed for row in rows[len(good) :]) == 0
+    assert all(row.kept for row in rows[: len(good)])
+    assert all(row.unigram_perplexity < row.lower_band for row in rows[len(good) :])
+
+
 def _all_triples_once(symbols: int) -> list[int]:
     sequence, seen = [0, 0], set()
     while fresh := [n for n in range(symbols) if (*sequence[-2:], n) not in seen]:

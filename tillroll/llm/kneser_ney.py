@@ -22,7 +22,8 @@ def ngram_weights(counts: DataFrame, order: int, store: Store) -> DataFrame:
 
     A text's log probability is the sum of the weights of all n-grams of all lengths in it.
     A listed n-gram weighs what it gains over backing off, and a context weighs its backoff.
-    So every n-gram can be looked up on its own, in whichever shard holds it.
+    So every n-gram can be looked up on its own, in whichever shard holds it. The rows marked
+    ``unigram`` alone add up to the log probability of the words without any context.
     """
 
     def rows_of(kind: int, length: int) -> DataFrame:
@@ -52,12 +53,13 @@ def ngram_weights(counts: DataFrame, order: int, store: Store) -> DataFrame:
         own, inherited = F.col("mass") / F.col("total"), F.col("backoff") * F.col("p")
         gain = F.log1p(own / inherited).alias("weight")
         shorter = store(joined.select("model", *words, (own + inherited).alias("p"), gain))
-        weights += [
+        level = [
             shorter.drop("p").withColumn("length", F.lit(length)),
             contexts.select(*context, cost_of_backing_off, F.lit(length - 1)).toDF(
                 *suffix, "weight", "length"
             ),
         ]
+        weights.append(union_all(level).withColumn("unigram", F.lit(length == 1)))
     return union_all(weights).fillna(0, word_columns(order))
 
 

@@ -30,6 +30,7 @@ _MIN_SHARDS = 64
 _FORECAST_SHARE = 0.01
 _FILTER_BYTES_PER_ENTRY = 2
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
+_KEYED_WEIGHTS = "shard int, key long, weight int, unigram boolean"
 _LOG_BIN_WIDTH = 0.002
 
 
@@ -79,7 +80,7 @@ class NgramModels:
             shard_count = max(_MIN_SHARDS, ceil(entries / _ENTRIES_PER_SHARD))
             shards = materialize(
                 weights.withColumn("model", F.xxhash64("model"))
-                .mapInArrow(partial(_keyed_weights, shard_count), "shard int, key long, weight int")
+                .mapInArrow(partial(_keyed_weights, shard_count), _KEYED_WEIGHTS)
                 .groupBy("shard")
                 .applyInArrow(_sorted_shard, "shard int, content binary")
             )
@@ -88,7 +89,10 @@ class NgramModels:
         return cls(names, shards, shard_count, occupied, settings)
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """``doc_id`` and ``perplexity`` of each ``text`` whose ``model`` exists.
+        """``doc_id``, ``perplexity`` and ``unigram_perplexity`` of each ``text`` with a ``model``.
+
+        The latter uses only the model's lowest level. That counts a word once per different
+        word before it, so it learns no more from many copies of a passage than from one.
 
         The end of a text counts as one more word. Each n-gram goes to its shard once per
         document, and a shard returns one partial sum per document that it has weights for.
@@ -112,11 +116,12 @@ class NgramModels:
                 spread_by=F.spark_partition_id(),
                 load=_load_shard,
                 answer=_partial_sums,
-                schema="doc_id long, weight long, repeats long",
+                schema="doc_id long, weight long, unigram_weight long, repeats long",
+            )
+            return answers.groupBy("doc_id").agg(
+                _perplexity("weight").alias("perplexity"),
+                _perplexity("unigram_weight").alias("unigram_perplexity"),
             )
-            # Nothing is repeated as often as the empty n-gram, which precedes every word.
-            cross_entropy = -F.sum("weight") * _WEIGHT_UNIT / F.max("repeats")
-            return answers.groupBy("doc_id").agg(F.exp(cross_entropy).alias("perplexity"))
 
         with workspace(texts.sparkSession) as store:
             return materialize(union_all(store(sums(turn)) for turn in range(passes)))
@@ -125,12 +130,12 @@ class NgramModels:
 def held_out_perplexity(
     docs: DataFrame, trusted: DataFrame, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` under the trusted documents of the same language.
+    """``doc_id``, ``lang`` and both perplexities under the trusted documents of that language.
 
     All documents with a ``doc_id`` in ``trusted`` are counted. A hash of the text cuts the
     corpus in halves, and each half is scored by the model of the other. So no document meets
     a model that has seen it or a copy of it, and trusted ones score like any other good text.
-    The perplexity is null where the other half has no trusted document of that language.
+    The scores are null where the other half has no trusted document of that language.
     """
     texts = distinct_documents(docs, "lang")
     half = F.pmod(F.xxhash64(or_empty("text")), F.lit(2))
@@ -143,11 +148,11 @@ def held_out_perplexity(
 
 
 def with_language_quantiles(
-    rows: DataFrame, scores: DataFrame, shares: Mapping[str, float]
+    rows: DataFrame, scores: DataFrame, shares: Mapping[str, float], score: str = "perplexity"
 ) -> DataFrame:
     """Add to ``rows`` one column per entry of ``shares``: that quantile of their ``lang``.
 
-    The quantiles are those of the ``perplexity`` of all ``scores``, rounded up by at most
+    The quantiles are those of the column ``score`` of all ``scores``, rounded up by at most
     0.2 %. Equal values count once, so a text with many copies does not pull them its way.
     """
     in_language = Window.partitionBy("lang")
@@ -157,10 +162,10 @@ def with_language_quantiles(
         return F.exp(F.min(F.when(F.col("reached") >= share, F.col("bin"))) * _LOG_BIN_WIDTH)
 
     quantiles = (
-        scores.where("perplexity IS NOT NULL")
-        .select("lang", "perplexity")
+        scores.where(F.isnotnull(score))
+        .select("lang", score)
         .distinct()
-        .groupBy("lang", F.ceil(F.log("perplexity") / _LOG_BIN_WIDTH).alias("bin"))
+        .groupBy("lang", F.ceil(F.log(score) / _LOG_BIN_WIDTH).alias("bin"))
         .count()
         .withColumn("reached", reached)
         .groupBy(F.col("lang").alias("_lang"))
@@ -170,6 +175,11 @@ def with_language_quantiles(
     return rows.join(lookup, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
 
 
+def _perplexity(weight: str) -> Column:
+    # Nothing is repeated as often as the empty n-gram, which precedes every word.
+    return F.exp(-F.sum(weight) * _WEIGHT_UNIT / F.max("repeats"))
+
+
 def _keys(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(_PLACE_BITS)
 
@@ -191,19 +201,22 @@ def _keyed_weights(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Itera
                     "shard": _range_of(keys, shard_count).astype(np.int32),
                     "key": keys.view(np.int64),
                     "weight": np.rint(rows["weight"].to_numpy() / _WEIGHT_UNIT).astype(np.int32),
+                    "unigram": rows["unigram"],
                 }
             )
 
 
 def _sorted_shard(rows: pa.Table) -> pa.Table:
     keys, codes = np.unique(rows["key"].to_numpy(), return_inverse=True)
-    content = pack(gaps(keys), np.bincount(codes, rows["weight"].to_numpy()).astype(np.int32))
+    weights = rows["weight"].to_numpy()
+    levels = (weights, weights * rows["unigram"].to_numpy())
+    content = pack(gaps(keys), *(np.bincount(codes, each).astype(np.int32) for each in levels))
     return pa.table({"shard": rows["shard"][:1], "content": [content]})
 
 
-def _load_shard(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    key_gaps, weights = unpack(content)
-    return np.cumsum(key_gaps), weights.view(np.int32)
+def _load_shard(content: bytes) -> tuple[np.ndarray, ...]:
+    key_gaps, weights, unigram_weights = unpack(content)
+    return np.cumsum(key_gaps), weights.view(np.int32), unigram_weights.view(np.int32)
 
 
 def _occupied(shards: DataFrame, size: int) -> np.ndarray:
@@ -261,17 +274,23 @@ def _requests(rows: pa.RecordBatch, order: int, occupied: np.ndarray) -> np.ndar
 
 
 def _partial_sums(
-    shard: tuple[np.ndarray, np.ndarray], requests: pa.RecordBatch
+    shard: tuple[np.ndarray, ...], requests: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    keys, weights = shard
+    keys, weights, unigram_weights = shard
     for block in requests["block"]:
         key_gaps, askers, repeats, doc_ids = unpack(block.as_py())
         wanted = np.cumsum(key_gaps)
         found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         hits = np.flatnonzero(keys[found] == wanted)
         askers, repeats = askers[hits].astype(np.int64), repeats[hits].astype(np.int64)
-        sums, most = np.zeros((2, len(doc_ids)), np.int64)
+        sums, unigram_sums, most = np.zeros((3, len(doc_ids)), np.int64)
         np.add.at(sums, askers, weights[found[hits]] * repeats)
+        np.add.at(unigram_sums, askers, unigram_weights[found[hits]] * repeats)
         np.maximum.at(most, askers, repeats)
-        answers = {"doc_id": doc_ids.view(np.int64), "weight": sums, "repeats": most}
+        answers = {
+            "doc_id": doc_ids.view(np.int64),
+            "weight": sums,
+            "unigram_weight": unigram_sums,
+            "repeats": most,
+        }
         yield pa.record_batch(answers).filter(most > 0)

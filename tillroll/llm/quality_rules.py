@@ -18,8 +18,6 @@ _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 _MAX_TRUSTED_SYMBOLS_PER_WORD = 0.1
-# A language whose few documents score nearly alike still gets a band of some width.
-_MIN_QUARTILE_RATIO = 1.5
 
 
 def apply_quality_rules(
@@ -30,26 +28,28 @@ def apply_quality_rules(
     max_repeat_percent: int = 50,
     upper_fence: float = 4.0,
     trusted_share: float = 0.99,
+    lower_fence: float = 1.5,
     lowest_share: float = 0.005,
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Each document's :func:`text_measures`, ``base_failed``, ``kept`` and its perplexity band.
 
     ``base_failed`` means fewer than ``min_words`` words, or more than ``max_repeat_percent``
-    of them in repeated phrases. Any other document is ``kept`` if its ``perplexity`` lies from
-    ``lower_band`` to ``upper_band``, ends included. The modified Kneser-Ney model is counted
-    over all documents whose ``doc_id`` is in ``trusted``, and held in sorted hash arrays.
-    Without ``trusted`` it learns from all that pass the base rules and have few symbols.
+    of them in repeated phrases. Any other document is ``kept`` if its ``perplexity`` is at most
+    ``upper_band`` and its ``unigram_perplexity`` at least ``lower_band``. The modified Kneser-Ney
+    model is counted over all documents whose ``doc_id`` is in ``trusted``, and held in sorted hash
+    arrays. Without ``trusted``, all that pass the base rules and have few symbols are trusted.
 
-    The upper band stops garbled text. It is ``upper_fence`` times the ``trusted_share`` quantile
-    of the language's trusted documents that pass the base rules, so other junk cannot raise it.
-    The lower band stops strings of stock words. It lies one quartile ratio below the
-    ``lowest_share`` quantile of all documents that pass the base rules.
+    The bands come from the language's trusted documents that pass the base rules, so no amount
+    of other text moves them. The upper one is ``upper_fence`` times their ``trusted_share``
+    quantile and stops garbled text. The lower one is their ``lowest_share`` quantile divided by
+    ``lower_fence`` and stops strings of stock words. It judges words without their context,
+    because in context a good text with many near copies is the most predictable of all.
 
     A null text has no words and fails. A language without a model is judged by the base rules
     alone. Other odd rows follow the package's rules.
     """
-    words, perplexity = F.col("n_words"), F.col("perplexity")
+    words = F.col("n_words")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     with small_batches(docs.sparkSession):
         measures = materialize(text_measures(docs).withColumn("base_failed", base_failed))
@@ -57,19 +57,20 @@ def apply_quality_rules(
         few_symbols = F.col("n_symbols") <= _MAX_TRUSTED_SYMBOLS_PER_WORD * words
         trusted = measures.where(~F.col("base_failed") & few_symbols)
     rows = materialize(measures.join(held_out_perplexity(docs, trusted, settings), "doc_id"))
-    shares = {"lowest": lowest_share, "q1": 0.25, "q3": 0.75}
-    ratio = F.greatest(F.col("q3") / F.col("q1"), F.lit(_MIN_QUARTILE_RATIO))
-    lower, upper = F.col("lowest") / ratio, F.col("highest") * upper_fence
-    kept = ~F.col("base_failed") & F.coalesce(perplexity.between(lower, upper), F.lit(True))
-    passed = rows.where("NOT base_failed")
-    rows = with_language_quantiles(rows, having_ids(passed, trusted), {"highest": trusted_share})
-    return with_language_quantiles(rows, passed, shares).select(
+    good = having_ids(rows.where("NOT base_failed"), trusted)
+    rows = with_language_quantiles(rows, good, {"highest": trusted_share})
+    rows = with_language_quantiles(rows, good, {"lowest": lowest_share}, "unigram_perplexity")
+    lower, upper = F.col("lowest") / lower_fence, F.col("highest") * upper_fence
+    within_bands = (F.col("unigram_perplexity") >= lower) & (F.col("perplexity") <= upper)
+    kept = ~F.col("base_failed") & F.coalesce(within_bands, F.lit(True))
+    return rows.select(
         "doc_id",
         *_MEASURES,
         "base_failed",
         kept.alias("kept"),
         "lang",
         "perplexity",
+        "unigram_perplexity",
         lower.alias("lower_band"),
         upper.alias("upper_band"),
     )
