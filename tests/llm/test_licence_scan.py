@@ -78,6 +78,29 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark):
     }
 
 
+def test_query_confirms_wrapped_notices_as_their_own_family(spark, tmp_path):
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of "
+        'this software and associated documentation files (the "Software"), to deal in the '
+        "Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
+        "bsd": NOTICES["bsd"][2],
+        **{family: NOTICES[family][1] for family in ("gpl", "lgpl", "agpl")},
+    }
+    prose = Prose(1)
+    wrapped = [
+        (family, textwrap.indent(textwrap.fill(notice, width), margin))
+        for family, notice in notices.items()
+        for width, margin in [(79, ""), (70, " * "), (30, "# ")]
+    ]
+    cases = [(f, f"{prose.sentences(3)}\n{text}\n{prose.sentences(3)}") for f, text in wrapped]
+    cases += wrapped + [("", prose.sentences(20)) for _ in range(300)]
+    cases.append(("", f"\n{prose.text(40)}\n".join(textwrap.wrap(notices["mit"], 70))))
+    documents(spark, [text for _, text in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(licence_scan(spark, str(tmp_path)), "licence", "families")
+    assert found == {n: (family or "unknown", family) for n, (family, _) in enumerate(cases)}
+
+
 def test_odd_and_empty_tables(spark):
     rows = [(n, text and f"{text}\nAll rights reserved.", *rest) for n, text, *rest in odd_rows()]
     found = find_licences(with_clashing_columns(frame(spark, DOCUMENTS, rows))).where("confirmed")

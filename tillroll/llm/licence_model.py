@@ -15,6 +15,7 @@ from tillroll.llm.licence_notices import LOOK_ALIKES
 from tillroll.scratch import materialize
 
 UNKNOWN = "unknown"
+WORD = r"[\p{L}\p{N}]+"
 _VARIANTS = 40
 _WORD_LOSS_PERCENT = 10
 _TEMPERATURES = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8]
@@ -58,7 +59,7 @@ class LicenceModel:
 
 def plain_words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def word_pairs(words: Column) -> Column:

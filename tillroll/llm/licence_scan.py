@@ -1,6 +1,7 @@
 """Finding the paragraphs that state a licence, and which family of licences it is."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tillroll.llm.documents import broadcast_if_small, distinct_documents, havin
 from tillroll.llm.expressions import or_empty
 from tillroll.llm.licence_model import (
     UNKNOWN,
+    WORD,
     notice_rows,
     plain_words,
     train_licence_model,
@@ -38,9 +40,12 @@ def find_licences(
     found in the paragraph as ``overlap``, and ``confirmed``: an overlap of ``min_overlap`` or
     more. A paragraph below ``min_probability`` is of the unknown class and gets no row.
 
-    Paragraphs end at the pattern ``separator``; use a blank line for wrapped text. All of
-    them are classified. The model is fitted on the ``notices`` and on one ordinary paragraph
-    each from at most ``background_documents`` documents, chosen by a hash of their ids.
+    Paragraphs end at the pattern ``separator``, and all of them are classified. A notice may be
+    wrapped over several. So a paragraph that ends inside a word pair of a notice is classified
+    with its continuation, and a notice that touches a paragraph is also sought in the words
+    around it, as far as the longest notice reaches. The model is fitted on the ``notices`` and on
+    one ordinary paragraph each from at most ``background_documents`` documents, chosen by a hash
+    of their ids.
 
     A null or empty text has no findings. Of equally likely families the first listed wins.
     Other odd rows follow the package's rules.
@@ -49,24 +54,24 @@ def find_licences(
     texts = distinct_documents(docs).select("doc_id", split)
     model = train_licence_model(notices, _background(texts, background_documents))
     key = ["doc_id", "paragraph_no"]
-    exploded = ["doc_id", F.posexplode("paragraphs").alias("paragraph_no", "paragraph")]
+    known = notice_rows(docs.sparkSession, notices)
+    wordings = [row.words for row in known.collect()]
+    reach = max(map(len, wordings))
+    unwrapped = _with_continuations(wordings, reach)
+    exploded = ["doc_id", F.posexplode(unwrapped).alias("paragraph_no", "paragraph")]
     predicted = materialize(
         model.predict(texts.select(*exploded), key).where(
             (F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability)
         )
     )
-    templates = (
-        notice_rows(docs.sparkSession, notices)
-        .withColumn("pairs", F.array_distinct(word_pairs(F.col("words"))))
-        .groupBy("family")
-        .agg(F.collect_list(F.struct("notice", "pairs")).alias("templates"))
-    )
-    closest = let(let(plain_words("paragraph"), word_pairs), _closest_template)
+    pairs = F.array_distinct(word_pairs(F.col("words"))).alias("pairs")
+    templates = known.agg(F.collect_list(F.struct("family", "notice", pairs)).alias("templates"))
+    closest = let(plain_words("paragraph"), lambda words: _closest_template(words, reach))
     return (
         having_ids(texts, predicted)
-        .select(*exploded)
-        .join(broadcast_if_small(predicted), key)
-        .join(F.broadcast(templates), "family")
+        .join(broadcast_if_small(predicted), "doc_id")
+        .select(*key, "family", "probability", F.inline(F.array(_with_neighbours(reach))))
+        .crossJoin(F.broadcast(templates))
         .select(*key, "family", "probability", F.inline(F.array(closest)))
         .withColumn("confirmed", F.col("overlap") >= min_overlap)
     )
@@ -79,10 +84,78 @@ def _background(texts: DataFrame, documents: int) -> DataFrame:
     return materialize(paragraphs).where(~F.col("paragraph").rlike(_LEGAL_WORDS))
 
 
-def _closest_template(pairs: Column) -> Column:
+def _with_continuations(wordings: Sequence[Sequence[str]], reach: int) -> Column:
+    """Each paragraph, joined with the next ones while the breaks cut pairs of the ``wordings``."""
+    paragraphs = F.col("paragraphs")
+    known_pairs = sorted({" ".join(pair) for words in wordings for pair in pairwise(words)})
+
+    def ends_whole(paragraph: Column, place: Column) -> Column:
+        last = F.reverse(F.regexp_extract(F.reverse(paragraph), WORD, 0))
+        following = F.regexp_extract(or_empty(F.get(paragraphs, place + 1)), WORD, 0)
+        return ~F.lower(F.concat_ws(" ", last, following)).isin(known_pairs)
+
+    def continued(whole: Column, place: Column) -> Column:
+        length = F.array_position(F.array_append(F.slice(whole, place + 1, reach), True), True)
+        return F.array_join(F.slice(paragraphs, place + 1, length.cast("int")), " ")
+
+    return let(
+        F.transform(paragraphs, ends_whole),
+        lambda whole: F.transform(whole, lambda _, place: continued(whole, place)),
+    )
+
+
+def _with_neighbours(reach: int) -> Column:
+    """The ``paragraph``, and the text of up to ``reach`` paragraphs ``before`` and ``after`` it."""
+    place = F.col("paragraph_no")
+    earlier = F.least(place, F.lit(reach))
+    return F.struct(
+        F.array_join(F.slice("paragraphs", place - earlier + 1, earlier), " ").alias("before"),
+        F.get("paragraphs", place).alias("paragraph"),
+        F.array_join(F.slice("paragraphs", place + 2, reach), " ").alias("after"),
+    )
+
+
+def _closest_template(words: Column, reach: int) -> Column:
+    """The family's best ``overlap`` and ``notice``, in the paragraph or wrapped around it."""
+    before = F.reverse(F.slice(F.reverse(plain_words("before")), 1, reach))
+    passage = F.concat(before, words, F.slice(plain_words("after"), 1, reach))
+
+    def best(matches: Column) -> Column:
+        of_family = F.filter(matches, lambda match: match["family"] == F.col("family"))
+        return F.array_max(F.transform(of_family, lambda m: m.dropFields("family", "shared")))
+
+    def closest(pairs: Column) -> Column:
+        around = let(let(let(passage, word_pairs), _matches), _unrivalled)
+        touching = F.filter(around, lambda match: F.arrays_overlap(match["shared"], pairs))
+        return best(F.concat(_matches(pairs), touching))
+
+    return let(word_pairs(words), closest)
+
+
+def _matches(pairs: Column) -> Column:
     def compare(template: Column) -> Column:
-        shared = F.size(F.array_intersect(template["pairs"], pairs))
-        overlap = shared / F.greatest(F.size(template["pairs"]), F.lit(1))
-        return F.struct(overlap.alias("overlap"), template["notice"].alias("notice"))
+        return let(
+            F.array_intersect(pairs, template["pairs"]),
+            lambda shared: F.struct(
+                (F.size(shared) / F.greatest(F.size(template["pairs"]), F.lit(1))).alias("overlap"),
+                template["notice"].alias("notice"),
+                template["family"].alias("family"),
+                shared.alias("shared"),
+            ),
+        )
+
+    return F.transform("templates", compare)
+
+
+def _unrivalled(matches: Column) -> Column:
+    """Drop a match if most of its word pairs belong to a closer notice of another family.
+
+    Related notices, such as those of GPL and LGPL, differ in a word that one line may not show.
+    """
+
+    def outdoes(rival: Column, match: Column) -> Column:
+        in_both = F.size(F.array_intersect(rival["shared"], match["shared"]))
+        is_closer = (rival["overlap"] > match["overlap"]) & (rival["family"] != match["family"])
+        return is_closer & (2 * in_both > F.size(match["shared"]))
 
-    return F.array_max(F.transform("templates", compare))
+    return F.filter(matches, lambda match: ~F.exists(matches, lambda rival: outdoes(rival, match)))
