@@ -31,7 +31,13 @@ def test_the_definition_is_a_distribution(min_count):
 
 @pytest.mark.parametrize(
     "settings",
-    [ModelSettings(2, 2, 1, 7), ModelSettings(3, 1, 1), ModelSettings(), ModelSettings(4, 2, 2)],
+    [
+        ModelSettings(2, 2, 1, 7),
+        ModelSettings(3, 1, 1),
+        ModelSettings(),
+        ModelSettings(min_count=3),
+        ModelSettings(4, 2, 2),
+    ],
 )
 def test_perplexity_equals_the_definition(spark, settings):
     rich, poor = Prose(2, vocabulary=900), Prose(3, vocabulary=12)
@@ -66,6 +72,14 @@ def test_unigram_perplexity_equals_the_lowest_level_of_the_definition(spark):
     assert by_id(scores, "unigram_perplexity") == pytest.approx(expected, rel=1e-5)
 
 
+def test_phrases_seen_once_are_in_the_default_model(spark):
+    words = [f"word{n}" for n in range(40)]
+    texts = frame(spark, TEXTS, [(0, 0, " ".join(words)), (1, 0, " ".join(reversed(words)))])
+    models = NgramModels.train(texts.where("doc_id = 0"), ModelSettings(passes=1))
+    scores = by_id(models.score(texts), "perplexity")
+    assert 10 * scores[0] < scores[1]
+
+
 def test_a_shard_that_is_merged_in_steps_has_the_same_counts(spark, monkeypatch):
     monkeypatch.setattr(ngram_counts, "_MERGE_ROWS", 300)
     test_perplexity_equals_the_definition(spark, ModelSettings(passes=1))

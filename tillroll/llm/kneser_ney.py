@@ -13,54 +13,83 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.documents import broadcast_if_small
 from tillroll.llm.ngram_counts import GRAM, SPECTRUM, TOTAL, VOCABULARY_SIZE, word_columns
-from tillroll.llm.workspace import Store, union_all
+from tillroll.llm.workspace import Store, union_all, workspace
 from tillroll.operators.joins import sum_by
 
 
-def ngram_weights(counts: DataFrame, order: int, store: Store) -> DataFrame:
+def ngram_weights(counts: DataFrame, order: int, passes: int, keep: Store) -> DataFrame:
     """Turn counts into rows of ``model``, ``length``, the words and an additive ``weight``.
 
     A text's log probability is the sum of the weights of all n-grams of all lengths in it.
     A listed n-gram weighs what it gains over backing off, and a context weighs its backoff.
     So every n-gram can be looked up on its own, in whichever shard holds it. The rows marked
     ``unigram`` alone add up to the log probability of the words without any context.
-    """
 
-    def rows_of(kind: int, length: int) -> DataFrame:
-        chosen = counts.where((F.col("kind") == kind) & (F.col("length") == length))
-        return chosen.select("model", "length", *word_columns(length), "count")
-
-    single_words = store(sum_by(rows_of(GRAM, 1), ["model", "length", "w0"], ["count"]))
-    discounts = broadcast_if_small(store(_discounts(counts, single_words)))
-    weights, shorter = [], None
-    for length in range(1, order + 1):
-        words = word_columns(length)
-        context, suffix = ["model", *words[1:]], ["model", *words[:-1]]
-        discount = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
-        grams = (
-            (single_words if length == 1 else rows_of(GRAM, length))
-            .join(discounts, ["model", "length"])
-            .select("model", *words, (F.col("count") - discount).alias("mass"))
-        )
-        contexts = store(_backoffs(grams, rows_of(TOTAL, length), context))
-        if shorter is None:
-            uniform = F.lit(1 / VOCABULARY_SIZE)
-            joined = grams.join(broadcast_if_small(contexts), context).withColumn("p", uniform)
-            cost_of_backing_off = F.log(F.col("backoff") * uniform)
-        else:
-            joined = grams.join(contexts, context).join(shorter.drop("weight"), suffix)
-            cost_of_backing_off = F.log("backoff")
-        own, inherited = F.col("mass") / F.col("total"), F.col("backoff") * F.col("p")
-        gain = F.log1p(own / inherited).alias("weight")
-        shorter = store(joined.select("model", *words, (own + inherited).alias("p"), gain))
-        level = [
-            shorter.drop("p").withColumn("length", F.lit(length)),
-            contexts.select(*context, cost_of_backing_off, F.lit(length - 1)).toDF(
-                *suffix, "weight", "length"
-            ),
-        ]
-        weights.append(union_all(level).withColumn("unigram", F.lit(length == 1)))
-    return union_all(weights).fillna(0, word_columns(order))
+    The rows go to ``keep`` in parts, and all that it stored is returned. An n-gram shares ``w1``
+    with its context and its suffix, so the joins run in ``passes`` independent parts by that word.
+    """
+    spark = counts.sparkSession
+    with workspace(spark) as store:
+        word_parts = _rows_of(counts, GRAM, 1)
+        single_words = store(sum_by(word_parts, ["model", "length", "w0"], ["count"]))
+        discounts = broadcast_if_small(store(_discounts(counts, single_words)))
+        unigrams, backoffs = _level(1, single_words, counts, discounts, None, store)
+        unigrams = store(unigrams)
+        kept = [keep(_weights([unigrams, backoffs], unigram=True))]
+        for turn in range(passes):
+            part = counts.where(F.pmod(F.xxhash64("w1"), F.lit(passes)) == turn)
+            with workspace(spark) as store_part:
+                tables, shorter = [], unigrams
+                for length in range(2, order + 1):
+                    grams = _rows_of(part, GRAM, length)
+                    listed, backoffs = _level(length, grams, part, discounts, shorter, store_part)
+                    shorter = store_part(listed) if length < order else listed
+                    tables += [shorter, backoffs]
+                kept.append(keep(_weights(tables, unigram=False)))
+    return union_all(kept)
+
+
+def _rows_of(counts: DataFrame, kind: int, length: int) -> DataFrame:
+    chosen = counts.where((F.col("kind") == kind) & (F.col("length") == length))
+    return chosen.select("model", "length", *word_columns(length), "count")
+
+
+def _weights(tables: list[DataFrame], unigram: bool) -> DataFrame:
+    return union_all(tables).drop("p").fillna(0).withColumn("unigram", F.lit(unigram))
+
+
+def _level(
+    length: int,
+    grams: DataFrame,
+    counts: DataFrame,
+    discounts: DataFrame,
+    shorter: DataFrame | None,
+    store: Store,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``p`` and ``weight`` of the ``grams`` of one length, and the weight of their contexts."""
+    words = word_columns(length)
+    context, suffix = ["model", *words[1:]], ["model", *words[:-1]]
+    discount = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
+    mass = (F.col("count") - discount).alias("mass")
+    grams = grams.join(discounts, ["model", "length"]).select("model", *words, mass)
+    contexts = store(_backoffs(grams, _rows_of(counts, TOTAL, length), context))
+    if shorter is None:
+        uniform = F.lit(1 / VOCABULARY_SIZE)
+        joined = grams.join(broadcast_if_small(contexts), context).withColumn("p", uniform)
+        cost_of_backing_off = F.log(F.col("backoff") * uniform)
+    else:
+        # These tables pack so well that millions of rows would pass for a small broadcast.
+        suffixes = shorter.select(*suffix, "p").hint("merge")
+        joined = grams.join(contexts.hint("merge"), context).join(suffixes, suffix)
+        cost_of_backing_off = F.log("backoff")
+    own, inherited = F.col("mass") / F.col("total"), F.col("backoff") * F.col("p")
+    gain = F.log1p(own / inherited)
+    listed = joined.select("model", *words, own + inherited, gain, F.lit(length))
+    backoffs = contexts.select(*context, cost_of_backing_off, F.lit(length - 1))
+    return (
+        listed.toDF("model", *words, "p", "weight", "length"),
+        backoffs.toDF(*suffix, "weight", "length"),
+    )
 
 
 def _discounts(counts: DataFrame, single_words: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Perplexity of documents under Kneser-Ney models that may be far larger than one machine."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
+from itertools import batched, starmap
 from math import ceil
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.documents import broadcast_if_small, distinct_documents, having_ids
 from tillroll.llm.expressions import or_empty
 from tillroll.llm.kneser_ney import ngram_weights
-from tillroll.llm.ngram_counts import count_ngrams, gram_hashes, ngrams_of, word_columns
+from tillroll.llm.ngram_counts import GRAM, count_ngrams, gram_hashes, ngrams_of, word_columns
 from tillroll.llm.shards import ShardJoin, gaps, pack, unpack
 from tillroll.llm.words import runs, text_slices
 from tillroll.llm.workspace import union_all, workspace
@@ -30,7 +30,7 @@ _MIN_SHARDS = 64
 _FORECAST_SHARE = 0.01
 _FILTER_BYTES_PER_ENTRY = 2
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
-_KEYED_WEIGHTS = "shard int, key long, weight int, unigram boolean"
+_BATCHES_PER_BLOCK = 32
 _LOG_BIN_WIDTH = 0.002
 
 
@@ -38,14 +38,15 @@ _LOG_BIN_WIDTH = 0.002
 class ModelSettings:
     """How an n-gram model is built and used.
 
-    ``min_count`` is the usual count cutoff: a rarer n-gram of several words is counted, but
-    its share goes to the backoff. ``passes`` only trades scans for disk: texts are read that
-    many times, and one such part of the n-gram shuffle exists at a time. ``max_filter_bytes``
-    bounds the filter that every task gets; a larger model lets more vain requests through it.
+    By default the model lists every n-gram. One of several words that is rarer than a higher
+    ``min_count`` is counted, but its share goes to the backoff. ``passes`` only trades scans for
+    disk: texts are read that many times, and one such part of the n-gram shuffle exists at a time.
+    ``max_filter_bytes`` bounds the filter that every task gets; a larger model lets more vain
+    requests through it.
     """
 
     order: int = 3
-    min_count: int = 3
+    min_count: int = 1
     passes: int = 4
     max_filter_bytes: int = 32 << 20
 
@@ -74,13 +75,17 @@ class NgramModels:
         """Fit one model for each value of the long column ``model``, on all of its ``text``."""
         with workspace(texts.sparkSession) as store:
             counts = count_ngrams(texts, settings.order, settings.min_count, settings.passes, store)
-            weights = ngram_weights(counts, settings.order, store)
-            names = materialize(weights.where("length = 0").select("model"))
-            entries = weights.count()
+            names = materialize(counts.select("model").distinct())
+            entries = counts.where(F.col("kind") == GRAM).count()
             shard_count = max(_MIN_SHARDS, ceil(entries / _ENTRIES_PER_SHARD))
+            to_blocks = partial(_weight_blocks, shard_count)
+
+            def packed(weights: DataFrame) -> DataFrame:
+                seeded = weights.withColumn("model", F.xxhash64("model"))
+                return store(seeded.mapInArrow(to_blocks, "shard int, block binary"))
+
             shards = materialize(
-                weights.withColumn("model", F.xxhash64("model"))
-                .mapInArrow(partial(_keyed_weights, shard_count), _KEYED_WEIGHTS)
+                ngram_weights(counts, settings.order, settings.passes, packed)
                 .groupBy("shard")
                 .applyInArrow(_sorted_shard, "shard int, content binary")
             )
@@ -189,28 +194,36 @@ def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return keys.view(np.int64) // ((1 << _KEY_BITS) // ranges + 1)
 
 
-def _keyed_weights(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keyed_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     for batch in batches:
         for start, end in runs(batch["length"].to_numpy()):
             rows = batch.slice(start, end - start)
             names = word_columns(rows["length"][0].as_py())
             grams = np.array([rows[name].to_numpy() for name in names], np.int32).view(np.uint32)
             keys = _keys(gram_hashes(grams, rows["model"].to_numpy().view(np.uint64)))
-            yield pa.record_batch(
-                {
-                    "shard": _range_of(keys, shard_count).astype(np.int32),
-                    "key": keys.view(np.int64),
-                    "weight": np.rint(rows["weight"].to_numpy() / _WEIGHT_UNIT).astype(np.int32),
-                    "unigram": rows["unigram"],
-                }
-            )
+            weights = np.rint(rows["weight"].to_numpy() / _WEIGHT_UNIT).astype(np.int32)
+            yield keys, weights, weights * rows["unigram"].to_numpy(zero_copy_only=False)
+
+
+def _summed(parts: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """The distinct keys of all parts in order, with the totals of both kinds of weights."""
+    keys, *weights = map(np.concatenate, zip(*parts, strict=True))
+    distinct, codes = np.unique(keys, return_inverse=True)
+    return distinct, *(np.bincount(codes, each).astype(np.int32) for each in weights)
+
+
+def _weight_blocks(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, *weights in map(_summed, batched(_keyed_weights(batches), _BATCHES_PER_BLOCK)):
+        shards, blocks = _range_of(keys, shard_count), []
+        for part in starmap(slice, runs(shards)):
+            block = pack(gaps(keys[part]), *(each[part] for each in weights))
+            blocks.append({"shard": shards[part.start], "block": block})
+        yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
 def _sorted_shard(rows: pa.Table) -> pa.Table:
-    keys, codes = np.unique(rows["key"].to_numpy(), return_inverse=True)
-    weights = rows["weight"].to_numpy()
-    levels = (weights, weights * rows["unigram"].to_numpy())
-    content = pack(gaps(keys), *(np.bincount(codes, each).astype(np.int32) for each in levels))
+    keys, *weights = _summed(_load_shard(block.as_py()) for block in rows["block"])
+    content = pack(gaps(keys), *weights)
     return pa.table({"shard": rows["shard"][:1], "content": [content]})
 
 
