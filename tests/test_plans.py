@@ -100,7 +100,8 @@ def test_a_limit_per_group_applies_before_the_shuffle(spark, odd_dir, report):
 
 def test_page_files_are_scanned_once(spark, tmp_path):
     totals = run_sales_totals(read_landing(spark, str(tmp_path)))
-    assert columns_read(plan_of(totals)).count(["content"]) == 1
+    assert columns_read(plan_of(totals)).count(["content"]) == 0
+    assert len(re.findall(r"MapInArrow.*content#", plan_of(totals))) == 1
 
 
 def test_the_filter_for_valid_records_does_not_read_their_fields_again(spark, odd_dir):

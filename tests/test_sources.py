@@ -17,7 +17,7 @@ from tillroll.session import overridden
 from tillroll.sources import paged_api
 from tillroll.sources.csv_folder import EXPORTED_TABLES, read_csv_folder, read_csv_table
 from tillroll.sources.dump_files import read_dump_lines
-from tillroll.sources.landing import read_landing
+from tillroll.sources.landing import read_landing, read_page_files
 
 
 def write_files(folder, files):
@@ -42,6 +42,26 @@ def test_landing_folder_is_read_by_file_names(spark, tmp_path):
     assert_same_rows(run_sales_totals(read_landing(spark, folder, [NEXT_DAY])), later)
 
 
+def test_many_page_files_need_no_list_on_the_driver_and_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    pages = range(1, 100 * cores)
+    folder = write_files(tmp_path, {f"7/{DAY}_{page}.json": f"[{page}]" for page in pages})
+    assert not [path for path in read_landing(spark, folder).inputFiles() if folder in path]
+    files = read_page_files(spark, folder)
+    assert files.select(F.spark_partition_id()).distinct().count() == cores
+    assert_same_rows(files.select("page", "body"), [(page, f"[{page}]") for page in pages])
+
+
+def test_page_files_are_those_visible_and_filled_when_the_folder_is_opened(spark, tmp_path):
+    folders = ["old/7", "_saved/8", "old/.trash/9"]
+    files = {f"{name}/{DAY}_1_-5.json": '["é"]' for name in folders} | {f"7/{DAY}_2.json": ""}
+    pages = read_page_files(spark, write_files(tmp_path / "_landing", files))
+    write_files(tmp_path / "_landing", {f"7/{DAY}_3.json": "[]"})
+    assert_same_rows(pages.drop("fetched_at"), [(-5, 7, DAY, 1, '["é"]')])
+    with pytest.raises(FileNotFoundError):
+        read_page_files(spark, str(tmp_path / "nowhere"))
+
+
 def test_csv_types_are_inferred_and_text_keeps_its_blanks(spark, tmp_path):
     text = (
         "id,label,fee,active,last_update,picture\n"

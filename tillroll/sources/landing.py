@@ -1,10 +1,14 @@
 """A folder of raw pages, one file each: ``feed_id=7/2022-08-09_12.json``.
 
 The raw load also records there which runs it has begun to write, and how each of them ended.
+
+Tasks list and read the pages. Spark's file sources would keep an entry for every file on the
+driver, start a task for every few files, and skip the empty ones.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from math import ceil
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +19,7 @@ from tillroll.functions.json_text import END, ERROR
 from tillroll.operators.joins import salted_join
 from tillroll.operators.paging import MISSING, RUN, on_days
 from tillroll.operators.ranking import latest_per_key
+from tillroll.scratch import materialize
 from tillroll.session import folders_listed_in_bulk, shuffle_partitions
 from tillroll.storage import Folder, for_each_row
 
@@ -28,6 +33,8 @@ _LOAD_SCHEMA = (
 )
 _FILE_NAME = r"/(\d{4}-\d{2}-\d{2})_(\d+)(?:_(-?\d+))?\.json\z"
 _FEED_FOLDER = r"/(?:feed_id=)?(-?\d+)/[^/]+\z"
+_BYTES_PER_TASK = 32 << 20
+_OPEN_COST_IN_BYTES = 8 << 10
 
 
 def feed_folder() -> Column:
@@ -51,7 +58,7 @@ def read_landing(
     reply. An empty file is an unreadable reply too.
     """
     loads, kind = latest_raw_loads(spark, folder, dates), F.col("stop_kind")
-    files = read_page_files(spark, folder, dates).union(_empty_files(spark, folder, dates))
+    files = _as_replies(_listed_pages(spark, folder, dates), folder)
     current = with_surplus(files, loads).where("NOT surplus").select(*files.columns)
     stops = loads.where(kind != MISSING).select(
         F.lit(0).alias("fetch_id"),
@@ -70,14 +77,7 @@ def read_page_files(
     Feed, date and page come from the path, and files of other dates are not opened. A feed's
     folder is called ``feed_id=7`` or ``7``; files outside such a folder belong to feed 0.
     """
-    days = "*" if dates is None else "{" + ",".join(map(str, as_dates(dates))) + "}"
-    with folders_listed_in_bulk(spark):
-        files = spark.read.load(
-            folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"{days}_*.json"
-        )
-    return _as_replies(
-        files.select("_metadata.file_path", "_metadata.file_modification_time", "content")
-    )
+    return _as_replies(_listed_pages(spark, folder, dates).where("size > 0"), folder)
 
 
 def latest_raw_loads(
@@ -97,39 +97,64 @@ def with_surplus(files: DataFrame, loads: DataFrame) -> DataFrame:
     return salted_join(files, loads, RUN, ["page"], "left").withColumn("surplus", surplus)
 
 
-def _empty_files(spark: SparkSession, folder: str, dates: Sequence[date | str] | None) -> DataFrame:
-    """Spark's readers skip files without content, so tasks list each feed's folder for them."""
+def _listed_pages(
+    spark: SparkSession, folder: str, dates: Sequence[date | str] | None
+) -> DataFrame:
+    """The page files as they are now: replies with a ``path`` and a ``size`` but no body yet."""
+
+    def name_part(index: int) -> Column:
+        return F.regexp_extract("path", _FILE_NAME, index)
+
+    days = None if dates is None else as_dates(dates)
+    feed_id = F.regexp_extract("path", _FEED_FOLDER, 1)
+    fetched_at = F.when(F.col("size") > 0, F.timestamp_millis(F.expr("mtime_ns div 1000000")))
+    pages = _listed_files(spark, folder).select(
+        F.coalesce(name_part(3).try_cast("bigint"), F.lit(0)).alias("fetch_id"),
+        F.coalesce(feed_id.try_cast("bigint"), F.lit(0)).alias("feed_id"),
+        name_part(1).try_cast("date").alias("request_date"),
+        name_part(2).try_cast("int").alias("page"),
+        fetched_at.cast("timestamp_ntz").alias("fetched_at"),
+        "path",
+        "size",
+    )
+    pages = pages.where("request_date IS NOT NULL AND page >= 1")
+    return materialize(pages if days is None else on_days(pages, days))
+
+
+def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``size`` and ``mtime_ns`` of all files below ``folder`` that are not hidden."""
 
     def subfolders(files: FileSystem, root: str, _: dict) -> Iterator[dict]:
         yield {"path": root}
         for entry in files.get_file_info(FileSelector(root)):
-            if entry.type == FileType.Directory and entry.base_name[0] not in "._":
+            if entry.type == FileType.Directory and not _is_hidden(entry.base_name):
                 yield {"path": entry.path}
 
-    def empty_ones(files: FileSystem, root: str, row: dict) -> Iterator[dict]:
-        entries = files.get_file_info(FileSelector(row["path"], recursive=row["path"] != root))
-        return ({"path": entry.path} for entry in entries if entry.is_file and not entry.size)
+    def contents(files: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        for entry in files.get_file_info(FileSelector(row["path"], recursive=row["path"] != root)):
+            if entry.is_file and not any(map(_is_hidden, entry.path[len(root) :].split("/"))):
+                yield {"path": entry.path, "size": entry.size, "mtime_ns": entry.mtime_ns}
 
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder of pages at {folder}")
     folders = for_each_row(spark.range(1, numPartitions=1), folder, subfolders, "path string")
     spread = folders.repartition(shuffle_partitions(spark), "path")
-    paths = for_each_row(spread, folder, empty_ones, "path string")
-    replies = _as_replies(paths.selectExpr("path", "timestamp(NULL)", "''"))
-    return replies if dates is None else on_days(replies, as_dates(dates))
+    return for_each_row(spread, folder, contents, "path string, size bigint, mtime_ns bigint")
 
 
-def _as_replies(files: DataFrame) -> DataFrame:
-    """From rows of a file's path, its time and its content."""
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
-    def name_part(index: int) -> Column:
-        return F.regexp_extract("path", _FILE_NAME, index)
 
-    feed_id = F.regexp_extract("path", _FEED_FOLDER, 1)
-    replies = files.toDF("path", "time", "content").select(
-        F.coalesce(name_part(3).try_cast("bigint"), F.lit(0)).alias("fetch_id"),
-        F.coalesce(feed_id.try_cast("bigint"), F.lit(0)).alias("feed_id"),
-        name_part(1).try_cast("date").alias("request_date"),
-        name_part(2).try_cast("int").alias("page"),
-        F.col("time").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
-    )
-    return replies.where("request_date IS NOT NULL AND page >= 1")
+def _as_replies(pages: DataFrame, folder: str) -> DataFrame:
+    """Read the listed ``pages``. They are dealt out by file, so a large feed is spread too."""
+
+    def read_page(files: FileSystem, _: str, page: dict) -> Iterator[dict]:
+        with files.open_input_file(page["path"]) as file:
+            yield page | {"content": file.read()}
+
+    cost = pages.agg(F.sum(F.col("size") + _OPEN_COST_IN_BYTES)).first()[0] or 0
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, ceil(cost / _BYTES_PER_TASK))
+    schema = pages.drop("path", "size").withColumn("content", F.lit(b"")).schema
+    read = for_each_row(pages.repartition(tasks, "path"), folder, read_page, schema)
+    return read.withColumn("body", F.col("content").cast("string")).drop("content")

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_RESULTS_PER_BATCH = 2000
+
 
 class Folder:
     """A folder on a Hadoop file system. All names are relative to it."""
@@ -103,7 +106,8 @@ def for_each_row(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
-            results = [out for row in batch.to_pylist() for out in action(files, root, row) or ()]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+            results = (out for row in batch.to_pylist() for out in action(files, root, row) or ())
+            for some in batched(results, _RESULTS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     return rows.mapInArrow(run, schema)
