@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ from tests.support import (
     stopping_at,
     write_tables,
 )
-from tillroll.jobs import daily_csv, purchases, raw_pages
+from tillroll.jobs import daily_csv, daily_sales, purchases, raw_pages
+from tillroll.operators import paging
 from tillroll.queries.loads import legacy_page_repair
 from tillroll.sinks import avro
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.partitioned import PartitionedTable
+from tillroll.sources.paged_api import RecordedService
 
 JULY_DAY = date(2022, 7, 31)
 
@@ -154,6 +157,19 @@ def test_avro_files_carry_the_purchase_schema(spark, tmp_path):
     assert [field["type"] for field in schema["fields"]] == ["string", "string", "string", "int"]
 
 
+def test_the_daily_routine_finds_the_stops_once_and_makes_one_avro_file_per_run(spark, tmp_path):
+    service = RecordedService(replies(spark, run_rows(1, [purchase()], [purchase()], END)))
+    with patch.object(paging, "reply_kind", wraps=paging.reply_kind) as classified:
+        service.fetch(None, 3, 0)
+        for_fetching = classified.call_count
+        classified.reset_mock()
+        daily_sales.fetch_and_load(service, None, str(tmp_path), delay_seconds=0)
+    assert classified.call_count == for_fetching + 1
+    assert len(list(tmp_path.glob("avro/*/feed_id=1/*"))) == 1
+    counts = daily_sales.stored_record_counts(spark, str(tmp_path))
+    assert_same_rows(counts, [(1, DAY, "done", 2, 2, 2)])
+
+
 def test_a_session_without_avro_writes_parquet(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(avro, "_AVRO_SOURCES", ["no.such.Format"])
     purchases.load_avro(replies(spark, run_rows(1, [purchase()])), DAY, str(tmp_path))

@@ -18,8 +18,8 @@ from tillroll.operators.paging import (
     classify,
     on_days,
     request_dates,
-    run_stops,
     run_totals,
+    stops_on_days,
 )
 from tillroll.schemas import PURCHASE_SCHEMA
 from tillroll.sinks.daily_csv import DailyCsvStore
@@ -33,16 +33,20 @@ _MONTHLY_SCHEMA = (
 
 
 def backfill(
-    replies: DataFrame, dates: Dates | None, out_dir: str | None, days_per_step: int = 31
+    replies: DataFrame,
+    dates: Dates | None,
+    out_dir: str | None,
+    days_per_step: int = 31,
+    stops: DataFrame | None = None,
 ) -> RunReport:
     """Replace each feed's rows of ``dates`` with the objects of its accepted pages.
 
     A run without records clears its feed's day. A run that stopped at an unreadable reply
     is reported and changes nothing, and no day outside ``dates`` is touched.
+    Pass the ``stops`` of ``replies`` if they are already known.
     """
     days, out_dir = as_dates(dates), required_folder("out_dir", out_dir)
-    stops = run_stops(classify(on_days(replies, days)))
-    return _load_runs(replies, stops, out_dir, days_per_step)
+    return _load_runs(replies, stops_on_days(replies, days, stops), out_dir, days_per_step)
 
 
 def catch_up(replies: DataFrame, out_dir: str | None, days_per_step: int = 31) -> RunReport:

@@ -12,7 +12,8 @@ from tillroll.jobs.purchases import avro_table, load_avro
 from tillroll.jobs.raw_pages import load_raw_pages
 from tillroll.jobs.run_reports import RunReport
 from tillroll.operators.joins import sum_by
-from tillroll.operators.paging import PAGE, RUN, request_dates
+from tillroll.operators.paging import PAGE, RUN, request_dates, stops_on_days
+from tillroll.scratch import materialize
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sources.landing import latest_raw_loads, read_page_files, with_surplus
 from tillroll.sources.paged_api import Service
@@ -36,7 +37,11 @@ def fetch_and_load(
     out_dir = required_folder("out_dir", out_dir)
     replies = store_pages(service, credential, f"{out_dir}/fetched", retries, delay_seconds)
     days = request_dates(replies)
-    return {store: load(replies, days, f"{out_dir}/{store}") for store, load in _LOADS.items()}
+    stops = materialize(stops_on_days(replies, days))
+    return {
+        store: load(replies, days, f"{out_dir}/{store}", stops=stops)
+        for store, load in _LOADS.items()
+    }
 
 
 def stored_record_counts(spark: SparkSession, out_dir: str) -> DataFrame:

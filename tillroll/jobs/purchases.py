@@ -14,7 +14,15 @@ from tillroll.arguments import Dates, as_dates, required_folder
 from tillroll.functions.json_text import END
 from tillroll.jobs.run_reports import RunReport, unreadable_stop
 from tillroll.operators.elements import checked_pages, checked_purchases, invalid_elements
-from tillroll.operators.paging import RUN, accepted_pages, classify, on_days, page_block, run_stops
+from tillroll.operators.paging import (
+    RUN,
+    accepted_pages,
+    classify,
+    on_days,
+    page_block,
+    run_stops,
+    stops_on_days,
+)
 from tillroll.plans.sales.runs import stop_cause
 from tillroll.schemas import PURCHASE_SCHEMA
 from tillroll.scratch import cached, materialize
@@ -47,17 +55,20 @@ def quarantine_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _QUARANTINE_SCHEMA, ["request_date"])
 
 
-def load_avro(replies: DataFrame, dates: Dates | None, out_dir: str | None) -> RunReport:
+def load_avro(
+    replies: DataFrame, dates: Dates | None, out_dir: str | None, stops: DataFrame | None = None
+) -> RunReport:
     """Write the runs of ``dates`` as Avro, each wholly or not at all.
 
     A run fails if it stopped at an unreadable reply or holds any invalid element; whatever
     was stored for it then stays. Every other run replaces its earlier output.
+    Pass the ``stops`` of ``replies`` if they are already known.
     """
     days, out_dir = as_dates(dates), required_folder("out_dir", out_dir)
     table = avro_table(replies.sparkSession, out_dir)
     replies = on_days(replies, days)
     with (
-        cached(run_stops(classify(replies))) as stops,
+        cached(stops_on_days(replies, days, stops)) as stops,
         cached(checked_pages(accepted_pages(replies, stops))) as pages,
     ):
         verdicts = stops.join(_first_faults(pages), RUN, "left").select(

@@ -12,7 +12,7 @@ from tillroll.functions.json_text import is_strict_json
 from tillroll.functions.purchases import price_total
 from tillroll.functions.python_literals import literal_page_as_json
 from tillroll.jobs.run_reports import RunReport
-from tillroll.operators.paging import PAGE, RUN, accepted_pages, classify, on_days, run_stops
+from tillroll.operators.paging import PAGE, RUN, accepted_pages, on_days, stops_on_days
 from tillroll.plans.sales.runs import raw_load_outcomes, with_file_list
 from tillroll.scratch import materialize
 from tillroll.sinks.page_files import Storage, plain_storage, write_files, write_series
@@ -28,7 +28,11 @@ from tillroll.sources.landing import (
 
 
 def load_raw_pages(
-    replies: DataFrame, dates: Dates | None, raw_dir: str | None, storage: Storage = plain_storage
+    replies: DataFrame,
+    dates: Dates | None,
+    raw_dir: str | None,
+    storage: Storage = plain_storage,
+    stops: DataFrame | None = None,
 ) -> RunReport:
     """Store each accepted page of ``dates`` as ``raw_dir/feed_id=N/DATE_PAGE.json``.
 
@@ -38,10 +42,11 @@ def load_raw_pages(
 
     The report is published last and is the manifest: every run's outcome and the files that
     were written. Until then the folder shows the runs as begun, so that nobody loads them.
+    Pass the ``stops`` of ``replies`` if they are already known.
     """
     days, raw_dir = as_dates(dates), required_folder("raw_dir", raw_dir)
     replies, load_id = on_days(replies, days), time.time_ns()
-    stops = materialize(run_stops(classify(replies)).withColumn("load_id", F.lit(load_id)))
+    stops = materialize(stops_on_days(replies, days, stops).withColumn("load_id", F.lit(load_id)))
     begun = stops.withColumns({"file_count": F.lit(0), "stop_kind": F.lit(UNWRITTEN)})
     begun.write.parquet(f"{raw_dir}/{BEGUN_LOADS}/{load_id}")
 

@@ -65,6 +65,13 @@ def run_stops(fetches: DataFrame) -> DataFrame:
     )
 
 
+def stops_on_days(
+    replies: DataFrame, days: Sequence[date], known: DataFrame | None = None
+) -> DataFrame:
+    """The :func:`run_stops` of ``days``. No body is parsed if they are ``known`` already."""
+    return run_stops(classify(on_days(replies, days))) if known is None else on_days(known, days)
+
+
 def run_totals(fetches: DataFrame, measures: Sequence[str] = ("records",)) -> DataFrame:
     """The rows of :func:`run_stops`, with the amount of data before and beyond the stop.
 

@@ -8,13 +8,19 @@ from tillroll.schemas import PURCHASE_AVRO_SCHEMA
 
 # The short name needs the spark-avro module; Spark 4.1 ships the class itself without it.
 _AVRO_SOURCES = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+# Avro's snappy blocks have checksums of their own. On a local disk Hadoop would add a file of
+# checksums beside every run's small file, and creating files is most of what the load costs.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def purchase_format(spark: SparkSession) -> tuple[str, dict[str, str]]:
     """Format name and options for Avro with the Purchase schema, or else for Parquet."""
     for source in _AVRO_SOURCES:
         if _is_available(spark, source):
-            return source, {"avroSchema": PURCHASE_AVRO_SCHEMA}
+            return source, {"avroSchema": PURCHASE_AVRO_SCHEMA} | _NO_CHECKSUM_FILES
     return "parquet", {}
 
 

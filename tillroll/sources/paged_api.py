@@ -102,8 +102,9 @@ class RecordedService:
         )
         bodies = self.replies.groupBy("fetch_id").agg(F.first("body").alias("body"))
         outcome = F.when(is_array(), KEPT).when(kind != UNREADABLE, DONE).otherwise(FAILED)
+        # Bodies pack so well that a great many of them would pass for a small broadcast.
         return (
-            answered.join(bodies, "fetch_id")
+            answered.join(bodies.hint("merge"), "fetch_id")
             .unionByName(unanswered, allowMissingColumns=True)
             .select(*PAGE, "requests", outcome.alias("outcome"), "body")
         )
