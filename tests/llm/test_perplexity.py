@@ -14,6 +14,7 @@ from tillroll.llm.perplexity import (
     held_out_perplexity,
     with_language_quantiles,
 )
+from tillroll.scratch import materialize
 
 TEXTS = "doc_id bigint, model bigint, text string"
 
@@ -85,6 +86,15 @@ def test_a_shard_that_is_merged_in_steps_has_the_same_counts(spark, monkeypatch)
     test_perplexity_equals_the_definition(spark, ModelSettings(passes=1))
 
 
+def test_counts_take_one_row_per_shard_and_a_frequent_word_is_spread_over_all(spark):
+    texts = frame(spark, TEXTS, [(0, 0, " ".join(f"the word{n}" for n in range(2000)))])
+    placed = texts.join(materialize(ngram_counts.shard_layout(texts)), "model")
+    shards = ngram_counts.count_ngrams(placed, 3).collect()
+    trigrams = [ngram_counts.levels_of(bytes(row.block))[-1].seen.sum() for row in shards]
+    assert sum(trigrams) == 4001
+    assert trigrams == pytest.approx([1000] * 4, rel=0.15)
+
+
 def test_trusted_documents_and_their_copies_score_like_unseen_ones(spark):
     prose = Prose(4)
     texts = [prose.text(200) for _ in range(200)]

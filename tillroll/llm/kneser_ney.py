@@ -1,4 +1,4 @@
-"""Interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) as joins of count tables.
+"""Interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) over sharded counts.
 
 With ``a`` an adjusted count, ``D`` its discount and ``T`` the total after a context ``h``::
 
@@ -6,99 +6,102 @@ With ``a`` an adjusted count, ``D`` its discount and ``T`` the total after a con
 
 ``backoff(h)`` is the share that the listed words after ``h`` leave over. The recursion ends in
 the uniform distribution over all word hashes, which gives unseen words their probability.
+
+An n-gram lies in the shard of its suffix, so a shard lacks only the totals of its contexts and
+single words. It sends its part of each to the shard that owns the key, and gets the sums back.
+They travel in packed blocks, since a row for every n-gram would be several times the text.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from functools import partial
 
-from tillroll.llm.documents import broadcast_if_small
-from tillroll.llm.ngram_counts import GRAM, SPECTRUM, TOTAL, VOCABULARY_SIZE, word_columns
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillroll.llm.ngram_counts import (
+    SPECTRUM,
+    VOCABULARY_SIZE,
+    Level,
+    gram_hashes,
+    gram_keys,
+    home_shards,
+    levels_of,
+    spectrum_of,
+)
+from tillroll.llm.shards import gaps, narrowed, pack, unpack
+from tillroll.llm.words import runs
 from tillroll.llm.workspace import Store, union_all, workspace
-from tillroll.operators.joins import sum_by
+
+# Weights are whole multiples of this, so their sums do not depend on the order of adding.
+WEIGHT_UNIT = 2.0**-20
+
+# The figures of a key. As a word it has an adjusted count. As a context it has the total after
+# it, the unlisted words' part of that, and how many listed ones have a count of 1, 2 and more.
+_AS_WORD, _TOTAL, _UNLISTED, _LISTED, _FIGURES = 0, 1, 2, slice(3, 6), 6
+# In place of a sender, these mark a shard's own n-grams and the keys that it owns.
+_COUNTS, _OWNED = -2, -1
+_PARTS = pa.schema(
+    dict.fromkeys(["first_shard", "shard", "sender"], pa.int64()) | {"block": pa.binary()}
+)
+_SUMS = _PARTS.append(pa.field("spectrum", SPECTRUM))
+_SHARDS = pa.schema({"shard": pa.int32(), "entries": pa.int64(), "content": pa.binary()})
 
 
-def ngram_weights(counts: DataFrame, order: int, passes: int, keep: Store) -> DataFrame:
-    """Turn counts into rows of ``model``, ``length``, the words and an additive ``weight``.
+def ngram_weights(
+    counts: DataFrame, width: int, min_count: int, passes: int, keep: Store
+) -> DataFrame:
+    """Turn counts into each ``shard``'s number of ``entries`` and ``content`` of additive weights.
 
     A text's log probability is the sum of the weights of all n-grams of all lengths in it.
     A listed n-gram weighs what it gains over backing off, and a context weighs its backoff.
-    So every n-gram can be looked up on its own, in whichever shard holds it. The rows marked
-    ``unigram`` alone add up to the log probability of the words without any context.
+    So every n-gram can be looked up on its own, in whichever shard holds it. The unigram
+    weights alone add up to the log probability of the words without any context.
 
-    The rows go to ``keep`` in parts, and all that it stored is returned. An n-gram shares ``w1``
-    with its context and its suffix, so the joins run in ``passes`` independent parts by that word.
+    Longer n-grams that occur fewer than ``min_count`` times are not listed, but they are part
+    of all other figures. The shards go to ``keep`` in ``passes`` groups, so that only one
+    group's shuffle is on disk, and all that it stored is returned.
     """
-    spark = counts.sparkSession
-    with workspace(spark) as store:
-        word_parts = _rows_of(counts, GRAM, 1)
-        single_words = store(sum_by(word_parts, ["model", "length", "w0"], ["count"]))
-        discounts = broadcast_if_small(store(_discounts(counts, single_words)))
-        unigrams, backoffs = _level(1, single_words, counts, discounts, None, store)
-        unigrams = store(unigrams)
-        kept = [keep(_weights([unigrams, backoffs], unigram=True))]
-        for turn in range(passes):
-            part = counts.where(F.pmod(F.xxhash64("w1"), F.lit(passes)) == turn)
-            with workspace(spark) as store_part:
-                tables, shorter = [], unigrams
-                for length in range(2, order + 1):
-                    grams = _rows_of(part, GRAM, length)
-                    listed, backoffs = _level(length, grams, part, discounts, shorter, store_part)
-                    shorter = store_part(listed) if length < order else listed
-                    tables += [shorter, backoffs]
-                kept.append(keep(_weights(tables, unigram=False)))
-    return union_all(kept)
-
-
-def _rows_of(counts: DataFrame, kind: int, length: int) -> DataFrame:
-    chosen = counts.where((F.col("kind") == kind) & (F.col("length") == length))
-    return chosen.select("model", "length", *word_columns(length), "count")
-
-
-def _weights(tables: list[DataFrame], unigram: bool) -> DataFrame:
-    return union_all(tables).drop("p").fillna(0).withColumn("unigram", F.lit(unigram))
-
-
-def _level(
-    length: int,
-    grams: DataFrame,
-    counts: DataFrame,
-    discounts: DataFrame,
-    shorter: DataFrame | None,
-    store: Store,
-) -> tuple[DataFrame, DataFrame]:
-    """The ``p`` and ``weight`` of the ``grams`` of one length, and the weight of their contexts."""
-    words = word_columns(length)
-    context, suffix = ["model", *words[1:]], ["model", *words[:-1]]
-    discount = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
-    mass = (F.col("count") - discount).alias("mass")
-    grams = grams.join(discounts, ["model", "length"]).select("model", *words, mass)
-    contexts = store(_backoffs(grams, _rows_of(counts, TOTAL, length), context))
-    if shorter is None:
-        uniform = F.lit(1 / VOCABULARY_SIZE)
-        joined = grams.join(broadcast_if_small(contexts), context).withColumn("p", uniform)
-        cost_of_backing_off = F.log(F.col("backoff") * uniform)
-    else:
-        # These tables pack so well that millions of rows would pass for a small broadcast.
-        suffixes = shorter.select(*suffix, "p").hint("merge")
-        joined = grams.join(contexts.hint("merge"), context).join(suffixes, suffix)
-        cost_of_backing_off = F.log("backoff")
-    own, inherited = F.col("mass") / F.col("total"), F.col("backoff") * F.col("p")
-    gain = F.log1p(own / inherited)
-    listed = joined.select("model", *words, own + inherited, gain, F.lit(length))
-    backoffs = contexts.select(*context, cost_of_backing_off, F.lit(length - 1))
-    return (
-        listed.toDF("model", *words, "p", "weight", "length"),
-        backoffs.toDF(*suffix, "weight", "length"),
-    )
 
+    def by_shard(rows: DataFrame, turn: int) -> GroupedData:
+        return rows.where(F.col("shard") % passes == turn).groupBy("shard")
+
+    with workspace(counts.sparkSession) as store:
+        sums = store(
+            counts.drop("spectrum")
+            .mapInArrow(partial(_parts, width, min_count), from_arrow_schema(_PARTS))
+            .groupBy("shard")
+            .applyInArrow(_sums, from_arrow_schema(_SUMS))
+        )
+        blocks = union_all([counts.withColumn("sender", F.lit(_COUNTS)), sums])
+        every_shard = F.expr("explode(sequence(first_shard, first_shard + shards - 1))")
+        models = store(_model_figures(blocks).withColumn("shard", every_shard))
+        return union_all(
+            keep(
+                by_shard(models, turn)
+                .cogroup(by_shard(blocks.select("shard", "sender", "block"), turn))
+                .applyInArrow(partial(_weighed, width, min_count), from_arrow_schema(_SHARDS))
+            )
+            for turn in range(passes)
+        )
 
-def _discounts(counts: DataFrame, single_words: DataFrame) -> DataFrame:
-    """For each model and length, what is taken off a count of one, of two and of more."""
-    spectrum = counts.where(F.col("kind") == SPECTRUM).select("model", "length", "w0", "count")
-    of_words = single_words.select("model", "length", "count", F.lit(1))
+
+def load_weights(content: bytes) -> tuple[np.ndarray, ...]:
+    """A shard's keys in order, their weights and their unigram weights."""
+    key_gaps, weights, unigram_weights = unpack(content)
+    return np.cumsum(key_gaps), weights.view(np.int32), unigram_weights.view(np.int32)
+
+
+def _model_figures(blocks: DataFrame) -> DataFrame:
+    """For each model, ``levels`` by length: what is taken off a count of one, of two and of more.
+
+    Each level also has the ``total`` of its counts, and how much of it is ``taken`` off.
+    """
 
     def seen(times: int) -> Column:
-        return F.sum(F.when(F.col("w0") == times, F.col("count"))).cast("double")
+        return F.sum(F.when(F.col("count") == times, F.col("grams"))).cast("double")
 
     def discount(times: int) -> Column:
         estimate = times - (times + 1) * seen(1) / (seen(1) + 2 * seen(2)) * (
@@ -107,18 +110,132 @@ def _discounts(counts: DataFrame, single_words: DataFrame) -> DataFrame:
         # Too little text gives no estimate or one that would leave nothing to back off with.
         return F.when(estimate > 0, estimate).otherwise(times / 2)
 
+    def taken(times: int) -> Column:
+        return discount(times) * F.expr(f"sum(if(least(count, 3) = {times}, grams, 0))")
+
+    levels = F.sort_array(F.collect_list(F.struct("length", "discounts", "total", "taken")))
     return (
-        spectrum.union(of_words)
-        .groupBy("model", "length")
-        .agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
+        blocks.select("first_shard", "shards", F.inline("spectrum"))
+        .groupBy("first_shard", "length")
+        .agg(
+            F.max("shards").alias("shards"),
+            F.array(*map(discount, (1, 2, 3))).alias("discounts"),
+            F.sum("total").alias("total"),
+            sum(map(taken, (1, 2, 3))).alias("taken"),
+        )
+        .groupBy("first_shard")
+        .agg(F.max("shards").alias("shards"), levels.alias("levels"))
     )
 
 
-def _backoffs(grams: DataFrame, totals: DataFrame, context: list[str]) -> DataFrame:
-    """The ``total`` and ``backoff`` of every context that has a listed word after it."""
-    return (
-        union_all([grams.select(*context, "mass"), totals.select(*context, "count")])
-        .groupBy(*context)
-        .agg(F.sum("count").alias("total"), (1 - F.sum("mass") / F.sum("count")).alias("backoff"))
-        .where("backoff IS NOT NULL")
-    )
+def _keys(grams: np.ndarray, model: dict, width: int) -> np.ndarray:
+    last_two = gram_hashes(grams[:2])
+    homes = home_shards(last_two, model["first_shard"], model["shards"])
+    return gram_keys(gram_hashes(grams[2:], last_two), homes, width)
+
+
+def _shared_keys(levels: list[Level], model: dict, width: int) -> tuple[np.ndarray, list]:
+    """The keys of a shard's words and contexts in order, and each level's places among them."""
+    shared = [levels[0].grams, *(level.grams[1:] for level in levels[1:])]
+    keys = [_keys(grams, model, width) for grams in shared]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, _split_like(places, keys)
+
+
+def _split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
+    return np.split(values, np.cumsum([len(part) for part in parts])[:-1])
+
+
+def _parts(
+    width: int, min_count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each counted shard's part of the figures, as one block for every shard that owns some."""
+    for row in (b.slice(n, 1).to_pylist()[0] for b in batches for n in range(len(b))):
+        levels = levels_of(row["block"])
+        keys, places = _shared_keys(levels, row, width)
+        lengths, figures = np.ones(len(keys), np.uint8), np.zeros((_FIGURES, len(keys)), np.int64)
+        figures[_AS_WORD, places[0]] = levels[0].adjusted
+        for (grams, seen, adjusted, _), context in zip(levels[1:], places[1:], strict=True):
+            lengths[context] = len(grams) - 1
+            step = np.minimum(adjusted, 3) * (seen >= min_count)
+            shares = [adjusted, adjusted * (step == 0), step == 1, step == 2, step == 3]
+            for figure, share in zip(figures[_TOTAL:], shares, strict=True):
+                np.add.at(figure, context, share.astype(np.int64))
+        sender, blocks = {"first_shard": row["first_shard"], "sender": row["shard"]}, []
+        for start, end in runs(keys // width):
+            part = slice(start, end)
+            block = pack(gaps(keys[part]), lengths[part], *map(narrowed, figures[:, part]))
+            blocks.append(sender | {"shard": int(keys[start]) // width, "block": block})
+        yield pa.RecordBatch.from_pylist(blocks, _PARTS)
+
+
+def _sums(parts: pa.Table) -> pa.Table:
+    """The whole figures of a shard's keys: for itself, and for each sender in the order sent."""
+    key_gaps, lengths, *shares = zip(*map(unpack, parts["block"].to_pylist()), strict=True)
+    keys, codes = np.unique(np.concatenate([*map(np.cumsum, key_gaps)]), return_inverse=True)
+    length = np.zeros(len(keys), np.uint8)
+    np.maximum.at(length, codes, np.concatenate(lengths))
+    figures = [narrowed(np.bincount(codes, np.concatenate(share))) for share in shares]
+    own = parts.select(["first_shard", "shard"]).slice(0, 1).to_pylist()[0]
+    block = pack(gaps(keys), length, *figures)
+    spectrum = spectrum_of(1, figures[_AS_WORD].astype(np.int64))
+    rows = [own | {"sender": _OWNED, "block": block, "spectrum": spectrum}]
+    for sender, sent in zip(parts["sender"].to_pylist(), _split_like(codes, key_gaps), strict=True):
+        block = pack(*(figure[sent] for figure in figures))
+        rows.append(own | {"shard": sender, "sender": own["shard"], "block": block})
+    return pa.Table.from_pylist(rows, _SUMS)
+
+
+def _weighed(width: int, min_count: int, models: pa.Table, blocks: pa.Table) -> pa.Table:
+    """A shard of the finished model, unless it is left without entries."""
+    model = models.to_pylist()[0]
+    by_sender = dict(zip(blocks["sender"].to_pylist(), blocks["block"].to_pylist(), strict=True))
+    keys, weights, unigram = zip(*_weights(model, by_sender, width, min_count), strict=True)
+    distinct, codes = np.unique(np.concatenate(keys), return_inverse=True)
+    if not len(distinct):
+        return _SHARDS.empty_table()
+    units = np.rint(np.concatenate(weights) / WEIGHT_UNIT)
+    unigram_units = units * np.repeat(unigram, [len(part) for part in keys])
+    summed = (np.bincount(codes, each).astype(np.int32) for each in (units, unigram_units))
+    row = [model["shard"], len(distinct), pack(gaps(distinct), *summed)]
+    return pa.table([[value] for value in row], schema=_SHARDS)
+
+
+def _weights(
+    model: dict, blocks: dict[int, bytes], width: int, min_count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Some keys of a shard at a time, their weights, and whether those are unigram weights."""
+    words = model["levels"][0]
+    discounts = np.array([level["discounts"] for level in model["levels"]])
+    of_unseen_word = words["taken"] / words["total"] / VOCABULARY_SIZE
+
+    def mass(length: int, adjusted: np.ndarray) -> np.ndarray:
+        return adjusted - discounts[length - 1][np.minimum(adjusted, 3) - 1]
+
+    def left_over(length: int, figures: list[np.ndarray], contexts: np.ndarray) -> np.ndarray:
+        steps = zip(discounts[length - 1], figures[_LISTED], strict=True)
+        return figures[_UNLISTED][contexts] + sum(each * grams[contexts] for each, grams in steps)
+
+    if model["shard"] == model["first_shard"]:
+        yield _keys(np.zeros((0, 1), np.uint32), model, width), np.log([of_unseen_word]), True
+    if _OWNED in blocks:
+        key_gaps, lengths, *figures = unpack(blocks[_OWNED])
+        keys, is_word = np.cumsum(key_gaps), figures[_AS_WORD] > 0
+        own = mass(1, figures[_AS_WORD][is_word]) / words["total"]
+        yield keys[is_word], np.log1p(own / of_unseen_word), True
+        for length in range(2, len(discounts) + 1):
+            contexts = np.flatnonzero((lengths == length - 1) & np.any(figures[_LISTED], axis=0))
+            backoff = left_over(length, figures, contexts) / figures[_TOTAL][contexts]
+            yield keys[contexts], np.log(backoff), False
+    if _COUNTS in blocks:
+        levels = levels_of(blocks[_COUNTS])
+        _, places = _shared_keys(levels, model, width)
+        answers = (unpack(blocks[owner]) for owner in sorted(blocks) if owner >= 0)
+        figures = [np.concatenate(parts) for parts in zip(*answers, strict=True)]
+        p = mass(1, figures[_AS_WORD][places[0]]) / words["total"] + of_unseen_word
+        for (grams, seen, adjusted, suffix), contexts in zip(levels[1:], places[1:], strict=True):
+            listed = seen >= min_count
+            own = mass(len(grams), adjusted) * listed
+            inherited = left_over(len(grams), figures, contexts) * p[suffix]
+            yield _keys(grams, model, width)[listed], np.log1p(own / inherited)[listed], False
+            p = (own + inherited) / figures[_TOTAL][contexts]

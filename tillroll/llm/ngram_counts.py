@@ -8,70 +8,100 @@ and a frequent word still spreads over all shards.
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.shards import pack, unpack
+from tillroll.llm.shards import gaps, narrowed, pack, unpack
 from tillroll.llm.words import mix, ranges, runs, text_slices, word_hashes
-from tillroll.llm.workspace import Store, union_all
-
-# The kinds of rows in a table of counts, by what their ``count`` means.
-GRAM = 0  # an n-gram's adjusted count; for single words, a part of it
-TOTAL = 1  # a part of the sum of the adjusted counts after the context w1, w2, ...
-SPECTRUM = 2  # a part of the number of n-grams whose adjusted count is w0
 
+KEY_BITS = 48
 VOCABULARY_SIZE = 1 << 32
+# How many ``grams`` of a ``length`` have an adjusted ``count``, and the ``total`` of those counts.
+SPECTRUM = pa.list_(pa.struct(dict.fromkeys(["length", "count", "grams", "total"], pa.int64())))
+
 _BEGIN, _END = 0, 1
-_TEXT_BYTES_PER_SHARD = 5 << 20
+_MANY = 5
+_TEXT_BYTES_PER_SHARD = 2 << 20
 _MIN_SHARDS = 4
 _MERGE_ROWS = 1 << 20
+_SHARD = ["first_shard", "shards", "shard"]
+_BLOCKS = pa.schema(dict.fromkeys(_SHARD, pa.int64()) | {"block": pa.binary()})
+_COUNTS = _BLOCKS.append(pa.field("spectrum", SPECTRUM))
+
+
+class Level(NamedTuple):
+    """A shard's distinct ``grams`` of one length, and where each ``suffix`` is in the level below.
+
+    The ``adjusted`` count is how often an n-gram was ``seen`` at the full order, and below it
+    the number of different words seen before it. Of single words a shard has only a part.
+    """
+
+    grams: np.ndarray
+    seen: np.ndarray
+    adjusted: np.ndarray
+    suffix: np.ndarray | None
 
 
-def word_columns(length: int) -> list[str]:
-    """The names of the columns that hold an n-gram, last word first."""
-    return [f"w{back}" for back in range(length)]
+def shard_layout(texts: DataFrame) -> DataFrame:
+    """Give each ``model`` as many ``shards`` as its ``text`` fills, from its ``first_shard`` on."""
+    filled = F.ceil(F.sum(F.octet_length("text")) / _TEXT_BYTES_PER_SHARD)
+    models = texts.groupBy("model").agg(F.greatest(filled, F.lit(_MIN_SHARDS)).alias("shards"))
+    end = F.sum("shards").over(Window.orderBy("model"))
+    return models.withColumn("first_shard", end - F.col("shards"))
 
 
-def count_ngrams(
-    texts: DataFrame, order: int, min_count: int, passes: int, store: Store
-) -> DataFrame:
-    """Rows of ``model``, ``kind``, ``length``, the words and ``count`` for each model's ``text``.
+def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """Per ``shard``, the ``spectrum`` of its n-grams and a ``block`` for :func:`levels_of`.
 
-    The adjusted count is the number of occurrences at the full ``order``, and below it the
-    number of different words seen before the n-gram. Longer n-grams that occur fewer than
-    ``min_count`` times get no row of their own, but they are part of all other figures.
-    The shards are counted in ``passes`` groups, so that only one group's shuffle is on disk.
+    Each ``text`` comes with its model's columns of the :func:`shard_layout`, which are kept.
     """
-    sizes = texts.groupBy("model").agg(F.sum(F.octet_length("text")).alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-    shards = passes * ceil(max(_MIN_SHARDS, largest / _TEXT_BYTES_PER_SHARD) / passes)
-    words = ", ".join(f"{name} int" for name in word_columns(order))
 
     def tally(
         key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        for kind, grams, counts in _tallies(*_merge_blocks(blocks), min_count):
-            yield _count_rows(key[0].as_py(), kind, grams, counts, order)
-
-    return union_all(
-        store(
-            texts.select("model", "text")
-            .mapInArrow(
-                partial(_blocks, order, shards, passes, turn), "model long, shard int, block binary"
-            )
-            .groupBy("model", "shard")
-            .applyInArrow(tally, f"model long, kind int, length int, {words}, count long")
-        )
-        for turn in range(passes)
+        grams, counts = _merge_blocks(blocks)
+        in_order = np.argsort(grams[0].astype(np.uint64) << 32 | grams[1])
+        last, *earlier = grams[:, in_order]
+        block = pack(narrowed(counts[in_order]), gaps(last), *earlier)
+        longer = enumerate(levels_of(block)[1:], 2)
+        spectrum = [row for length, level in longer for row in spectrum_of(length, level.adjusted)]
+        row = [*(part.as_py() for part in key), block, spectrum]
+        yield pa.record_batch([[value] for value in row], schema=_COUNTS)
+
+    return (
+        texts.select("first_shard", "shards", "text")
+        .mapInArrow(partial(_blocks, order), from_arrow_schema(_BLOCKS))
+        .groupBy(*_SHARD)
+        .applyInArrow(tally, from_arrow_schema(_COUNTS))
     )
 
 
+def levels_of(block: bytes) -> list[Level]:
+    """The n-grams of a counted shard for every length, single words first."""
+    seen, last, *earlier = unpack(block)
+    grams, seen = np.stack([np.cumsum(last, dtype=np.uint32), *earlier]), seen.astype(np.int64)
+    levels, adjusted = [], seen
+    while len(grams) > 1:
+        shorter, suffix = _distinct(grams[:-1])
+        levels.append(Level(grams, seen, adjusted, suffix))
+        grams, seen, adjusted = shorter, np.bincount(suffix, seen), np.bincount(suffix)
+    return [Level(grams, seen, adjusted, None), *reversed(levels)]
+
+
+def spectrum_of(length: int, adjusted: np.ndarray) -> list[tuple[int, ...]]:
+    """The entries of a ``SPECTRUM``. All counts of five and more share the last one."""
+    capped = np.minimum(adjusted, _MANY)
+    grams, totals = np.bincount(capped), np.bincount(capped, adjusted)
+    return [(length, int(n), int(grams[n]), int(totals[n])) for n in np.flatnonzero(totals)]
+
+
 def ngrams_of(texts: pa.Array, order: int, from_begin: bool = False) -> tuple[np.ndarray, ...]:
     """The n-gram that ends at each lower-cased word and at each text's end, and their numbers.
 
@@ -96,32 +126,47 @@ def gram_hashes(grams: np.ndarray, seeds: np.ndarray | None = None) -> np.ndarra
     return hashes
 
 
-def _blocks(
-    order: int, shards: int, passes: int, turn: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"model": pa.int64(), "shard": pa.int32(), "block": pa.binary()})
+def home_shards(
+    last_two: np.ndarray, first_shard: np.ndarray | int, shards: np.ndarray | int
+) -> np.ndarray:
+    """Where n-grams are counted and looked up, by the hash of up to two of their last words."""
+    return first_shard + last_two % shards
+
+
+def gram_keys(hashes: np.ndarray, homes: np.ndarray, width: int) -> np.ndarray:
+    """Shorten the hashes of n-grams to keys. Each shard has a range of ``width`` keys."""
+    return homes * width + hashes // ((1 << 64) // width + 1)
+
+
+def _blocks(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        by_model = batch.sort_by("model")
-        models = (by_model.slice(a, b - a) for a, b in runs(by_model["model"].to_numpy()))
+        by_model = batch.sort_by("first_shard")
+        models = (by_model.slice(a, b - a) for a, b in runs(by_model["first_shard"].to_numpy()))
         for rows in text_slices(models):
+            model = {name: rows[name][0].as_py() for name in ("first_shard", "shards")}
             grams, _ = ngrams_of(rows["text"], order)
-            grams = grams[:, gram_hashes(grams[:2]) % passes == turn]
             grams, counts = _combined(grams, np.ones(grams.shape[1]))
-            shard = gram_hashes(grams[:2]) % shards
-            by_shard = np.argsort(shard, kind="stable")
+            shard = narrowed(home_shards(gram_hashes(grams[:2]), **model))
+            by_shard, blocks = np.argsort(shard, kind="stable"), []
             for start, end in runs(shard[by_shard]):
                 chosen = by_shard[start:end]
-                block = pack(counts[chosen].astype(np.uint32), *grams[:, chosen])
-                row = [rows["model"][:1], [int(shard[chosen[0]])], [block]]
-                yield pa.record_batch(row, schema=schema)
+                block = pack(narrowed(counts[chosen]), *grams[:, chosen])
+                blocks.append(model | {"shard": int(shard[chosen[0]]), "block": block})
+            yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _combined(grams: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct n-grams, with the total of each array of ``counts`` for them."""
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and the place of each given one among them."""
     codes, distinct = pd.factorize(gram_hashes(grams))
     example = np.empty(len(distinct), np.int64)
     example[codes] = np.arange(len(codes))
-    return grams[:, example], *(np.bincount(codes, each).astype(np.int64) for each in counts)
+    return grams.take(example, axis=1), codes
+
+
+def _combined(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, with the total of ``counts`` for them."""
+    distinct, codes = _distinct(grams)
+    return distinct, np.bincount(codes, counts).astype(np.int64)
 
 
 def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
@@ -139,44 +184,3 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
             if waiting > _MERGE_ROWS:
                 parts, waiting = [merged()], 0
     return merged()
-
-
-def _tallies(
-    grams: np.ndarray, seen: np.ndarray, min_count: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A shard's figures for every length, from its longest n-grams and their occurrences."""
-    order, adjusted = len(grams), seen
-    for length in range(order, 0, -1):
-        listed = (seen >= min_count) | (length == 1)
-        yield GRAM, grams[:, listed], adjusted[listed]
-        if length == order - 1:
-            # Each occurrence is followed by one word, so no other shard need be asked.
-            yield TOTAL, _as_context(grams[:, listed]), seen[listed]
-        summed_here = (grams[1:] == _BEGIN).all(axis=0) | (length < order)
-        contexts, totals = _combined(grams[1:, summed_here], adjusted[summed_here])
-        yield TOTAL, _as_context(contexts), totals
-        if length > 1:
-            values, frequencies = np.unique(adjusted[adjusted <= 4], return_counts=True)
-            yield SPECTRUM, np.tile(values.astype(np.uint32), (length, 1)), frequencies
-            grams, seen, adjusted = _combined(grams[:-1], seen, np.ones(len(seen)))
-
-
-def _as_context(words: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.zeros((1, words.shape[1]), np.uint32), words])
-
-
-def _count_rows(
-    model: int, kind: int, grams: np.ndarray, counts: np.ndarray, order: int
-) -> pa.RecordBatch:
-    length, size = grams.shape
-    words = np.zeros((order, size), np.int32)
-    words[:length] = grams.astype(np.int32)
-    return pa.record_batch(
-        {
-            "model": np.full(size, model, np.int64),
-            "kind": np.full(size, kind, np.int32),
-            "length": np.full(size, length, np.int32),
-            **dict(zip(word_columns(order), words, strict=True)),
-            "count": counts,
-        }
-    )

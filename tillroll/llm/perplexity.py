@@ -1,10 +1,9 @@
 """Perplexity of documents under Kneser-Ney models that may be far larger than one machine."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, starmap
-from math import ceil
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +13,26 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.documents import broadcast_if_small, distinct_documents, having_ids
 from tillroll.llm.expressions import or_empty
-from tillroll.llm.kneser_ney import ngram_weights
-from tillroll.llm.ngram_counts import GRAM, count_ngrams, gram_hashes, ngrams_of, word_columns
+from tillroll.llm.kneser_ney import WEIGHT_UNIT, load_weights, ngram_weights
+from tillroll.llm.ngram_counts import (
+    KEY_BITS,
+    count_ngrams,
+    gram_hashes,
+    gram_keys,
+    home_shards,
+    ngrams_of,
+    shard_layout,
+)
 from tillroll.llm.shards import ShardJoin, gaps, pack, unpack
 from tillroll.llm.words import runs, text_slices
-from tillroll.llm.workspace import union_all, workspace
+from tillroll.llm.workspace import Store, union_all, workspace
 from tillroll.scratch import materialize
 
 # A request is one 64-bit number: an n-gram's key, then the place of its document in a slice.
-_KEY_BITS, _PLACE_BITS = 48, 16
-# Weights are whole multiples of this, so their sums do not depend on the order of adding.
-_WEIGHT_UNIT = 2.0**-20
-_ENTRIES_PER_SHARD = 1 << 20
-_MIN_SHARDS = 64
+_PLACE_BITS = 64 - KEY_BITS
 _FORECAST_SHARE = 0.01
 _FILTER_BYTES_PER_ENTRY = 2
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
-_BATCHES_PER_BLOCK = 32
 _LOG_BIN_WIDTH = 0.002
 
 
@@ -40,7 +42,7 @@ class ModelSettings:
 
     By default the model lists every n-gram. One of several words that is rarer than a higher
     ``min_count`` is counted, but its share goes to the backoff. ``passes`` only trades scans for
-    disk: texts are read that many times, and one such part of the n-gram shuffle exists at a time.
+    disk: shards are weighed and texts are scored in that many parts, one shuffle at a time.
     ``max_filter_bytes`` bounds the filter that every task gets; a larger model lets more vain
     requests through it.
     """
@@ -64,34 +66,31 @@ class NgramModels:
     of hashes; an n-gram whose bit is clear is in no shard, so it need not be sent to one.
     """
 
-    names: DataFrame
+    layout: DataFrame
     shards: DataFrame
     shard_count: int
     occupied: Broadcast
     settings: ModelSettings
 
     @classmethod
-    def train(cls, texts: DataFrame, settings: ModelSettings = ModelSettings()) -> "NgramModels":
-        """Fit one model for each value of the long column ``model``, on all of its ``text``."""
+    def train(
+        cls, texts: DataFrame, settings: ModelSettings = ModelSettings(), keep: Store = materialize
+    ) -> "NgramModels":
+        """Fit one model for each value of the long column ``model``, on all of its ``text``.
+
+        The models last as long as what ``keep`` stores.
+        """
         with workspace(texts.sparkSession) as store:
-            counts = count_ngrams(texts, settings.order, settings.min_count, settings.passes, store)
-            names = materialize(counts.select("model").distinct())
-            entries = counts.where(F.col("kind") == GRAM).count()
-            shard_count = max(_MIN_SHARDS, ceil(entries / _ENTRIES_PER_SHARD))
-            to_blocks = partial(_weight_blocks, shard_count)
-
-            def packed(weights: DataFrame) -> DataFrame:
-                seeded = weights.withColumn("model", F.xxhash64("model"))
-                return store(seeded.mapInArrow(to_blocks, "shard int, block binary"))
-
-            shards = materialize(
-                ngram_weights(counts, settings.order, settings.passes, packed)
-                .groupBy("shard")
-                .applyInArrow(_sorted_shard, "shard int, content binary")
-            )
-        filter_bytes = min(entries * _FILTER_BYTES_PER_ENTRY + 1, settings.max_filter_bytes)
-        occupied = texts.sparkSession.sparkContext.broadcast(_occupied(shards, filter_bytes))
-        return cls(names, shards, shard_count, occupied, settings)
+            layout = keep(shard_layout(texts))
+            shard_count = layout.agg(F.sum("shards")).first()[0] or 1
+            placed = texts.select("model", "text").join(broadcast_if_small(layout), "model")
+            counts, width = store(count_ngrams(placed, settings.order)), _width(shard_count)
+            shards = ngram_weights(counts, width, settings.min_count, settings.passes, keep)
+            entries = shards.agg(F.sum("entries")).first()[0] or 0
+            filter_bytes = min(entries * _FILTER_BYTES_PER_ENTRY + 1, settings.max_filter_bytes)
+            bits = _occupied(shards, filter_bytes)
+        occupied = texts.sparkSession.sparkContext.broadcast(bits)
+        return cls(layout, shards.drop("entries"), shard_count, occupied, settings)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``doc_id``, ``perplexity`` and ``unigram_perplexity`` of each ``text`` with a ``model``.
@@ -103,23 +102,24 @@ class NgramModels:
         document, and a shard returns one partial sum per document that it has weights for.
         """
         passes = self.settings.passes
-        modelled = texts.join(broadcast_if_small(self.names), "model", "semi")
-        seeded = modelled.select("doc_id", "text", F.xxhash64("model").alias("model"))
+        placed = texts.select("doc_id", "text", "model").join(
+            broadcast_if_small(self.layout), "model"
+        )
         to_blocks = partial(_request_blocks, self.settings.order, self.shard_count, self.occupied)
 
         def requests(rows: DataFrame) -> DataFrame:
             return rows.mapInArrow(to_blocks, "shard int, block binary")
 
         # The forecast only decides how many copies of a shard there are; it changes no score.
-        forecast = requests(seeded.sample(_FORECAST_SHARE, seed=0))
+        forecast = requests(placed.sample(_FORECAST_SHARE, seed=0))
         demand = forecast.select("shard", F.length("block").alias("size"))
         join = ShardJoin(self.shards, self.shard_count, demand)
 
         def sums(turn: int) -> DataFrame:
             answers = join.ask(
-                requests(seeded.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn)),
+                requests(placed.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn)),
                 spread_by=F.spark_partition_id(),
-                load=_load_shard,
+                load=load_weights,
                 answer=_partial_sums,
                 schema="doc_id long, weight long, unigram_weight long, repeats long",
             )
@@ -141,14 +141,24 @@ def held_out_perplexity(
     corpus in halves, and each half is scored by the model of the other. So no document meets
     a model that has seen it or a copy of it, and trusted ones score like any other good text.
     The scores are null where the other half has no trusted document of that language.
+    The halves take turns, so only one half's models are on disk at a time.
     """
-    texts = distinct_documents(docs, "lang")
-    half = F.pmod(F.xxhash64(or_empty("text")), F.lit(2))
-    language = [F.col("lang"), F.isnull("lang")]
-    training = having_ids(texts, trusted).withColumn("model", F.xxhash64(*language, half))
-    scores = NgramModels.train(training, settings).score(
-        texts.withColumn("model", F.xxhash64(*language, 1 - half))
+    texts = distinct_documents(docs, "lang").withColumns(
+        {
+            "model": F.xxhash64("lang", F.isnull("lang")),
+            "half": F.pmod(F.xxhash64(or_empty("text")), F.lit(2)),
+        }
     )
+    training = having_ids(texts, trusted)
+
+    def scored(half: int) -> DataFrame:
+        with workspace(docs.sparkSession) as store:
+            models = NgramModels.train(training.where(F.col("half") != half), settings, store)
+            scores = models.score(texts.where(F.col("half") == half))
+        models.occupied.destroy()
+        return scores
+
+    scores = union_all(map(scored, (0, 1)))
     return texts.select("doc_id", "lang").join(scores, "doc_id", "left")
 
 
@@ -182,54 +192,16 @@ def with_language_quantiles(
 
 def _perplexity(weight: str) -> Column:
     # Nothing is repeated as often as the empty n-gram, which precedes every word.
-    return F.exp(-F.sum(weight) * _WEIGHT_UNIT / F.max("repeats"))
+    return F.exp(-F.sum(weight) * WEIGHT_UNIT / F.max("repeats"))
 
 
-def _keys(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(_PLACE_BITS)
+def _width(shard_count: int) -> int:
+    return (1 << KEY_BITS) // shard_count
 
 
-def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Which of so many equal ranges each key lies in. A shard owns one, as does a filter's bit."""
-    return keys.view(np.int64) // ((1 << _KEY_BITS) // ranges + 1)
-
-
-def _keyed_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    for batch in batches:
-        for start, end in runs(batch["length"].to_numpy()):
-            rows = batch.slice(start, end - start)
-            names = word_columns(rows["length"][0].as_py())
-            grams = np.array([rows[name].to_numpy() for name in names], np.int32).view(np.uint32)
-            keys = _keys(gram_hashes(grams, rows["model"].to_numpy().view(np.uint64)))
-            weights = np.rint(rows["weight"].to_numpy() / _WEIGHT_UNIT).astype(np.int32)
-            yield keys, weights, weights * rows["unigram"].to_numpy(zero_copy_only=False)
-
-
-def _summed(parts: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """The distinct keys of all parts in order, with the totals of both kinds of weights."""
-    keys, *weights = map(np.concatenate, zip(*parts, strict=True))
-    distinct, codes = np.unique(keys, return_inverse=True)
-    return distinct, *(np.bincount(codes, each).astype(np.int32) for each in weights)
-
-
-def _weight_blocks(shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, *weights in map(_summed, batched(_keyed_weights(batches), _BATCHES_PER_BLOCK)):
-        shards, blocks = _range_of(keys, shard_count), []
-        for part in starmap(slice, runs(shards)):
-            block = pack(gaps(keys[part]), *(each[part] for each in weights))
-            blocks.append({"shard": shards[part.start], "block": block})
-        yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
-
-
-def _sorted_shard(rows: pa.Table) -> pa.Table:
-    keys, *weights = _summed(_load_shard(block.as_py()) for block in rows["block"])
-    content = pack(gaps(keys), *weights)
-    return pa.table({"shard": rows["shard"][:1], "content": [content]})
-
-
-def _load_shard(content: bytes) -> tuple[np.ndarray, ...]:
-    key_gaps, weights, unigram_weights = unpack(content)
-    return np.cumsum(key_gaps), weights.view(np.int32), unigram_weights.view(np.int32)
+def _bit_of(keys: np.ndarray, filter_bytes: int) -> np.ndarray:
+    """Which bit of a filter stands for each key. Every bit has an equal range of them."""
+    return keys.view(np.int64) // ((1 << KEY_BITS) // (8 * filter_bytes) + 1)
 
 
 def _occupied(shards: DataFrame, size: int) -> np.ndarray:
@@ -237,7 +209,7 @@ def _occupied(shards: DataFrame, size: int) -> np.ndarray:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (content for batch in batches for content in batch["content"]):
-            bits = _range_of(_load_shard(content.as_py())[0], 8 * size)
+            bits = _bit_of(load_weights(content.as_py())[0], size)
             start = bits[0] // 8
             stretch = np.zeros(bits[-1] // 8 - start + 1, np.uint8)
             np.bitwise_or.at(stretch, bits // 8 - start, (1 << bits % 8).astype(np.uint8))
@@ -252,12 +224,13 @@ def _occupied(shards: DataFrame, size: int) -> np.ndarray:
 def _request_blocks(
     order: int, shard_count: int, occupied: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    most = 1 << _PLACE_BITS
+    most, width = 1 << _PLACE_BITS, _width(shard_count)
     short_batches = (b.slice(start, most) for b in batches for start in range(0, len(b), most))
     for rows in text_slices(short_batches):
-        requests, repeats = np.unique(_requests(rows, order, occupied.value), return_counts=True)
-        keys, places = _keys(requests), requests.astype(np.uint16)
-        doc_ids, shards, blocks = rows["doc_id"].to_numpy(), _range_of(keys, shard_count), []
+        wanted = _requests(rows, order, width, occupied.value)
+        requests, repeats = np.unique(wanted, return_counts=True)
+        keys, places = requests >> _PLACE_BITS, requests.astype(np.uint16)
+        doc_ids, shards, blocks = rows["doc_id"].to_numpy(), keys.view(np.int64) // width, []
         for part in starmap(slice, runs(shards)):
             asking = np.bincount(places[part], minlength=len(rows)) > 0
             askers = (np.cumsum(asking) - 1).astype(np.uint16)[places[part]]
@@ -266,24 +239,27 @@ def _request_blocks(
         yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _requests(rows: pa.RecordBatch, order: int, occupied: np.ndarray) -> np.ndarray:
+def _requests(rows: pa.RecordBatch, order: int, width: int, occupied: np.ndarray) -> np.ndarray:
     """A request for every n-gram that may be listed, the empty one before each word included."""
     grams, sizes = ngrams_of(rows["text"], order, from_begin=True)
-    places = np.repeat(np.arange(len(rows), dtype=np.uint64), sizes)
-    hashes = np.repeat(rows["model"].to_numpy().view(np.uint64), sizes)
-
-    def requests() -> np.ndarray:
-        return _keys(hashes) << np.uint64(_PLACE_BITS) | places
-
-    def may_be_listed(requests: np.ndarray) -> np.ndarray:
-        bits = _range_of(_keys(requests), 8 * len(occupied))
-        return occupied[bits >> 3] >> (bits & 7) & 1 == 1
-
-    by_length = [np.delete(requests(), np.cumsum(sizes) - sizes)]
-    for back in range(order):
-        hashes = gram_hashes(grams[back : back + 1], hashes)
-        by_length.append(requests())
-    return np.concatenate([each[may_be_listed(each)] for each in by_length])
+    places = np.repeat(np.arange(len(rows), dtype=np.uint16), sizes)
+    first_shard, shards = (
+        np.repeat(rows[name].to_numpy().astype(np.uint32), sizes)
+        for name in ("first_shard", "shards")
+    )
+    hashes, by_length = gram_hashes(grams[:0]), []
+    for length in range(order + 1):
+        if length:
+            hashes = gram_hashes(grams[length - 1 : length], hashes)
+        if length <= 2:
+            homes = home_shards(hashes, first_shard, shards)
+        keys = gram_keys(hashes, homes, width)
+        bits = _bit_of(keys, len(occupied))
+        wanted = occupied[bits >> 3] >> (bits.astype(np.uint8) & 7) & 1 == 1
+        if not length:
+            wanted[np.cumsum(sizes) - sizes] = False
+        by_length.append((keys << _PLACE_BITS | places)[wanted])
+    return np.concatenate(by_length)
 
 
 def _partial_sums(

@@ -97,3 +97,8 @@ def unpack(block: bytes) -> list[np.ndarray]:
 def gaps(ascending: np.ndarray) -> np.ndarray:
     """Sorted values as their differences, which pack well. A running sum restores them."""
     return np.diff(ascending, prepend=ascending.dtype.type(0))
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from zero up, in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
