@@ -25,7 +25,7 @@ from tests.support import (
 )
 from tillroll.jobs import daily_csv, daily_sales, purchases, raw_pages
 from tillroll.operators import paging
-from tillroll.queries.loads import legacy_page_repair
+from tillroll.queries.loads import legacy_page_repair, raw_page_load
 from tillroll.sinks import avro
 from tillroll.sinks.daily_csv import DailyCsvStore
 from tillroll.sinks.partitioned import PartitionedTable
@@ -102,6 +102,13 @@ def test_legacy_pages_become_json_with_all_their_keys(spark, tmp_path):
     )
 
 
+def test_raw_pages_are_read_back_without_a_list_of_them_on_the_driver(spark, tmp_path):
+    tables = {"api_replies": run_rows(1, [purchase(), purchase()], [], END)}
+    counts = raw_page_load(spark, write_tables(tmp_path, tables))
+    assert not [path for path in counts.inputFiles() if path.endswith(".json")]
+    assert_same_rows(counts, [(1, DAY, 1, 2), (1, DAY, 2, 0)])
+
+
 def test_avro_load_publishes_whole_runs_or_nothing(spark, tmp_path):
     first = [run_rows(feed_id, [purchase("Old")], END) for feed_id in (1, 2, 3, 4)]
     purchases.load_avro(replies(spark, *first), DAY, str(tmp_path))
