@@ -17,9 +17,10 @@ from tests.llm.support import (
 )
 from tillroll.llm import queries
 from tillroll.llm.documents import read_corpus_table, trusted_ids
-from tillroll.llm.perplexity import ModelSettings
+from tillroll.llm.perplexity import ModelSettings, NgramModels
 from tillroll.llm.quality_classifier import classify_quality
 from tillroll.llm.quality_rules import apply_quality_rules, text_measures
+from tillroll.storage import Folder
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ONE_PASS = ModelSettings(passes=1)
@@ -37,6 +38,27 @@ def test_measures_equal_a_plain_count(spark, texts):
     assert by_id(text_measures(documents(spark, texts).coalesce(1)), *MEASURES) == expected
 
 
+def test_the_models_of_one_half_are_gone_before_the_next_are_built(spark, monkeypatch):
+    train, files, left_over = NgramModels.train, [], []
+
+    def stored() -> int:
+        return sum(Folder(spark, path).exists() for path in files)
+
+    def watched(*arguments) -> NgramModels:
+        left_over.append(stored())
+        models = train(*arguments)
+        files.extend(models.shards.inputFiles())
+        assert stored()
+        return models
+
+    monkeypatch.setattr(NgramModels, "train", watched)
+    prose = Prose(5)
+    docs = documents(spark, [prose.text(60) for _ in range(20)])
+    verdicts = classify_quality(docs, docs, settings=ONE_PASS)
+    assert [*left_over, stored()] == [0, 0, 0]
+    assert verdicts.where("perplexity > 1").count() == 20
+
+
 def test_each_language_has_its_own_upper_and_lower_band(spark):
     plain, rich = Prose(1), Prose(2, "zyxwvqpkj", vocabulary=3000)
     stock_words = plain.vocabulary[:5]
