@@ -102,6 +102,14 @@ def test_loads_from_the_folder_ignore_surplus_pages_and_skip_broken_runs(spark,
     assert_same_rows(contents.select("page", "outcome"), [(1, "success"), (1, "error")])
 
 
+def test_a_reloaded_folder_is_described_without_a_list_of_pages_on_the_driver(spark, raw_dir):
+    for pages in ([OLD, OLD], [NEW]):
+        raw_pages.load_raw_pages(replies(spark, run_rows(1, *pages, END)), DAY, raw_dir)
+    contents = raw_pages.raw_folder_contents(spark, raw_dir)
+    assert not [path for path in contents.inputFiles() if path.endswith(".json")]
+    assert_same_rows(contents.select("page", "surplus"), [(1, False), (2, True)])
+
+
 def test_a_run_whose_raw_load_was_stopped_is_not_loaded_until_it_ends(spark, raw_dir, tmp_path):
     def failures() -> int:
         landed = materialize(read_landing(spark, raw_dir))
