@@ -1,6 +1,7 @@
 """The sharded Kneser-Ney models against their recursive definition."""
 
 import math
+import pickle
 
 import pytest
 
@@ -86,6 +87,21 @@ def test_a_shard_that_is_merged_in_steps_has_the_same_counts(spark, monkeypatch)
     test_perplexity_equals_the_definition(spark, ModelSettings(passes=1))
 
 
+def test_no_part_of_a_model_is_collected_on_the_driver(spark, monkeypatch):
+    prose, sizes = Prose(5), []
+    texts = frame(spark, TEXTS, [(n, 0, prose.text(100)) for n in range(100)])
+    collect = type(texts).collect
+
+    def measured(rows):
+        collected = collect(rows)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(type(texts), "collect", measured)
+    assert NgramModels.train(texts, ModelSettings(passes=1)).score(texts).count() == 100
+    assert sum(sizes) < 1000
+
+
 def test_counts_take_one_row_per_shard_and_a_frequent_word_is_spread_over_all(spark):
     texts = frame(spark, TEXTS, [(0, 0, " ".join(f"the word{n}" for n in range(2000)))])
     placed = texts.join(materialize(ngram_counts.shard_layout(texts)), "model")

@@ -47,13 +47,13 @@ _PARTS = pa.schema(
     dict.fromkeys(["first_shard", "shard", "sender"], pa.int64()) | {"block": pa.binary()}
 )
 _SUMS = _PARTS.append(pa.field("spectrum", SPECTRUM))
-_SHARDS = pa.schema({"shard": pa.int32(), "entries": pa.int64(), "content": pa.binary()})
+_SHARDS = pa.schema({"shard": pa.int32(), "content": pa.binary()})
 
 
 def ngram_weights(
     counts: DataFrame, width: int, min_count: int, passes: int, keep: Store
 ) -> DataFrame:
-    """Turn counts into each ``shard``'s number of ``entries`` and ``content`` of additive weights.
+    """Turn counts into each ``shard``'s ``content`` of additive weights.
 
     A text's log probability is the sum of the weights of all n-grams of all lengths in it.
     A listed n-gram weighs what it gains over backing off, and a context weighs its backoff.
@@ -197,7 +197,7 @@ def _weighed(width: int, min_count: int, models: pa.Table, blocks: pa.Table) ->
     units = np.rint(np.concatenate(weights) / WEIGHT_UNIT)
     unigram_units = units * np.repeat(unigram, [len(part) for part in keys])
     summed = (np.bincount(codes, each).astype(np.int32) for each in (units, unigram_units))
-    row = [model["shard"], len(distinct), pack(gaps(distinct), *summed)]
+    row = [model["shard"], pack(gaps(distinct), *summed)]
     return pa.table([[value] for value in row], schema=_SHARDS)
 
 

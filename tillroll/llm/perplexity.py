@@ -7,7 +7,6 @@ from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +30,6 @@ from tillroll.scratch import materialize
 # A request is one 64-bit number: an n-gram's key, then the place of its document in a slice.
 _PLACE_BITS = 64 - KEY_BITS
 _FORECAST_SHARE = 0.01
-_FILTER_BYTES_PER_ENTRY = 2
 _BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
 _LOG_BIN_WIDTH = 0.002
 
@@ -43,17 +41,16 @@ class ModelSettings:
     By default the model lists every n-gram. One of several words that is rarer than a higher
     ``min_count`` is counted, but its share goes to the backoff. ``passes`` only trades scans for
     disk: shards are weighed and texts are scored in that many parts, one shuffle at a time.
-    ``max_filter_bytes`` bounds the filter that every task gets; a larger model lets more vain
-    requests through it.
+    A task looks up the n-grams of about ``slice_bytes`` of text at once, in whole documents.
     """
 
     order: int = 3
     min_count: int = 1
     passes: int = 4
-    max_filter_bytes: int = 32 << 20
+    slice_bytes: int = 3 << 20
 
     def __post_init__(self):
-        if self.order < 2 or min(self.min_count, self.passes, self.max_filter_bytes) < 1:
+        if self.order < 2 or min(self.min_count, self.passes, self.slice_bytes) < 1:
             raise ValueError("order must be at least 2, and the other settings at least 1")
 
 
@@ -62,14 +59,12 @@ class NgramModels:
     """Any number of models in shards, each a sorted array of n-gram hashes and their weights.
 
     Hashes have 48 bits, so of a model with a billion entries, one lookup in 280,000 that
-    should miss finds a stranger's weight. The ``occupied`` filter has a bit for each equal range
-    of hashes; an n-gram whose bit is clear is in no shard, so it need not be sent to one.
+    should miss finds a stranger's weight. No part of a model passes through the driver.
     """
 
     layout: DataFrame
     shards: DataFrame
     shard_count: int
-    occupied: Broadcast
     settings: ModelSettings
 
     @classmethod
@@ -86,11 +81,7 @@ class NgramModels:
             placed = texts.select("model", "text").join(broadcast_if_small(layout), "model")
             counts, width = store(count_ngrams(placed, settings.order)), _width(shard_count)
             shards = ngram_weights(counts, width, settings.min_count, settings.passes, keep)
-            entries = shards.agg(F.sum("entries")).first()[0] or 0
-            filter_bytes = min(entries * _FILTER_BYTES_PER_ENTRY + 1, settings.max_filter_bytes)
-            bits = _occupied(shards, filter_bytes)
-        occupied = texts.sparkSession.sparkContext.broadcast(bits)
-        return cls(layout, shards.drop("entries"), shard_count, occupied, settings)
+        return cls(layout, shards, shard_count, settings)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """``doc_id``, ``perplexity`` and ``unigram_perplexity`` of each ``text`` with a ``model``.
@@ -105,7 +96,7 @@ class NgramModels:
         placed = texts.select("doc_id", "text", "model").join(
             broadcast_if_small(self.layout), "model"
         )
-        to_blocks = partial(_request_blocks, self.settings.order, self.shard_count, self.occupied)
+        to_blocks = partial(_request_blocks, self.settings, _width(self.shard_count))
 
         def requests(rows: DataFrame) -> DataFrame:
             return rows.mapInArrow(to_blocks, "shard int, block binary")
@@ -154,9 +145,7 @@ def held_out_perplexity(
     def scored(half: int) -> DataFrame:
         with workspace(docs.sparkSession) as store:
             models = NgramModels.train(training.where(F.col("half") != half), settings, store)
-            scores = models.score(texts.where(F.col("half") == half))
-        models.occupied.destroy()
-        return scores
+            return models.score(texts.where(F.col("half") == half))
 
     scores = union_all(map(scored, (0, 1)))
     return texts.select("doc_id", "lang").join(scores, "doc_id", "left")
@@ -199,35 +188,13 @@ def _width(shard_count: int) -> int:
     return (1 << KEY_BITS) // shard_count
 
 
-def _bit_of(keys: np.ndarray, filter_bytes: int) -> np.ndarray:
-    """Which bit of a filter stands for each key. Every bit has an equal range of them."""
-    return keys.view(np.int64) // ((1 << KEY_BITS) // (8 * filter_bytes) + 1)
-
-
-def _occupied(shards: DataFrame, size: int) -> np.ndarray:
-    """A filter of ``size`` bytes. Each shard fills its own stretch, so no more is collected."""
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (content for batch in batches for content in batch["content"]):
-            bits = _bit_of(load_weights(content.as_py())[0], size)
-            start = bits[0] // 8
-            stretch = np.zeros(bits[-1] // 8 - start + 1, np.uint8)
-            np.bitwise_or.at(stretch, bits // 8 - start, (1 << bits % 8).astype(np.uint8))
-            yield pa.record_batch({"start": [start], "stretch": [stretch.tobytes()]})
-
-    occupied = np.zeros(size, np.uint8)
-    for start, stretch in shards.mapInArrow(stretches, "start long, stretch binary").collect():
-        occupied[start : start + len(stretch)] |= np.frombuffer(stretch, np.uint8)
-    return occupied
-
-
 def _request_blocks(
-    order: int, shard_count: int, occupied: Broadcast, batches: Iterator[pa.RecordBatch]
+    settings: ModelSettings, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    most, width = 1 << _PLACE_BITS, _width(shard_count)
+    most = 1 << _PLACE_BITS
     short_batches = (b.slice(start, most) for b in batches for start in range(0, len(b), most))
-    for rows in text_slices(short_batches):
-        wanted = _requests(rows, order, width, occupied.value)
+    for rows in text_slices(short_batches, settings.slice_bytes):
+        wanted = _requests(rows, settings.order, width)
         requests, repeats = np.unique(wanted, return_counts=True)
         keys, places = requests >> _PLACE_BITS, requests.astype(np.uint16)
         doc_ids, shards, blocks = rows["doc_id"].to_numpy(), keys.view(np.int64) // width, []
@@ -239,8 +206,8 @@ def _request_blocks(
         yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _requests(rows: pa.RecordBatch, order: int, width: int, occupied: np.ndarray) -> np.ndarray:
-    """A request for every n-gram that may be listed, the empty one before each word included."""
+def _requests(rows: pa.RecordBatch, order: int, width: int) -> np.ndarray:
+    """A request for every n-gram, the empty one before each word included."""
     grams, sizes = ngrams_of(rows["text"], order, from_begin=True)
     places = np.repeat(np.arange(len(rows), dtype=np.uint16), sizes)
     first_shard, shards = (
@@ -253,12 +220,8 @@ def _requests(rows: pa.RecordBatch, order: int, width: int, occupied: np.ndarray
             hashes = gram_hashes(grams[length - 1 : length], hashes)
         if length <= 2:
             homes = home_shards(hashes, first_shard, shards)
-        keys = gram_keys(hashes, homes, width)
-        bits = _bit_of(keys, len(occupied))
-        wanted = occupied[bits >> 3] >> (bits.astype(np.uint8) & 7) & 1 == 1
-        if not length:
-            wanted[np.cumsum(sizes) - sizes] = False
-        by_length.append((keys << _PLACE_BITS | places)[wanted])
+        requests = gram_keys(hashes, homes, width) << _PLACE_BITS | places
+        by_length.append(requests if length else np.delete(requests, np.cumsum(sizes) - sizes))
     return np.concatenate(by_length)
 
 
