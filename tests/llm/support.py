@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame
+from tillroll.llm.shards import ShardJoin
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -128,3 +129,16 @@ def plan_nodes(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that occur in the physical plan."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return [name for name in names if name in plan]
+
+
+def counted_answers(monkeypatch) -> list[int]:
+    """A list that gets, for each lookup from now on, how many rows the shards returned."""
+    ask, counts = ShardJoin.ask, []
+
+    def counting(*arguments, **options) -> DataFrame:
+        answers = ask(*arguments, **options)
+        counts.append(answers.count())
+        return answers
+
+    monkeypatch.setattr(ShardJoin, "ask", counting)
+    return counts

@@ -6,7 +6,7 @@ import pickle
 import pytest
 
 from tests.llm.brute_force import KneserNey
-from tests.llm.support import Prose, by_id, documents
+from tests.llm.support import Prose, by_id, counted_answers, documents
 from tests.support import frame
 from tillroll.llm import ngram_counts
 from tillroll.llm.perplexity import (
@@ -102,6 +102,18 @@ def test_no_part_of_a_model_is_collected_on_the_driver(spark, monkeypatch):
     assert sum(sizes) < 1000
 
 
+def test_shards_answer_per_slice_and_not_per_document(spark, monkeypatch):
+    prose, answers, scores = Prose(6), counted_answers(monkeypatch), []
+    texts = frame(spark, TEXTS, [(n, 0, prose.text(100)) for n in range(200)]).coalesce(1)
+    for shards in (4, 20):
+        monkeypatch.setattr(ngram_counts, "_MIN_SHARDS", shards)
+        models = NgramModels.train(texts, ModelSettings(passes=1))
+        scores.append(by_id(models.score(texts), "perplexity", "unigram_perplexity"))
+    assert answers == [4, 20]
+    assert len(scores[0]) == 200
+    assert scores[0] == scores[1]
+
+
 def test_counts_take_one_row_per_shard_and_a_frequent_word_is_spread_over_all(spark):
     texts = frame(spark, TEXTS, [(0, 0, " ".join(f"the word{n}" for n in range(2000)))])
     placed = texts.join(materialize(ngram_counts.shard_layout(texts)), "model")

@@ -3,12 +3,13 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.documents import broadcast_if_small, distinct_documents, having_ids
 from tillroll.llm.expressions import or_empty
@@ -22,7 +23,7 @@ from tillroll.llm.ngram_counts import (
     ngrams_of,
     shard_layout,
 )
-from tillroll.llm.shards import ShardJoin, gaps, pack, unpack
+from tillroll.llm.shards import ShardJoin, gaps, narrowed, pack, unpack
 from tillroll.llm.words import runs, text_slices
 from tillroll.llm.workspace import Store, union_all, workspace
 from tillroll.scratch import materialize
@@ -30,7 +31,15 @@ from tillroll.scratch import materialize
 # A request is one 64-bit number: an n-gram's key, then the place of its document in a slice.
 _PLACE_BITS = 64 - KEY_BITS
 _FORECAST_SHARE = 0.01
-_BLOCKS = pa.schema({"shard": pa.int32(), "block": pa.binary()})
+# A pass asks the shards in so many groups, so that its shuffle is no second copy of the models.
+_SHARD_GROUPS = 2
+# In place of a shard, this marks the block that says which documents of a slice use each key.
+_USES = -1
+# A block's keys or weights are those of its slice's distinct keys from ``start`` on.
+_BLOCKS = pa.schema(
+    {"slice": pa.int64(), "shard": pa.int32(), "start": pa.int64(), "block": pa.binary()}
+)
+_SUMS = pa.schema(dict.fromkeys(["doc_id", "weight", "unigram_weight", "words"], pa.int64()))
 _LOG_BIN_WIDTH = 0.002
 
 
@@ -89,38 +98,50 @@ class NgramModels:
         The latter uses only the model's lowest level. That counts a word once per different
         word before it, so it learns no more from many copies of a passage than from one.
 
-        The end of a text counts as one more word. Each n-gram goes to its shard once per
-        document, and a shard returns one partial sum per document that it has weights for.
+        The end of a text counts as one more word. A slice of texts asks once for each distinct
+        n-gram in it, and the weights come back to that slice. Shards learn nothing of documents,
+        so each document is summed once, however many shards its n-grams lie in.
         """
-        passes = self.settings.passes
+        passes, for_shard = self.settings.passes, F.col("shard") != _USES
         placed = texts.select("doc_id", "text", "model").join(
             broadcast_if_small(self.layout), "model"
         )
         to_blocks = partial(_request_blocks, self.settings, _width(self.shard_count))
 
         def requests(rows: DataFrame) -> DataFrame:
-            return rows.mapInArrow(to_blocks, "shard int, block binary")
+            return rows.mapInArrow(to_blocks, from_arrow_schema(_BLOCKS))
 
         # The forecast only decides how many copies of a shard there are; it changes no score.
-        forecast = requests(placed.sample(_FORECAST_SHARE, seed=0))
+        forecast = requests(placed.sample(_FORECAST_SHARE, seed=0)).where(for_shard)
         demand = forecast.select("shard", F.length("block").alias("size"))
-        join = ShardJoin(self.shards, self.shard_count, demand)
-
-        def sums(turn: int) -> DataFrame:
-            answers = join.ask(
-                requests(placed.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn)),
-                spread_by=F.spark_partition_id(),
-                load=load_weights,
-                answer=_partial_sums,
-                schema="doc_id long, weight long, unigram_weight long, repeats long",
-            )
-            return answers.groupBy("doc_id").agg(
-                _perplexity("weight").alias("perplexity"),
-                _perplexity("unigram_weight").alias("unigram_perplexity"),
-            )
+        ask = partial(
+            ShardJoin(self.shards, self.shard_count, demand).ask,
+            spread_by=F.col("slice"),
+            load=load_weights,
+            answer=_weight_blocks,
+            schema=forecast.schema.toDDL(),
+        )
+        groups = min(passes, _SHARD_GROUPS)
+        group = F.floor(F.col("shard") * groups / self.shard_count)
+
+        def scores(turn: int, keep: Store) -> DataFrame:
+            in_turn = F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn
+            with workspace(texts.sparkSession) as store:
+                # Stored, since a repeated task may cut its texts into other slices.
+                blocks = store(requests(placed.where(in_turn)))
+                asked, uses = blocks.where(for_shard), blocks.where(~for_shard)
+                answers = [store(ask(asked, among=group == n)) for n in range(groups)]
+                slices = union_all([uses, *answers]).groupBy("slice")
+                return keep(
+                    slices.applyInArrow(_document_sums, from_arrow_schema(_SUMS)).select(
+                        "doc_id",
+                        _perplexity("weight").alias("perplexity"),
+                        _perplexity("unigram_weight").alias("unigram_perplexity"),
+                    )
+                )
 
         with workspace(texts.sparkSession) as store:
-            return materialize(union_all(store(sums(turn)) for turn in range(passes)))
+            return materialize(union_all(scores(turn, store) for turn in range(passes)))
 
 
 def held_out_perplexity(
@@ -180,8 +201,7 @@ def with_language_quantiles(
 
 
 def _perplexity(weight: str) -> Column:
-    # Nothing is repeated as often as the empty n-gram, which precedes every word.
-    return F.exp(-F.sum(weight) * WEIGHT_UNIT / F.max("repeats"))
+    return F.exp(-F.col(weight) * WEIGHT_UNIT / F.col("words"))
 
 
 def _width(shard_count: int) -> int:
@@ -191,18 +211,19 @@ def _width(shard_count: int) -> int:
 def _request_blocks(
     settings: ModelSettings, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    most = 1 << _PLACE_BITS
+    """For each slice of texts, a block of its distinct keys per shard, and one of their uses."""
+    most, first_number = 1 << _PLACE_BITS, TaskContext.get().partitionId() << 32
     short_batches = (b.slice(start, most) for b in batches for start in range(0, len(b), most))
-    for rows in text_slices(short_batches, settings.slice_bytes):
-        wanted = _requests(rows, settings.order, width)
-        requests, repeats = np.unique(wanted, return_counts=True)
+    for number, rows in enumerate(text_slices(short_batches, settings.slice_bytes), first_number):
+        requests, repeats = np.unique(_requests(rows, settings.order, width), return_counts=True)
         keys, places = requests >> _PLACE_BITS, requests.astype(np.uint16)
-        doc_ids, shards, blocks = rows["doc_id"].to_numpy(), keys.view(np.int64) // width, []
-        for part in starmap(slice, runs(shards)):
-            asking = np.bincount(places[part], minlength=len(rows)) > 0
-            askers = (np.cumsum(asking) - 1).astype(np.uint16)[places[part]]
-            block = pack(gaps(keys[part]), askers, repeats[part].astype(np.uint32), doc_ids[asking])
-            blocks.append({"shard": shards[part.start], "block": block})
+        is_new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        keys, uses = keys[is_new], (is_new, places, narrowed(repeats), rows["doc_id"].to_numpy())
+        shards = keys.view(np.int64) // width
+        blocks = [{"slice": number, "shard": _USES, "block": pack(*uses)}]
+        for start, end in runs(shards):
+            block = pack(gaps(keys[start:end]))
+            blocks.append({"slice": number, "shard": shards[start], "start": start, "block": block})
         yield pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
@@ -225,24 +246,33 @@ def _requests(rows: pa.RecordBatch, order: int, width: int) -> np.ndarray:
     return np.concatenate(by_length)
 
 
-def _partial_sums(
+def _weight_blocks(
     shard: tuple[np.ndarray, ...], requests: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    keys, weights, unigram_weights = shard
-    for block in requests["block"]:
-        key_gaps, askers, repeats, doc_ids = unpack(block.as_py())
-        wanted = np.cumsum(key_gaps)
+    """Both weights of each requested key in the order asked. An unlisted key weighs nothing."""
+    keys, *weights = shard
+    rows = requests.select(_BLOCKS.names).to_pylist()
+    for row in rows:
+        wanted = np.cumsum(unpack(row["block"])[0])
         found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        hits = np.flatnonzero(keys[found] == wanted)
-        askers, repeats = askers[hits].astype(np.int64), repeats[hits].astype(np.int64)
-        sums, unigram_sums, most = np.zeros((3, len(doc_ids)), np.int64)
-        np.add.at(sums, askers, weights[found[hits]] * repeats)
-        np.add.at(unigram_sums, askers, unigram_weights[found[hits]] * repeats)
-        np.maximum.at(most, askers, repeats)
-        answers = {
-            "doc_id": doc_ids.view(np.int64),
-            "weight": sums,
-            "unigram_weight": unigram_sums,
-            "repeats": most,
-        }
-        yield pa.record_batch(answers).filter(most > 0)
+        listed = keys[found] == wanted
+        row["block"] = pack(*(each[found] * listed for each in weights))
+    yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
+
+
+def _document_sums(blocks: pa.Table) -> pa.Table:
+    """Add up the weights that came back to a slice for each of its documents."""
+    uses, *answers = blocks.sort_by("shard").to_pylist()
+    is_new, places, repeats, doc_ids = unpack(uses["block"])
+    codes = np.cumsum(is_new, dtype=np.int64) - 1
+    weights = np.zeros((2, codes[-1] + 1), np.uint32)
+    for answer in answers:
+        parts = unpack(answer["block"])
+        weights[:, answer["start"] : answer["start"] + len(parts[0])] = parts
+    places, repeats = places.astype(np.int64), repeats.astype(np.int64)
+    *sums, words = np.zeros((3, len(doc_ids)), np.int64)
+    for total, each in zip(sums, weights.view(np.int32), strict=True):
+        np.add.at(total, places, each[codes] * repeats)
+    # Nothing is repeated as often as the empty n-gram, which precedes every word.
+    np.maximum.at(words, places, repeats)
+    return pa.table([doc_ids.view(np.int64), *sums, words], schema=_SUMS)

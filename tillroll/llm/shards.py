@@ -39,11 +39,12 @@ class ShardJoin:
         load: Callable[[bytes], Shard],
         answer: Callable[[Shard, pa.RecordBatch], Iterator[pa.RecordBatch]],
         schema: str,
+        among: Column | str = "true",
     ) -> DataFrame:
         """The answers to all ``requests`` whose ``shard`` exists; ``spread_by`` picks its copy.
 
         A task loads one shard at a time and streams its requests past it, so memory does not
-        depend on their number.
+        depend on their number. Only shards that meet the condition ``among`` are moved and asked.
         """
 
         def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +63,7 @@ class ShardJoin:
         return (
             self._with_copy(requests, lambda copies: F.pmod(F.hash(spread_by), copies))
             .unionByName(self._offered, allowMissingColumns=True)
+            .where(among)
             .repartitionById(self._tasks, task)
             .sortWithinPartitions("shard", F.isnull("content"))
             .mapInArrow(serve, schema)
