@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.brute_force import words_of
-from tests.llm.support import DOCUMENTS, LABELS, Prose, odd_documents
+from tests.llm.support import DOCUMENTS, LABELS, Prose, counted_answers, documents, odd_documents
 from tests.support import arrow_table
 from tillroll.llm.documents import DOCUMENT_COLUMNS, read_corpus_table
 from tillroll.scratch import materialize
@@ -53,6 +53,14 @@ def test_junk_goes_first(stages):
     assert sorted(row.doc_id for row in stages["quality_rules"]) == list(range(CLEAN + 2))
 
 
+def test_the_quality_stage_gets_fewer_answers_than_it_has_documents(
+    spark, bodies, tmp_path, monkeypatch
+):
+    answers, docs = counted_answers(monkeypatch), documents(spark, bodies).coalesce(1)
+    assert corpus_pipeline.filter_by_quality(spark, docs, str(tmp_path)).count() == CLEAN
+    assert 0 < sum(answers) < CLEAN
+
+
 def test_footers_go_next(stages, bodies):
     rows = sorted(stages["line_dedup"])
     assert [(row.text, row.n_chars) for row in rows[:CLEAN]] == [(b, len(b)) for b in bodies]
